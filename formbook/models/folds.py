@@ -81,7 +81,8 @@ class Fold:
 
     def test(self, examples: DataFrame) -> DataFrame:
         """The examples that the fold predicts."""
-        return examples.where(f"target = '{self.target}' AND period = {self.period} AND is_tested")
+        tested = examples.where(f"target = '{self.target}' AND period = {self.period} AND is_tested")
+        return sized_for_fitting(tested, self.classes.rows)
 
 
 def class_counts(examples: DataFrame) -> ClassCounts:

@@ -40,6 +40,12 @@ class Inputs(ABC):
         """The cleaned table, or None if it is absent or empty."""
         return self.cleaned(table, columns) if self.has(table) else None
 
+    def required(self, table: Table, columns: Iterable[str] | None = None) -> DataFrame:
+        """The cleaned table, which must have a row."""
+        if not self.has(table):
+            raise ValueError(f"there are no {table.name} under {self.store.root}")
+        return self.cleaned(table, columns)
+
 
 class RawInputs(Inputs):
     """Tables as they were delivered, freed of repeats and cleaned as part of the plan that reads them."""

@@ -1,6 +1,6 @@
 """What each play-by-play column holds, season by season."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.features.cleaning import numbers_held_as_text
@@ -12,48 +12,39 @@ from formbook.sources.schemas import NUMERIC_TYPES, PLAYS
 def play_profile(raw_plays: DataFrame) -> DataFrame:
     """Per season and column: how many plays fill it, how many values don't parse, and whether all are whole.
 
-    Each cell is reduced to a letter before repeats are removed, so the shuffle carries one byte per cell:
-    ``-`` for none, ``t`` text, ``u`` an unparsable number, ``w`` a whole and ``f`` a fractional one.
+    A play is reduced to a few flags per cell before repeats are removed, so no text is shuffled. Plays with
+    the same flags are then counted together, and only these patterns are taken apart by column.
     """
     kinds = {name: kind for name, kind in raw_plays.dtypes if name != "season"}
-    parsed = {name: f"_number_{name}" for name in numbers_held_as_text(raw_plays)}
-    numbers = {name: quoted(name) for name, kind in kinds.items() if kind in NUMERIC_TYPES} | parsed
-
-    def letter(name: str) -> str:
-        if name not in numbers:
-            return f"if({quoted(name)} IS NULL, '-', 't')"
-        number = numbers[name]
-        return f"""CASE WHEN {quoted(name)} IS NULL THEN '-' WHEN {number} IS NULL THEN 'u'
-                        WHEN {number} = rint({number}) THEN 'w' ELSE 'f' END"""
-
+    plain = [name for name, kind in kinds.items() if kind in NUMERIC_TYPES]
+    as_text = numbers_held_as_text(raw_plays)
+    names = list(dict.fromkeys([*plain, *as_text, *kinds]))
+    numbers = F.array(*map(quoted, plain), *(parse_number(F.col(name)) for name in as_text))
     patterns = (
-        raw_plays.withColumns({number: parse_number(F.col(name)) for name, number in parsed.items()})
-        .selectExpr("season", *PLAYS.key, f"concat({', '.join(map(letter, kinds))}) AS letters")
+        raw_plays.select(
+            "season",
+            *PLAYS.key,
+            F.expr(f"array({', '.join(f'{quoted(name)} IS NOT NULL' for name in names)}) AS has_value"),
+            F.transform(numbers, lambda number: number == F.rint(number)).alias("is_whole"),
+        )
         .distinct()
-        .groupBy("season", "letters")
+        .groupBy("season", "has_value", "is_whole")
         .count()
     )
+    is_numeric = f"position < {len(plain) + len(as_text)}"
     totals = {
         "plays": "sum(count)",
-        "filled": "sum(if(letter = '-', 0, count))",
-        "unparsable": "sum(if(letter = 'u', count, 0))",
-        "no_fraction": "every(letter != 'f')",
+        "filled": "sum(if(cell.has_value, count, 0))",
+        "unparsable": f"sum(if({is_numeric} AND cell.has_value AND cell.is_whole IS NULL, count, 0))",
+        "all_whole": f"every(cell.is_whole IS NOT FALSE) FILTER (WHERE {is_numeric})",
     }
     return (
-        patterns.selectExpr("season", "count", "posexplode(split(letters, '')) AS (position, letter)")
-        .groupBy("season", "position")
+        patterns.selectExpr("season", "count", "posexplode(arrays_zip(has_value, is_whole)) AS (position, cell)")
+        .groupBy("season", F.get(F.lit(names), "position").alias("column_name"))
         .agg(*named(totals))
-        .select(
-            "season",
-            _at_position(list(kinds)).alias("column_name"),
-            "plays",
-            "filled",
-            F.expr("sum(filled) OVER (PARTITION BY position) = 0 AS empty_everywhere"),
-            "unparsable",
-            F.when(_at_position([name in numbers for name in kinds]), F.col("no_fraction")).alias("all_whole"),
+        .selectExpr(
+            *("season", "column_name", "plays", "filled"),
+            "sum(filled) OVER (PARTITION BY column_name) = 0 AS empty_everywhere",
+            *("unparsable", "all_whole"),
         )
     )
-
-
-def _at_position(values: list) -> Column:
-    return F.get(F.lit(values), "position")

@@ -19,8 +19,12 @@ def each(template: str, names: str, separator: str = ", ") -> str:
 
 
 def without_nan(table: str, doubles: str) -> str:
-    """A subquery of the table's distinct rows, with NaN as null."""
-    return f"(SELECT DISTINCT * REPLACE ({each('if(isnan(@), NULL, @) AS @', doubles)}) FROM {table})"
+    """A subquery of the table's distinct rows, with NaN as null.
+
+    NaN is recognized by its text, since DuckDB may answer ``isnan`` from Parquet statistics that leave it out.
+    """
+    replacements = each("if(@::VARCHAR LIKE '%nan', NULL, @) AS @", doubles)
+    return f"(SELECT DISTINCT * REPLACE ({replacements}) FROM {table})"
 
 
 def date_of(text: str) -> str:

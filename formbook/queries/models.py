@@ -10,10 +10,10 @@ from formbook.betting.ledger import LEDGER_COLUMNS
 from formbook.betting.markets import LABEL_INPUTS, MARKET_INPUTS, SPREAD, game_markets
 from formbook.features.matrix import GAME_KEY, LABELS, FeatureMatrix, feature_matrix
 from formbook.models.ensemble import FittedEnsemble
-from formbook.models.folds import WalkForward, fold_table, labelled_examples, list_folds
+from formbook.models.folds import WalkForward, fold_table, labelled_examples
 from formbook.models.logistic import logistic_predictions
 from formbook.models.projection import PROJECTION_INPUTS, project_points
-from formbook.models.scaling import standardized
+from formbook.models.scaling import fold_moments, standardized
 from formbook.models.search import search_tree_settings
 from formbook.models.settings import QUICK
 from formbook.plans.backtest import NoGamesError, backtest, write_predictions
@@ -31,7 +31,8 @@ def _matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
 
 
 def _logistic(examples: DataFrame) -> DataFrame:
-    return logistic_predictions(examples, [fold for fold in list_folds(examples) if fold.classes.has_both])
+    two_classes = {fold: moments for fold, moments in fold_moments(examples).items() if fold.classes.has_both}
+    return logistic_predictions(examples, two_classes)
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def fold_standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread model's test games, standardized by the seasons before theirs."""
     matrix = _matrix(spark, data_dir).checkpointed()
     examples = WalkForward().mark(labelled_examples(matrix, [SPREAD.target]))
-    return packed_features(FeatureMatrix(standardized(examples, list_folds(examples)), matrix.names), [*GAME_KEY, "label"])
+    return packed_features(FeatureMatrix(standardized(examples), matrix.names), [*GAME_KEY, "label"])
 
 
 def logistic_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A play compresses to about ten bytes, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Rolling means cost far more per byte than a plain scan, so small shuffles are worth spreading too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
     # A single feature job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

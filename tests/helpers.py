@@ -112,3 +112,23 @@ def _assert_same_values(actual: pa.ChunkedArray, expected: pa.ChunkedArray, name
         np.testing.assert_allclose(*values, rtol=tolerance, atol=tolerance, equal_nan=False, err_msg=name)
     else:
         assert actual.equals(expected), f"values or types differ in {name}"
+
+
+def exact_logistic(train: np.ndarray, labels: np.ndarray, test: np.ndarray) -> np.ndarray:
+    """Test probabilities of the balanced L2 logistic model on standardized features, fitted in memory."""
+    labels = np.asarray(labels)
+    if labels.min() == labels.max():
+        return np.full(len(test), float(labels[0]))
+    mean, scale = train.mean(axis=0), np.where(np.ptp(train, axis=0) > 0, train.std(axis=0), 1)
+    train, test = (np.column_stack([np.ones(len(rows)), (rows - mean) / scale]) for rows in (train, test))
+    weights = len(labels) / (2 * np.bincount(labels)[labels])
+    penalty = np.diag([0.0] + [1.0] * len(mean))
+    coefficients = np.zeros(len(penalty))
+    for _ in range(200):
+        fitted = (1 + np.tanh(train @ coefficients / 2)) / 2
+        gradient = train.T @ (weights * (fitted - labels)) + penalty @ coefficients
+        if np.abs(gradient).max() < 1e-7:
+            return (1 + np.tanh(test @ coefficients / 2)) / 2
+        curvature = (train.T * weights * fitted * (1 - fitted)) @ train + penalty
+        coefficients -= 0.8 * np.linalg.solve(curvature, gradient)
+    raise AssertionError("the exact fit has not converged")
