@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.betting.markets import MONEYLINE, TARGETS, with_offer, with_result
+from formbook.functions.dates import utc_date
 from formbook.functions.numbers import weighted_sum
 from formbook.functions.odds import decimal_odds
 from formbook.operators.columns import with_sql_columns
@@ -52,6 +53,12 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     return latest_version(known, ["game_id", "target"], ["forecast_id"])
 
 
+def pregame_forecasts(forecasts: DataFrame, games: DataFrame) -> DataFrame:
+    """The forecasts issued before their cleaned game's day, in UTC. Later ones may have known the result."""
+    dated = forecasts.join(games.select("game_id", "gameday"), "game_id")
+    return dated.where(utc_date(F.col("issued_at")) < F.col("gameday")).drop("gameday")
+
+
 def with_vote(
     rows: DataFrame, members: Sequence[str] = FORECASTERS, weights: Sequence[float] = VOTE_WEIGHTS
 ) -> DataFrame:

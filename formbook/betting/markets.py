@@ -142,6 +142,14 @@ def game_markets(games: DataFrame, tie_is_push: bool = False) -> DataFrame:
     return with_result(with_offer(games.withColumn("target", F.explode(F.lit(list(TARGETS))))), tie_is_push)
 
 
+def margins(games: DataFrame) -> DataFrame:
+    """Per target and season: by how much the two implied probabilities exceed 1, which an edge must overcome."""
+    margin = implied_probability(F.col("first_odds")) + implied_probability(F.col("second_odds")) - 1
+    priced = game_markets(games).withColumn("margin", margin).where("margin IS NOT NULL")
+    summary = {"priced_games": "count(*)", "mean_margin": "avg(margin)", "lowest_margin": "min(margin)"}
+    return priced.groupBy("target", "season").agg(*named(summary))
+
+
 def target_availability(games: DataFrame) -> DataFrame:
     """Per target: its labelled, positive, pushed and priced games, and whether it can be modelled."""
     counts = {
@@ -152,4 +160,5 @@ def target_availability(games: DataFrame) -> DataFrame:
     }
     counted = game_markets(games).groupBy("target").agg(*named(counts))
     listed = fill_zero(target_rows(games.sparkSession).join(counted, "target", "left"), counts)
-    return listed.withColumn("is_available", F.col("target").isin(offered_targets(games)) & (F.col("labelled_games") > 0))
+    offered = F.col("target").isin(offered_targets(games))
+    return listed.withColumn("is_available", offered & (F.col("labelled_games") > 0))

@@ -36,5 +36,6 @@ def sweep_vote_weights(
         raise ValueError(f"the step must divide 100, which {step} doesn't")
     blends = (f"({a}, {b}, {100 - a - b})" for a in range(0, 101, step) for b in range(0, 101 - a, step))
     grid = f"inline(array({', '.join(blends)})) AS ({', '.join(WEIGHT_COLUMNS)})"
-    blended = markets.selectExpr("*", grid).withColumn("probability", weighted_sum(members, map(F.col, WEIGHT_COLUMNS)) / 100)
-    return returns_for(target_rows(markets.sparkSession).selectExpr("*", grid), settled_bets(blended, rules), rules.stake)
+    blend = weighted_sum(members, map(F.col, WEIGHT_COLUMNS)) / 100
+    bets = settled_bets(markets.selectExpr("*", grid).withColumn("probability", blend), rules)
+    return returns_for(target_rows(markets.sparkSession).selectExpr("*", grid), bets, rules.stake)

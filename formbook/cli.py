@@ -34,7 +34,6 @@ _PATHS = {
     "input": "the folder of the delivered tables and feeds",
     "store": "the folder that jobs write their tables to, and read those of earlier jobs from",
     "output": "the folder for the results",
-    "model": "the folder of the saved model",
     "landing": "the folder in which new Parquet files arrive",
 }
 
@@ -86,18 +85,18 @@ def _backtest(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _export_model(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Fit the spread ensemble on all of the store's labelled matchups and save it."""
+    """Fit the spread ensemble on all of the store's labelled matchups and save it there."""
     matrix = feature_matrix(backtest.load_matchups(spark, arguments.store)).checkpointed()
-    model = live_model.export_model(matrix, arguments.model, PROFILES[arguments.profile])
+    model = live_model.export_model(matrix, Store(spark, arguments.store), PROFILES[arguments.profile])
     return spark.createDataFrame(model.feature_importance())
 
 
 def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Apply a saved model to the unplayed games of a refreshed store."""
+    """Apply a refreshed store's saved model to its unplayed games."""
     matrix = feature_matrix(backtest.load_matchups(spark, arguments.store))
     games = PublishedInputs(spark, arguments.store).required(SCHEDULES, MARKET_INPUTS)
-    output, rules = Store(spark, arguments.output), BettingRules(min_edge=arguments.min_edge)
-    picks = live_model.score_unplayed(matrix, games, arguments.model, output, rules)
+    model, rules = live_model.load_model(Store(spark, arguments.store)), BettingRules(min_edge=arguments.min_edge)
+    picks = live_model.score_unplayed(matrix, games, model, Store(spark, arguments.output), rules)
     return picks.where("is_value_bet").orderBy("edge", ascending=False)
 
 
@@ -152,14 +151,14 @@ def build_parser() -> argparse.ArgumentParser:
     backtesting.add_argument("--step", choices=("season", "week"), default="season", help="how often to fit again")
     backtesting.add_argument("--stake", type=float, default=BettingRules.stake)
     backtesting.add_argument("--tie-is-push", action="store_true", help="place no moneyline bet on a tied game")
-    for fitting in (backtesting, command(_export_model, "store", "model")):
+    for fitting in (backtesting, command(_export_model, "store")):
         fitting.add_argument("--profile", choices=PROFILES, default="full", help="the size of the ensemble")
-    for picking in (backtesting, command(_score, "store", "model", "output")):
+    for picking in (backtesting, command(_score, "store", "output")):
         picking.add_argument("--min-edge", type=float, default=BettingRules.min_edge)
 
     streaming = command(_stream, "input", "landing", "output", job=list(JOBS))
     streaming.add_argument("--files-per-batch", type=int)
-    streaming.add_argument("--interval", help="keep running with this pause, such as '1 minute'; else stop when caught up")
+    streaming.add_argument("--interval", help="keep running, with a batch every '1 minute' or the like")
     command(_query, "input", name=sorted(QUERIES)).add_argument("--output", help=_PATHS["output"])
     return parser
 

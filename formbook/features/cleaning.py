@@ -81,9 +81,9 @@ def _impute_weather(games: DataFrame) -> DataFrame:
     if not readings:
         return games
     indoor = is_indoor(games)
-    medians = exact_medians(games.where(~indoor), ["season"], readings, band_width=0.25)
+    one_row_per_season = F.broadcast(exact_medians(games.where(~indoor), ["season"], readings, band_width=0.25))
     filled = {name: F.coalesce(name, F.when(indoor, 0.0).otherwise(F.col(f"median_{name}"))) for name in readings}
-    return select_named(games.join(medians, "season", "left").withColumns(filled), games.columns)
+    return select_named(games.join(one_row_per_season, "season", "left").withColumns(filled), games.columns)
 
 
 def flip_spread(games: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def clean_plays(plays: DataFrame) -> DataFrame:
 
 
 def _as_integers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return with_sql_columns(rows, {name: f"CAST({name} AS BIGINT)" for name in names}) if names else rows
+    return with_sql_columns(rows, {name: f"CAST({name} AS BIGINT)" for name in names})
 
 
 @dataclass(frozen=True)

@@ -92,8 +92,8 @@ def feature_matrix(matchups: DataFrame, tie_is_push: bool = False) -> FeatureMat
     require_columns(matchups, [*GAME_KEY, *REQUIRED_FEATURES], "the matchup table")
     priced = {name: odds for name, odds in IMPLIED_PROBABILITIES.items() if odds in matchups.columns}
     rows = matchups.withColumns({name: implied_probability(F.col(odds)) for name, odds in priced.items()})
-    differences = {**EPA_MATCHUPS, **SIDE_DIFFERENCES}
-    rows = with_sql_columns(rows, {name: " - ".join(pair) for name, pair in differences.items() if has_columns(rows, pair)})
+    differences = {name: pair for name, pair in (EPA_MATCHUPS | SIDE_DIFFERENCES).items() if has_columns(rows, pair)}
+    rows = with_sql_columns(rows, {name: f"{first} - {second}" for name, (first, second) in differences.items()})
 
     available = present(rows, [*REQUIRED_FEATURES, *OPTIONAL_FEATURES])
     features = {name: f"nanvl(coalesce(double({name}), 0D), 0D)" for name in available}

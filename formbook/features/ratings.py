@@ -52,18 +52,22 @@ def adjusted_epa(plays: DataFrame, shrinkage: float = 100.0, tolerance: float =
         .groupBy("season", "posteam", "defteam")
         .agg(F.count("*").alias("plays"), F.sum("epa").alias("epa"))
     )
-    season_means = pairings.groupBy("season").agg(F.expr("sum(epa) / sum(plays) AS mean_epa"))
+    one_row_per_season = F.broadcast(pairings.groupBy("season").agg(F.expr("sum(epa) / sum(plays) AS mean_epa")))
     meetings = pairings.selectExpr(
         "*", "stack(2, posteam, true, defteam, defteam, false, posteam) AS (team, has_ball, opponent)"
     )
     key = ["season", "team", "has_ball"]
     units = meetings.groupBy(*key).agg(F.sum("plays").alias("plays"), F.sum("epa").alias("epa"))
     effects = solve(
-        units.join(season_means, "season").selectExpr(
+        units.join(one_row_per_season, "season").selectExpr(
             *key, f"plays + {shrinkage}D AS diagonal", "epa - plays * mean_epa AS constant"
         ),
         meetings.selectExpr(
-            *key, "season AS other_season", "opponent AS other_team", "NOT has_ball AS other_has_ball", "plays AS weight"
+            *key,
+            "season AS other_season",
+            "opponent AS other_team",
+            "NOT has_ball AS other_has_ball",
+            "plays AS weight",
         ),
         key,
         max_residual=tolerance * shrinkage,

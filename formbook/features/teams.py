@@ -7,9 +7,10 @@ as ``GUEST`` does, so nothing here assumes that a team's games fit into one task
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.features.games import team_perspective
+from formbook.features.games import PERSPECTIVE_COLUMNS, team_perspective
 from formbook.features.plays import DRIVE_INPUTS, EFFICIENCY_INPUTS, PLAY_METRICS, PlayRules, team_efficiency
 from formbook.operators.columns import fill_zero, not_null
+from formbook.operators.merge import only_keys, without_keys
 from formbook.operators.windows import (
     Form,
     closing_means,
@@ -17,6 +18,7 @@ from formbook.operators.windows import (
     trailing_means,
     with_latest_before,
 )
+from formbook.sources.scratch import checkpoint
 
 TEAM_GAME = ("game_id", "team")
 GAME_ORDER = ("gameday", "game_id")
@@ -32,7 +34,7 @@ FANTASY_FORM_INPUTS = ("recent_team", "fantasy_points_ppr")
 FORM_TOLERANCE = 1e-9
 """A rolling mean that moves by no more than this has not changed."""
 
-_FORM_FACTS = {"game_id": "string", "team": "string", "season": "int", "gameday": "date", **dict.fromkeys(SCORE_METRICS, "int")}
+_FORM_FACTS = {name: PERSPECTIVE_COLUMNS[name] for name in (*TEAM_GAME, "season", "gameday", *SCORE_METRICS)}
 FORM_TABLE_SCHEMA = {**_FORM_FACTS, **dict.fromkeys(SCORE_FORM.columns, "double")}
 
 
@@ -83,10 +85,11 @@ def form_changes(stored: DataFrame, changed_games: DataFrame) -> DataFrame:
     ``inserted``, ``removed`` (the team is no longer in the game), ``updated`` (its form moved) or
     ``restated`` (only the game's own facts did). All but removed rows carry their new values.
     """
-    incoming = team_perspective(changed_games).select(*_FORM_FACTS)
-    outdated = stored.join(changed_games, "game_id", "left_semi")
-    before = stored.join(outdated.select("team").union(incoming.select("team")).distinct(), "team", "left_semi")
-    untouched = before.join(changed_games, "game_id", "left_anti").select(*_FORM_FACTS)
+    incoming = checkpoint(team_perspective(changed_games).select(*_FORM_FACTS))
+    outdated = only_keys(stored, incoming, ["game_id"])
+    touched_teams = checkpoint(outdated.select("team").union(incoming.select("team")).distinct())
+    before = only_keys(stored, touched_teams, ["team"])
+    untouched = without_keys(before, incoming, ["game_id"]).select(*_FORM_FACTS)
     after = with_team_form(untouched.unionByName(incoming))
 
     values = [name for name in after.columns if name not in TEAM_GAME]

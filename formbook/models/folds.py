@@ -77,7 +77,8 @@ class Fold:
 
     def training(self, examples: DataFrame) -> DataFrame:
         """The fold's training examples, in as many partitions as their number is worth."""
-        return sized_for_fitting(examples.where(f"target = '{self.target}' AND period < {self.period}"), self.classes.rows)
+        earlier = examples.where(f"target = '{self.target}' AND period < {self.period}")
+        return sized_for_fitting(earlier, self.classes.rows)
 
     def test(self, examples: DataFrame) -> DataFrame:
         """The examples that the fold predicts."""

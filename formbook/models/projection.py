@@ -37,9 +37,11 @@ def project_points(player_weeks: DataFrame, penalty: float = 0.1) -> DataFrame:
         return form.select(*kept, F.lit(0.0).alias("projected_points")).limit(0)
 
     lagged = present(form, [*CORE_FORM.columns, *USAGE_FORM.columns, *OPPONENT_FORM.columns])
-    hashed = FeatureHasher(inputCols=["position"], outputCol="position_slots", numFeatures=POSITION_SLOTS).transform(form)
-    assembled = VectorAssembler(inputCols=[*lagged, "position_slots"], outputCol="features").transform(hashed)
-    examples = checkpoint(assembled.select(*kept, "features"))
-    regression = LinearRegression(labelCol="actual_points", predictionCol="projected_points", regParam=penalty, solver="normal")
+    hasher = FeatureHasher(inputCols=["position"], outputCol="position_slots", numFeatures=POSITION_SLOTS)
+    assembler = VectorAssembler(inputCols=[*lagged, "position_slots"], outputCol="features")
+    examples = checkpoint(assembler.transform(hasher.transform(form)).select(*kept, "features"))
+    regression = LinearRegression(
+        labelCol="actual_points", predictionCol="projected_points", regParam=penalty, solver="normal"
+    )
     model = regression.fit(examples.where(F.col("season") < latest_season))
     return model.transform(examples.where(F.col("season") == latest_season)).drop("features")

@@ -54,15 +54,16 @@ def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def with_sql_columns(rows: DataFrame, definitions: Mapping[str, str]) -> DataFrame:
     """Like ``withColumns``, with each column defined by an SQL expression."""
-    columns = {name: quoted(name) for name in rows.columns}
-    columns.update({name: f"{sql} AS {quoted(name)}" for name, sql in definitions.items()})
-    return rows.selectExpr(*columns.values())
+    defined = {name: f"{sql} AS {quoted(name)}" for name, sql in definitions.items()}
+    if not present(rows, defined):
+        return rows.selectExpr("*", *defined.values()) if defined else rows
+    return rows.selectExpr(*({name: quoted(name) for name in rows.columns} | defined).values())
 
 
 def ensure_columns(rows: DataFrame, types: Mapping[str, str], default: str = "NULL") -> DataFrame:
     """Add each absent column of ``types`` as the constant ``default``."""
     absent = {name: f"CAST({default} AS {types[name]})" for name in types if name not in rows.columns}
-    return with_sql_columns(rows, absent) if absent else rows
+    return with_sql_columns(rows, absent)
 
 
 def select_typed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

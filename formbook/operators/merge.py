@@ -27,10 +27,30 @@ def _pick_version(
     return select_named(winners.selectExpr(*map(quoted, key), "_winner.*"), rows.columns)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``others``. Null key parts are equal to each other."""
+def _join_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A join in which null key parts are equal to each other.
+
+    Such a join shuffles ``others`` afresh even if it has just been grouped by the key. Only then can adaptive
+    execution split a key that holds many of ``rows`` over several tasks.
+    """
     same_key = " AND ".join(f"mine.{name} <=> theirs.{name}" for name in map(quoted, key))
-    return rows.alias("mine").join(others.alias("theirs"), F.expr(same_key), "left_anti")
+    return rows.alias("mine").join(others.alias("theirs"), F.expr(same_key), how)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, nulls and all, doesn't occur in ``others``."""
+    return _join_by_key(rows, others, key, "left_anti")
+
+
+def only_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, nulls and all, occurs in ``others``."""
+    return _join_by_key(rows, others, key, "left_semi")
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the other columns of the ``lookup`` row that has the same key, nulls and all."""
+    added = (f"theirs.{quoted(name)}" for name in lookup.columns if name not in key)
+    return _join_by_key(rows, lookup, key, "left").selectExpr("mine.*", *added)
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formbook.operators.columns import not_null
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, number: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``number``.
@@ -21,7 +23,8 @@ def weight_below(levels: DataFrame, keys: Sequence[str], value: str, weight: str
     ``levels`` has one row per group and distinct non-null value. The values are cut into bands of
     ``band_width``: running sums are taken within a band, and only the bands' totals meet in one task.
     """
-    banded = levels.withColumn("_band", F.floor(F.col(value) / band_width))
+    # A band that cannot be null needs no filter for the join, so both uses of ``levels`` share their shuffles.
+    banded = levels.withColumn("_band", F.coalesce(F.floor(F.col(value) / band_width), F.lit(0)))
     band = [*keys, "_band"]
     group = Window.partitionBy(*keys)
     own = F.col(weight)
@@ -35,7 +38,8 @@ def weight_below(levels: DataFrame, keys: Sequence[str], value: str, weight: str
         )
     )
     within_band = F.sum(own).over(Window.partitionBy(*band).orderBy(value)) - own
-    return banded.join(offsets, band).withColumn("weight_below", within_band + F.col("_offset")).drop("_band", "_offset")
+    placed = banded.join(offsets, band).withColumn("weight_below", within_band + F.col("_offset"))
+    return placed.drop("_band", "_offset")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], band_width: float) -> DataFrame:
@@ -44,7 +48,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     An even count gives the mean of the middle two values.
     """
     counts = (
-        rows.unpivot(list(keys), list(columns), "measure", "value")
+        not_null(rows, keys)
+        .unpivot(list(keys), list(columns), "measure", "value")
         .where("value IS NOT NULL")
         .groupBy(*keys, "measure", "value")
         .count()

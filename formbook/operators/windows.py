@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.columns import present, with_sql_columns
+from formbook.operators.columns import named, present, with_sql_columns
 from formbook.operators.ranking import top_rows
 from formbook.settings import FORM_WINDOWS
 from formbook.sources.scratch import checkpoint
@@ -119,10 +119,9 @@ def closing_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fo
     """One row per series of any length: its ``length``, ``last_<order column>`` and the means of its last rows."""
     newest_first = [F.desc_nulls_first(name) for name in order]
     recent = top_rows(rows, keys, newest_first, max(form.windows), "_age")
-    closing = recent.groupBy(*keys).agg(
-        *(F.min_by(name, "_age").alias(f"last_{name}") for name in order),
-        *(F.expr(f"avg({metric}) FILTER (WHERE _age <= {window}) AS {name}") for name, (metric, window) in form.means.items()),
-    )
+    last = {f"last_{name}": f"min_by({name}, _age)" for name in order}
+    means = {name: f"avg({metric}) FILTER (WHERE _age <= {window})" for name, (metric, window) in form.means.items()}
+    closing = recent.groupBy(*keys).agg(*named(last | means))
     return rows.groupBy(*keys).agg(F.count("*").alias("length")).join(closing, list(keys))
 
 

@@ -13,7 +13,6 @@ from formbook.features.games import PERSPECTIVE_INPUTS
 from formbook.features.matchups import matchups
 from formbook.features.players import GAME_LOOKUP_INPUTS, PLAYER_PLAY_INPUTS, player_features
 from formbook.features.teams import FANTASY_FORM_INPUTS, TEAM_PLAY_INPUTS, team_features
-from formbook.operators.columns import require_columns
 from formbook.plans.inputs import Inputs, RawInputs
 from formbook.sources.schemas import ADVANCED_GAMES, PLAYS, SCHEDULES, WEEKLY_STATS
 from formbook.sources.store import Store
@@ -48,10 +47,8 @@ def write_team_features(inputs: Inputs, output: Store) -> DataFrame:
 
 def write_player_features(inputs: Inputs, output: Store) -> DataFrame:
     """Write ``PLAYER_FEATURES``, each file ordered by player and date. Only the weekly statistics are required."""
-    player_weeks = inputs.cleaned(WEEKLY_STATS)
-    require_columns(player_weeks, ["recent_team"], WEEKLY_STATS.name)
     features = player_features(
-        player_weeks,
+        inputs.cleaned(WEEKLY_STATS),
         games=inputs.optional(SCHEDULES, GAME_LOOKUP_INPUTS),
         plays=inputs.optional(PLAYS, PLAYER_PLAY_INPUTS),
         team_games=written_team_features(output),

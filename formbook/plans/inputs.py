@@ -46,6 +46,9 @@ class Inputs(ABC):
             raise ValueError(f"there are no {table.name} under {self.store.root}")
         return self.cleaned(table, columns)
 
+    def _empty(self, table: Table) -> DataFrame:
+        return no_rows(self.store.spark, ddl(table.columns))
+
 
 class RawInputs(Inputs):
     """Tables as they were delivered, freed of repeats and cleaned as part of the plan that reads them."""
@@ -86,7 +89,7 @@ class SeasonInputs(RawInputs):
         self.unique = unique
 
     def _open(self, table: Table) -> DataFrame:
-        stored = self.store.read(table) if self.store.exists(table.name) else no_rows(self.store.spark, ddl(table.columns))
+        stored = self.store.read(table) if self.store.exists(table.name) else self._empty(table)
         rows = ensure_columns(in_partitions(stored, self.seasons), table.columns)
         return select_named(rows, dict.fromkeys([*table.columns, *rows.columns]))
 
@@ -102,7 +105,7 @@ class PublishedInputs(Inputs):
 
     def cleaned(self, table: Table, columns: Iterable[str] | None = None) -> DataFrame:
         if not self.has(table):
-            rows = CLEANERS[table.name](no_rows(self.store.spark, ddl(table.columns)))
+            rows = CLEANERS[table.name](self._empty(table))
         elif table is PLAYS:
             # Columns that were left out for being empty come back as cleaning would have made them.
             rows = clean_plays(ensure_columns(self.store.load(cleaned_name(table)), table.columns))

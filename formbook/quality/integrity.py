@@ -74,7 +74,8 @@ def _rows_and_repeats(raw: DataFrame, key: Sequence[str], group: Sequence[str])
 def _findings(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """A row per input row and failed check. A check is SQL for a flag or for a number of violations."""
     pairs = ", ".join(f"'{name}', bigint({sql})" for name, sql in checks.items())
-    return rows.selectExpr("season", f"stack({len(checks)}, {pairs}) AS (check_name, violations)").where("violations > 0")
+    checked = rows.selectExpr("season", f"stack({len(checks)}, {pairs}) AS (check_name, violations)")
+    return checked.where("violations > 0")
 
 
 def ignored_corrections(stored: DataFrame, feed: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -90,11 +91,11 @@ def ignored_corrections(stored: DataFrame, feed: DataFrame, key: Sequence[str])
     ]
     values = f"array({', '.join(f'double({quoted(name)})' for name in shared)})"
     newest = latest_version(feed.selectExpr(*key, *VERSION_ORDER, f"{values} AS feed_value"), key, VERSION_ORDER)
-    # Repeats of a stored row are removed last, when only the corrected ones are left.
     corrected = (
-        stored.selectExpr(*key, f"{values} AS stored_value")
+        stored.dropDuplicates(list(key))
+        .selectExpr(*key, f"{values} AS stored_value")
         .join(select_named(newest, [*key, "feed_value"]), list(key))
         .where("stored_value != feed_value")
     )
     cells = F.arrays_zip(F.lit(shared).alias("column_name"), "stored_value", "feed_value")
-    return corrected.select(*key, F.inline(cells)).where("stored_value IS DISTINCT FROM feed_value").distinct()
+    return corrected.select(*key, F.inline(cells)).where("stored_value IS DISTINCT FROM feed_value")

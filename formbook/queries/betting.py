@@ -31,6 +31,11 @@ def market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.with_prices(odds).drop(*markets.ODDS_COLUMNS)
 
 
+def bookmaker_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookmaker's margin in each market and season."""
+    return markets.margins(_games(spark, data_dir))
+
+
 def available_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which targets can be modelled, and how many labelled and priced games each has."""
     return markets.target_availability(_games(spark, data_dir))
@@ -58,6 +63,14 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.summary(_bets(spark, data_dir), _RULES.stake)
 
 
+def pregame_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same returns from only the forecasts issued before game day, to show how much hindsight adds."""
+    games = _games(spark, data_dir, "gameday")
+    forecasts = ledger.pregame_forecasts(RawInputs(spark, data_dir).raw(FORECASTS), games)
+    offers = ledger.with_markets(ledger.with_vote(ledger.latest_forecasts(forecasts)), games, _RULES)
+    return reports.summary(ledger.settled_bets(offers, _RULES), _RULES.stake)
+
+
 def backtest_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value bets' returns by target, season and side."""
     return reports.breakdown(_bets(spark, data_dir), _RULES.stake)

@@ -26,6 +26,12 @@ def _prices(odds: str, probability: str, decimal: str) -> str:
     return f"{implied(odds)} AS {probability}, {_decimal(odds)} AS {decimal}"
 
 
+def _votes(forecasts: str) -> str:
+    return f"""(
+    SELECT *, 0.5e0 * prob_a + 0.05e0 * prob_b + 0.45e0 * prob_c AS p FROM {forecasts}
+    QUALIFY forecast_id = max(forecast_id) OVER (PARTITION BY game_id, target))"""
+
+
 def _picks(forecast_markets: str) -> str:
     return f"""(
     SELECT *, if(p >= 0.5, first_side, second_side) AS bet_side, if(p >= 0.5, p, 1 - p) AS model_prob,
@@ -36,7 +42,8 @@ def _picks(forecast_markets: str) -> str:
 
 def _bets(forecast_markets: str, min_edge: str = "0.02e0") -> str:
     return f"""(
-    SELECT *, ((p >= 0.5) = (v > 0))::INT AS true_outcome, if(true_outcome = 1, 10 * (decimal_odds - 1), -10) AS profit_loss
+    SELECT *, ((p >= 0.5) = (v > 0))::INT AS true_outcome,
+        if(true_outcome = 1, 10 * (decimal_odds - 1), -10) AS profit_loss
     FROM {_picks(forecast_markets)} WHERE edge > {min_edge} AND label IS NOT NULL)"""
 
 
@@ -47,9 +54,7 @@ MARKETS = f"""(
         UNION ALL SELECT *, 'total_over', total_line, total - total_line, total_over_odds, total_under_odds FROM {GAMES}
         UNION ALL SELECT *, 'home_cover_spread', spread_line, home_score - away_score + spread_line,
             home_spread_odds, away_spread_odds FROM {GAMES}))"""
-_VOTES = f"""(
-    SELECT *, 0.5e0 * prob_a + 0.05e0 * prob_b + 0.45e0 * prob_c AS p FROM {FORECASTS}
-    QUALIFY forecast_id = max(forecast_id) OVER (PARTITION BY game_id, target))"""
+_VOTES = _votes(FORECASTS)
 _FORECAST_MARKETS = f"(SELECT * FROM {MARKETS} JOIN {_VOTES} USING (game_id, target))"
 _BETS = _bets(_FORECAST_MARKETS)
 
@@ -63,6 +68,11 @@ MARKET_PRICES = f"""
         {_prices("total_under_odds", "under_implied_prob", "under_decimal")}
     FROM {GAMES}"""
 
+BOOKMAKER_MARGINS = f"""
+    SELECT target, season, count(*) AS priced_games, avg(margin) AS mean_margin, min(margin) AS lowest_margin
+    FROM (SELECT *, {implied("first_odds")} + {implied("second_odds")} - 1 AS margin FROM {MARKETS})
+    WHERE first_odds != 0 AND second_odds != 0 GROUP BY target, season"""
+
 AVAILABLE_TARGETS = f"""
     SELECT target, count(label) AS labelled_games, count(*) FILTER (label = 1) AS positives,
         count(*) FILTER (v = 0 AND target != 'home_win') AS pushes,
@@ -89,15 +99,25 @@ OPEN_VALUE_BETS = f"""
 
 BACKTEST_SUMMARY = f"SELECT target, {_RETURNS} FROM {_TARGETS} LEFT JOIN {_BETS} USING (target) GROUP BY target"
 
+_PREGAME_FORECASTS = f"""(
+    SELECT f.* FROM {FORECASTS} f JOIN {GAMES} USING (game_id)
+    WHERE make_timestamp(epoch_us(issued_at)) < {date_of("gameday")})"""
+PREGAME_BACKTEST_SUMMARY = f"""
+    SELECT target, {_RETURNS} FROM {_TARGETS}
+    LEFT JOIN {_bets(f"{MARKETS} JOIN {_votes(_PREGAME_FORECASTS)} USING (game_id, target)")} USING (target)
+    GROUP BY target"""
+
 BACKTEST_BREAKDOWN = f"SELECT target, season, bet_side, {_RETURNS}, avg(edge) AS mean_edge FROM {_BETS} GROUP BY ALL"
 
 FIRST_BETS = f"""
-    SELECT target, row_number() OVER (PARTITION BY target ORDER BY season, week, gameday NULLS LAST, game_id)::INT AS bet_number,
+    SELECT target,
+        row_number() OVER (PARTITION BY target ORDER BY season, week, gameday NULLS LAST, game_id)::INT AS bet_number,
         game_id, season, week, bet_side, edge, profit_loss
     FROM ({VALUE_BET_LEDGER}) QUALIFY bet_number <= 5"""
 
 PROFIT_CURVE = f"""
-    SELECT *, greatest(0, max(cumulative_profit) OVER (PARTITION BY target ORDER BY season, week)) - cumulative_profit AS drawdown
+    SELECT *, greatest(0, max(cumulative_profit) OVER (PARTITION BY target ORDER BY season, week))
+        - cumulative_profit AS drawdown
     FROM (
         SELECT target, season, week, count(*) AS bets, sum(profit_loss) AS profit,
             sum(sum(profit_loss)) OVER (PARTITION BY target ORDER BY season, week) AS cumulative_profit

@@ -57,7 +57,8 @@ COVERAGE_HISTORY = f"""
 RECEIVER_COVERAGE_MATCHUP = f"""
     WITH mixes AS (
         SELECT w.player_id, w.season, w.week, opponent_team, {_PAIR}, sum(plays) AS n
-        FROM {PLAYER_WEEKS} w JOIN ({COVERAGE_SHARES}) d ON defteam = opponent_team AND d.season = w.season AND d.week < w.week
+        FROM {PLAYER_WEEKS} w
+        JOIN ({COVERAGE_SHARES}) d ON defteam = opponent_team AND d.season = w.season AND d.week < w.week
         GROUP BY ALL),
     records AS (
         SELECT w.player_id, w.season, w.week, {_PAIR}, avg(receiver_yds_per_target) AS y

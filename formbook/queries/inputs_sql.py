@@ -45,7 +45,7 @@ def lagged_mean(metric: str, series: str, window: int) -> str:
 
 
 def lagged_means(metrics: str, series: str, suffix: str) -> str:
-    """A column ``rolling_<metric>_<suffix>`` per metric and window, with ``#`` in the suffix standing for the window."""
+    """A column ``rolling_<metric>_<suffix>`` per metric and window; ``#`` in the suffix stands for the window."""
     return ", ".join(
         f"{lagged_mean(metric, series, window)} AS rolling_{metric}_{suffix.replace('#', str(window))}"
         for metric in metrics.split()
@@ -55,7 +55,8 @@ def lagged_means(metrics: str, series: str, suffix: str) -> str:
 
 def newest(feed: str, key: str) -> str:
     """A subquery of each key's newest fetched version."""
-    return f"(SELECT * FROM {feed} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC, feed_id DESC) = 1)"
+    versions = f"PARTITION BY {key} ORDER BY fetched_at DESC, feed_id DESC"
+    return f"(SELECT * FROM {feed} QUALIFY row_number() OVER ({versions}) = 1)"
 
 
 GAMES = without_nan("schedules", SCHEDULE_DOUBLES)

@@ -64,7 +64,8 @@ CLEAN_SCHEDULES = f"SELECT * FROM {CLEANED_GAMES}"
 CLEAN_WEEKLY_STATS = f"SELECT * FROM {CLEANED_PLAYER_WEEKS}"
 
 _EVENTS = "touchdown complete_pass interception fumble_lost sack tackles_for_loss penalty_yards was_pressure"
-_PARSED_PLAYS = f"(SELECT * REPLACE ({each(number_of('@') + ' AS @', 'air_yards time_to_throw was_pressure')}) FROM {PLAYS})"
+_PARSED = each(f"{number_of('@')} AS @", "air_yards time_to_throw was_pressure")
+_PARSED_PLAYS = f"(SELECT * REPLACE ({_PARSED}) FROM {PLAYS})"
 CLEAN_PLAYS = f"""
     SELECT * EXCLUDE (pff_grade) REPLACE (
         {each("coalesce(@, 0) AS @", _EVENTS)}, {each("trunc(coalesce(@, 0))::BIGINT AS @", "n_offense n_defense")})

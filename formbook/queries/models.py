@@ -19,7 +19,7 @@ from formbook.models.settings import QUICK
 from formbook.plans.backtest import NoGamesError, backtest, write_predictions
 from formbook.plans.features import build_matchups, matchups_of
 from formbook.plans.inputs import RawInputs
-from formbook.plans.live_model import export_model, score_unplayed, spread_examples
+from formbook.plans.live_model import export_model, load_model, score_unplayed, spread_examples
 from formbook.queries.packing import packed_features
 from formbook.sources.schemas import SCHEDULES, WEEKLY_STATS, ddl
 from formbook.sources.scratch import new_folder
@@ -61,14 +61,15 @@ def logistic_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_refit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread probabilities of a logistic model that is fitted again before every week."""
-    examples = WalkForward(step="week").mark(labelled_examples(_matrix(spark, data_dir).checkpointed(), [SPREAD.target]))
+    matrix = _matrix(spark, data_dir).checkpointed()
+    examples = WalkForward(step="week").mark(labelled_examples(matrix, [SPREAD.target]))
     return _logistic(examples).select(*GAME_KEY, "label", "train_rows", "train_positives", "probability")
 
 
 def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-time probabilities of the ensemble and its members, for every target and test season."""
     examples = labelled_examples(_matrix(spark, data_dir).checkpointed())
-    return write_predictions(Store(spark, new_folder(spark, "backtest")), examples, WalkForward(), QUICK)
+    return write_predictions(Store.scratch(spark, "backtest"), examples, WalkForward(), QUICK)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +90,17 @@ def model_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_spread_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the final spread ensemble, then score its training games with the model as loaded."""
-    matrix, path = _matrix(spark, data_dir).checkpointed(), new_folder(spark, "model")
-    export_model(matrix, path, QUICK)
-    return FittedEnsemble.load(path).score(spread_examples(matrix))
+    matrix, store = _matrix(spark, data_dir).checkpointed(), Store.scratch(spark, "model")
+    export_model(matrix, store, QUICK)
+    return load_model(store).score(spread_examples(matrix))
 
 
 def score_unplayed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported spread model's picks for games without a result, with the value bets flagged."""
-    matrix, output = _matrix(spark, data_dir).checkpointed(), Store(spark, new_folder(spark, "live"))
-    path = f"{output.root}/model"
-    export_model(matrix, path, QUICK)
-    return score_unplayed(matrix, RawInputs(spark, data_dir).cleaned(SCHEDULES, MARKET_INPUTS), path, output)
+    matrix, store = _matrix(spark, data_dir).checkpointed(), Store.scratch(spark, "model")
+    export_model(matrix, store, QUICK)
+    games = RawInputs(spark, data_dir).cleaned(SCHEDULES, MARKET_INPUTS)
+    return score_unplayed(matrix, games, load_model(store), store)
 
 
 def spread_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

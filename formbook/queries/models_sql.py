@@ -11,6 +11,8 @@ _CONTEXT = f"""home_team_rest away_team_rest
 _ODDS = each("home_team_@ away_team_@", "moneyline spread_line spread_odds", " ")
 _DERIVED = """home_off_vs_away_def_epa_diff away_off_vs_home_def_epa_diff home_implied_moneyline_prob
     away_implied_moneyline_prob home_implied_spread_prob away_implied_spread_prob"""
+_DIFFERENCES = "[home_rolling_@_games[i] - away_rolling_@_games[i] FOR i IN range(9, 16)] AS rolling_diff_@_games"
+_FACTORS = each("home_@, away_@", "team_spread_line implied_moneyline_prob rolling_8_games[8] rolling_8_games[6]")
 _PRODUCTS = ", ".join(f"x[{first}] * x[{second}]" for first in range(1, 9) for second in range(first, 9))
 
 # Among a side's 15 means, the 6th is the turnover differential, the 7th its own EPA and the 8th the EPA allowed.
@@ -23,11 +25,9 @@ MODEL_FEATURE_MATRIX = f"""
             {each("coalesce(@, 0) AS @", _ODDS)},
             {each(f"coalesce({implied('@_team_moneyline')}, 0) AS @_implied_moneyline_prob", "home away")},
             {each(f"coalesce({implied('@_team_spread_odds')}, 0) AS @_implied_spread_prob", "home away")},
-            {each("[home_rolling_@_games[i] - away_rolling_@_games[i] FOR i IN range(9, 16)] AS rolling_diff_@_games", "3 5 8")}
+            {each(_DIFFERENCES, "3 5 8")}
         FROM ({MATCHUP_TABLE}) JOIN ({GAME_OUTCOMES}) o USING (game_id))
-    SELECT * EXCLUDE (x), [{_PRODUCTS}] AS products FROM (
-        SELECT *, [{each("home_@, away_@", "team_spread_line implied_moneyline_prob rolling_8_games[8] rolling_8_games[6]")}] AS x
-        FROM filled)"""
+    SELECT * EXCLUDE (x), [{_PRODUCTS}] AS products FROM (SELECT *, [{_FACTORS}] AS x FROM filled)"""
 
 WALK_FORWARD_FOLDS = f"""
     SELECT target, tested::INT AS test_season, count(*) FILTER (season < tested) AS train_rows,

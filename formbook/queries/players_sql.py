@@ -35,7 +35,8 @@ _SCORED_WEEKS = scored(CLEANED_PLAYER_WEEKS)
 
 PLAYER_GAME_LOOKUP = f"""
     SELECT player_id, w.season, w.week, recent_team, game_id, gameday, is_home
-    FROM {PLAYER_WEEKS} w LEFT JOIN ({TEAM_PERSPECTIVE}) g ON g.season = w.season AND g.week = w.week AND team = recent_team
+    FROM {PLAYER_WEEKS} w
+    LEFT JOIN ({TEAM_PERSPECTIVE}) g ON g.season = w.season AND g.week = w.week AND team = recent_team
     QUALIFY row_number() OVER (
         PARTITION BY player_id, w.season, w.week ORDER BY (opponent = opponent_team) IS NOT TRUE, game_id) = 1"""
 
@@ -48,10 +49,12 @@ PLAYER_USAGE_FORM = f"""
 
 PLAYER_VS_OPPONENT_FORM = _split_form(_SCORED_WEEKS, "opponent_team", "vs_opponent_#_weeks")
 
-PLAYER_VENUE_FORM = _split_form(f"{_SCORED_WEEKS} JOIN ({PLAYER_GAME_LOOKUP}) USING ({_KEY})", "is_home", "home_#_weeks")
+_WEEKS_WITH_GAMES = f"{_SCORED_WEEKS} JOIN ({PLAYER_GAME_LOOKUP}) USING ({_KEY})"
+PLAYER_VENUE_FORM = _split_form(_WEEKS_WITH_GAMES, "is_home", "home_#_weeks")
 
 OPPONENT_ALLOWANCE = f"""
-    SELECT season, week, opponent_team, position, count(*) AS players, avg(fantasy_points_ppr) AS opp_avg_fantasy_allowed
+    SELECT season, week, opponent_team, position, count(*) AS players,
+        avg(fantasy_points_ppr) AS opp_avg_fantasy_allowed
     FROM {PLAYER_WEEKS} WHERE opponent_team IS NOT NULL AND position IS NOT NULL GROUP BY ALL"""
 
 PREGAME_DEFENSE_RANKS = f"""
@@ -61,7 +64,8 @@ PREGAME_DEFENSE_RANKS = f"""
             avg(opp_avg_fantasy_allowed) OVER earlier AS prior_avg_allowed
         FROM ({OPPONENT_ALLOWANCE})
         WINDOW earlier AS (
-            PARTITION BY season, opponent_team, position ORDER BY week RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+            PARTITION BY season, opponent_team, position
+            ORDER BY week RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     SELECT r.*, if(r.prior_avg_allowed IS NULL, NULL, 1 + count(better.week))::INT AS defense_rank
     FROM records r LEFT JOIN records better
         ON better.season = r.season AND better.week = r.week AND better.position = r.position

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formbook.features.cleaning import WEATHER
+from formbook.features.cleaning import WEATHER, malformed_gamedays
 from formbook.plans.inputs import RawInputs
 from formbook.quality import estimates
 from formbook.quality.integrity import ignored_corrections, integrity_report
@@ -21,6 +21,11 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_report(inputs.raw(SCHEDULES), inputs.raw(PLAYS), inputs.raw(WEEKLY_STATS))
 
 
+def schedule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games whose date cannot be read, and which therefore sort last in their teams' form."""
+    return malformed_gamedays(RawInputs(spark, data_dir).raw(SCHEDULES))
+
+
 def discarded_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched corrections to player statistics that ingestion ignores because the stored row wins."""
     inputs = RawInputs(spark, data_dir)

@@ -15,6 +15,7 @@ from formbook.queries.inputs_sql import (
 
 _PLAY_TEXTS = """game_id posteam defteam play_type field_goal_result passer_player_id receiver_player_id
     rusher_player_id defense_coverage_type defense_man_zone_type play_desc"""
+_NUMBERS_AS_TEXT = "air_yards time_to_throw was_pressure"
 
 
 def _profiles(columns: str, unparsable: str, all_whole: str) -> str:
@@ -34,7 +35,7 @@ PLAY_COLUMN_PROFILE = f"""
     WITH distinct_plays AS MATERIALIZED {PLAYS}
     {_profiles(_PLAY_TEXTS, "0", "NULL")}
     UNION ALL {_profiles(f"play_id week drive_id pff_grade {PLAY_DOUBLES}", "0", _all_whole("@"))}
-    UNION ALL {_profiles("air_yards time_to_throw was_pressure", f"count(@) - count({number_of('@')})", _all_whole(number_of("@")))}"""
+    UNION ALL {_profiles(_NUMBERS_AS_TEXT, f"count(@) - count({number_of('@')})", _all_whole(number_of("@")))}"""
 
 _REPEATS = "SELECT '{check}', season, count(*) - count(DISTINCT ({key})) FROM {table} GROUP BY season"
 _FAULTS = "SELECT '{check}', season, count(*) FROM {table} t WHERE {fault} GROUP BY season"
@@ -66,6 +67,10 @@ _CHECKS = [
 INPUT_INTEGRITY_REPORT = f"""
     SELECT * FROM ({" UNION ALL ".join(_CHECKS)}) checks(check_name, season, violations) WHERE violations > 0"""
 
+SCHEDULE_ERRORS = f"""
+    SELECT game_id, season, week, gameday, 'gameday is not a valid yyyy-MM-dd date' AS error
+    FROM {GAMES} WHERE gameday IS NOT NULL AND {date_of("gameday")} IS NULL"""
+
 _CORRECTION = """
     SELECT player_id, season, week, '@' AS column_name, s.@::DOUBLE AS stored_value, f.@::DOUBLE AS feed_value
     FROM kept s JOIN fetched f USING (player_id, season, week) WHERE s.@ IS DISTINCT FROM f.@"""

@@ -42,7 +42,7 @@ def current_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a stored form table that the schedule feed adds or moves."""
-    store = Store(spark, new_folder(spark, "team_form"))
+    store = Store.scratch(spark, "team_form")
     write_team_form(store, _games(spark, data_dir))
     changes = update_team_form(store, Store(spark, data_dir).read(SCHEDULE_DATA.feed))
     reported = changes.where("change_type IN ('inserted', 'updated')")
@@ -52,7 +52,8 @@ def incremental_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_fantasy_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's recent total fantasy points, going into each game."""
     team_games = games.team_perspective(_games(spark, data_dir))
-    form = teams.with_fantasy_form(team_games, RawInputs(spark, data_dir).cleaned(WEEKLY_STATS, teams.FANTASY_FORM_INPUTS))
+    player_weeks = RawInputs(spark, data_dir).cleaned(WEEKLY_STATS, teams.FANTASY_FORM_INPUTS)
+    form = teams.with_fantasy_form(team_games, player_weeks)
     return form.selectExpr(*teams.TEAM_GAME, "season", "week", *teams.FANTASY_FORM.columns)
 
 

@@ -69,7 +69,8 @@ _UPDATED_GAMES = f"""(
     UNION ALL BY NAME SELECT * FROM {newest(GAME_FEED, "game_id")})"""
 _FORM_COLUMNS = " ".join(f"rolling_{metric}_{window}_games" for metric in SCORES.split() for window in WINDOWS)
 INCREMENTAL_TEAM_FORM = f"""
-    SELECT game_id, team, if(earlier.season IS NULL, 'inserted', 'updated') AS change_type, {each("later.@", _FORM_COLUMNS)}
+    SELECT game_id, team, if(earlier.season IS NULL, 'inserted', 'updated') AS change_type,
+        {each("later.@", _FORM_COLUMNS)}
     FROM ({_score_form(_UPDATED_GAMES)}) later LEFT JOIN ({TEAM_SCORE_FORM}) earlier USING (game_id, team)
     WHERE earlier.season IS NULL OR {each("abs(later.@ - earlier.@) > 1e-9", _FORM_COLUMNS, " OR ")}"""
 
@@ -98,7 +99,8 @@ TEAM_GAME_FEATURES = f"""
         LEFT JOIN ({TEAM_GAME_EFFICIENCY}) USING (game_id, team)
         LEFT JOIN ({TEAM_DRIVE_STATS}) USING (game_id, team))"""
 
-_PER_SIDE = """team_rest team_moneyline team_spread_line team_spread_odds rolling_3_games rolling_5_games rolling_8_games
+_PER_SIDE = """team_rest team_moneyline team_spread_line team_spread_odds
+    rolling_3_games rolling_5_games rolling_8_games
     team_rolling_fantasy_points_3_weeks team_rolling_fantasy_points_5_weeks team_rolling_fantasy_points_8_weeks"""
 MATCHUP_TABLE = f"""
     WITH team_games AS MATERIALIZED (

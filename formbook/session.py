@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a wide feature table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A play compresses to about ten bytes, so even a file of a few megabytes is worth splitting.

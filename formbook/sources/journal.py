@@ -16,7 +16,7 @@ class Journal:
     its settings. The same facts resume a run, and different ones start from the first stage.
     """
 
-    def __init__(self, store: Store, job: str, facts: Iterable[object]) -> None:
+    def __init__(self, store: Store, job: str, facts: Iterable[object] = ()) -> None:
         self._folder = store.folder
         self._job = job
         self._run = hashlib.sha256("\n".join(map(str, facts)).encode()).hexdigest()

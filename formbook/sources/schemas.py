@@ -1,5 +1,7 @@
 """The declared schemas of the input tables."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -24,6 +26,11 @@ class Table:
     key: tuple[str, ...]
     required: tuple[str, ...]
 
+    def only(self, names: Iterable[str]) -> Table:
+        """The table as seen by a job that needs just these columns, and all of them."""
+        columns = {name: self.columns[name] for name in names}
+        return Table(self.name, columns, self.key, required=tuple(columns))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check the required columns, give declared columns their types and turn NaN into null.
 

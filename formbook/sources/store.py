@@ -46,6 +46,11 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> Store:
+        """A new, empty store in the shared folder."""
+        return cls(spark, new_folder(spark, label))
+
     @property
     def root(self) -> str:
         """Where the tables are."""
@@ -78,17 +83,23 @@ class Store:
         )
 
     def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """Read a table as a job wrote it. With a schema no footer is read first, and an absent table is empty."""
+        """Read a table as a job wrote it.
+
+        With a schema, just its columns come back, no footer is read first, and an absent table is empty.
+        """
         if schema is None:
             return self.spark.read.parquet(self.path(name))
-        return self.spark.read.schema(schema).parquet(self.path(name)) if self.exists(name) else no_rows(self.spark, schema)
+        if not self.exists(name):
+            return no_rows(self.spark, schema)
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return select_named(self.spark.read.schema(declared).parquet(self.path(name)), declared.names)
 
     def overwrite(
         self, name: str, rows: DataFrame, order: Sequence[str] = (), partition: str | None = SEASON, gather: bool = True
     ) -> DataFrame:
         """Replace a table, laid out as ``parquet_writer`` describes, and return it as read back."""
         parquet_writer(rows, partition, order, gather).mode("overwrite").save(self.path(name))
-        return select_named(self.load(name, rows.schema), rows.columns)
+        return self.load(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to their seasons without touching any stored file."""
@@ -128,7 +139,9 @@ class Store:
             self.folder.write_text(f"_pending/{name}", "")
 
 
-def parquet_writer(rows: DataFrame, partition: str | None, order: Sequence[str] = (), gather: bool = True) -> DataFrameWriter:
+def parquet_writer(
+    rows: DataFrame, partition: str | None, order: Sequence[str] = (), gather: bool = True
+) -> DataFrameWriter:
     """A writer of one folder per value of ``partition``, with each file sorted by ``order``, nulls last.
 
     To ``gather`` is to shuffle the rows so that each task fills few folders while a large folder is

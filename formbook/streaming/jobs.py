@@ -1,11 +1,9 @@
 """The streaming jobs.
 
-Each function takes the root of the stored tables that the job starts from and the root that it writes
-under, and returns the job, ready to be started or restarted.
+Each function takes the root of the stored tables that the job starts from, if it needs any, and the root
+that it writes under. It returns the job, ready to be started or restarted.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from formbook.betting.markets import MARKET_INPUTS, with_result
 from formbook.features.players import FANTASY_POINTS, HALF_PPR_SCORING, current_points_form, with_fantasy_points
 from formbook.features.plays import DRIVE_INPUTS, OFFENSE_INPUTS, drive_outcomes, offense_stats
 from formbook.functions.dates import utc_date
-from formbook.operators.columns import ensure_columns, named, select_named, select_typed
+from formbook.operators.columns import named, select_typed
 from formbook.operators.merge import earliest_version, latest_version
 from formbook.plans.ingest import load_table, merge_feed
 from formbook.plans.inputs import RawInputs
@@ -30,88 +28,65 @@ from formbook.sources.schemas import (
     VERSION_ORDER,
     WEEKLY_DATA,
     WEEKLY_STATS,
-    Table,
     ddl,
 )
-from formbook.sources.store import SEASON, Store, in_partitions, no_rows
+from formbook.sources.store import SEASON, Store, in_partitions
 from formbook.streaming.live_table import LiveTable
 from formbook.streaming.runner import StreamJob
 
-Transformation = Callable[[DataFrame], DataFrame]
-
-GAME = ("season", "game_id")
-
-
-def _live_table(
-    store: Store,
-    name: str,
-    source: Table,
-    record: Transformation,
-    summarize: Transformation,
-    group: tuple[str, ...] = GAME,
-) -> LiveTable:
-    """A live table of what ``record`` keeps of the source's rows, partitioned by the group's first column."""
-    record_schema = record(no_rows(store.spark, ddl(source.columns))).schema
-    return LiveTable(store, name, record_schema, group, summarize, partition=group[0])
-
-
-def _following(table: LiveTable, source: Table, record: Transformation) -> StreamJob:
-    return StreamJob(table.store, table.name, source, lambda batch, number: table.update(record(batch), number), table.read)
-
-
-def _keeping(*columns: Sequence[str]) -> Transformation:
-    return lambda batch: select_named(batch, dict.fromkeys(name for names in columns for name in names))
+GAME = (SEASON, "game_id")
 
 
 def new_plays(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:
-    """Add each fetched play that the store lacks, with its ``feed_id`` and ``fetched_at``; these plays are the result.
+    """Add each fetched play that the store lacks, with its ``feed_id`` and ``fetched_at``; these are the result.
 
     The feed must come in its order of arrival, since a play is never touched once it is stored.
     """
     source, store = Store(spark, input_root), Store(spark, output_root)
     if source.root != store.root:
-        Journal(store, "new_plays", []).once("seed", lambda: load_table(store, PLAY_DATA, source.read(PLAYS)))
-    feed = PLAY_DATA.feed
-
-    def added() -> DataFrame:
-        return select_named(store.load(PLAYS.name, ddl(feed.columns)), feed.columns).where("feed_id IS NOT NULL")
+        Journal(store, "new_plays").once("seed", lambda: load_table(store, PLAY_DATA, source.read(PLAYS)))
 
     def on_batch(batch: DataFrame, _: int) -> None:
         merge_feed(store, PLAY_DATA, batch, keep_feed_columns=True)
 
-    return StreamJob(store, "new_plays", feed, on_batch, added)
+    def added() -> DataFrame:
+        return store.load(PLAYS.name, ddl(PLAY_DATA.feed.columns)).where("feed_id IS NOT NULL")
+
+    return StreamJob(store, "new_plays", PLAY_DATA.feed, on_batch, added)
 
 
 def current_schedule(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:
     """Keep every game at its newest fetched version, starting from the stored schedule."""
-
-    def record(games: DataFrame) -> DataFrame:
-        return select_typed(games, {**SCHEDULE_DATA.stored_columns, **FEED_COLUMNS})
-
-    def newest(versions: DataFrame) -> DataFrame:
-        return latest_version(versions, GAME, VERSION_ORDER)
-
-    table = _live_table(Store(spark, output_root), "current_schedule", SCHEDULE_DATA.feed, record, newest)
-    table.seed(record(RawInputs(spark, input_root).distinct(SCHEDULES)))
-    return _following(table, SCHEDULE_DATA.feed, record)
+    table = LiveTable(
+        Store(spark, output_root),
+        "current_schedule",
+        SCHEDULE_DATA.feed,
+        GAME,
+        summarize=lambda versions: latest_version(versions, GAME, VERSION_ORDER),
+        record=lambda games: select_typed(games, SCHEDULE_DATA.stored_columns | FEED_COLUMNS),
+    )
+    table.seed(RawInputs(spark, input_root).distinct(SCHEDULES))
+    return table.as_job()
 
 
 def offense_totals(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:
     """Keep each offence's game totals over the newest version of every fetched play."""
-    record = _keeping(PLAY_DATA.key, VERSION_ORDER, OFFENSE_INPUTS)
 
     def totals(versions: DataFrame) -> DataFrame:
         return offense_stats(latest_version(versions, PLAY_DATA.key, VERSION_ORDER), GAME)
 
-    table = _live_table(Store(spark, output_root), "offense_totals", PLAY_DATA.feed, record, totals)
-    return _following(table, PLAY_DATA.feed, record)
+    source = PLAY_DATA.feed.only([*PLAY_DATA.key, *VERSION_ORDER, *OFFENSE_INPUTS])
+    return LiveTable(Store(spark, output_root), "offense_totals", source, GAME, totals).as_job()
 
 
 def drives(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:
     """Assemble drives from plays that come out of order and repeated."""
-    record = _keeping(PLAY_DATA.key, DRIVE_INPUTS)
-    table = _live_table(Store(spark, output_root), "drives", PLAYS, record, lambda plays: drive_outcomes(plays.distinct(), GAME))
-    return _following(table, PLAYS, record)
+
+    def assemble(plays: DataFrame) -> DataFrame:
+        return drive_outcomes(plays.distinct(), GAME)
+
+    source = PLAYS.only([*PLAY_DATA.key, *DRIVE_INPUTS])
+    return LiveTable(Store(spark, output_root), "drives", source, GAME, assemble).as_job()
 
 
 def player_points_form(spark: SparkSession, input_root: str, output_root: str, buckets: int = 8) -> StreamJob:
@@ -120,24 +95,18 @@ def player_points_form(spark: SparkSession, input_root: str, output_root: str, b
     Form runs across seasons, so the table is partitioned into ``buckets`` of players, which must stay the
     same between restarts.
     """
+    bucket = f"int(pmod(xxhash64(player_id), {buckets})) AS bucket"
 
-    def record(player_weeks: DataFrame) -> DataFrame:
-        scored = with_fantasy_points(ensure_columns(player_weeks, FEED_COLUMNS))
-        return scored.select(_player_bucket(buckets), *WEEKLY_STATS.key, *ARRIVAL_ORDER, FANTASY_POINTS)
+    def points(player_weeks: DataFrame) -> DataFrame:
+        return with_fantasy_points(player_weeks).selectExpr(bucket, *WEEKLY_STATS.key, *ARRIVAL_ORDER, FANTASY_POINTS)
 
     def form(versions: DataFrame) -> DataFrame:
-        return current_points_form(earliest_version(versions, WEEKLY_STATS.key, ARRIVAL_ORDER)).select(
-            "*", _player_bucket(buckets)
-        )
-
-    group = ("bucket", "player_id")
-    table = _live_table(Store(spark, output_root), "player_points_form", WEEKLY_DATA.feed, record, form, group)
-    table.seed(record(RawInputs(spark, input_root).distinct(WEEKLY_STATS, HALF_PPR_SCORING)))
-    return _following(table, WEEKLY_DATA.feed, record)
+        return current_points_form(earliest_version(versions, WEEKLY_STATS.key, ARRIVAL_ORDER)).selectExpr("*", bucket)
 
-
-def _player_bucket(buckets: int) -> F.Column:
-    return F.expr(f"int(pmod(xxhash64(player_id), {buckets})) AS bucket")
+    source = WEEKLY_DATA.feed.only([*WEEKLY_STATS.key, *ARRIVAL_ORDER, *HALF_PPR_SCORING])
+    table = LiveTable(Store(spark, output_root), "player_points_form", source, ("bucket", "player_id"), form, points)
+    table.seed(RawInputs(spark, input_root).raw(WEEKLY_STATS))
+    return table.as_job()
 
 
 def bet_settlement(
@@ -145,19 +114,20 @@ def bet_settlement(
 ) -> StreamJob:
     """Place the open value bets once, then settle them by each game's newest result, again after a correction."""
     inputs, store = RawInputs(spark, input_root), Store(spark, output_root)
-    offered = open_bets(with_vote(latest_forecasts(inputs.raw(FORECASTS))), inputs.distinct(SCHEDULES, MARKET_INPUTS), rules)
-    Journal(store, "settlement", []).once("place_bets", lambda: store.overwrite("placed_bets", offered, partition=None))
+    votes = with_vote(latest_forecasts(inputs.raw(FORECASTS)))
+    offered = open_bets(votes, inputs.distinct(SCHEDULES, MARKET_INPUTS), rules)
+    Journal(store, "settlement").once("place_bets", lambda: store.overwrite("placed_bets", offered, partition=None))
     bets = store.load("placed_bets", offered.schema)
-    record = _keeping(GAME, VERSION_ORDER, ["home_score", "away_score", "total"])
 
     def settle(results: DataFrame) -> DataFrame:
         newest = latest_version(results, GAME, VERSION_ORDER)
         settled = with_settlement(with_result(bets.join(newest, list(GAME)), rules.tie_is_push), rules.stake)
         return settled.select(*GAME, "target", "bet_side", "line", "decimal_odds", "status", "profit_loss")
 
-    table = _live_table(store, "settlement", SCHEDULE_DATA.feed, record, settle)
-    table.seed(record(ensure_columns(bets.select(*GAME).distinct(), SCHEDULE_DATA.feed.columns)))
-    return _following(table, SCHEDULE_DATA.feed, record)
+    source = SCHEDULE_DATA.feed.only([*GAME, *VERSION_ORDER, "home_score", "away_score", "total"])
+    table = LiveTable(store, "settlement", source, GAME, settle)
+    table.seed(bets.select(*GAME))
+    return table.as_job()
 
 
 def feed_volume(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:
@@ -166,13 +136,10 @@ def feed_volume(spark: SparkSession, input_root: str, output_root: str) -> Strea
     A late row can move a play's first day, so the days of each touched game are counted again. The report
     adds up these counts per game.
     """
-    store = Store(spark, output_root)
-
-    def record(plays: DataFrame) -> DataFrame:
-        return plays.groupBy(*PLAY_DATA.key, utc_date(F.col("fetched_at")).alias("fetch_day")).count()
+    store, source = Store(spark, output_root), PLAY_DATA.feed.only([*PLAY_DATA.key, *FEED_COLUMNS])
 
     def per_game(deliveries: DataFrame) -> DataFrame:
-        days = deliveries.groupBy(*PLAY_DATA.key, "fetch_day").agg(F.sum("count").alias("count"))
+        days = deliveries.groupBy(*PLAY_DATA.key, utc_date(F.col("fetched_at")).alias("fetch_day")).count()
         marked = days.withColumn("first_day", F.min("fetch_day").over(Window.partitionBy(*PLAY_DATA.key)))
         counts = {"rows_fetched": "sum(count)", "new_plays": "count_if(fetch_day = first_day)"}
         return marked.groupBy(*GAME, "fetch_day").agg(*named(counts))
@@ -181,18 +148,17 @@ def feed_volume(spark: SparkSession, input_root: str, output_root: str) -> Strea
         totals = {"rows_fetched": "sum(rows_fetched)", "games": "count(*)", "new_plays": "sum(new_plays)"}
         return game_days.groupBy("fetch_day", SEASON).agg(*named(totals))
 
-    games = _live_table(store, "feed_volume_by_game", PLAY_DATA.feed, record, per_game)
+    games = LiveTable(store, "feed_volume_by_game", source, GAME, per_game)
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        seasons = games.update(record(batch), number)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        seasons = games.update(batch, batch_id)
         if seasons:
             store.overwrite_partitions("feed_volume", per_day(in_partitions(games.read(), seasons)), seasons)
 
     def report() -> DataFrame:
-        schema = per_day(games.read()).schema
-        return select_named(store.load("feed_volume", schema), schema.names)
+        return store.load("feed_volume", per_day(games.read()).schema)
 
-    return StreamJob(store, "feed_volume", PLAY_DATA.feed, on_batch, report)
+    return StreamJob(store, "feed_volume", source, on_batch, report)
 
 
 JOBS = {

@@ -12,65 +12,85 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from formbook.operators.columns import select_named
+from formbook.operators.columns import ensure_columns
+from formbook.operators.merge import only_keys, without_keys
 from formbook.sources.journal import Journal
-from formbook.sources.store import SEASON, Store, in_partitions, no_rows, parquet_writer
+from formbook.sources.schemas import Table, ddl
+from formbook.sources.store import Store, in_partitions, no_rows, parquet_writer
+from formbook.streaming.runner import StreamJob
+
+Transformation = Callable[[DataFrame], DataFrame]
 
 _SEED_BATCH = -1
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """The table ``name`` always equals ``summarize`` of all the records it has been given.
+    """The table ``name`` always equals ``summarize`` of what ``record`` has kept of all ``source`` rows so far.
 
-    Records have ``record_schema``. ``summarize`` must treat each ``group`` on its own and keep the group's
-    columns, one of which is the integer ``partition``. A batch then costs a summary of the groups it
-    touches and a rewrite of their partitions.
+    ``summarize`` must treat each ``group`` on its own and keep the group's columns, the first of which is an
+    integer that partitions the table. A batch then costs a summary of the groups it touches and a rewrite
+    of their partitions.
     """
 
     store: Store
     name: str
-    record_schema: StructType
+    source: Table
     group: tuple[str, ...]
-    summarize: Callable[[DataFrame], DataFrame]
-    partition: str = SEASON
+    summarize: Transformation
+    record: Transformation = _unchanged
+
+    @cached_property
+    def _record_schema(self) -> StructType:
+        return self.record(no_rows(self.store.spark, ddl(self.source.columns))).schema
 
     @cached_property
-    def schema(self) -> StructType:
-        """The columns of the table."""
-        return self.summarize(no_rows(self.store.spark, self.record_schema)).schema
+    def _schema(self) -> StructType:
+        return self.summarize(no_rows(self.store.spark, self._record_schema)).schema
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return select_named(self.store.load(self.name, self.schema), self.schema.names)
+        return self.store.load(self.name, self._schema)
 
-    def seed(self, records: DataFrame) -> None:
-        """Start the table from ``records``, unless it has been started before."""
-        Journal(self.store, self.name, []).once("seed", lambda: self.update(records, _SEED_BATCH))
+    def as_job(self) -> StreamJob:
+        """The job that updates the table with every batch."""
+        return StreamJob(self.store, self.name, self.source, self.update, self.read)
 
-    def update(self, records: DataFrame, batch_id: int) -> list[int]:
-        """Take in one batch and return the partitions that it touched. Repeating a batch changes nothing."""
-        folder = self.store.folder
-        last_started = f"_journal/{self.name}/last_started"
-        repeated = folder.read_text(last_started) == str(batch_id)
-        if not repeated:
-            folder.write_text(last_started, str(batch_id))
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table from ``rows``, unless it has been started before. Source columns they lack are null."""
+        complete = ensure_columns(rows, self.source.columns)
+        Journal(self.store, self.name).once("seed", lambda: self.update(complete, _SEED_BATCH))
 
-        history_name = f"{self.name}_history"
-        entry = f"{history_name}.parquet/batch={batch_id}"
-        parquet_writer(records, self.partition).mode("overwrite").save(f"{folder.root}/{entry}")
-        touched = folder.partitions(entry, self.partition)
+    def update(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Take in one batch and return the partitions that it touched. Repeating a batch changes nothing."""
+        partition, group = self.group[0], list(self.group)
+        repeated = self._note_start(batch_id)
+        entry = f"{self.name}_history.parquet/batch={batch_id}"
+        entry_path = f"{self.store.root}/{entry}"
+        parquet_writer(self.record(batch), partition).mode("overwrite").save(entry_path)
+        touched = self.store.folder.partitions(entry, partition)
         if not touched:
             return touched
 
-        history = in_partitions(self.store.load(history_name, self.record_schema), touched, self.partition)
+        history = in_partitions(self.store.load(f"{self.name}_history", self._record_schema), touched, partition)
         # An earlier attempt may have stopped halfway through the partitions, so their rows can't be trusted.
         if repeated or not self.store.exists(self.name):
-            rows = self.summarize(history.drop("batch"))
+            rows = self.summarize(history)
         else:
-            group = list(self.group)
-            changed = history.where(f"batch = {batch_id}").select(*group).distinct()
-            unchanged = in_partitions(self.read(), touched, self.partition).join(changed, group, "left_anti")
-            rows = self.summarize(history.drop("batch").join(changed, group, "left_semi")).unionByName(unchanged)
-        self.store.overwrite_partitions(self.name, rows, touched, self.partition)
+            changed = self.store.spark.read.schema(self._record_schema).parquet(entry_path).select(*group).distinct()
+            unchanged = without_keys(in_partitions(self.read(), touched, partition), changed, group)
+            rows = self.summarize(only_keys(history, changed, group)).unionByName(unchanged)
+        self.store.overwrite_partitions(self.name, rows, touched, partition)
         return touched
+
+    def _note_start(self, batch_id: int) -> bool:
+        """Record that the batch has been started, and tell whether it had been before."""
+        marker = f"_journal/{self.name}/last_started"
+        repeated = self.store.folder.read_text(marker) == str(batch_id)
+        if not repeated:
+            self.store.folder.write_text(marker, str(batch_id))
+        return repeated

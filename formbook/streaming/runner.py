@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from formbook.operators.columns import present
+from formbook.operators.columns import present, select_named
 from formbook.sources.journal import Journal
 from formbook.sources.schemas import ARRIVAL_ORDER, Table, ddl
 from formbook.sources.store import Store
@@ -41,7 +41,8 @@ class StreamJob:
     def replay(self, input_root: str, batches: int = 3) -> DataFrame:
         """Stream the source table under ``input_root`` through the job in several batches, as a backfill does."""
         landing = f"_landing/{self.name}"
-        rows = Store(self.store.spark, input_root).read(self.source)
+        delivered = Store(self.store.spark, input_root).read(self.source)
+        rows = select_named(delivered, present(delivered, self.source.columns))
         Journal(self.store, self.name, []).once("landing", lambda: self._land(rows, landing, batches))
         files = len(self.store.folder.entries(landing))
         self.start(f"{self.store.root}/{landing}", math.ceil(files / batches)).awaitTermination()

@@ -16,12 +16,12 @@ UNIQUE_IDS = {"feed_id", "forecast_id"}
 
 
 def write_damaged_copy(source: Path, target: Path, seed: int = 7) -> None:
-    """Blank 8 percent of the cells that may be blank, repeat rows where repeats may occur, and shuffle."""
+    """Spoil 8 percent of the cells that may be null, repeat rows where repeats may occur, and shuffle."""
     random = np.random.default_rng(seed)
     for name in TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         table = table.group_by(table.column_names, use_threads=False).aggregate([])
-        damaged = pa.table({column: _blanked(table[column], column, random) for column in table.column_names})
+        damaged = pa.table({column: _spoilt(table[column], column, random) for column in table.column_names})
         rows = np.arange(len(damaged))
         if not UNIQUE_IDS & set(damaged.column_names):
             one_row_a_third_of_all = np.full(len(rows) // 2, random.choice(rows))
@@ -29,9 +29,11 @@ def write_damaged_copy(source: Path, target: Path, seed: int = 7) -> None:
         pq.write_table(damaged.take(random.permutation(rows)), target / f"{name}.parquet", row_group_size=1000)
 
 
-def _blanked(values: pa.ChunkedArray, column: str, random: np.random.Generator) -> pa.ChunkedArray:
+def _spoilt(values: pa.ChunkedArray, column: str, random: np.random.Generator) -> pa.ChunkedArray:
     if column in NEVER_NULL:
         return values
     draws = random.random(len(values))
     values = pc.if_else(draws < 0.08, pa.scalar(None, values.type), values)
+    if column == "gameday":
+        return pc.if_else(draws < 0.02, "TBD", pc.if_else(draws < 0.05, "2019-11-31", values))
     return pc.if_else(draws < 0.04, float("nan"), values) if pa.types.is_floating(values.type) else values

@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.sources.schemas import ADVANCED_GAMES, DATASETS, FORECASTS, Table
 
-TABLES = {
-    table.name: table
-    for table in (*(table for data in DATASETS.values() for table in (data.table, data.feed)), ADVANCED_GAMES, FORECASTS)
-}
+_STORED_AND_FED = [table for dataset in DATASETS.values() for table in (dataset.table, dataset.feed)]
+TABLES = {table.name: table for table in (*_STORED_AND_FED, ADVANCED_GAMES, FORECASTS)}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -45,7 +43,8 @@ def player_week(week: int, **values) -> dict:
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in a table's declared schema; what a row doesn't name is null."""
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
@@ -59,7 +58,9 @@ def write_table(folder: Path, table: Table, rows: Iterable[Mapping], without: It
     pq.write_table(arrow_table(table, rows).drop_columns(list(without)), folder / f"{table.name}.parquet")
 
 
-def copy_tables(source: str, target: Path, skip: Iterable[str] = (), empty: Iterable[str] = (), without: Iterable[str] = ()) -> str:
+def copy_tables(
+    source: str, target: Path, skip: Iterable[str] = (), empty: Iterable[str] = (), without: Iterable[str] = ()
+) -> str:
     """Copy the tables, leaving some out, emptying some and dropping some columns wherever they occur."""
     target.mkdir(parents=True, exist_ok=True)
     for name in set(TABLES) - set(skip):
@@ -93,7 +94,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [field.name for field in actual.schema if "double" not in str(field.type)]
     actual, expected = (rows.sort_by([(name, "ascending") for name in exact]) for rows in (actual, expected))
     for name in actual.column_names:
         _assert_same_values(actual[name], expected[name], name, tolerance)

@@ -14,7 +14,8 @@ from tests.helpers import assert_same_rows, column, frame, game, run_sql
 
 
 def ledger_of(spark, games, probabilities, target="home_win", rules=BettingRules()):
-    predictions = pa.table({"game_id": [row["game_id"] for row in games], "target": [target] * len(games), "probability": probabilities})
+    ids = [row["game_id"] for row in games]
+    predictions = pa.table({"game_id": ids, "target": [target] * len(ids), "probability": probabilities})
     return bet_ledger(spark.createDataFrame(predictions), frame(spark, SCHEDULES, games), rules)
 
 
@@ -28,7 +29,8 @@ def test_only_the_favoured_side_is_bet_and_settled_at_a_flat_stake(spark):
         game("unplayed", home_moneyline=150),
     ]
     ledger = ledger_of(spark, games, [0.6, 0.25, 0.45, 0.9, 0.9])
-    assert [(row.bet_side, row.edge, row.profit_loss, row.outcome_str) for row in ledger.orderBy("game_id").collect()] == [
+    bets = ledger.orderBy("game_id").collect()
+    assert [(bet.bet_side, bet.edge, bet.profit_loss, bet.outcome_str) for bet in bets] == [
         ("away_moneyline", pytest.approx(1 / 12), -10, "Loss"),
         ("home_moneyline", pytest.approx(0.2), 15, "Win"),
     ]
@@ -50,10 +52,11 @@ def test_an_edge_equal_to_the_minimum_is_not_enough(spark):
 
 
 def test_the_last_forecast_counts_even_with_a_gap(spark):
-    def forecast(number, game_id, *members):
-        return {"forecast_id": number, "game_id": game_id, "target": "home_win", **dict(zip(("prob_a", "prob_b", "prob_c"), members))}
-
-    forecasts = [forecast(1, "1", 0.6, 0.4, 0.8), forecast(2, "2", 0.5, 0.5, 0.5), forecast(3, "3", 1, 1, 1), forecast(4, "3", 1, 1)]
+    issues = [("1", 0.6, 0.4, 0.8), ("2", 0.5, 0.5, 0.5), ("3", 1, 1, 1), ("3", 1, 1, None)]
+    forecasts = [
+        {"forecast_id": number, "game_id": game_id, "target": "home_win", "prob_a": a, "prob_b": b, "prob_c": c}
+        for number, (game_id, a, b, c) in enumerate(issues)
+    ]
     votes = with_vote(latest_forecasts(frame(spark, FORECASTS, forecasts)))
     assert column(votes, "probability", by="game_id") == [pytest.approx(0.68), 0.5, None]
 
@@ -78,7 +81,10 @@ def test_the_roi_interval_is_near_the_normal_one(spark, medium_dir):
 
 def test_the_roi_interval_holds_for_many_bets_per_bundle_however_they_are_partitioned(spark):
     ledger = spark.range(40_000).selectExpr(
-        "string(id) AS game_id", "'home_win' AS target", "int(id % 2) AS true_outcome", "double(id % 2 * 20 - 10) AS profit_loss"
+        "string(id) AS game_id",
+        "'home_win' AS target",
+        "int(id % 2) AS true_outcome",
+        "if(id % 2 = 1, 10D, -10D) AS profit_loss",
     )
     interval = roi_interval(ledger, stake=10).toArrow()
     assert [interval[name][0].as_py() for name in ("roi_low", "roi_high")] == pytest.approx([-0.98, 0.98], abs=0.25)

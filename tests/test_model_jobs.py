@@ -59,12 +59,14 @@ def test_a_backtest_skips_unusable_targets_and_its_tables_agree(spark, matchups,
     payout = (odds / 100).where(odds > 0, -100 / odds)
     has_edge = np.maximum(games.probability, 1 - games.probability) - 1 / (1 + payout) > 0.05
     profits = (25 * payout).where(at_home == (games.score_differential > 0), -25)
-    assert dict(zip(ledger.game_id, ledger.profit_loss)) == pytest.approx(dict(zip(games.game_id[has_edge], profits[has_edge])))
+    expected = dict(zip(games.game_id[has_edge], profits[has_edge]))
+    assert dict(zip(ledger.game_id, ledger.profit_loss)) == pytest.approx(expected)
 
     (summary,) = result.summary.collect()
     assert (summary.total_wagered, summary.total_profit) == (25 * len(ledger), pytest.approx(ledger.profit_loss.sum()))
     assert result.first_bets.count() == 5
-    assert json.loads((tmp_path / SETTINGS_FILE).read_text())["model"]["plain_trees"]["trees"] == QUICK.plain_trees.trees
+    reported = json.loads((tmp_path / SETTINGS_FILE).read_text())
+    assert reported["model"]["plain_trees"]["trees"] == QUICK.plain_trees.trees
 
 
 def test_a_backtest_stops_without_games(spark, tmp_path):
@@ -73,7 +75,8 @@ def test_a_backtest_stops_without_games(spark, tmp_path):
 
 
 def test_the_ensemble_predicts_every_game_of_every_fold(spark, damaged_dir):
-    folds = {(row["target"], row["test_season"]): row["test_rows"] for row in run_sql(WALK_FORWARD_FOLDS, damaged_dir).to_pylist()}
+    layout = run_sql(WALK_FORWARD_FOLDS, damaged_dir).to_pylist()
+    folds = {(fold["target"], fold["test_season"]): fold["test_rows"] for fold in layout}
     predictions = models.walk_forward_predictions(spark, damaged_dir).toPandas()
     assert predictions.groupby(["target", "season"]).size().to_dict() == folds
     assert all(predictions[name].between(0, 1).all() for name in (*MEMBERS, "probability"))

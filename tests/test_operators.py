@@ -12,7 +12,7 @@ from tests.helpers import column
 
 def test_medians_are_exact_and_interpolated(spark):
     random = np.random.default_rng(1)
-    groups = [[1, 2, 4, 9], [5], [3, 3, 3, 8], [-1.5, -1.4], *(random.normal(0, 3, size).tolist() for size in (100, 101))]
+    groups = [[1, 2, 4, 9], [5], [3, 3, 3, 8], [-1.5, -1.4], random.normal(0, 3, 100), random.normal(0, 3, 101)]
     rows = [{"group": number, "x": float(value), "y": None} for number, values in enumerate(groups) for value in values]
     rows.append({"group": 0, "x": None, "y": 7.0})
     medians = exact_medians(spark.createDataFrame(pa.Table.from_pylist(rows)), ["group"], ["x", "y"], band_width=1.0)
@@ -30,7 +30,8 @@ def test_values_within_the_tolerance_share_a_rank_across_band_edges(spark):
 
 
 def test_a_version_is_taken_whole_with_its_nulls(spark):
-    versions = spark.createDataFrame(pa.table({"key": ["k"] * 3, "at": [2, None, 1], "value": [None, "stored", "first"]}))
+    columns = {"key": ["k"] * 3, "at": [2, None, 1], "value": [None, "stored", "first"]}
+    versions = spark.createDataFrame(pa.table(columns))
     assert [tuple(row) for row in latest_version(versions, ["key"], ["at"]).collect()] == [("k", 2, None)]
     assert [tuple(row) for row in earliest_version(versions, ["key"], ["at"]).collect()] == [("k", None, "stored")]
 

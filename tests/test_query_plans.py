@@ -1,14 +1,16 @@
 """The shape of the physical plans, which decides whether a query survives large and skewed data."""
 
+import inspect
 import re
 
 import pytest
 
 from formbook.cli import QUERIES
+from formbook.operators.merge import only_keys, with_lookup
 from formbook.queries import betting, coverage, quality
 
 SINGLE_PLAN_QUERIES = [
-    *(name for name, query in QUERIES.items() if query.__module__ in (betting.__name__, coverage.__name__, quality.__name__)),
+    *(name for name, query in QUERIES.items() if inspect.getmodule(query) in (betting, coverage, quality)),
     *("team_score_form", "current_team_form", "team_fantasy_form", "team_game_efficiency", "model_feature_matrix"),
     *("player_form", "player_venue_form", "pregame_defense_ranks", "walk_forward_folds"),
 ]
@@ -42,3 +44,16 @@ def test_offence_and_defence_come_from_one_scan_without_a_join(plan_of):
 @pytest.mark.parametrize("name", ["first_bets", "current_team_form"])
 def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
+
+
+@pytest.mark.parametrize("join", [only_keys, with_lookup])
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, capsys, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    rows = session.range(200_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 'GUEST', string(id % 999)) AS team")
+    joined = join(rows, rows.groupBy("team").count(), ["team"]).selectExpr("count(DISTINCT struct(*))")
+    assert joined.collect() == [(200_000,)]
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -13,22 +13,21 @@ from formbook.sources.schemas import SCHEDULES
 from tests.helpers import frame, game, run_sql
 
 
-def ridge(observations, shrinkage):
-    """Least squares with a penalty, from pairs of a value and the coefficient of each unknown in it."""
-    unknowns = sorted({unknown for _, terms in observations for unknown in terms})
-    design = np.array([[terms.get(unknown, 0) for unknown in unknowns] for _, terms in observations], dtype=float)
-    values = np.array([value for value, _ in observations], dtype=float)
+def ridge(values, equations, shrinkage):
+    """Penalized least squares, given each value's coefficients by unknown. Returns each unknown's count and value."""
+    unknowns = sorted({unknown for terms in equations for unknown in terms})
+    design = np.array([[terms.get(unknown, 0) for unknown in unknowns] for terms in equations], dtype=float)
     solution = np.linalg.solve(design.T @ design + shrinkage * np.eye(len(unknowns)), design.T @ values)
     return dict(zip(unknowns, zip(np.abs(design).sum(axis=0), solution)))
 
 
 def test_strength_ratings_solve_their_equations(spark, damaged_dir):
     games = run_sql(f"SELECT * FROM {GAMES} WHERE home_score + away_score IS NOT NULL", damaged_dir).to_pylist()
-    expected = ridge(
-        [(g["home_score"] - g["away_score"], {(g["season"], g["home_team"]): 1, (g["season"], g["away_team"]): -1}) for g in games],
-        shrinkage=8,
-    )
-    found = {(row.season, row.team): (row.games, row.rating) for row in team_strength_ratings(spark, damaged_dir).collect()}
+    margins = [row["home_score"] - row["away_score"] for row in games]
+    teams = [{(row["season"], row["home_team"]): 1, (row["season"], row["away_team"]): -1} for row in games]
+    expected = ridge(margins, teams, shrinkage=8)
+    ratings = team_strength_ratings(spark, damaged_dir).collect()
+    found = {(row.season, row.team): (row.games, row.rating) for row in ratings}
     assert found.keys() == expected.keys()
     np.testing.assert_allclose([found[team] for team in expected], list(expected.values()), atol=1e-4)
 
@@ -39,10 +38,10 @@ def test_adjusted_epa_solves_its_equations(spark, damaged_dir):
             WHERE posteam IS NOT NULL AND defteam IS NOT NULL AND epa IS NOT NULL""",
         damaged_dir,
     ).to_pylist()
-    expected = ridge(
-        [(p["excess"], {(p["season"], p["posteam"], "offense"): 1, (p["season"], p["defteam"], "defense"): 1}) for p in plays],
-        shrinkage=100,
-    )
+    units = [
+        {(row["season"], row["posteam"], "offense"): 1, (row["season"], row["defteam"], "defense"): 1} for row in plays
+    ]
+    expected = ridge([row["excess"] for row in plays], units, shrinkage=100)
     rows = opponent_adjusted_epa(spark, damaged_dir).collect()
     assert {(row.season, row.team) for row in rows} == {unit[:2] for unit in expected}
     for row in rows:
@@ -54,7 +53,8 @@ def test_adjusted_epa_solves_its_equations(spark, damaged_dir):
 def test_a_single_game_is_shrunk_and_an_unplayed_one_gives_no_rating(spark):
     games = frame(spark, SCHEDULES, [game("1", home_score=30, away_score=10), game("2", home_team="C", home_score=3)])
     found = strength_ratings(games).orderBy("team").collect()
-    assert [(row.team, row.mean_margin, row.rating) for row in found] == [("A", 20, pytest.approx(2)), ("B", -20, pytest.approx(-2))]
+    assert [(row.team, row.mean_margin) for row in found] == [("A", 20), ("B", -20)]
+    assert [row.rating for row in found] == pytest.approx([2, -2])
     assert strength_ratings(games.where("game_id = '2'")).isEmpty()
 
 

@@ -53,8 +53,8 @@ def test_a_column_that_a_late_stage_needs_is_missed_before_the_first(spark, smal
 
 def test_an_exported_model_picks_a_side_for_every_unplayed_game_with_a_line(spark, restarted, small_dir, tmp_path):
     store, _ = restarted
-    cli.main(["export-model", store.root, str(tmp_path / "model"), "--profile", "quick"])
-    cli.main(["score", store.root, str(tmp_path / "model"), str(tmp_path)])
+    cli.main(["export-model", store.root, "--profile", "quick"])
+    cli.main(["score", store.root, str(tmp_path)])
     unplayed = run_sql(
         f"""SELECT game_id, home_spread_odds, away_spread_odds FROM ({INGEST_SCHEDULES})
             WHERE home_score IS NULL AND away_score IS NULL AND spread_line IS NOT NULL""",

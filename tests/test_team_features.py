@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from formbook.features.cleaning import clean_schedules
 from formbook.features.games import team_perspective
 from formbook.features.plays import PlayRules, team_efficiency, with_play_flags
 from formbook.features.teams import form_table
-from formbook.features.cleaning import clean_schedules
 from formbook.operators.columns import MissingColumnsError
 from formbook.plans.features import build_team_features
 from formbook.plans.team_form import TEAM_FORM, update_team_form, write_team_form
@@ -18,7 +18,11 @@ from tests.helpers import assert_same_rows, column, copy_tables, data_files, fra
 
 
 def test_each_side_sees_its_own_margin_and_line_and_the_away_side_wins_a_tie(spark):
-    games = [game("1", home_score=24, away_score=17, spread_line=-3), game("2", home_score=20, away_score=20), game("3")]
+    games = [
+        game("1", home_score=24, away_score=17, spread_line=-3),
+        game("2", home_score=20, away_score=20),
+        game("3"),
+    ]
     sides = team_perspective(frame(spark, SCHEDULES, games)).orderBy("game_id", "team").collect()
     assert [row.team_score_differential for row in sides] == [7, -7, 0, 0, None, None]
     assert [row.team_win for row in sides] == [1, 0, 0, 1, None, None]
@@ -27,14 +31,19 @@ def test_each_side_sees_its_own_margin_and_line_and_the_away_side_wins_a_tie(spa
 
 def test_explosive_plays_are_judged_by_whole_yards_and_exact_play_types(spark):
     gains = [("run", 9.5), ("run", 10), ("pass", 19), ("pass", 20), ("Pass", 50), (None, 50), ("run", None)]
-    plays = frame(spark, PLAYS, [play(number, play_type=kind, yards_gained=yards) for number, (kind, yards) in enumerate(gains)])
-    assert column(with_play_flags(plays), "is_explosive_play", by="play_id") == [False, True, False, True, False, False, False]
+    rows = [play(number, play_type=kind, yards_gained=yards) for number, (kind, yards) in enumerate(gains)]
+    plays = frame(spark, PLAYS, rows)
+    assert column(with_play_flags(plays).where("is_explosive_play"), "yards", by="play_id") == [10, 20]
+    assert with_play_flags(plays).where("NOT is_explosive_play").count() == 5
     assert with_play_flags(plays, PlayRules(explosive_pass=15)).where("is_explosive_play").count() == 3
 
 
 def test_success_depends_on_the_down(spark):
     downs = [(1, 4, 0), (2, 5, 0), (2, 6, 0), (3, 50, 0), (4, 0, 1), (None, 50, 1)]
-    plays = [play(number, down=down, ydstogo=10, yards_gained=yards, first_down=first) for number, (down, yards, first) in enumerate(downs)]
+    plays = [
+        play(number, down=down, ydstogo=10, yards_gained=yards, first_down=first_down)
+        for number, (down, yards, first_down) in enumerate(downs)
+    ]
     flagged = with_play_flags(frame(spark, PLAYS, plays))
     assert column(flagged, "is_success", by="play_id") == [True, False, True, False, True, False]
 
@@ -49,7 +58,8 @@ def test_a_team_that_never_had_the_ball_still_has_a_game(spark):
     offense, defense = team_efficiency(frame(spark, PLAYS, plays)).orderBy("team").collect()
     assert (offense.avg_starting_field_position, offense.offensive_drive_success_rate) == (65, 0.5)
     assert (offense.turnover_differential, offense.net_yards_per_play) == (-1, 2.5)
-    assert (defense.turnover_differential, defense.net_yards_per_play, defense.avg_starting_field_position) == (1, -2.5, 0)
+    assert (defense.avg_starting_field_position, defense.offensive_drive_success_rate) == (0, 0)
+    assert (defense.turnover_differential, defense.net_yards_per_play) == (1, -2.5)
     assert (defense.offensive_epa_per_play, defense.defensive_epa_per_play_allowed) == (None, -2)
 
 
@@ -65,7 +75,8 @@ def test_the_table_holds_what_its_inputs_allow_in_sorted_files(spark, damaged_di
 
 
 def test_an_empty_schedule_writes_nothing(spark, small_dir, tmp_path):
-    table = build_team_features(spark, copy_tables(small_dir, tmp_path / "in", empty=["schedules"]), str(tmp_path / "out"))
+    inputs = copy_tables(small_dir, tmp_path / "in", empty=["schedules"])
+    table = build_team_features(spark, inputs, str(tmp_path / "out"))
     assert table.isEmpty() and not (tmp_path / "out").exists()
 
 
@@ -82,7 +93,8 @@ def test_an_updated_form_table_equals_one_built_afresh(spark, tmp_path):
     games = [game(f"g{day}", gameday=f"2020-09-0{day}", home_score=10 * day, away_score=day) for day in (1, 2, 3)]
     games.append(game("other", season=2019, home_team="X", away_team="Y"))
     corrected = {**games[0], "away_team": "C", "home_score": 40}
-    feed = frame(spark, SCHEDULE_DATA.feed, [{"feed_id": 1, "fetched_at": datetime(2020, 10, 1, tzinfo=UTC), **corrected}])
+    fetched = {"feed_id": 1, "fetched_at": datetime(2020, 10, 1, tzinfo=UTC), **corrected}
+    feed = frame(spark, SCHEDULE_DATA.feed, [fetched])
     store = Store(spark, str(tmp_path))
     write_team_form(store, cleaned(games))
     other_season = data_files(f"{store.path(TEAM_FORM)}/season=2019")

@@ -14,11 +14,9 @@ from tests.helpers import column
 FORM = Form(("value",), "{metric}_{window}", (3, 8))
 SCHEMA = pa.schema({"id": pa.int32(), "key": pa.string(), "day": pa.int32(), "value": pa.float64()})
 
-series_rows = st.lists(
-    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.none() | st.integers(0, 3), st.none() | st.integers(-9, 9)),
-    min_size=30,
-    max_size=60,
-)
+series_keys = st.sampled_from(["hot", "hot", "hot", "a", "b", None])
+days, amounts = st.none() | st.integers(0, 3), st.none() | st.integers(-9, 9)
+series_rows = st.lists(st.tuples(series_keys, days, amounts), min_size=30, max_size=60)
 
 
 def table(spark, rows):
