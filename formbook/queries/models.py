@@ -1,7 +1,6 @@
 """Queries that prepare, fit and apply the models.
 
-They use the ``QUICK`` settings, so that they answer within seconds; the jobs in ``formbook.plans``
-default to the full ones.
+They use the ``QUICK`` settings, whereas the jobs in ``formbook.plans`` default to the full ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.betting.ledger import LEDGER_COLUMNS
 from formbook.betting.markets import LABEL_INPUTS, MARKET_INPUTS, SPREAD, game_markets
 from formbook.features.matrix import GAME_KEY, LABELS, FeatureMatrix, feature_matrix
-from formbook.models.ensemble import FittedEnsemble
+from formbook.models.ensemble import FittedEnsemble, NoLabelledGamesError
 from formbook.models.folds import WalkForward, fold_table, labelled_examples
 from formbook.models.logistic import logistic_predictions
 from formbook.models.projection import PROJECTION_INPUTS, project_points
 from formbook.models.scaling import fold_moments, standardized
 from formbook.models.search import search_tree_settings
-from formbook.models.settings import QUICK
+from formbook.models.settings import MEMBERS, QUICK
+from formbook.operators.columns import ensure_columns
 from formbook.plans.backtest import NoGamesError, backtest, write_predictions
 from formbook.plans.features import build_matchups, matchups_of
 from formbook.plans.inputs import RawInputs
@@ -91,8 +91,12 @@ def model_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_spread_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the final spread ensemble, then score its training games with the model as loaded."""
     matrix, store = _matrix(spark, data_dir).checkpointed(), Store.scratch(spark, "model")
-    export_model(matrix, store, QUICK)
-    return load_model(store).score(spread_examples(matrix))
+    examples = spread_examples(matrix)
+    try:
+        export_model(matrix, store, QUICK)
+    except NoLabelledGamesError:
+        return ensure_columns(examples.rows.drop("features"), dict.fromkeys([*MEMBERS, "probability"], "double"))
+    return load_model(store).score(examples)
 
 
 def score_unplayed_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def team_perspective(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_score_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each team had been scoring and conceding over its last 3, 5 and 8 games, going into each game."""
-    form = teams.with_team_form(games.team_perspective(_games(spark, data_dir)))
-    return form.selectExpr(*teams.TEAM_GAME, "season", "week", "is_home", *teams.SCORE_FORM.columns)
+    team_games = games.team_perspective(_games(spark, data_dir))
+    scores = team_games.select(*teams.TEAM_GAME, "season", "week", "is_home", "gameday", *teams.SCORE_METRICS)
+    return teams.with_team_form(scores).drop("gameday", *teams.SCORE_METRICS)
 
 
 def current_team_form(spark: SparkSession, data_dir: str) -> DataFrame:

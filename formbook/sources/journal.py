@@ -20,15 +20,17 @@ class Journal:
         self._folder = store.folder
         self._job = job
         self._run = hashlib.sha256("\n".join(map(str, facts)).encode()).hexdigest()
+        self._resuming = True
 
     def once(self, stage: str, work: Callable[[], object]) -> None:
-        """Do ``work`` unless this run has finished the stage already. An error is raised as it is."""
+        """Do ``work`` unless this run has finished the stage, and all before it. An error is raised as it is."""
         marker = f"_journal/{self._job}/{stage}"
         finished_by = self._folder.read_text(marker)
-        if finished_by == self._run:
+        if self._resuming and finished_by == self._run:
             log.info("%s: stage %s has finished before", self._job, stage)
             return
         log.info("%s: stage %s starts", self._job, stage)
+        self._resuming = False
         if finished_by:
             self._folder.write_text(marker, "")
         work()

@@ -103,6 +103,9 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to their seasons without touching any stored file."""
+        entry = self.folder.first_entry(f"{name}.parquet")
+        if entry and not entry.startswith(f"{SEASON}="):
+            raise ValueError(f"{self.path(name)} is not kept by season")
         parquet_writer(rows, SEASON).mode("append").save(self.path(name))
 
     def overwrite_partitions(self, name: str, rows: DataFrame, values: Iterable[int], column: str = SEASON) -> None:
