@@ -126,8 +126,17 @@ def open_bets(predictions: DataFrame, games: DataFrame, rules: BettingRules = Be
         with_favoured_side(offers)
         .where(F.col("edge") > rules.min_edge)
         .selectExpr(
-            *("game_id", "target", "season", "week", "bet_side", "backs_first_side", "line"),
-            *("model_prob", "original_odds", "decimal_odds", "edge"),
+            "game_id",
+            "target",
+            "season",
+            "week",
+            "bet_side",
+            "backs_first_side",
+            "line",
+            "model_prob",
+            "original_odds",
+            "decimal_odds",
+            "edge",
             f"{rules.stake}D * (model_prob * decimal_odds - 1) AS expected_profit",
         )
     )

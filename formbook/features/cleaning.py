@@ -23,8 +23,16 @@ WEATHER = ("temp", "wind")
 SCHEDULE_DEFAULTS = {"overtime": "CAST(coalesce(overtime, 0) AS INT)", "surface": "coalesce(surface, 'Unknown')"}
 
 # Weekly metrics that the source leaves empty for a player who had no such role.
-ADVANCED_METRICS = tuple(
-    "air_yards_share dakota pacr passing_epa racr receiving_epa rushing_epa target_share wopr".split()
+ADVANCED_METRICS = (
+    "target_share",
+    "passing_epa",
+    "rushing_epa",
+    "receiving_epa",
+    "pacr",
+    "racr",
+    "dakota",
+    "wopr",
+    "air_yards_share",
 )
 
 # Play columns that count an event, so that a missing value means that it didn't happen.
@@ -81,7 +89,8 @@ def _impute_weather(games: DataFrame) -> DataFrame:
     if not readings:
         return games
     indoor = is_indoor(games)
-    one_row_per_season = F.broadcast(exact_medians(games.where(~indoor), ["season"], readings, band_width=0.25))
+    outdoor = games.withColumns({name: F.when(~indoor, F.col(name)) for name in readings})
+    one_row_per_season = F.broadcast(exact_medians(outdoor, ["season"], readings, band_width=0.25))
     filled = {name: F.coalesce(name, F.when(indoor, 0.0).otherwise(F.col(f"median_{name}"))) for name in readings}
     return select_named(games.join(one_row_per_season, "season", "left").withColumns(filled), games.columns)
 

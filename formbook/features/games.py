@@ -9,8 +9,19 @@ from formbook.sources.schemas import typed
 
 RESULT_INPUTS = {**typed("int", "home_score away_score total"), **typed("double", "total_line spread_line")}
 
-REQUIRED_GAME_COLUMNS = tuple(
-    "game_id season week gameday home_team away_team home_score away_score total total_line home_rest away_rest".split()
+REQUIRED_GAME_COLUMNS = (
+    "game_id",
+    "season",
+    "week",
+    "gameday",
+    "home_team",
+    "away_team",
+    "home_score",
+    "away_score",
+    "total",
+    "total_line",
+    "home_rest",
+    "away_rest",
 )
 
 # The optional columns of a team's view: the schedule columns each needs, and its SQL.

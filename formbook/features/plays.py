@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from formbook.operators.columns import ensure_columns, fill_zero, named, not_null, require_columns, with_sql_columns
 
-FLAG_INPUTS = tuple(
-    "play_type down ydstogo yardline_100 yards_gained touchdown first_down interception fumble_lost".split()
+FLAG_INPUTS = (
+    "play_type",
+    "down",
+    "ydstogo",
+    "yardline_100",
+    "yards_gained",
+    "touchdown",
+    "first_down",
+    "interception",
+    "fumble_lost",
 )
 OFFENSE_INPUTS = ("posteam", *FLAG_INPUTS, "epa", "penalty_yards")
 DEFENSE_INPUTS = ("defteam", *FLAG_INPUTS, "epa", "penalty_yards")

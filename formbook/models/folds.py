@@ -13,7 +13,7 @@ from formbook.operators.columns import named, with_sql_columns
 from formbook.settings import LAST_REGULAR_WEEK, TEST_SEASONS
 
 TRAINING_ROWS_PER_TASK = 20_000
-"""Below this many games, starting a task costs more than a pass over them."""
+"""With fewer games than this, a further task pays off only if it finds an idle core."""
 
 # One number per period that sorts as time does.
 _PERIODS = {"season": "bigint(season)", "week": "shiftleft(bigint(season), 32) + week"}
@@ -75,15 +75,15 @@ class Fold:
     period: int
     classes: ClassCounts
 
-    def training(self, examples: DataFrame) -> DataFrame:
+    def training(self, examples: DataFrame, parallel_fits: int = 1) -> DataFrame:
         """The fold's training examples, in as many partitions as their number is worth."""
         earlier = examples.where(f"target = '{self.target}' AND period < {self.period}")
-        return sized_for_fitting(earlier, self.classes.rows)
+        return sized_for_fitting(earlier, self.classes.rows, parallel_fits)
 
-    def test(self, examples: DataFrame) -> DataFrame:
-        """The examples that the fold predicts."""
+    def test(self, examples: DataFrame, parallel_fits: int = 1) -> DataFrame:
+        """The examples that the fold predicts, in no more partitions than its training."""
         tested = examples.where(f"target = '{self.target}' AND period = {self.period} AND is_tested")
-        return sized_for_fitting(tested, self.classes.rows)
+        return sized_for_fitting(tested, self.classes.rows, parallel_fits)
 
 
 def class_counts(examples: DataFrame) -> ClassCounts:
@@ -91,11 +91,15 @@ def class_counts(examples: DataFrame) -> ClassCounts:
     return ClassCounts(*examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
 
 
-def sized_for_fitting(training: DataFrame, rows: int) -> DataFrame:
-    """Merge partitions, since every pass of a fit sends one set of sums per partition however few rows it has."""
+def sized_for_fitting(training: DataFrame, rows: int, parallel_fits: int = 1) -> DataFrame:
+    """Merge partitions, since every pass of a fit sends one set of sums per partition however few rows it has.
+
+    A small training set keeps one partition for each core that falls to it among ``parallel_fits``.
+    """
     spark = training.sparkSession
-    most = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return training.coalesce(min(most, math.ceil(max(rows, 1) / TRAINING_ROWS_PER_TASK)))
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = max(1, cores // parallel_fits, math.ceil(rows / TRAINING_ROWS_PER_TASK))
+    return training.coalesce(min(worthwhile, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))))
 
 
 def labelled_examples(matrix: FeatureMatrix, targets: Sequence[str] = tuple(LABELS)) -> DataFrame:
@@ -121,8 +125,13 @@ def fold_table(marked: DataFrame) -> DataFrame:
         .agg(*named(counts))
         .selectExpr("*", *(f"sum({name}) OVER ({earlier}) AS train_{name}" for name in ("positives", "negatives")))
         .selectExpr(
-            *("target", "period", "season AS test_season", "train_positives + train_negatives AS train_rows"),
-            *("train_positives", "train_negatives", "test_rows"),
+            "target",
+            "period",
+            "season AS test_season",
+            "train_positives + train_negatives AS train_rows",
+            "train_positives",
+            "train_negatives",
+            "test_rows",
             "coalesce(try_divide(train_negatives, train_positives), 1) AS positive_weight",
         )
         .where("train_rows > 0 AND test_rows > 0")

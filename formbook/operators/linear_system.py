@@ -1,5 +1,6 @@
 """Solving a large sparse system of linear equations with joins and sums."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ def solve(
     state = equations.selectExpr(
         *key, "double(diagonal)", "0D AS solution", "double(constant) AS residual", "0D AS direction", "0D AS response"
     )
-    last_energy, last_step = float("inf"), 1.0
+    last_energy, last_step = math.inf, 1.0
     for _ in range(max_iterations):
         state = checkpoint(_with_product(state, couplings, key))
         worst, energy, curvature = state.selectExpr(
@@ -35,6 +36,8 @@ def solve(
         ).first()
         if worst is None or worst <= max_residual:
             return state.select(*key, "solution")
+        if not math.isfinite(energy):
+            raise ArithmeticError("the equations are not all finite")
         momentum = energy / last_energy
         step = energy / (curvature - momentum * energy / last_step)
         state = _advanced(state, momentum, step)

@@ -41,7 +41,11 @@ def play_quantiles(plays: DataFrame) -> DataFrame:
         .unpivot(["season", "play_type", "down"], list(summaries), "metric", "summary")
         .where("summary.n > 0")
         .selectExpr(
-            *("season", "play_type", "int(down) AS down", "metric", "summary.n"),
+            "season",
+            "play_type",
+            "int(down) AS down",
+            "metric",
+            "summary.n",
             *(f"summary.quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)),
         )
     )

@@ -21,7 +21,11 @@ def integrity_report(raw_games: DataFrame, raw_plays: DataFrame, raw_player_week
     games = (
         ensure_columns(raw_games, SCHEDULES.columns)
         .groupBy(
-            *("game_id", "season", "week", "home_team", "away_team"),
+            "game_id",
+            "season",
+            "week",
+            "home_team",
+            "away_team",
             parse_date(F.col("gameday")).isNull().alias("bad_gameday"),
             F.expr(f"0 IN ({', '.join(ODDS_COLUMNS)}) AS zero_odds"),
             F.expr("total != home_score + away_score AS total_mismatch"),

@@ -43,8 +43,12 @@ def play_profile(raw_plays: DataFrame) -> DataFrame:
         .groupBy("season", F.get(F.lit(names), "position").alias("column_name"))
         .agg(*named(totals))
         .selectExpr(
-            *("season", "column_name", "plays", "filled"),
+            "season",
+            "column_name",
+            "plays",
+            "filled",
             "sum(filled) OVER (PARTITION BY column_name) = 0 AS empty_everywhere",
-            *("unparsable", "all_whole"),
+            "unparsable",
+            "all_whole",
         )
     )

@@ -36,8 +36,7 @@ def coverage_shares_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = RawInputs(spark, data_dir)
     plays = inputs.cleaned(PLAYS, coverage.SHARE_INPUTS)
     weeks = inputs.cleaned(WEEKLY_STATS, ["opponent_team"])
-    pairs = coverage.coverage_pairs(plays)
-    return coverage.with_opponent_coverage(weeks, plays, pairs).select(*weeks.columns, *pairs.labels())
+    return coverage.with_opponent_coverage(weeks, plays, coverage.coverage_pairs(plays))
 
 
 def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:

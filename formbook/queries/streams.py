@@ -20,8 +20,14 @@ def stream_offense_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offence's game totals once all plays and their corrections have streamed in."""
     totals = jobs.offense_totals(spark, data_dir, new_folder(spark, "stream")).replay(data_dir)
     return totals.select(
-        *("game_id", "team", "total_offensive_plays", "total_offensive_yards", "turnovers_committed"),
-        *("third_down_attempts", "third_down_conversions", "offensive_epa_per_play"),
+        "game_id",
+        "team",
+        "total_offensive_plays",
+        "total_offensive_yards",
+        "turnovers_committed",
+        "third_down_attempts",
+        "third_down_conversions",
+        "offensive_epa_per_play",
     )
 
 

@@ -21,6 +21,9 @@ from formbook.streaming.runner import StreamJob
 
 Transformation = Callable[[DataFrame], DataFrame]
 
+BATCHES_PER_COMPACTION = 100
+"""How many batches add their own files to a history before it is merged. Must not change between restarts."""
+
 _SEED_BATCH = -1
 
 
@@ -66,17 +69,18 @@ class LiveTable:
         Journal(self.store, self.name).once("seed", lambda: self.update(complete, _SEED_BATCH))
 
     def update(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Take in one batch and return the partitions that it touched. Repeating a batch changes nothing."""
+        """Take in the next batch and return the partitions that it touched. Repeating a batch changes nothing."""
         partition, group = self.group[0], list(self.group)
         repeated = self._note_start(batch_id)
-        entry = f"{self.name}_history.parquet/batch={batch_id}"
+        history_name = self._history_for(batch_id)
+        entry = f"{history_name}.parquet/batch={batch_id}"
         entry_path = f"{self.store.root}/{entry}"
         parquet_writer(self.record(batch), partition).mode("overwrite").save(entry_path)
         touched = self.store.folder.partitions(entry, partition)
         if not touched:
             return touched
 
-        history = in_partitions(self.store.load(f"{self.name}_history", self._record_schema), touched, partition)
+        history = in_partitions(self.store.load(history_name, self._record_schema), touched, partition)
         # An earlier attempt may have stopped halfway through the partitions, so their rows can't be trusted.
         if repeated or not self.store.exists(self.name):
             rows = self.summarize(history)
@@ -87,6 +91,19 @@ class LiveTable:
         self.store.overwrite_partitions(self.name, rows, touched, partition)
         return touched
 
+    def _history_for(self, batch_id: int) -> str:
+        """The history that a batch adds to, compacted first if that is due.
+
+        Two folders take turns, so the one being merged stays whole until the batch has been committed.
+        """
+        turn, position = divmod(max(batch_id, 0), BATCHES_PER_COMPACTION)
+        current, previous = (f"{self.name}_history_{number % 2}" for number in (turn, turn - 1))
+        if turn > 0 and position == 0:
+            merged = self.store.load(previous, self._record_schema).selectExpr("*", f"{_SEED_BATCH} AS batch")
+            writer = parquet_writer(merged, self.group[0]).partitionBy("batch", self.group[0])
+            writer.mode("overwrite").save(self.store.path(current))
+        return current
+
     def _note_start(self, batch_id: int) -> bool:
         """Record that the batch has been started, and tell whether it had been before."""
         marker = f"_journal/{self.name}/last_started"

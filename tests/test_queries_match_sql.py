@@ -28,9 +28,19 @@ def empty_dir(small_dir, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
-        *("ingest_plays", "upsert_play_corrections", "clean_plays", "clean_all_seasons", "full_refresh"),
-        *("player_week_features", "incremental_team_form", "fold_standardized_features", "available_targets"),
-        *("backtest_summary", "vote_weight_sweep", "stream_upsert_schedules", "stream_feed_volume"),
+        "ingest_plays",
+        "upsert_play_corrections",
+        "clean_plays",
+        "clean_all_seasons",
+        "full_refresh",
+        "player_week_features",
+        "incremental_team_form",
+        "fold_standardized_features",
+        "available_targets",
+        "backtest_summary",
+        "vote_weight_sweep",
+        "stream_upsert_schedules",
+        "stream_feed_volume",
     ],
 )
 def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):

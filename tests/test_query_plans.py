@@ -11,8 +11,15 @@ from formbook.queries import betting, coverage, quality
 
 SINGLE_PLAN_QUERIES = [
     *(name for name, query in QUERIES.items() if inspect.getmodule(query) in (betting, coverage, quality)),
-    *("team_score_form", "current_team_form", "team_fantasy_form", "team_game_efficiency", "model_feature_matrix"),
-    *("player_form", "player_venue_form", "pregame_defense_ranks", "walk_forward_folds"),
+    "team_score_form",
+    "current_team_form",
+    "team_fantasy_form",
+    "team_game_efficiency",
+    "model_feature_matrix",
+    "player_form",
+    "player_venue_form",
+    "pregame_defense_ranks",
+    "walk_forward_folds",
 ]
 
 
