@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from formbook.features.games import PERSPECTIVE_COLUMNS, team_perspective
 from formbook.features.plays import DRIVE_INPUTS, EFFICIENCY_INPUTS, PLAY_METRICS, PlayRules, team_efficiency
 from formbook.operators.columns import fill_zero, not_null
-from formbook.operators.merge import only_keys, without_keys
+from formbook.operators.merge import only_keys, union_by_name, without_keys
 from formbook.operators.windows import (
     Form,
     closing_means,
     lagged_means_of_any_length,
+    last_rows,
     trailing_means,
     with_latest_before,
 )
@@ -81,18 +82,25 @@ def form_table(games: DataFrame) -> DataFrame:
 def form_changes(stored: DataFrame, changed_games: DataFrame) -> DataFrame:
     """The rows of a ``form_table`` that differ once ``changed_games`` replace or join its games.
 
-    Only the teams in the old or new version of a changed game are computed again. ``change_type`` is
-    ``inserted``, ``removed`` (the team is no longer in the game), ``updated`` (its form moved) or
-    ``restated`` (only the game's own facts did). All but removed rows carry their new values.
+    A team is computed again only from the first day on which it has a changed game, old version or new.
+    ``change_type`` is ``inserted``, ``removed`` (the team is no longer in the game), ``updated`` (its form
+    moved) or ``restated`` (only the game's own facts did). All but removed rows carry their new values.
     """
+    day = F.expr("coalesce(gameday, DATE '9999-12-31')")
     incoming = checkpoint(team_perspective(changed_games).select(*_FORM_FACTS))
-    outdated = only_keys(stored, incoming, ["game_id"])
-    touched_teams = checkpoint(outdated.select("team").union(incoming.select("team")).distinct())
-    before = only_keys(stored, touched_teams, ["team"])
-    untouched = without_keys(before, incoming, ["game_id"]).select(*_FORM_FACTS)
-    after = with_team_form(untouched.unionByName(incoming))
+    outdated = only_keys(stored, incoming, ["game_id"]).select(*_FORM_FACTS)
+    first_changes = checkpoint(outdated.unionByName(incoming).groupBy("team").agg(F.min(day).alias("first_change")))
+    marked = stored.join(first_changes, "team").withColumn("affected", day >= F.col("first_change"))
 
-    values = [name for name in after.columns if name not in TEAM_GAME]
+    before = marked.where("affected")
+    lead_in = last_rows(marked.where("NOT affected"), ["team"], GAME_ORDER, max(SCORE_FORM.windows))
+    parts = (lead_in, without_keys(before, incoming, ["game_id"]), incoming.withColumn("affected", F.lit(True)))
+    after = with_team_form(union_by_name(part.select(*_FORM_FACTS, "affected") for part in parts))
+    return _differences(before, after.where("affected"))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    values = [name for name in FORM_TABLE_SCHEMA if name not in TEAM_GAME]
     row = f"struct({', '.join(values)})"
     moved = " OR ".join(f"abs(new.{name} - old.{name}) > {FORM_TOLERANCE}" for name in SCORE_FORM.columns)
     return (

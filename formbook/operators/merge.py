@@ -1,6 +1,7 @@
 """Choosing between versions of a row, and merging tables by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 from formbook.operators.columns import quoted, select_named
 
 
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; absent columns become null and numbers widen."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
 def earliest_version(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that comes first by ``order``."""
     return _pick_version(rows, key, order, F.min_by)
@@ -55,4 +61,4 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """All of ``incoming`` and the stored rows it doesn't replace. Columns match by name."""
-    return without_keys(stored, incoming, key).unionByName(incoming, allowMissingColumns=True)
+    return union_by_name([without_keys(stored, incoming, key), incoming])

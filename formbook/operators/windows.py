@@ -53,6 +53,11 @@ class Form:
         return replace(self, metrics=tuple(present(rows, self.metrics)))
 
 
+def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The last ``count`` rows of each series of any length, with an ``_age`` of 1 for the very last."""
+    return top_rows(rows, keys, [F.desc_nulls_first(name) for name in order], count, "_age")
+
+
 def lagged_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str], form: Form) -> DataFrame:
     """Add the means of the rows before each row; 0 without history or with a null key.
 
@@ -104,8 +109,7 @@ def _borrowed_rows(blocks: DataFrame, keys: Sequence[str], order: Sequence[str],
     They are among the last ``depth`` rows of earlier blocks. Such a row is needed by the blocks of the
     next ``depth`` of these rows, which covers blocks that are shorter than ``depth`` too.
     """
-    newest_first = [F.desc_nulls_first(name) for name in order]
-    tails = top_rows(blocks, [*keys, "_block"], newest_first, depth, "_age").drop("_age")
+    tails = last_rows(blocks, [*keys, "_block"], order, depth).drop("_age")
     following = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order)).rowsBetween(1, depth)
     borrowers = F.array_remove(F.collect_set("_block").over(following), F.col("_block"))
     return (
@@ -117,8 +121,7 @@ def _borrowed_rows(blocks: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def closing_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str], form: Form) -> DataFrame:
     """One row per series of any length: its ``length``, ``last_<order column>`` and the means of its last rows."""
-    newest_first = [F.desc_nulls_first(name) for name in order]
-    recent = top_rows(rows, keys, newest_first, max(form.windows), "_age")
+    recent = last_rows(rows, keys, order, max(form.windows))
     last = {f"last_{name}": f"min_by({name}, _age)" for name in order}
     means = {name: f"avg({metric}) FILTER (WHERE _age <= {window})" for name, (metric, window) in form.means.items()}
     closing = recent.groupBy(*keys).agg(*named(last | means))

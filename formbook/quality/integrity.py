@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from formbook.betting.markets import ODDS_COLUMNS
 from formbook.functions.dates import parse_date
 from formbook.operators.columns import ensure_columns, named, quoted, select_named
-from formbook.operators.merge import latest_version
+from formbook.operators.merge import latest_version, union_by_name
 from formbook.sources.schemas import NUMERIC_TYPES, PLAYS, SCHEDULES, VERSION_ORDER, WEEKLY_STATS
-from formbook.sources.store import union_by_name
 
 
 def integrity_report(raw_games: DataFrame, raw_plays: DataFrame, raw_player_weeks: DataFrame) -> DataFrame:

@@ -9,17 +9,21 @@ from formbook.sources.store import Store
 log = logging.getLogger(__name__)
 
 
+def run_id(facts: Iterable[object]) -> str:
+    """A name for the run that is decided by these facts, such as the signatures of its inputs and its settings."""
+    return hashlib.sha256("\n".join(map(str, facts)).encode()).hexdigest()
+
+
 class Journal:
     """One marker file per stage, under ``<root>/_journal/<job>``, naming the run that last finished it.
 
-    A run is identified by the ``facts`` that decide its result, such as the signatures of its inputs and
-    its settings. The same facts resume a run, and different ones start from the first stage.
+    The same ``facts`` resume a run, and different ones start from the first stage.
     """
 
     def __init__(self, store: Store, job: str, facts: Iterable[object] = ()) -> None:
         self._folder = store.folder
         self._job = job
-        self._run = hashlib.sha256("\n".join(map(str, facts)).encode()).hexdigest()
+        self._run = run_id(facts)
         self._resuming = True
 
     def once(self, stage: str, work: Callable[[], object]) -> None:

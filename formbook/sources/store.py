@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.operators.columns import select_named
+from formbook.operators.merge import union_by_name
 from formbook.sources.files import Folder
 from formbook.sources.schemas import Table
 from formbook.sources.scratch import new_folder
@@ -34,11 +34,6 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name; absent columns become null and numbers widen."""
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
-
-
 class Store:
     """The tables under one root. The table ``name`` is the file or folder ``<root>/<name>.parquet``."""
 

@@ -86,23 +86,41 @@ def test_a_missing_required_column_fails_the_job(spark, small_dir, tmp_path, mis
         build_team_features(spark, copy_tables(small_dir, tmp_path / "in", without=[missing]), str(tmp_path / "out"))
 
 
-def test_an_updated_form_table_equals_one_built_afresh(spark, tmp_path):
-    def cleaned(games):
-        return clean_schedules(frame(spark, SCHEDULES, games).drop("temp", "wind"))
+def cleaned(spark, games):
+    return clean_schedules(frame(spark, SCHEDULES, games).drop("temp", "wind"))
 
+
+def feed_of(spark, games):
+    fetched_at = datetime(2020, 10, 1, tzinfo=UTC)
+    rows = [{"feed_id": number, "fetched_at": fetched_at, **row} for number, row in enumerate(games)]
+    return frame(spark, SCHEDULE_DATA.feed, rows)
+
+
+@pytest.mark.parametrize("new_day", ["2020-09-20", "2020-09-29", "TBD"])
+def test_moving_a_late_game_gives_the_form_of_a_table_built_afresh(spark, tmp_path, new_day):
+    games = [game(f"g{day}", gameday=f"2020-09-{day}", home_score=day**2 % 41, away_score=7) for day in range(10, 28)]
+    games.append(game("undated", gameday=None, home_score=3, away_score=0))
+    store = Store(spark, str(tmp_path))
+    write_team_form(store, cleaned(spark, games))
+    games[14] = {**games[14], "gameday": new_day}
+    update_team_form(store, feed_of(spark, [games[14]]))
+    afresh = form_table(cleaned(spark, games))
+    assert_same_rows(store.load(TEAM_FORM, afresh.schema), afresh)
+
+
+def test_an_update_reports_each_kind_of_change_and_finds_none_the_second_time(spark, tmp_path):
     games = [game(f"g{day}", gameday=f"2020-09-0{day}", home_score=10 * day, away_score=day) for day in (1, 2, 3)]
     games.append(game("other", season=2019, home_team="X", away_team="Y"))
     corrected = {**games[0], "away_team": "C", "home_score": 40}
-    fetched = {"feed_id": 1, "fetched_at": datetime(2020, 10, 1, tzinfo=UTC), **corrected}
-    feed = frame(spark, SCHEDULE_DATA.feed, [fetched])
+    feed = feed_of(spark, [corrected])
     store = Store(spark, str(tmp_path))
-    write_team_form(store, cleaned(games))
+    write_team_form(store, cleaned(spark, games))
     other_season = data_files(f"{store.path(TEAM_FORM)}/season=2019")
 
     changes = {(row.game_id, row.team): row.change_type for row in update_team_form(store, feed).collect()}
     later_games = {(game_id, team): "updated" for game_id in ("g2", "g3") for team in "AB"}
     assert changes == {("g1", "A"): "restated", ("g1", "B"): "removed", ("g1", "C"): "inserted", **later_games}
-    afresh = form_table(cleaned([corrected, *games[1:]]))
+    afresh = form_table(cleaned(spark, [corrected, *games[1:]]))
     assert_same_rows(store.load(TEAM_FORM).select(*afresh.columns), afresh)
 
     files = data_files(store.path(TEAM_FORM))
