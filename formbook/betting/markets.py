@@ -69,7 +69,8 @@ SPREAD = Market(
 )
 MARKETS = (MONEYLINE, SPREAD, TOTAL)
 TARGETS = tuple(market.target for market in MARKETS)
-ODDS_COLUMNS = tuple(side.odds for market in MARKETS for side in (market.first, market.second))
+_SIDES = tuple(side for market in MARKETS for side in (market.first, market.second))
+ODDS_COLUMNS = tuple(side.odds for side in _SIDES)
 
 LABEL_INPUTS = ("season", "week", "home_score", "away_score", "total", "total_line", "spread_line")
 MARKET_INPUTS = (*LABEL_INPUTS, *ODDS_COLUMNS)
@@ -105,9 +106,10 @@ def target_rows(spark: SparkSession, targets: tuple[str, ...] = TARGETS) -> Data
 def with_prices(games: DataFrame) -> DataFrame:
     """Add the implied probability and the decimal odds of every side whose odds column exists."""
     prices = {}
-    for side in (side for market in MARKETS for side in (market.first, market.second) if side.odds in games.columns):
-        odds = F.col(side.odds)
-        prices.update({side.probability: implied_probability(odds), side.decimal: decimal_odds(odds)})
+    for side in _SIDES:
+        if side.odds in games.columns:
+            prices[side.probability] = implied_probability(F.col(side.odds))
+            prices[side.decimal] = decimal_odds(F.col(side.odds))
     return games.withColumns(prices)
 
 

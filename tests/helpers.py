@@ -80,6 +80,14 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def assert_files_sorted(folder: Path | str, *names: str) -> None:
+    """There are Parquet files under the folder, each sorted by these columns with nulls last."""
+    assert data_files(folder)
+    for path in data_files(folder):
+        order = pq.ParquetFile(path).read(list(names))
+        assert order == order.sort_by([(name, "ascending") for name in names])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -1,6 +1,5 @@
 """Player features, and the wide coverage columns against their long form."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from formbook.features import coverage
@@ -12,7 +11,7 @@ from formbook.queries import coverage_sql
 from formbook.queries.coverage import coverage_history_wide, coverage_shares_wide
 from formbook.queries.inputs_sql import PLAYER_WEEKS
 from formbook.sources.schemas import PLAYS, SCHEDULES, WEEKLY_STATS
-from tests.helpers import column, copy_tables, data_files, frame, game, play, player_week, run_sql
+from tests.helpers import assert_files_sorted, column, copy_tables, frame, game, play, player_week, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -87,9 +86,7 @@ def test_the_table_has_coverage_columns_and_sorted_files(spark, damaged_dir, tmp
     table = build_player_features(spark, damaged_dir, str(tmp_path))
     assert {*labels.values(), "s2d_passer_attempts_cover_3_zone_coverage"} <= set(table.columns)
     assert "team_score" not in table.columns
-    for path in data_files(tmp_path):
-        order = pq.ParquetFile(path).read(["player_id", "gameday"])
-        assert order == order.sort_by([("player_id", "ascending"), ("gameday", "ascending")])
+    assert_files_sorted(tmp_path, "player_id", "gameday")
 
 
 def test_empty_weekly_statistics_write_nothing(spark, small_dir, tmp_path):

@@ -11,7 +11,7 @@ from formbook.plans.refresh import refresh
 from formbook.queries.loading_sql import FULL_REFRESH, INGEST_SCHEDULES
 from formbook.queries.packing import packed_matchups
 from formbook.sources.store import Store
-from tests.helpers import assert_same_rows, copy_tables, data_files, run_sql
+from tests.helpers import assert_files_sorted, assert_same_rows, copy_tables, data_files, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,7 @@ def test_a_restart_goes_on_after_the_last_finished_stage(restarted, small_dir):
     written_later = {path.relative_to(store.root).parts[0] for path in data_files(store.root) - first_attempt}
     assert written_later == {"player_features.parquet", "matchups.parquet"}
     assert_same_rows(packed_matchups(store.load(features.MATCHUPS)), run_sql(FULL_REFRESH, small_dir))
+    assert_files_sorted(store.path(features.MATCHUPS), "gameday")
 
 
 def test_a_second_run_on_the_same_inputs_writes_nothing(spark, restarted, small_dir):

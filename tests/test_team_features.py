@@ -2,7 +2,6 @@
 
 from datetime import UTC, datetime
 
-import pyarrow.parquet as pq
 import pytest
 
 from formbook.features.cleaning import clean_schedules
@@ -14,7 +13,7 @@ from formbook.plans.features import build_team_features
 from formbook.plans.team_form import TEAM_FORM, update_team_form, write_team_form
 from formbook.sources.schemas import PLAYS, SCHEDULE_DATA, SCHEDULES
 from formbook.sources.store import Store
-from tests.helpers import assert_same_rows, column, copy_tables, data_files, frame, game, play
+from tests.helpers import assert_files_sorted, assert_same_rows, column, copy_tables, data_files, frame, game, play
 
 
 def test_each_side_sees_its_own_margin_and_line_and_the_away_side_wins_a_tie(spark):
@@ -69,9 +68,7 @@ def test_a_team_that_never_had_the_ball_still_has_a_game(spark):
 def test_the_table_holds_what_its_inputs_allow_in_sorted_files(spark, damaged_dir, tmp_path, change, width):
     table = build_team_features(spark, copy_tables(damaged_dir, tmp_path / "in", **change), str(tmp_path / "out"))
     assert len(table.columns) == width
-    for path in data_files(tmp_path / "out"):
-        order = pq.ParquetFile(path).read(["team", "gameday"])
-        assert order == order.sort_by([("team", "ascending"), ("gameday", "ascending")])
+    assert_files_sorted(tmp_path / "out", "team", "gameday")
 
 
 def test_an_empty_schedule_writes_nothing(spark, small_dir, tmp_path):
