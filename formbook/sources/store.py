@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from secrets import randbelow
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -101,7 +102,9 @@ class Store:
         entry = self.folder.first_entry(f"{name}.parquet")
         if entry and not entry.startswith(f"{SEASON}="):
             raise ValueError(f"{self.path(name)} is not kept by season")
-        parquet_writer(rows, SEASON).mode("append").save(self.path(name))
+        # Under the default attempt number, the commit would also publish the finished tasks of a killed append.
+        writer = parquet_writer(rows, SEASON).option("mapreduce.job.application.attempt.id", randbelow(2**31))
+        writer.mode("append").save(self.path(name))
 
     def overwrite_partitions(self, name: str, rows: DataFrame, values: Iterable[int], column: str = SEASON) -> None:
         """Make ``rows`` the content of the listed partitions and leave the others alone.
