@@ -27,7 +27,10 @@ def in_partitions(rows: DataFrame, values: Iterable[int], column: str = SEASON)
 
 def partitions_of(rows: DataFrame, column: str = SEASON) -> list[int]:
     """The partitions that ``rows`` fall into."""
-    return sorted(value for (value,) in rows.select(column).distinct().collect())
+    values = [value for (value,) in rows.select(column).distinct().collect()]
+    if None in values:
+        raise ValueError(f"some rows have no {column}")
+    return sorted(values)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -124,7 +127,7 @@ class Store:
         """Replace seasons by ``rows`` that are derived from them, so that no stop can lose a row.
 
         The new content goes to the shared folder first, and a marker points there until it is in place.
-        Call ``finish_rewrite`` before deriving ``rows``, in case the last run was stopped in between.
+        Jobs call ``finish_rewrite`` before they read the table, in case the last run was stopped in between.
         """
         staged = new_folder(self.spark, name)
         rows.write.parquet(staged)
