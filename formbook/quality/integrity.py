@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.betting.markets import ODDS_COLUMNS
 from formbook.functions.dates import parse_date
 from formbook.operators.columns import ensure_columns, named, quoted, select_named
-from formbook.operators.merge import latest_version, union_by_name
+from formbook.operators.merge import latest_version, only_keys, union_by_name
 from formbook.sources.schemas import NUMERIC_TYPES, PLAYS, SCHEDULES, VERSION_ORDER, WEEKLY_STATS
 
 
@@ -95,7 +95,8 @@ def ignored_corrections(stored: DataFrame, feed: DataFrame, key: Sequence[str])
     values = f"array({', '.join(f'double({quoted(name)})' for name in shared)})"
     newest = latest_version(feed.selectExpr(*key, *VERSION_ORDER, f"{values} AS feed_value"), key, VERSION_ORDER)
     corrected = (
-        stored.dropDuplicates(list(key))
+        only_keys(stored, feed, key)
+        .dropDuplicates(list(key))
         .selectExpr(*key, f"{values} AS stored_value")
         .join(select_named(newest, [*key, "feed_value"]), list(key))
         .where("stored_value != feed_value")
