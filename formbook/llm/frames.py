@@ -39,6 +39,15 @@ def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to an aggregate over that key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle. So the
+    aggregate is checkpointed, which keeps it out of the join's stage.
+    """
+    return rows.join(checkpoint(per_key), on, how)
+
+
 def map_texts(text: Column, make_kernel: Callable[[], TextKernel], result_type: str, slice_bytes: int) -> Column:
     """One value per text, from a kernel that each task makes once and feeds slices of about ``slice_bytes``."""
 

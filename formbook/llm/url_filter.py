@@ -12,14 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.frames import spare_names
+from formbook.llm.frames import join_back, spare_names
 from formbook.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
-_STEPS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -103,7 +102,7 @@ def _transitions(links: DataFrame, damping: float) -> DataFrame:
     against = F.struct(F.lit(False).alias("trusted"), target.alias("host"), source.alias("heir"))
     arcs = checkpoint(edges).select(F.inline(F.array(along, against)))
     shares = arcs.groupBy("trusted", "host").agg((damping / F.count("*")).alias("share"))
-    return checkpoint(arcs.join(shares, ["trusted", "host"]))
+    return checkpoint(join_back(arcs, shares, ["trusted", "host"]))
 
 
 def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
@@ -117,13 +116,11 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     transitions = _transitions(links, settings.damping)
     distinct_seeds = seeds.select(*keys).dropna().where(F.col("host") != "").distinct()
     scores = restarts = checkpoint(distinct_seeds.withColumn("score", F.lit(1.0 - settings.damping)))
-    for step in range(1, settings.steps + 1):
+    for _ in range(settings.steps):
         passed_on = transitions.join(scores, keys).select(
             "trusted", F.col("heir").alias("host"), (F.col("score") * F.col("share")).alias("score")
         )
-        scores = passed_on.unionByName(restarts).groupBy(*keys).agg(F.sum("score").alias("score"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
+        scores = checkpoint(passed_on.unionByName(restarts).groupBy(*keys).agg(F.sum("score").alias("score")))
 
     # Rounding keeps the order of additions from deciding between equal trust and distrust.
     trust, distrust = (
@@ -158,7 +155,7 @@ def judge_urls(
     reputation = host_reputation(links, seeds, settings).select(
         F.col("host").alias(known_host), F.struct("trust", "distrust", "blocked").alias(standing)
     )
-    judged = ruled.join(reputation, F.col("host") == F.col(known_host), "left")
+    judged = join_back(ruled, reputation, F.col("host") == F.col(known_host), "left")
     verdict = F.coalesce("verdict", F.when(F.col(standing).blocked, BLOCK).otherwise(ALLOW))
     scores = {name: F.coalesce(F.col(standing)[name], F.lit(0.0)) for name in ("trust", "distrust")}
     return judged.withColumns({"verdict": verdict, **scores}).drop(known_host, standing)
