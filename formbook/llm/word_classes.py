@@ -28,7 +28,8 @@ def profile_sums(tokens: np.ndarray, bounds: np.ndarray, vocabulary_size: int) -
     tokens, sums = tokens.astype(np.intp), np.empty((vocabulary_size, PROFILE_SIZE))
     for axis in range(PROFILE_SIZE):
         profile = row_sums((signs >> axis & 1).astype(np.int32), bounds) / np.maximum(lengths, 1) - 0.5
-        sums[:, axis] = np.bincount(tokens, np.repeat(profile, lengths), vocabulary_size)
+        # Short binary fractions add up exactly, so the classes don't depend on how the texts are partitioned.
+        sums[:, axis] = np.bincount(tokens, np.repeat(np.round(profile * 1024) / 1024, lengths), vocabulary_size)
     return sums
 
 
