@@ -191,7 +191,7 @@ FORMATS = (
         _whole(
             r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}",
             r"\+1(?:[ .()-]{0,2}[0-9]){10}",
-            r"\+[2-9](?:[ .()-]{0,2}[0-9]){7,14}",
+            r"\+[2-9](?:[ .()-]{0,2}[0-9]){7,14}(?![-/][0-9])",
         ),
         _phone,
     ),
