@@ -51,6 +51,7 @@ def test_category_labels_are_plain_and_differ_in_more_than_case(spark):
     assert [position for (position,) in rows.select(categories.index()).collect()] == [2, 1, 0, 3, -1]
 
 
-def test_too_many_categories_are_an_error_and_not_cut_off(spark):
-    with pytest.raises(ValueError, match="more than 10"):
-        Categories.found_in(spark.range(11).selectExpr("string(id) AS kind"), ["kind"], limit=10)
+def test_categories_are_not_cut_off_however_many_there_are(spark):
+    rows = spark.range(3000).selectExpr("format_string('%04d', id) AS kind")
+    positions = rows.select(Categories.found_in(rows, ["kind"]).index()).collect()
+    assert [position for (position,) in positions] == list(range(3000))

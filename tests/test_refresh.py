@@ -1,6 +1,7 @@
 """The whole chain through the command line, with a stop in the middle."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from formbook import cli
@@ -8,10 +9,21 @@ from formbook.operators.columns import MissingColumnsError
 from formbook.plans import features
 from formbook.plans.live_model import SPREAD_PREDICTIONS
 from formbook.plans.refresh import refresh
+from formbook.queries.coverage import coverage_history_wide, coverage_shares_wide
 from formbook.queries.loading_sql import FULL_REFRESH, INGEST_SCHEDULES
 from formbook.queries.packing import packed_matchups
+from formbook.sources.schemas import PLAYS, WEEKLY_STATS
 from formbook.sources.store import Store
-from tests.helpers import assert_files_sorted, assert_same_rows, copy_tables, data_files, run_sql
+from tests.helpers import (
+    assert_files_sorted,
+    assert_same_rows,
+    copy_tables,
+    data_files,
+    play,
+    player_week,
+    run_sql,
+    write_table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +58,27 @@ def test_a_second_run_on_the_same_inputs_writes_nothing(spark, restarted, small_
     assert data_files(store.root) == files
 
 
+def test_every_one_of_over_a_hundred_coverages_gets_its_columns(spark, small_dir, tmp_path):
+    # Made up for the test: a defence that plays each of 105 coverages once a week.
+    kinds, folder = [f"c{number}" for number in range(105)], tmp_path / "in"
+    target = {"receiver_player_id": "p1", "defense_man_zone_type": "z"}
+    passes = [
+        play(number, game_id=f"g{week}", week=week, defense_coverage_type=kind, yards_gained=number, **target)
+        for week in (1, 2)
+        for number, kind in enumerate(kinds)
+    ]
+    copy_tables(small_dir, folder, empty=["pbp_feed", "weekly_feed"])
+    write_table(folder, PLAYS, passes)
+    write_table(folder, WEEKLY_STATS, [player_week(2)])
+    assert not refresh(spark, str(folder), str(tmp_path / "out")).isEmpty()
+
+    (written,) = pq.read_table(tmp_path / "out" / "player_features.parquet").to_pylist()
+    shares, history = (query(spark, str(folder)).collect()[0].asDict() for query in (coverage_shares_wide, coverage_history_wide))
+    for row in (written, shares | history):
+        assert [row[f"{kind}_z"] for kind in kinds] == pytest.approx([1 / 105] * 105)
+        assert [row[f"last3_receiver_yds_per_target_{kind}_z"] for kind in kinds] == list(range(105))
+
+
 def test_a_column_that_a_late_stage_needs_is_missed_before_the_first(spark, small_dir, tmp_path):
     with pytest.raises(MissingColumnsError, match="epa"):
         refresh(spark, copy_tables(small_dir, tmp_path / "in", without=["epa"]), str(tmp_path / "out"))
