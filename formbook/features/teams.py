@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formbook.features.games import PERSPECTIVE_COLUMNS, team_perspective
 from formbook.features.plays import DRIVE_INPUTS, EFFICIENCY_INPUTS, PLAY_METRICS, PlayRules, team_efficiency
 from formbook.operators.columns import fill_zero, not_null
-from formbook.operators.merge import only_keys, union_by_name, without_keys
+from formbook.operators.merge import only_keys, union_by_name, with_lookup, without_keys
 from formbook.operators.windows import (
     Form,
     closing_means,
@@ -90,7 +90,9 @@ def form_changes(stored: DataFrame, changed_games: DataFrame) -> DataFrame:
     incoming = checkpoint(team_perspective(changed_games).select(*_FORM_FACTS))
     outdated = only_keys(stored, incoming, ["game_id"]).select(*_FORM_FACTS)
     first_changes = checkpoint(outdated.unionByName(incoming).groupBy("team").agg(F.min(day).alias("first_change")))
-    marked = stored.join(first_changes, "team").withColumn("affected", day >= F.col("first_change"))
+    # A look-up leaves no partitioning by team behind. So a hot team is split in the join, and its last rows are
+    # picked in every task before they meet. Teams without a change are neither affected nor unaffected.
+    marked = with_lookup(stored, first_changes, ["team"]).withColumn("affected", day >= F.col("first_change"))
 
     before = marked.where("affected")
     lead_in = last_rows(marked.where("NOT affected"), ["team"], GAME_ORDER, max(SCORE_FORM.windows))
