@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from formbook.operators.columns import quoted, select_named
 
+MAX_PRUNING_VALUES = 1000
+"""Beyond this many values a filter would skip little, and the join that follows it does all the work."""
+
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; absent columns become null and numbers widen."""
@@ -53,6 +56,12 @@ def only_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return _join_by_key(rows, others, key, "left_semi")
 
 
+def pruning_filter(rows: DataFrame, column: str) -> Column:
+    """A condition that all of ``rows`` meet, by which a scan of files sorted by ``column`` can skip other values."""
+    values = [value for (value,) in rows.select(quoted(column)).distinct().take(MAX_PRUNING_VALUES + 1)]
+    return F.lit(True) if len(values) > MAX_PRUNING_VALUES or None in values else F.col(quoted(column)).isin(values)
+
+
 def with_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the other columns of the ``lookup`` row that has the same key, nulls and all."""
     added = (f"theirs.{quoted(name)}" for name in lookup.columns if name not in key)

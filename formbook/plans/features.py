@@ -24,9 +24,11 @@ PLAYER_FEATURES = "player_features"
 MATCHUPS = "matchups"
 
 
-def build_team_features(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def build_team_features(
+    spark: SparkSession, input_root: str, output_root: str, schedule_root: str | None = None
+) -> DataFrame:
     """From the raw schedule and, if there are any, plays to ``TEAM_FEATURES``."""
-    return write_team_features(RawInputs(spark, input_root), Store(spark, output_root))
+    return write_team_features(RawInputs(spark, input_root, schedule_root), Store(spark, output_root))
 
 
 def build_player_features(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
@@ -34,9 +36,11 @@ def build_player_features(spark: SparkSession, input_root: str, output_root: str
     return write_player_features(RawInputs(spark, input_root), Store(spark, output_root))
 
 
-def build_matchups(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def build_matchups(
+    spark: SparkSession, input_root: str, output_root: str, schedule_root: str | None = None
+) -> DataFrame:
     """From the raw tables straight to ``MATCHUPS``."""
-    inputs = RawInputs(spark, input_root)
+    inputs = RawInputs(spark, input_root, schedule_root)
     return write_matchups(inputs, Store(spark, output_root), extras=game_extras(inputs))
 
 

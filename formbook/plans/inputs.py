@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.features.cleaning import clean_plays, clean_schedules, clean_weekly_stats
 from formbook.operators.columns import ensure_columns, present, select_named
-from formbook.sources.schemas import PLAYS, SCHEDULES, WEEKLY_STATS, Table, ddl
+from formbook.sources.schemas import PLAYS, SCHEDULE_DATA, SCHEDULES, WEEKLY_STATS, Table, ddl
 from formbook.sources.store import Store, in_partitions, no_rows
 
 CLEANERS = {SCHEDULES.name: clean_schedules, WEEKLY_STATS.name: clean_weekly_stats, PLAYS.name: clean_plays}
@@ -51,14 +51,22 @@ class Inputs(ABC):
 
 
 class RawInputs(Inputs):
-    """Tables as they were delivered, freed of repeats and cleaned as part of the plan that reads them."""
+    """Tables as they were delivered, freed of repeats and cleaned as part of the plan that reads them.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With a ``schedule_root``, such as the output of ``align_spreads``, the schedule and its feed come from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schedule_root: str | None = None) -> None:
         super().__init__(spark, root)
+        self._schedule_store = Store(spark, schedule_root) if schedule_root else self.store
         self._opened: dict[str, DataFrame] = {}
 
+    def store_of(self, table: Table) -> Store:
+        """Where the table is read from."""
+        return self._schedule_store if table.name in (SCHEDULES.name, SCHEDULE_DATA.feed.name) else self.store
+
     def _open(self, table: Table) -> DataFrame:
-        return self.store.read(table)
+        return self.store_of(table).read(table)
 
     def raw(self, table: Table) -> DataFrame:
         """The table in its declared schema, repeats included."""
@@ -71,7 +79,7 @@ class RawInputs(Inputs):
         return _narrowed(self.raw(table), table, columns).distinct()
 
     def has(self, table: Table) -> bool:
-        return self.store.exists(table.name) and not self.raw(table).isEmpty()
+        return self.store_of(table).exists(table.name) and not self.raw(table).isEmpty()
 
     def cleaned(self, table: Table, columns: Iterable[str] | None = None) -> DataFrame:
         return CLEANERS[table.name](self.distinct(table, columns))

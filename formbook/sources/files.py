@@ -1,7 +1,8 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
-import time
 from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,23 +40,21 @@ class Folder:
         """The values of an integer partition column that have a folder under the path."""
         return sorted(int(name.partition("=")[2]) for name in self._names(relative) if name.startswith(f"{column}="))
 
-    def date_in_name_order(self, relative: str) -> None:
-        """Make the files under the path a second apart in age, so that a file stream takes them by name."""
-        names = self.entries(relative)
-        for second, name in enumerate(names, start=int(time.time()) - len(names)):
-            path = self._resolve(f"{relative}/{name}")
-            self._system.setTimes(path, 1000 * second, -1)
-            if self._system.getFileStatus(path).getModificationTime() != 1000 * second:
-                raise OSError(f"the file system of {self.root} cannot set modification times")
-
     def signature(self, relative: str) -> str:
-        """Text that changes when files under the path are added or replaced."""
+        """Text that changes when a data file at any depth under the path is added, removed or replaced."""
         if not self.exists(relative):
             return "absent"
-        path = self._resolve(relative)
-        contents = self._system.getContentSummary(path)
-        modified = self._system.getFileStatus(path).getModificationTime()
-        return f"{contents.getFileCount()} files, {contents.getLength()} bytes, modified {modified}"
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(f"{self.root}/{relative}")
+        files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{files} files, digest {digest}"
+
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """The relative path of a new folder under ``parent``. It is removed if the block succeeds, and else kept."""
+        relative = f"{parent}/{uuid4().hex}"
+        yield relative
+        self._system.delete(self._resolve(relative), True)
 
     def read_text(self, relative: str) -> str:
         """The content of a small marker file; empty if there is none."""

@@ -9,6 +9,10 @@ from formbook.sources.store import Store
 log = logging.getLogger(__name__)
 
 
+class InputChangedError(ValueError):
+    """A stage that cannot be done again was finished from other inputs."""
+
+
 def run_id(facts: Iterable[object]) -> str:
     """A name for the run that is decided by these facts, such as the signatures of its inputs and its settings."""
     return hashlib.sha256("\n".join(map(str, facts)).encode()).hexdigest()
@@ -39,3 +43,11 @@ class Journal:
             self._folder.write_text(marker, "")
         work()
         self._folder.write_text(marker, self._run)
+
+    def once_for_good(self, stage: str, work: Callable[[], object]) -> None:
+        """Like ``once``, for a stage that later work builds on: other facts than it finished under are an error."""
+        if self._folder.read_text(f"_journal/{self._job}/{stage}") not in ("", self._run):
+            raise InputChangedError(
+                f"the inputs of {self._job} have changed since its stage {stage}; start it under a new output root"
+            )
+        self.once(stage, work)

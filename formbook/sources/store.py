@@ -100,46 +100,49 @@ class Store:
         parquet_writer(rows, partition, order, gather).mode("overwrite").save(self.path(name))
         return self.load(name, rows.schema)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Add rows to their seasons without touching any stored file."""
         entry = self.folder.first_entry(f"{name}.parquet")
         if entry and not entry.startswith(f"{SEASON}="):
             raise ValueError(f"{self.path(name)} is not kept by season")
         # Under the default attempt number, the commit would also publish the finished tasks of a killed append.
-        writer = parquet_writer(rows, SEASON).option("mapreduce.job.application.attempt.id", randbelow(2**31))
+        writer = parquet_writer(rows, SEASON, order).option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.mode("append").save(self.path(name))
 
-    def overwrite_partitions(self, name: str, rows: DataFrame, values: Iterable[int], column: str = SEASON) -> None:
+    def overwrite_partitions(self, name: str, rows: DataFrame, seasons: Iterable[int], order: Sequence[str] = ()) -> None:
         """Make ``rows`` the content of the listed partitions and leave the others alone.
 
         A stop while Spark swaps the folders can leave them incomplete, so the caller must be able to
         compute ``rows`` again without them. Otherwise use ``rewrite_seasons``.
         """
-        folders = [f"{name}.parquet/{column}={value}" for value in values]
+        folders = [f"{name}.parquet/{SEASON}={season}" for season in seasons]
         old_files = {folder: self.folder.first_entry(folder) for folder in folders}
-        parquet_writer(rows, column).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(name))
+        writer = parquet_writer(rows, SEASON, order).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path(name))
         # Spark replaces only the partitions that receive a row; one that still has its old files got none.
         for folder, old_file in old_files.items():
             if old_file and self.folder.exists(f"{folder}/{old_file}"):
-                no_rows(self.spark, rows.drop(column).schema).write.mode("overwrite").parquet(f"{self.root}/{folder}")
+                no_rows(self.spark, rows.drop(SEASON).schema).write.mode("overwrite").parquet(f"{self.root}/{folder}")
 
-    def rewrite_seasons(self, name: str, rows: DataFrame, seasons: Sequence[int]) -> None:
+    def rewrite_seasons(self, name: str, rows: DataFrame, seasons: Sequence[int], order: Sequence[str] = ()) -> None:
         """Replace seasons by ``rows`` that are derived from them, so that no stop can lose a row.
 
-        The new content goes to the shared folder first, and a marker points there until it is in place.
-        Jobs call ``finish_rewrite`` before they read the table, in case the last run was stopped in between.
+        The new content is staged under the store's own root, where nothing expires, and a marker points there until
+        it is in place. Jobs call ``finish_rewrite`` before they read the table, in case the last run was stopped in
+        between. Only such a run leaves its copy under ``_staged``.
         """
-        staged = new_folder(self.spark, name)
-        rows.write.parquet(staged)
-        self.folder.write_text(f"_pending/{name}", "\n".join([staged, *map(str, seasons)]))
-        self.finish_rewrite(name)
+        with self.folder.working_folder("_staged") as staged:
+            rows.write.parquet(f"{self.root}/{staged}")
+            self.folder.write_text(f"_pending/{name}", "\n".join([staged, ",".join(order), *map(str, seasons)]))
+            self.finish_rewrite(name)
 
     def finish_rewrite(self, name: str) -> None:
         """Put the seasons in place that ``rewrite_seasons`` has staged, if there are any."""
         marker = self.folder.read_text(f"_pending/{name}")
         if marker:
-            staged, *seasons = marker.splitlines()
-            self.overwrite_partitions(name, self.spark.read.parquet(staged), map(int, seasons))
+            staged, order, *seasons = marker.splitlines()
+            rows = self.spark.read.parquet(f"{self.root}/{staged}")
+            self.overwrite_partitions(name, rows, map(int, seasons), order.split(",") if order else ())
             self.folder.write_text(f"_pending/{name}", "")
 
 

@@ -1,9 +1,12 @@
 """The streaming jobs.
 
 Each function takes the root of the stored tables that the job starts from, if it needs any, and the root
-that it writes under. It returns the job, ready to be started or restarted.
+that it writes under. It returns the job, ready to be started or restarted. If those stored tables have changed by
+then, ``new_plays`` takes in what they have gained, and the other jobs refuse to go on from the old start.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from formbook.features.plays import DRIVE_INPUTS, OFFENSE_INPUTS, drive_outcomes
 from formbook.functions.dates import utc_date
 from formbook.operators.columns import named, select_typed
 from formbook.operators.merge import earliest_version, latest_version
-from formbook.plans.ingest import load_table, merge_feed
+from formbook.plans.ingest import compact_seasons, load_table, merge_feed
 from formbook.plans.inputs import RawInputs
 from formbook.sources.journal import Journal
 from formbook.sources.schemas import (
@@ -28,13 +31,20 @@ from formbook.sources.schemas import (
     VERSION_ORDER,
     WEEKLY_DATA,
     WEEKLY_STATS,
+    Table,
     ddl,
+    typed,
 )
-from formbook.sources.store import SEASON, Store, in_partitions
-from formbook.streaming.live_table import LiveTable
+from formbook.sources.store import SEASON, Store, partitions_of
+from formbook.streaming.live_table import LiveTable, compaction_is_due
 from formbook.streaming.runner import StreamJob
 
 GAME = (SEASON, "game_id")
+_VOLUMES = typed("bigint", "rows_fetched games new_plays")
+
+
+def _newest_games(versions: DataFrame) -> DataFrame:
+    return latest_version(versions, GAME, VERSION_ORDER)
 
 
 def new_plays(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:
@@ -44,9 +54,12 @@ def new_plays(spark: SparkSession, input_root: str, output_root: str) -> StreamJ
     """
     source, store = Store(spark, input_root), Store(spark, output_root)
     if source.root != store.root:
-        Journal(store, "new_plays").once("seed", lambda: load_table(store, PLAY_DATA, source.read(PLAYS)))
+        journal = Journal(store, "new_plays", [source.signature(PLAYS.name)])
+        journal.once("seed", lambda: load_table(store, PLAY_DATA, source.read(PLAYS)))
 
-    def on_batch(batch: DataFrame, _: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if compaction_is_due(batch_id):
+            compact_seasons(store, PLAY_DATA, partitions_of(batch))
         merge_feed(store, PLAY_DATA, batch, keep_feed_columns=True)
 
     def added() -> DataFrame:
@@ -62,31 +75,36 @@ def current_schedule(spark: SparkSession, input_root: str, output_root: str) ->
         "current_schedule",
         SCHEDULE_DATA.feed,
         GAME,
-        summarize=lambda versions: latest_version(versions, GAME, VERSION_ORDER),
         record=lambda games: select_typed(games, SCHEDULE_DATA.stored_columns | FEED_COLUMNS),
+        winners=_newest_games,
     )
-    table.seed(RawInputs(spark, input_root).distinct(SCHEDULES))
+    inputs = RawInputs(spark, input_root)
+    table.seed(inputs.distinct(SCHEDULES), inputs.store.signature(SCHEDULES.name))
     return table.as_job()
 
 
 def offense_totals(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:
     """Keep each offence's game totals over the newest version of every fetched play."""
-
-    def totals(versions: DataFrame) -> DataFrame:
-        return offense_stats(latest_version(versions, PLAY_DATA.key, VERSION_ORDER), GAME)
-
-    source = PLAY_DATA.feed.only([*PLAY_DATA.key, *VERSION_ORDER, *OFFENSE_INPUTS])
-    return LiveTable(Store(spark, output_root), "offense_totals", source, GAME, totals).as_job()
+    return LiveTable(
+        Store(spark, output_root),
+        "offense_totals",
+        PLAY_DATA.feed.only([*PLAY_DATA.key, *VERSION_ORDER, *OFFENSE_INPUTS]),
+        GAME,
+        summarize=lambda plays: offense_stats(plays, GAME),
+        winners=lambda versions: latest_version(versions, PLAY_DATA.key, VERSION_ORDER),
+    ).as_job()
 
 
 def drives(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:
     """Assemble drives from plays that come out of order and repeated."""
-
-    def assemble(plays: DataFrame) -> DataFrame:
-        return drive_outcomes(plays.distinct(), GAME)
-
-    source = PLAYS.only([*PLAY_DATA.key, *DRIVE_INPUTS])
-    return LiveTable(Store(spark, output_root), "drives", source, GAME, assemble).as_job()
+    return LiveTable(
+        Store(spark, output_root),
+        "drives",
+        PLAYS.only([*PLAY_DATA.key, *DRIVE_INPUTS]),
+        GAME,
+        summarize=lambda plays: drive_outcomes(plays, GAME),
+        winners=lambda plays: plays.distinct(),
+    ).as_job()
 
 
 def player_points_form(spark: SparkSession, input_root: str, output_root: str, buckets: int = 8) -> StreamJob:
@@ -100,12 +118,17 @@ def player_points_form(spark: SparkSession, input_root: str, output_root: str, b
     def points(player_weeks: DataFrame) -> DataFrame:
         return with_fantasy_points(player_weeks).selectExpr(bucket, *WEEKLY_STATS.key, *ARRIVAL_ORDER, FANTASY_POINTS)
 
-    def form(versions: DataFrame) -> DataFrame:
-        return current_points_form(earliest_version(versions, WEEKLY_STATS.key, ARRIVAL_ORDER)).selectExpr("*", bucket)
-
-    source = WEEKLY_DATA.feed.only([*WEEKLY_STATS.key, *ARRIVAL_ORDER, *HALF_PPR_SCORING])
-    table = LiveTable(Store(spark, output_root), "player_points_form", source, ("bucket", "player_id"), form, points)
-    table.seed(RawInputs(spark, input_root).raw(WEEKLY_STATS))
+    table = LiveTable(
+        Store(spark, output_root),
+        "player_points_form",
+        WEEKLY_DATA.feed.only([*WEEKLY_STATS.key, *ARRIVAL_ORDER, *HALF_PPR_SCORING]),
+        ("bucket", "player_id"),
+        summarize=lambda player_weeks: current_points_form(player_weeks).selectExpr("*", bucket),
+        record=points,
+        winners=lambda versions: earliest_version(versions, WEEKLY_STATS.key, ARRIVAL_ORDER),
+    )
+    inputs = RawInputs(spark, input_root)
+    table.seed(inputs.raw(WEEKLY_STATS), inputs.store.signature(WEEKLY_STATS.name))
     return table.as_job()
 
 
@@ -116,17 +139,18 @@ def bet_settlement(
     inputs, store = RawInputs(spark, input_root), Store(spark, output_root)
     votes = with_vote(latest_forecasts(inputs.raw(FORECASTS)))
     offered = open_bets(votes, inputs.distinct(SCHEDULES, MARKET_INPUTS), rules)
-    Journal(store, "settlement").once("place_bets", lambda: store.overwrite("placed_bets", offered, partition=None))
+    signature = "\n".join(inputs.store.signature(table.name) for table in (FORECASTS, SCHEDULES))
+    journal = Journal(store, "settlement", [signature])
+    journal.once_for_good("place_bets", lambda: store.overwrite("placed_bets", offered, partition=None))
     bets = store.load("placed_bets", offered.schema)
 
     def settle(results: DataFrame) -> DataFrame:
-        newest = latest_version(results, GAME, VERSION_ORDER)
-        settled = with_settlement(with_result(bets.join(newest, list(GAME)), rules.tie_is_push), rules.stake)
+        settled = with_settlement(with_result(bets.join(results, list(GAME)), rules.tie_is_push), rules.stake)
         return settled.select(*GAME, "target", "bet_side", "line", "decimal_odds", "status", "profit_loss")
 
     source = SCHEDULE_DATA.feed.only([*GAME, *VERSION_ORDER, "home_score", "away_score", "total"])
-    table = LiveTable(store, "settlement", source, GAME, settle)
-    table.seed(bets.select(*GAME))
+    table = LiveTable(store, "settlement", source, GAME, settle, winners=_newest_games)
+    table.seed(bets.select(*GAME), signature)
     return table.as_job()
 
 
@@ -134,31 +158,35 @@ def feed_volume(spark: SparkSession, input_root: str, output_root: str) -> Strea
     """Report per UTC day and season the rows fetched, their games, and the plays first seen that day.
 
     A late row can move a play's first day, so the days of each touched game are counted again. The report
-    adds up these counts per game.
+    adds up how these counts have changed.
     """
     store, source = Store(spark, output_root), PLAY_DATA.feed.only([*PLAY_DATA.key, *FEED_COLUMNS])
 
-    def per_game(deliveries: DataFrame) -> DataFrame:
-        days = deliveries.groupBy(*PLAY_DATA.key, utc_date(F.col("fetched_at")).alias("fetch_day")).count()
-        marked = days.withColumn("first_day", F.min("fetch_day").over(Window.partitionBy(*PLAY_DATA.key)))
-        counts = {"rows_fetched": "sum(count)", "new_plays": "count_if(fetch_day = first_day)"}
+    def per_play(deliveries: DataFrame) -> DataFrame:
+        return deliveries.groupBy(*PLAY_DATA.key, utc_date(F.col("fetched_at")).alias("fetch_day")).count()
+
+    def merged(play_days: DataFrame) -> DataFrame:
+        return play_days.groupBy(*PLAY_DATA.key, "fetch_day").agg(F.sum("count").alias("count"))
+
+    def per_game(play_days: DataFrame) -> DataFrame:
+        marked = play_days.withColumn("first_day", F.min("fetch_day").over(Window.partitionBy(*PLAY_DATA.key)))
+        counts = {"rows_fetched": "sum(count)", "games": "max(1L)", "new_plays": "count_if(fetch_day = first_day)"}
         return marked.groupBy(*GAME, "fetch_day").agg(*named(counts))
 
-    def per_day(game_days: DataFrame) -> DataFrame:
-        totals = {"rows_fetched": "sum(rows_fetched)", "games": "count(*)", "new_plays": "sum(new_plays)"}
-        return game_days.groupBy("fetch_day", SEASON).agg(*named(totals))
+    def per_day(changes: DataFrame, sign: str = "1") -> DataFrame:
+        return changes.groupBy("fetch_day", SEASON).agg(*named({name: f"sum({sign} * {name})" for name in _VOLUMES}))
 
-    games = LiveTable(store, "feed_volume_by_game", source, GAME, per_game)
+    games = LiveTable(store, "feed_volume_by_game", source, GAME, per_game, per_play, merged)
+    changed_volumes = Table("changes", {"fetch_day": "date", **typed("int", "season sign"), **_VOLUMES}, (), ())
+    report = LiveTable(
+        store, "feed_volume", changed_volumes, (SEASON, "fetch_day"), record=partial(per_day, sign="sign"), winners=per_day
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        seasons = games.update(batch, batch_id)
-        if seasons:
-            store.overwrite_partitions("feed_volume", per_day(in_partitions(games.read(), seasons)), seasons)
-
-    def report() -> DataFrame:
-        return store.load("feed_volume", per_day(games.read()).schema)
+        games.update(batch, batch_id)
+        report.update(games.changes(batch_id), batch_id)
 
-    return StreamJob(store, "feed_volume", source, on_batch, report)
+    return StreamJob(store, "feed_volume", source, on_batch, report.read)
 
 
 JOBS = {

@@ -1,19 +1,24 @@
 """A Parquet table that follows a stream, however late or out of order its rows come.
 
 No row may be dropped for being late, so there is no watermark after which Spark could let go of state.
-What a table must remember is therefore kept on disk, as a narrow partitioned history, and not in the
+What a table must remember is therefore kept on disk, as a narrow history sorted by group, and not in the
 executors' state stores.
+
+A batch adds one entry to the history and one to the table: the new rows of the groups it touches. Readers take each
+group from its latest entry. Now and then both are compacted into a single first entry of a new generation. Two
+folders take turns holding the generations, so the one being compacted stays whole until the batch is committed.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formbook.operators.columns import ensure_columns
-from formbook.operators.merge import only_keys, without_keys
+from formbook.operators.columns import ensure_columns, select_named
+from formbook.operators.merge import only_keys, pruning_filter, union_by_name, without_keys
 from formbook.sources.journal import Journal
 from formbook.sources.schemas import Table, ddl
 from formbook.sources.store import Store, in_partitions, no_rows, parquet_writer
@@ -22,30 +27,36 @@ from formbook.streaming.runner import StreamJob
 Transformation = Callable[[DataFrame], DataFrame]
 
 BATCHES_PER_COMPACTION = 100
-"""How many batches add their own files to a history before it is merged. Must not change between restarts."""
+"""How many batches add their own files before these are merged. Must not change between restarts."""
 
-_SEED_BATCH = -1
+_FIRST_ENTRY = -1
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def compaction_is_due(batch_id: int) -> bool:
+    """Whether the batch opens a new generation."""
+    return batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """The table ``name`` always equals ``summarize`` of what ``record`` has kept of all ``source`` rows so far.
 
-    ``summarize`` must treat each ``group`` on its own and keep the group's columns, the first of which is an
-    integer that partitions the table. A batch then costs a summary of the groups it touches and a rewrite
-    of their partitions.
+    ``winners`` reduces records to those that can still matter, such as the newest version of each row; it is applied
+    before every summary and by compaction. Both must treat each ``group`` on its own and keep the group's columns,
+    the first of which is an integer that partitions the files.
     """
 
     store: Store
     name: str
     source: Table
     group: tuple[str, ...]
-    summarize: Transformation
+    summarize: Transformation = _unchanged
     record: Transformation = _unchanged
+    winners: Transformation = _unchanged
 
     @cached_property
     def _record_schema(self) -> StructType:
@@ -53,61 +64,85 @@ class LiveTable:
 
     @cached_property
     def _schema(self) -> StructType:
-        return self.summarize(no_rows(self.store.spark, self._record_schema)).schema
+        return self._summary(no_rows(self.store.spark, self._record_schema)).schema
+
+    @property
+    def _marker(self) -> str:
+        return f"_journal/{self.name}/last_finished"
 
     def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self.store.load(self.name, self._schema)
+        """The table as of the last finished batch."""
+        return self._as_of(int(self.store.folder.read_text(self._marker) or _FIRST_ENTRY))
 
     def as_job(self) -> StreamJob:
         """The job that updates the table with every batch."""
         return StreamJob(self.store, self.name, self.source, self.update, self.read)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from ``rows``, unless it has been started before. Source columns they lack are null."""
-        complete = ensure_columns(rows, self.source.columns)
-        Journal(self.store, self.name).once("seed", lambda: self.update(complete, _SEED_BATCH))
-
-    def update(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Take in the next batch and return the partitions that it touched. Repeating a batch changes nothing."""
-        partition, group = self.group[0], list(self.group)
-        repeated = self._note_start(batch_id)
-        history_name = self._history_for(batch_id)
-        entry = f"{history_name}.parquet/batch={batch_id}"
-        entry_path = f"{self.store.root}/{entry}"
-        parquet_writer(self.record(batch), partition).mode("overwrite").save(entry_path)
-        touched = self.store.folder.partitions(entry, partition)
-        if not touched:
-            return touched
-
-        history = in_partitions(self.store.load(history_name, self._record_schema), touched, partition)
-        # An earlier attempt may have stopped halfway through the partitions, so their rows can't be trusted.
-        if repeated or not self.store.exists(self.name):
-            rows = self.summarize(history)
-        else:
-            changed = self.store.spark.read.schema(self._record_schema).parquet(entry_path).select(*group).distinct()
-            unchanged = without_keys(in_partitions(self.read(), touched, partition), changed, group)
-            rows = self.summarize(only_keys(history, changed, group)).unionByName(unchanged)
-        self.store.overwrite_partitions(self.name, rows, touched, partition)
-        return touched
-
-    def _history_for(self, batch_id: int) -> str:
-        """The history that a batch adds to, compacted first if that is due.
-
-        Two folders take turns, so the one being merged stays whole until the batch has been committed.
+    def seed(self, rows: DataFrame, signature: str) -> None:
+        """Start the table from ``rows``, unless it has been started before. Source columns they lack are null.
+
+        It is an error if the table was started from an input with another ``signature``.
         """
-        turn, position = divmod(max(batch_id, 0), BATCHES_PER_COMPACTION)
-        current, previous = (f"{self.name}_history_{number % 2}" for number in (turn, turn - 1))
-        if turn > 0 and position == 0:
-            merged = self.store.load(previous, self._record_schema).selectExpr("*", f"{_SEED_BATCH} AS batch")
-            writer = parquet_writer(merged, self.group[0]).partitionBy("batch", self.group[0])
-            writer.mode("overwrite").save(self.store.path(current))
-        return current
-
-    def _note_start(self, batch_id: int) -> bool:
-        """Record that the batch has been started, and tell whether it had been before."""
-        marker = f"_journal/{self.name}/last_started"
-        repeated = self.store.folder.read_text(marker) == str(batch_id)
-        if not repeated:
-            self.store.folder.write_text(marker, str(batch_id))
-        return repeated
+        complete = ensure_columns(rows, self.source.columns)
+        Journal(self.store, self.name, [signature]).once_for_good("seed", lambda: self.update(complete, _FIRST_ENTRY))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in the next batch, writing only its own rows and its groups' summaries. It is safe to repeat."""
+        if compaction_is_due(batch_id):
+            self._compact("history", self.winners(self._history(batch_id - 1).drop("batch")), batch_id)
+            self._compact("rows", self._as_of(batch_id - 1), batch_id)
+        self._write_entry("history", self.record(batch), batch_id)
+        groups, history = self._touched(batch_id)
+        # A group that is left without rows must hide its older ones too, so each group gets a cover row.
+        covers = [] if batch_id == _FIRST_ENTRY else [groups.withColumn("is_cover", F.lit(True))]
+        self._write_entry("rows", union_by_name([self._summary(history.drop("batch")), *covers]), batch_id)
+        self.store.folder.write_text(self._marker, str(batch_id))
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows of the latest batch's groups: with a ``sign`` of 1 as they are now, and of -1 as they were."""
+        history = self._touched(batch_id)[1]
+        before = self._summary(history.where(F.col("batch") < batch_id).drop("batch"))
+        after = self._entries(batch_id).where(f"batch = {batch_id} AND is_cover IS NULL").select(*before.columns)
+        return after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+
+    def _summary(self, records: DataFrame) -> DataFrame:
+        return self.summarize(self.winners(records))
+
+    def _generation(self, part: str, batch_id: int) -> str:
+        return f"{self.name}_{part}_{max(batch_id, 0) // BATCHES_PER_COMPACTION % 2}"
+
+    def _load(self, part: str, batch_id: int, schema: StructType, more_columns: str = "batch bigint") -> DataFrame:
+        entries = self.store.load(self._generation(part, batch_id), StructType([*schema, *StructType.fromDDL(more_columns)]))
+        return entries.where(F.col("batch") <= batch_id)
+
+    def _history(self, batch_id: int) -> DataFrame:
+        return self._load("history", batch_id, self._record_schema)
+
+    def _entries(self, batch_id: int) -> DataFrame:
+        return self._load("rows", batch_id, self._schema, "is_cover boolean, batch bigint")
+
+    def _as_of(self, batch_id: int) -> DataFrame:
+        entries = self._entries(batch_id)
+        first, later = entries.where(F.col("batch") == _FIRST_ENTRY), entries.where(F.col("batch") > _FIRST_ENTRY)
+        latest = later.withColumn("is_latest", F.col("batch") == F.max("batch").over(Window.partitionBy(*self.group)))
+        parts = without_keys(first, later.where("is_cover"), self.group), latest.where("is_latest AND is_cover IS NULL")
+        return union_by_name(select_named(part, self._schema.names) for part in parts)
+
+    def _touched(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The groups of a batch and their history. Other partitions aren't opened, and other row groups are skipped."""
+        entry = f"{self._generation('history', batch_id)}.parquet/batch={batch_id}"
+        history = in_partitions(self._history(batch_id), self.store.folder.partitions(entry, self.group[0]), self.group[0])
+        own = history.where(F.col("batch") == batch_id)
+        groups = own.select(*self.group).distinct()
+        if self.store.folder.partitions(f"{self._generation('history', batch_id)}.parquet", "batch") == [batch_id]:
+            return groups, own
+        return groups, only_keys(history.where(pruning_filter(own, self.group[-1])), groups, self.group)
+
+    def _write_entry(self, part: str, rows: DataFrame, batch_id: int) -> None:
+        writer = parquet_writer(rows, self.group[0], self.group[1:], gather=part == "history")
+        writer.mode("overwrite").save(f"{self.store.path(self._generation(part, batch_id))}/batch={batch_id}")
+
+    def _compact(self, part: str, rows: DataFrame, batch_id: int) -> None:
+        clustered = rows.repartitionByRange(*self.group).withColumn("batch", F.lit(_FIRST_ENTRY))
+        writer = clustered.sortWithinPartitions("batch", *self.group).write.partitionBy("batch", self.group[0])
+        writer.option("partitionOverwriteMode", "static").parquet(self.store.path(self._generation(part, batch_id)), "overwrite")

@@ -1,14 +1,14 @@
 """Running a streaming job on a folder of arriving Parquet files."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formbook.operators.columns import present, select_named
-from formbook.sources.journal import Journal
+from formbook.operators.columns import present, quoted, select_named
+from formbook.sources.journal import run_id
 from formbook.sources.schemas import ARRIVAL_ORDER, Table, ddl
 from formbook.sources.store import Store
 
@@ -39,19 +39,34 @@ class StreamJob:
         return writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}").start()
 
     def replay(self, input_root: str, batches: int = 3) -> DataFrame:
-        """Stream the source table under ``input_root`` through the job in several batches, as a backfill does."""
-        landing = f"_landing/{self.name}"
-        delivered = Store(self.store.spark, input_root).read(self.source)
+        """Stream the source table under ``input_root`` through the job in several batches, as a backfill does.
+
+        One slice after another is landed and caught up with. If the table has changed since an earlier replay, the
+        rows that weren't landed then are streamed.
+        """
+        source, landing = Store(self.store.spark, input_root), f"_landing/{self.name}"
+        delivered = source.read(self.source)
         rows = select_named(delivered, present(delivered, self.source.columns))
-        Journal(self.store, self.name, []).once("landing", lambda: self._land(rows, landing, batches))
-        files = len(self.store.folder.entries(landing))
-        self.start(f"{self.store.root}/{landing}", math.ceil(files / batches)).awaitTermination()
+        delivery = run_id([source.signature(self.source.name), batches])
+        earlier = [name for name in self.store.folder.entries(landing) if not name.startswith(delivery)]
+        if earlier:
+            paths = [f"{self.store.root}/{landing}/{name}" for name in earlier]
+            rows = rows.exceptAll(self.store.spark.read.schema(rows.schema).parquet(*paths))
+
+        slice_number = _slice_number(rows, batches)
+        for number in range(batches):
+            folder = f"{landing}/{delivery}-{number}"
+            if not self.store.folder.exists(f"{folder}/_SUCCESS"):
+                rows.where(slice_number == number).write.mode("overwrite").parquet(f"{self.store.root}/{folder}")
+            self.start(f"{self.store.root}/{landing}/*").awaitTermination()
         return self.result()
 
-    def _land(self, rows: DataFrame, landing: str, batches: int) -> None:
-        """Cut a table into files. A feed's files follow its order of arrival; other rows are scattered."""
-        files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-        arrival = present(rows, ARRIVAL_ORDER)
-        pieces = rows.repartitionByRange(files, *arrival) if arrival else rows.repartition(files)
-        pieces.write.mode("overwrite").parquet(f"{self.store.root}/{landing}")
-        self.store.folder.date_in_name_order(landing)
+
+def _slice_number(rows: DataFrame, slices: int) -> Column:
+    """Cut a feed into equal stretches of its order of arrival, and scatter other rows."""
+    if not present(rows, ARRIVAL_ORDER):
+        return F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(slices))
+    arrival = F.col(ARRIVAL_ORDER[0])
+    first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
+    cuts = (first + (last - first) * number // slices for number in range(1, slices))
+    return sum((F.coalesce(arrival > cut, F.lit(False)).cast("int") for cut in cuts), F.lit(0))

@@ -1,5 +1,6 @@
 """Reading and writing tables, also when a run is stopped halfway."""
 
+import os
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from formbook.operators.columns import MissingColumnsError
+from formbook.sources import scratch
 from formbook.sources.journal import Journal
 from formbook.sources.schemas import WEEKLY_STATS
 from formbook.sources.scratch import new_folder, shared_folder
@@ -74,6 +76,7 @@ def test_a_listed_partition_without_rows_is_emptied_and_others_are_untouched(spa
 
 
 def test_a_rewrite_that_stops_between_removing_and_placing_a_season_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
     store = Store(spark, str(tmp_path))
     stored = store.overwrite("t", numbers(spark, 2019, 2020))
 
@@ -85,10 +88,27 @@ def test_a_rewrite_that_stops_between_removing_and_placing_a_season_loses_nothin
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Store, "overwrite_partitions", stop_halfway)
         store.rewrite_seasons("t", stored.where("season = 2020").selectExpr("season", "value + 10 AS value"), [2020])
-    store.finish_rewrite("t")
+    for expired in data_files(tmp_path / "scratch"):
+        expired.unlink()
+    Store(spark, str(tmp_path)).finish_rewrite("t")
     assert column(store.load("t"), "value", by="season") == [0, 11]
 
 
+def test_a_finished_rewrite_leaves_no_copy_behind(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.rewrite_seasons("t", store.overwrite("t", numbers(spark, 2019)), [2019])
+    assert data_files(tmp_path) == data_files(tmp_path / "t.parquet") != set()
+
+
+def test_a_signature_notices_a_replacement_of_the_same_size_inside_a_season(spark, tmp_path):
+    write_season(tmp_path, 2019, carries=[3])
+    store, (path,) = Store(spark, str(tmp_path)), data_files(tmp_path)
+    before = store.signature("weekly_stats")
+    assert store.signature("weekly_stats") == before
+    os.utime(path, (path.stat().st_atime, path.stat().st_mtime + 5))
+    assert store.signature("weekly_stats") != before
+
+
 def test_a_journal_repeats_a_stage_only_after_a_failure_or_for_other_facts(spark, tmp_path):
     store, done = Store(spark, str(tmp_path)), []
     with pytest.raises(ZeroDivisionError):
