@@ -47,10 +47,11 @@ class BettingRules:
             raise ValueError(f"the stake must be positive, not {self.stake}")
 
 
-def latest_forecasts(forecasts: DataFrame) -> DataFrame:
+def latest_forecasts(forecasts: DataFrame, *more_columns: str) -> DataFrame:
     """Per game and known target, the forecast that arrived last, even if it has gaps."""
-    known = forecasts.where(F.col("target").isin(*TARGETS)).select("game_id", "target", "forecast_id", *FORECASTERS)
-    return latest_version(known, ["game_id", "target"], ["forecast_id"])
+    known = forecasts.where(F.col("target").isin(*TARGETS))
+    narrow = known.select("game_id", "target", "forecast_id", *FORECASTERS, *more_columns)
+    return latest_version(narrow, ["game_id", "target"], ["forecast_id"])
 
 
 def pregame_forecasts(forecasts: DataFrame, games: DataFrame) -> DataFrame:

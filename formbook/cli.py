@@ -11,8 +11,8 @@ from formbook.betting.ledger import BettingRules
 from formbook.betting.markets import MARKET_INPUTS
 from formbook.features.matrix import feature_matrix
 from formbook.models.folds import WalkForward
-from formbook.models.settings import PROFILES
-from formbook.plans import backtest, clean, features, ingest, live_model, refresh
+from formbook.models.settings import PROFILES, Ensemble
+from formbook.plans import align, backtest, clean, features, ingest, live_model, refresh, tuning
 from formbook.plans.inputs import PublishedInputs
 from formbook.queries import betting, coverage, loading, models, players, plays, quality, streams, teams
 from formbook.session import build_session
@@ -38,14 +38,29 @@ _PATHS = {
 }
 
 
+def _model_settings(spark: SparkSession, arguments: Arguments) -> Ensemble:
+    if arguments.profile == "tuned":
+        settings = tuning.tuned_settings(Store(spark, arguments.store))
+    else:
+        settings = PROFILES[arguments.profile]
+    return settings.with_trees(trees=arguments.rounds) if arguments.rounds else settings
+
+
+def _align_spreads(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Write the schedule and its feed with every spread quoted so that a negative line favours the home side."""
+    stated = {**dict.fromkeys(arguments.as_given, False), **dict.fromkeys(arguments.reversed, True)}
+    return align.align_spreads(spark, arguments.input, arguments.output, stated).orderBy("source", "season")
+
+
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest, clean and build all feature tables; a restart goes on where the last run stopped."""
-    refresh.refresh(spark, arguments.input, arguments.store, arguments.seasons)
+    refresh.refresh(spark, arguments.input, arguments.store, arguments.seasons, arguments.schedules)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Add the feeds' new rows to the store; stored rows win."""
-    report = ingest.ingest(spark, arguments.input, arguments.store, arguments.datasets, arguments.seasons)
+    chosen = arguments.datasets, arguments.seasons, arguments.schedules
+    report = ingest.ingest(spark, arguments.input, arguments.store, *chosen)
     return report.orderBy("dataset", "season")
 
 
@@ -64,7 +79,7 @@ def _clean(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _team_features(spark: SparkSession, arguments: Arguments) -> None:
     """Build the team feature table from raw tables."""
-    features.build_team_features(spark, arguments.input, arguments.store)
+    features.build_team_features(spark, arguments.input, arguments.store, arguments.schedules)
 
 
 def _player_features(spark: SparkSession, arguments: Arguments) -> None:
@@ -74,20 +89,28 @@ def _player_features(spark: SparkSession, arguments: Arguments) -> None:
 
 def _matchups(spark: SparkSession, arguments: Arguments) -> None:
     """Build the model's input table from raw tables."""
-    features.build_matchups(spark, arguments.input, arguments.store)
+    features.build_matchups(spark, arguments.input, arguments.store, arguments.schedules)
+
+
+def _tune_rounds(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Find the best number of boosting rounds per target and member, and keep them in the store as profile "tuned"."""
+    matrix = feature_matrix(backtest.load_matchups(spark, arguments.store))
+    selection = tuning.tune_rounds(matrix, Store(spark, arguments.store), _model_settings(spark, arguments))
+    return selection.drop("train_log_loss", "valid_log_loss")
 
 
 def _backtest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Backtest the ensemble on the store's matchups against the odds."""
     walk = WalkForward(arguments.test_seasons, step=arguments.step)
     rules = BettingRules(arguments.stake, arguments.min_edge, arguments.tie_is_push)
-    return backtest.backtest(spark, arguments.store, arguments.output, walk, rules, PROFILES[arguments.profile]).summary
+    model = _model_settings(spark, arguments)
+    return backtest.backtest(spark, arguments.store, arguments.output, walk, rules, model).summary
 
 
 def _export_model(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Fit the spread ensemble on all of the store's labelled matchups and save it there."""
     matrix = feature_matrix(backtest.load_matchups(spark, arguments.store)).checkpointed()
-    model = live_model.export_model(matrix, Store(spark, arguments.store), PROFILES[arguments.profile])
+    model = live_model.export_model(matrix, Store(spark, arguments.store), _model_settings(spark, arguments))
     return spark.createDataFrame(model.feature_importance())
 
 
@@ -140,19 +163,26 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingesting = command(_ingest, "input", "store")
     ingesting.add_argument("--datasets", nargs="+", choices=DATASETS, default=list(DATASETS))
-    for by_season in (ingesting, command(_clean, "store"), command(_refresh, "input", "store")):
+    refreshing = command(_refresh, "input", "store")
+    for by_season in (ingesting, command(_clean, "store"), refreshing):
         by_season.add_argument("--seasons", type=season_range, default=SEASONS, metavar="FIRST-LAST")
     command(_upsert, "input", "store", dataset=list(DATASETS))
-    for build in (_team_features, _player_features, _matchups):
-        command(build, "input", "store")
+    command(_player_features, "input", "store")
+    builds = [command(build, "input", "store") for build in (_team_features, _matchups)]
+    for reading_lines in (ingesting, refreshing, *builds):
+        reading_lines.add_argument("--schedules", metavar="FOLDER", help="take the schedule from align-spreads' output")
+    aligning = command(_align_spreads, "input", "output")
+    for option, meaning in (("--reversed", "turn all their lines"), ("--as-given", "turn none of their lines")):
+        aligning.add_argument(option, nargs="+", choices=align.SOURCES, default=[], help=meaning)
 
     backtesting = command(_backtest, "store", "output")
     backtesting.add_argument("--test-seasons", type=season_range, default=TEST_SEASONS, metavar="FIRST-LAST")
     backtesting.add_argument("--step", choices=("season", "week"), default="season", help="how often to fit again")
     backtesting.add_argument("--stake", type=float, default=BettingRules.stake)
     backtesting.add_argument("--tie-is-push", action="store_true", help="place no moneyline bet on a tied game")
-    for fitting in (backtesting, command(_export_model, "store")):
-        fitting.add_argument("--profile", choices=PROFILES, default="full", help="the size of the ensemble")
+    for fitting in (backtesting, command(_export_model, "store"), command(_tune_rounds, "store")):
+        fitting.add_argument("--profile", choices=[*PROFILES, "tuned"], default="full", help="the size of the ensemble")
+        fitting.add_argument("--rounds", type=int, help="this many trees in both boosted members")
     for picking in (backtesting, command(_score, "store", "output")):
         picking.add_argument("--min-edge", type=float, default=BettingRules.min_edge)
 

@@ -95,9 +95,12 @@ def _impute_weather(games: DataFrame) -> DataFrame:
     return select_named(games.join(one_row_per_season, "season", "left").withColumns(filled), games.columns)
 
 
-def flip_spread(games: DataFrame) -> DataFrame:
-    """Adapt a source whose positive ``spread_line`` favours the home side; here a negative one does."""
-    return games.withColumn("spread_line", 0 - F.col("spread_line"))
+def flip_spread(games: DataFrame, where: Column | bool = True) -> DataFrame:
+    """Adapt the games whose positive ``spread_line`` favours the home side; here a negative one does."""
+    if "spread_line" not in games.columns:
+        return games
+    line = F.col("spread_line")
+    return games.withColumn("spread_line", F.when(F.lit(where), 0 - line).otherwise(line))
 
 
 def malformed_gamedays(games: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from formbook.features.matchups import SIDES, both_sides
 from formbook.features.plays import PLAY_METRICS
 from formbook.features.teams import FANTASY_FORM, SCORE_FORM, TEAM_FORM
+from formbook.functions.numbers import finite
 from formbook.functions.odds import implied_probability
 from formbook.functions.outcomes import line_label, win_label
 from formbook.operators.columns import ensure_columns, has_columns, present, require_columns, with_sql_columns
@@ -78,6 +79,11 @@ class FeatureMatrix:
         """The same matrix computed once, as fitting needs for its many passes."""
         return FeatureMatrix(checkpoint(self.rows), self.names)
 
+    def finite(self) -> FeatureMatrix:
+        """The same matrix with 0, as for any other gap, in place of infinite features."""
+        features = F.transform("features", lambda value: F.coalesce(finite(value), F.lit(0.0)))
+        return FeatureMatrix(self.rows.withColumn("features", features), self.names)
+
     def flat(self) -> DataFrame:
         """The rows with one column per feature in place of the array."""
         elements = {name: f"features[{index}]" for index, name in enumerate(self.names)}

@@ -7,6 +7,7 @@ so an answer is never further from the exact one than the largest residual over
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions.numbers import finite
 from formbook.operators.columns import not_null
 from formbook.operators.linear_system import solve
 from formbook.sources.scratch import checkpoint
@@ -45,10 +46,11 @@ def adjusted_epa(plays: DataFrame, shrinkage: float = 100.0, tolerance: float =
     """Per season and team: what its offence and its defence each add to a play's EPA, beyond the season's mean.
 
     An effect is the sum, over the unit's plays, of what the opposing unit's effect leaves unexplained,
-    divided by those plays plus ``shrinkage``. A unit without plays gets 0.
+    divided by those plays plus ``shrinkage``. A unit without plays gets 0. An infinite EPA counts as missing.
     """
     pairings = checkpoint(
         not_null(plays, ["posteam", "defteam", "epa"])
+        .where(finite(F.col("epa")).isNotNull())
         .groupBy("season", "posteam", "defteam")
         .agg(F.count("*").alias("plays"), F.sum("epa").alias("epa"))
     )

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
+def finite(number: Column) -> Column:
+    """The number, or null if it is infinite or NaN."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def parse_number(text: Column) -> Column:
     """The finite decimal number in ``text``, else null.
 
     A plain cast is too lenient: it also accepts ``NaN``, ``Infinity`` and ``1d``.
     """
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def ratio(numerator: Column | str, denominator: Column | str, default: float = 0.0) -> Column:

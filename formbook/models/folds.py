@@ -1,6 +1,5 @@
 """Walking forward through time: every fold is tested on one period and trained on all earlier ones."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -12,9 +11,6 @@ from formbook.features.matrix import GAME_KEY, LABELS, FeatureMatrix
 from formbook.operators.columns import named, with_sql_columns
 from formbook.settings import LAST_REGULAR_WEEK, TEST_SEASONS
 
-TRAINING_ROWS_PER_TASK = 20_000
-"""With fewer games than this, a further task pays off only if it finds an idle core."""
-
 # One number per period that sorts as time does.
 _PERIODS = {"season": "bigint(season)", "week": "shiftleft(bigint(season), 32) + week"}
 
@@ -69,21 +65,20 @@ class ClassCounts:
 
 @dataclass(frozen=True)
 class Fold:
-    """One fit: of ``target``, on the periods before ``period``."""
+    """One fit: of ``target``, on the periods before ``period``, which lies in ``season``."""
 
     target: str
     period: int
+    season: int
     classes: ClassCounts
 
-    def training(self, examples: DataFrame, parallel_fits: int = 1) -> DataFrame:
-        """The fold's training examples, in as many partitions as their number is worth."""
-        earlier = examples.where(f"target = '{self.target}' AND period < {self.period}")
-        return sized_for_fitting(earlier, self.classes.rows, parallel_fits)
+    def training(self, examples: DataFrame) -> DataFrame:
+        """The fold's training examples. Naming the season lets a partitioned table skip the later ones."""
+        return examples.where(f"target = '{self.target}' AND season <= {self.season} AND period < {self.period}")
 
-    def test(self, examples: DataFrame, parallel_fits: int = 1) -> DataFrame:
-        """The examples that the fold predicts, in no more partitions than its training."""
-        tested = examples.where(f"target = '{self.target}' AND period = {self.period} AND is_tested")
-        return sized_for_fitting(tested, self.classes.rows, parallel_fits)
+    def test(self, examples: DataFrame) -> DataFrame:
+        """The examples that the fold predicts."""
+        return examples.where(f"target = '{self.target}' AND season = {self.season} AND period = {self.period} AND is_tested")
 
 
 def class_counts(examples: DataFrame) -> ClassCounts:
@@ -91,21 +86,10 @@ def class_counts(examples: DataFrame) -> ClassCounts:
     return ClassCounts(*examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
 
 
-def sized_for_fitting(training: DataFrame, rows: int, parallel_fits: int = 1) -> DataFrame:
-    """Merge partitions, since every pass of a fit sends one set of sums per partition however few rows it has.
-
-    A small training set keeps one partition for each core that falls to it among ``parallel_fits``.
-    """
-    spark = training.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    worthwhile = max(1, cores // parallel_fits, math.ceil(rows / TRAINING_ROWS_PER_TASK))
-    return training.coalesce(min(worthwhile, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))))
-
-
 def labelled_examples(matrix: FeatureMatrix, targets: Sequence[str] = tuple(LABELS)) -> DataFrame:
-    """One row per game and target that has a ``label``."""
+    """One row per game and target that has a ``label``. An infinite feature counts as missing, and so as 0."""
     labels = ", ".join(f"'{target}', {label}" for target, label in LABELS.items())
-    stacked = matrix.rows.selectExpr(*GAME_KEY, "features", f"stack({len(LABELS)}, {labels}) AS (target, label)")
+    stacked = matrix.finite().rows.selectExpr(*GAME_KEY, "features", f"stack({len(LABELS)}, {labels}) AS (target, label)")
     return stacked.where(F.col("target").isin(list(targets)) & F.col("label").isNotNull())
 
 
@@ -140,5 +124,5 @@ def fold_table(marked: DataFrame) -> DataFrame:
 
 def list_folds(marked: DataFrame) -> list[Fold]:
     """The folds of ``fold_table`` by target and time; there is at most one per target and tested week."""
-    rows = fold_table(marked).select("target", "period", "train_positives", "train_negatives").collect()
-    return [Fold(target, period, ClassCounts(*classes)) for target, period, *classes in sorted(rows)]
+    rows = fold_table(marked).select("target", "period", "test_season", "train_positives", "train_negatives").collect()
+    return [Fold(target, period, season, ClassCounts(*classes)) for target, period, season, *classes in sorted(rows)]

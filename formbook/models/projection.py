@@ -1,6 +1,7 @@
 """Projecting a player's fantasy points for a week from what was known before it."""
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +15,22 @@ from formbook.features.players import (
     with_all_player_form,
     with_fantasy_points,
 )
+from formbook.functions.numbers import finite
 from formbook.operators.columns import ensure_columns, present
 from formbook.sources.scratch import checkpoint
 
 PROJECTION_INPUTS = ("position", "opponent_team", *HALF_PPR_SCORING, *CORE_FORM.metrics, *USAGE_FORM.metrics)
 
-POSITION_SLOTS = 64
-"""Positions are hashed into this many indicators, so an unseen or misspelt one needs no special care."""
-
 
 def project_points(player_weeks: DataFrame, penalty: float = 0.1) -> DataFrame:
     """The latest season's player weeks with ``actual_points`` and ``projected_points``.
 
-    The model is a ridge regression on position and lagged form, fitted on all earlier seasons; its normal
-    equations take a single pass. There are no rows if there is no earlier season.
+    The model is a ridge regression on position and lagged form, fitted on all earlier seasons. Each position
+    seen there has its own indicator, and null and unseen ones share one. An infinite statistic counts as missing.
+    There are no rows if there is no earlier season.
     """
+    statistics = [name for name, kind in player_weeks.dtypes if kind == "double"]
+    player_weeks = player_weeks.withColumns({name: finite(F.col(name)) for name in statistics})
     first_season, latest_season = player_weeks.agg(F.min("season"), F.max("season")).first()
     form = with_all_player_form(with_fantasy_points(ensure_columns(player_weeks, {"position": "string"})))
     form = form.withColumnRenamed(FANTASY_POINTS, "actual_points")
@@ -37,11 +39,12 @@ def project_points(player_weeks: DataFrame, penalty: float = 0.1) -> DataFrame:
         return form.select(*kept, F.lit(0.0).alias("projected_points")).limit(0)
 
     lagged = present(form, [*CORE_FORM.columns, *USAGE_FORM.columns, *OPPONENT_FORM.columns])
-    hasher = FeatureHasher(inputCols=["position"], outputCol="position_slots", numFeatures=POSITION_SLOTS)
-    assembler = VectorAssembler(inputCols=[*lagged, "position_slots"], outputCol="features")
-    examples = checkpoint(assembler.transform(hasher.transform(form)).select(*kept, "features"))
-    regression = LinearRegression(
-        labelCol="actual_points", predictionCol="projected_points", regParam=penalty, solver="normal"
-    )
-    model = regression.fit(examples.where(F.col("season") < latest_season))
-    return model.transform(examples.where(F.col("season") == latest_season)).drop("features")
+    examples = checkpoint(form.select(*kept, *lagged))
+    stages = [
+        StringIndexer(inputCol="position", outputCol="position_number", handleInvalid="keep"),
+        OneHotEncoder(inputCol="position_number", outputCol="position_indicators", dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*lagged, "position_indicators"], outputCol="features"),
+        LinearRegression(labelCol="actual_points", predictionCol="projected_points", regParam=penalty),
+    ]
+    model = Pipeline(stages=stages).fit(examples.where(F.col("season") < latest_season))
+    return model.transform(examples.where(F.col("season") == latest_season)).select(*kept, "projected_points")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formbook.betting import accuracy, ledger, markets, reports, tuning
+from formbook.betting import accuracy, ledger, line_moves, markets, reports, tuning
 from formbook.plans.inputs import RawInputs
-from formbook.sources.schemas import FORECASTS, SCHEDULES
+from formbook.sources.schemas import FORECASTS, SCHEDULE_DATA, SCHEDULES
 
 _RULES = ledger.BettingRules()
 
@@ -47,6 +47,14 @@ def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.select("game_id", "target", "forecast_id", "probability", "bet_side", "model_prob")
 
 
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each total and spread pick with the line it could have taken and the closing line, and the result under both."""
+    inputs = RawInputs(spark, data_dir)
+    votes = ledger.with_vote(ledger.latest_forecasts(inputs.raw(FORECASTS), "issued_at"))
+    picks = ledger.with_favoured_side(markets.with_offer(votes)).select(*votes.columns, "bet_side")
+    return line_moves.line_values(picks, inputs.raw(SCHEDULE_DATA.feed))
+
+
 def value_bet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every settled bet on a favoured side that had enough edge over the odds."""
     games = _games(spark, data_dir, "gameday", "home_team", "away_team")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries on odds and bets."""
 
-from formbook.queries.inputs_sql import FORECASTS, GAMES, date_of
+from formbook.queries.inputs_sql import FORECASTS, GAME_FEED, GAMES, date_of, each, newest
 
 _TARGETS = "(VALUES ('home_win'), ('total_over'), ('home_cover_spread')) targets(target)"
 _SIDES = """(VALUES
@@ -156,3 +156,19 @@ FORECAST_VS_MARKET = f"""
         FROM {_FORECAST_MARKETS} WHERE p IS NOT NULL AND label IS NOT NULL AND first_odds != 0 AND second_odds != 0
         WINDOW by_probability AS (PARTITION BY target, season ORDER BY p))
     GROUP BY target, season"""
+
+_LINE_STATUS = """CASE sign(if(target = 'total_over', total - @_line, home_score - away_score + @_line))
+        * if(bet_side IN ('over_total', 'home_spread_cover'), 1, -1)
+    WHEN 1 THEN 'won' WHEN -1 THEN 'lost' WHEN 0 THEN 'push' ELSE 'open' END AS status_@"""
+CLOSING_LINE_VALUE = f"""
+    WITH quotes AS (
+        SELECT game_id, target, forecast_id, bet_side, issued_at, fetched_at, feed_id,
+            CASE target WHEN 'total_over' THEN total_line WHEN 'home_cover_spread' THEN spread_line END AS line
+        FROM ({SOFT_VOTE}) JOIN (SELECT forecast_id, issued_at FROM forecasts) USING (forecast_id)
+        JOIN {GAME_FEED} USING (game_id) WHERE bet_side IS NOT NULL AND line IS NOT NULL),
+    taken AS (SELECT * RENAME (line AS taken_line) FROM {newest("(FROM quotes WHERE fetched_at <= issued_at)", "forecast_id")}),
+    closing AS (SELECT forecast_id, line AS closing_line FROM {newest("quotes", "forecast_id")})
+    SELECT game_id, target, forecast_id, bet_side, taken_line, closing_line,
+        if(bet_side IN ('over_total', 'away_spread_cover'), 1, -1) * (closing_line - taken_line) AS line_value,
+        {each(_LINE_STATUS, "taken closing")}
+    FROM taken JOIN closing USING (forecast_id) JOIN {newest(GAME_FEED, "game_id")} USING (game_id)"""

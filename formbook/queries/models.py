@@ -1,6 +1,7 @@
 """Queries that prepare, fit and apply the models.
 
-They use the ``QUICK`` settings, whereas the jobs in ``formbook.plans`` default to the full ones.
+Those that fit the ensemble take its settings as a third argument. They default to ``SHORT``, whereas the jobs in
+``formbook.plans`` default to the full ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.betting.ledger import LEDGER_COLUMNS
 from formbook.betting.markets import LABEL_INPUTS, MARKET_INPUTS, SPREAD, game_markets
 from formbook.features.matrix import GAME_KEY, LABELS, FeatureMatrix, feature_matrix
-from formbook.models.ensemble import FittedEnsemble, NoLabelledGamesError
+from formbook.models.ensemble import IMPORTANCE_SCHEMA, FittedEnsemble, NoLabelledGamesError
 from formbook.models.folds import WalkForward, fold_table, labelled_examples
 from formbook.models.logistic import logistic_predictions
 from formbook.models.projection import PROJECTION_INPUTS, project_points
 from formbook.models.scaling import fold_moments, standardized
 from formbook.models.search import search_tree_settings
-from formbook.models.settings import MEMBERS, QUICK
+from formbook.models.settings import FULL, MEMBERS, SHORT, Ensemble
 from formbook.operators.columns import ensure_columns
-from formbook.plans.backtest import NoGamesError, backtest, write_predictions
+from formbook.plans.backtest import SUMMARY_SCHEMA, Backtest, NoGamesError, backtest, write_predictions
 from formbook.plans.features import build_matchups, matchups_of
 from formbook.plans.inputs import RawInputs
-from formbook.plans.live_model import export_model, load_model, score_unplayed, spread_examples
-from formbook.queries.packing import packed_features
+from formbook.plans.live_model import PICK_SCHEMA, export_model, load_model, score_unplayed, spread_examples
+from formbook.plans.tuning import tune_rounds
+from formbook.quality.drift import feature_drift
+from formbook.queries.packing import in_packed_order, packed_features
 from formbook.sources.schemas import SCHEDULES, WEEKLY_STATS, ddl
 from formbook.sources.scratch import new_folder
 from formbook.sources.store import Store, no_rows
@@ -35,11 +38,22 @@ def _logistic(examples: DataFrame) -> DataFrame:
     return logistic_predictions(examples, two_classes)
 
 
+def _backtest(spark: SparkSession, data_dir: str, settings: Ensemble) -> Backtest:
+    root = new_folder(spark, "backtest")
+    build_matchups(spark, data_dir, root)
+    return backtest(spark, root, root, model=settings)
+
+
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three labels and 170 features of every game."""
     return packed_features(_matrix(spark, data_dir), [*GAME_KEY, *LABELS.values()])
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature in each season beside the earlier seasons, to find drift and gaps that the zero fill hides."""
+    return feature_drift(in_packed_order(_matrix(spark, data_dir)))
+
+
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes and class balance of each target's folds, one per test season."""
     labelled = game_markets(RawInputs(spark, data_dir).cleaned(SCHEDULES, LABEL_INPUTS))
@@ -66,50 +80,68 @@ def weekly_refit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _logistic(examples).select(*GAME_KEY, "label", "train_rows", "train_positives", "probability")
 
 
-def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_predictions(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
     """Out-of-time probabilities of the ensemble and its members, for every target and test season."""
     examples = labelled_examples(_matrix(spark, data_dir).checkpointed())
-    return write_predictions(Store.scratch(spark, "backtest"), examples, WalkForward(), QUICK)
+    return write_predictions(Store.scratch(spark, "backtest"), examples, WalkForward(), settings)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
     """The ledger of betting on those probabilities; the job also writes the returns and first bets per target."""
-    root = new_folder(spark, "backtest")
-    build_matchups(spark, data_dir, root)
     try:
-        return backtest(spark, root, root, model=QUICK).ledger
+        return _backtest(spark, data_dir, settings).ledger
     except NoGamesError:
         return no_rows(spark, ddl(LEDGER_COLUMNS))
 
 
-def model_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_summary(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
+    """That backtest's profit, amount wagered, win rate and return on investment per target."""
+    try:
+        return _backtest(spark, data_dir, settings).summary
+    except NoGamesError:
+        return no_rows(spark, SUMMARY_SCHEMA)
+
+
+def boosting_round_selection(spark: SparkSession, data_dir: str, settings: Ensemble = FULL) -> DataFrame:
+    """How many rounds each tree member needs per target, by its loss on the latest season."""
+    return tune_rounds(_matrix(spark, data_dir), Store.scratch(spark, "tuning"), settings)
+
+
+def model_parameter_search(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
     """Depths and class weighting of the boosted spread model, compared on the latest season."""
-    examples = labelled_examples(_matrix(spark, data_dir).checkpointed(), [SPREAD.target])
-    return search_tree_settings(examples, QUICK.weighted_trees)
+    examples = labelled_examples(_matrix(spark, data_dir), [SPREAD.target])
+    return search_tree_settings(examples, settings.weighted_trees)
 
 
-def export_spread_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_spread_model(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
     """Fit and save the final spread ensemble, then score its training games with the model as loaded."""
     matrix, store = _matrix(spark, data_dir).checkpointed(), Store.scratch(spark, "model")
     examples = spread_examples(matrix)
     try:
-        export_model(matrix, store, QUICK)
+        export_model(matrix, store, settings)
     except NoLabelledGamesError:
         return ensure_columns(examples.rows.drop("features"), dict.fromkeys([*MEMBERS, "probability"], "double"))
     return load_model(store).score(examples)
 
 
-def score_unplayed_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported spread model's picks for games without a result, with the value bets flagged."""
+def score_unplayed_games(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
+    """The exported spread model's picks for games without a result, with the value bets flagged; none without a model."""
     matrix, store = _matrix(spark, data_dir).checkpointed(), Store.scratch(spark, "model")
-    export_model(matrix, store, QUICK)
+    try:
+        export_model(matrix, store, settings)
+    except NoLabelledGamesError:
+        return no_rows(spark, PICK_SCHEMA)
     games = RawInputs(spark, data_dir).cleaned(SCHEDULES, MARKET_INPUTS)
     return score_unplayed(matrix, games, load_model(store), store)
 
 
-def spread_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features ranked by how much the fitted spread ensemble relies on them."""
-    model = FittedEnsemble.fit(spread_examples(_matrix(spark, data_dir).checkpointed()), QUICK)
+def spread_feature_importance(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
+    """The features ranked by how much the fitted spread ensemble relies on them; none without a labelled game."""
+    examples = spread_examples(_matrix(spark, data_dir).checkpointed())
+    try:
+        model = FittedEnsemble.fit(examples, settings.for_target(SPREAD.target))
+    except NoLabelledGamesError:
+        return no_rows(spark, IMPORTANCE_SCHEMA)
     return spark.createDataFrame(model.feature_importance())
 
 

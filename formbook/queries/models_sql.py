@@ -58,3 +58,20 @@ FOLD_STANDARDIZED_FEATURES = f"""
         GROUP BY game_id)
     SELECT labelled.* REPLACE ({each("z['@'] AS @", _ARRAYS)}, {each("z['@'][1] AS @", _SCALARS)})
     FROM labelled JOIN scores USING (game_id)"""
+
+# A feature's name is left out: the tests compare everything else.
+_ALL_FEATURES = f"""flatten([{each("@", _FORMS)}, [{each("@", _CONTEXT)}, home_off_vs_away_def_epa_diff,
+    away_off_vs_home_def_epa_diff, {each("@", _ODDS)}, {each("home_implied_@_prob, away_implied_@_prob", "moneyline spread")}],
+    {each("rolling_diff_@_games", "3 5 8")}, products])"""
+_STATISTICS = "count(*) AS @games, avg(x) AS @mean, stddev_pop(x) AS @deviation, avg((abs(x) <= 1e-9)::INT) AS @zero_share"
+FEATURE_DRIFT_BY_INDEX = f"""
+    WITH cells AS MATERIALIZED (
+        SELECT season, feature_index, if(isfinite(x), x, 0) AS x FROM (
+            SELECT season, generate_subscripts(features, 1)::INT AS feature_index, unnest(features) AS x
+            FROM (SELECT season, {_ALL_FEATURES} AS features FROM ({MODEL_FEATURE_MATRIX})))),
+    own AS (SELECT season, feature_index, {_STATISTICS.replace("@", "")} FROM cells GROUP BY ALL),
+    earlier AS (
+        SELECT later.season, feature_index, {_STATISTICS.replace("@", "prior_")}
+        FROM cells JOIN (SELECT DISTINCT season FROM cells) later ON cells.season < later.season GROUP BY ALL)
+    SELECT *, if(prior_deviation < 1e-6, NULL, (mean - prior_mean) / prior_deviation) AS shift
+    FROM own JOIN earlier USING (season, feature_index)"""

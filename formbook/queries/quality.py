@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.features.cleaning import WEATHER, malformed_gamedays
+from formbook.plans.align import align_spreads
 from formbook.plans.inputs import RawInputs
 from formbook.quality import estimates
 from formbook.quality.integrity import ignored_corrections, integrity_report
 from formbook.quality.profile import play_profile
 from formbook.sources.schemas import PLAYS, SCHEDULES, WEEKLY_DATA, WEEKLY_STATS
+from formbook.sources.scratch import new_folder
 
 
 def play_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,11 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_report(inputs.raw(SCHEDULES), inputs.raw(PLAYS), inputs.raw(WEEKLY_STATS))
 
 
+def align_spread_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasons in which store or feed quotes the spread the other way round; the job also writes both aligned."""
+    return align_spreads(spark, data_dir, new_folder(spark, "aligned"))
+
+
 def schedule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games whose date cannot be read, and which therefore sort last in their teams' form."""
     return malformed_gamedays(RawInputs(spark, data_dir).raw(SCHEDULES))

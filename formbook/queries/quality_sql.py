@@ -1,6 +1,8 @@
 """DuckDB SQL for the exact reports on the raw tables."""
 
+from formbook.queries.betting_sql import implied
 from formbook.queries.inputs_sql import (
+    GAME_FEED,
     GAMES,
     PLAY_DOUBLES,
     PLAYER_WEEKS,
@@ -10,6 +12,7 @@ from formbook.queries.inputs_sql import (
     date_of,
     each,
     newest,
+    newest,
     number_of,
 )
 
@@ -77,3 +80,19 @@ _CORRECTION = """
 DISCARDED_CORRECTIONS = f"""
     WITH kept AS MATERIALIZED {PLAYER_WEEKS}, fetched AS MATERIALIZED {newest(WEEKLY_FEED, "player_id, season, week")}
     {each(_CORRECTION, WEEKLY_DOUBLES, " UNION ALL ")}"""
+
+ALIGN_SPREAD_SIGNS = f"""
+    WITH games AS (
+        SELECT 'store' AS source, * FROM {GAMES}
+        UNION ALL BY NAME SELECT 'feed' AS source, * FROM {newest(GAME_FEED, "game_id")}),
+    compared AS (
+        SELECT source, season, {implied("home_moneyline")} AS home, {implied("away_moneyline")} AS away,
+            CASE WHEN spread_line != 0 AND home != away THEN (spread_line < 0) = (home > away) END AS agrees,
+            nullif(sign(home_score - away_score + spread_line), 0) AS given,
+            nullif(sign(home_score - away_score - spread_line), 0) AS flipped
+        FROM games)
+    SELECT source, season, count(*) AS games, count(*) FILTER (agrees) AS agreeing,
+        count(*) FILTER (NOT agrees) AS disagreeing, disagreeing > agreeing AS is_reversed,
+        count(*) FILTER (given = 1) AS covers_as_given, count(*) FILTER (flipped = 1) AS covers_flipped,
+        count(*) FILTER (given IS DISTINCT FROM flipped) AS labels_at_stake
+    FROM compared GROUP BY source, season"""

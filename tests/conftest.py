@@ -37,6 +37,12 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Enough games to measure how well a model ranks them."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def damaged_dir(small_dir, tmp_path_factory) -> str:
     """The small tables with many more nulls, NaNs and repeats."""

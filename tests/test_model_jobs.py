@@ -3,20 +3,25 @@
 import json
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from formbook.betting.ledger import BettingRules
 from formbook.features.matrix import feature_matrix
-from formbook.models.folds import WalkForward
-from formbook.models.settings import MEMBERS, QUICK
+from formbook.models.folds import WalkForward, labelled_examples
+from formbook.models.settings import MEMBERS, QUICK, SHORT, Ensemble
+from formbook.models.walk_forward import ensemble_predictions
 from formbook.operators.columns import MissingColumnsError
-from formbook.plans.backtest import SETTINGS_FILE, NoGamesError, backtest
+from formbook.plans.backtest import SETTINGS_FILE, SUMMARY_SCHEMA, NoGamesError, backtest
 from formbook.plans.features import MATCHUPS, build_matchups
-from formbook.queries import models
+from formbook.plans.live_model import PICK_SCHEMA, export_model
+from formbook.plans.tuning import tune_rounds, tuned_settings
+from formbook.queries import models, plays
 from formbook.queries.inputs_sql import GAMES
-from formbook.queries.models_sql import MODEL_FEATURE_MATRIX, WALK_FORWARD_FOLDS
-from formbook.sources.store import Store
-from tests.helpers import copy_tables, exact_logistic, run_sql
+from formbook.queries.models_sql import FEATURE_DRIFT_BY_INDEX, MODEL_FEATURE_MATRIX, WALK_FORWARD_FOLDS
+from formbook.sources.store import Store, no_rows
+from tests.helpers import assert_same_rows, copy_tables, exact_logistic, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +30,29 @@ def matchups(spark, damaged_dir, tmp_path_factory):
     return build_matchups(spark, copy_tables(damaged_dir, folder, skip=["advanced_games"]), str(folder))
 
 
+@pytest.fixture(scope="module")
+def infinite_dir(small_dir, tmp_path_factory):
+    """The small tables with a few made-up infinite values where nothing rules them out."""
+    folder = copy_tables(small_dir, tmp_path_factory.mktemp("infinite"))
+    for name, measure in (("pbp", "epa"), ("schedules", "temp"), ("weekly_stats", "fantasy_points_ppr")):
+        table = pq.read_table(f"{folder}/{name}.parquet")
+        values = pc.if_else(pc.equal(table[measure], pc.max(table[measure])), float("inf"), table[measure])
+        pq.write_table(table.set_column(table.column_names.index(measure), measure, values), f"{folder}/{name}.parquet")
+    return folder
+
+
+def labelled_games(data_dir, label="home_cover_spread"):
+    """The games with this label by SQL, in id order, and their 170 features with infinite ones as 0."""
+    games = run_sql(f"FROM ({MODEL_FEATURE_MATRIX}) WHERE {label} IS NOT NULL ORDER BY game_id", data_dir).to_pandas()
+    features = np.column_stack([np.stack(games[name]) for name in games.columns[6:]])
+    return games.assign(label=games[label].astype(int)), np.nan_to_num(features, posinf=0, neginf=0)
+
+
+def auc(scores, labels):
+    positives = labels.sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+
+
 def test_the_matchups_hold_no_play_metric_of_the_game_itself_and_do_without_extras(matchups):
     assert [name for name in matchups.columns if "epa" in name and "rolling" not in name] == []
     assert "game_notes" not in matchups.columns
@@ -66,7 +94,85 @@ def test_a_backtest_skips_unusable_targets_and_its_tables_agree(spark, matchups,
     assert (summary.total_wagered, summary.total_profit) == (25 * len(ledger), pytest.approx(ledger.profit_loss.sum()))
     assert result.first_bets.count() == 5
     reported = json.loads((tmp_path / SETTINGS_FILE).read_text())
-    assert reported["model"]["plain_trees"]["trees"] == QUICK.plain_trees.trees
+    assert Ensemble.from_dict(reported["model"]) == QUICK
+    priced = (games[["home_team_moneyline", "away_team_moneyline"]].fillna(0) != 0).any(axis=1)
+    assert (summary.games_tested, summary.games_priced) == (len(predictions), priced.sum())
+
+
+def test_the_summary_of_the_models_own_backtest_agrees_with_the_ledger_of_another_run(spark, small_dir):
+    ledger = models.walk_forward_backtest(spark, small_dir, QUICK).toPandas()
+    summary = models.walk_forward_summary(spark, small_dir, QUICK)
+    assert not ledger.duplicated(["game_id", "target"]).any() and (ledger.edge > 0.02).all()
+    assert summary.dtypes == no_rows(spark, SUMMARY_SCHEMA).dtypes and summary.count() == 3
+    for row in summary.collect():
+        bets = ledger[ledger.target == row.target]
+        assert row.total_wins == bets.true_outcome.sum() <= row.total_bets_placed == len(bets) <= row.games_priced
+        assert (row.total_profit, row.roi) == pytest.approx((bets.profit_loss.sum(), 10 * bets.profit_loss.mean()))
+
+
+def test_the_ensemble_ranks_home_wins_nearly_as_well_as_the_spread_does(spark, large_dir, tmp_path):
+    games = build_matchups(spark, large_dir, str(tmp_path))
+    examples = WalkForward(range(2015, 2025)).mark(labelled_examples(feature_matrix(games).checkpointed(), ["home_win"]))
+    tested = ensemble_predictions(examples, SHORT).join(games.select("game_id", "home_team_spread_line"), "game_id")
+    tested = tested.dropna().toPandas()
+    assert len(tested) >= 5000
+    assert auc(tested.probability, tested.label) > auc(-tested.home_team_spread_line, tested.label) - 0.08
+
+
+def test_tuned_rounds_are_written_as_settings_that_the_export_follows(spark, matchups, tmp_path):
+    matrix, store = feature_matrix(matchups).checkpointed(), Store(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        tuned_settings(store)
+    best = {(row.target, row.member): row.best_round for row in tune_rounds(matrix, store, QUICK, patience=1).collect()}
+    _, _, weighted, _, plain, _ = export_model(matrix, store, tuned_settings(store)).model.stages
+    assert len(best) == 6 and min(best.values()) < QUICK.plain_trees.trees
+    assert [weighted.getNumTrees, plain.getNumTrees] == [best["home_cover_spread", own] for own in ("weighted_trees", "trees")]
+
+
+def test_infinite_values_stop_no_fit_and_the_logistic_walk_stays_exact(spark, infinite_dir):
+    games, features = labelled_games(infinite_dir, "home_win")
+    earlier, tested = (games.season < 2024).to_numpy(), ((games.season == 2024) & (games.week <= 18)).to_numpy()
+    rows = models.logistic_walk_forward(spark, infinite_dir).orderBy("game_id").toPandas()
+    exact = exact_logistic(features[earlier], games.label[earlier], features[tested])
+    np.testing.assert_allclose(rows.query("target == 'home_win' and season == 2024").probability, exact, atol=1e-3)
+    assert rows.target.nunique() == 3 and rows.probability.between(0, 1).all()
+    assert np.isfinite(plays.opponent_adjusted_epa(spark, infinite_dir).toPandas().offense_effect).all()
+
+
+def test_the_drift_report_matches_its_sql_and_names_each_feature_once(spark, damaged_dir):
+    report = models.feature_drift_report(spark, damaged_dir).toArrow()
+    assert_same_rows(report.drop_columns("feature_name"), run_sql(FEATURE_DRIFT_BY_INDEX, damaged_dir), tolerance=1e-8)
+    names = dict(zip(report["feature_name"].to_pylist(), report["feature_index"].to_pylist()))
+    assert sorted(names.values()) == list(range(1, 171)) and names["home_team_rest"] == 91
+
+
+def test_every_unplayed_game_with_a_line_gets_a_pick(spark, damaged_dir):
+    unplayed = f"FROM {GAMES} WHERE home_score IS NULL AND away_score IS NULL AND spread_line IS NOT NULL ORDER BY game_id"
+    games, result = run_sql(unplayed, damaged_dir).to_pandas(), models.score_unplayed_games(spark, damaged_dir, QUICK)
+    picks = result.orderBy("game_id").toPandas()
+    assert list(picks.game_id) == list(games.game_id) != [] and result.dtypes == no_rows(spark, PICK_SCHEMA).dtypes
+    odds = games.home_spread_odds.where(picks.probability >= 0.5, games.away_spread_odds).replace(0, np.nan)
+    edge = np.maximum(picks.probability, 1 - picks.probability) - np.where(odds > 0, 100, -odds) / (odds.abs() + 100)
+    np.testing.assert_allclose(picks.edge, edge)
+    assert (picks.is_value_bet == (edge > 0.02)).all()
+
+
+def test_all_features_are_ranked_and_most_are_used_by_the_trees(spark, medium_dir):
+    ranking = models.spread_feature_importance(spark, medium_dir).orderBy("rank").toPandas()
+    assert ranking.feature.nunique() == 170 and ranking.importance.is_monotonic_decreasing
+    assert (ranking.weighted_trees_importance + ranking.trees_importance > 0).sum() > 100
+
+
+@pytest.mark.parametrize("name", ["score_unplayed_games", "spread_feature_importance", "boosting_round_selection"])
+def test_without_a_labelled_game_a_model_query_has_no_rows(spark, small_dir, tmp_path, name):
+    assert getattr(models, name)(spark, copy_tables(small_dir, tmp_path, empty=["schedules"])).collect() == []
+
+
+def test_the_parameter_search_holds_out_the_latest_labelled_season(spark, damaged_dir):
+    games, _ = labelled_games(damaged_dir)
+    results, latest = models.model_parameter_search(spark, damaged_dir, QUICK).toPandas(), games.season == games.season.max()
+    assert set(zip(results.train_rows, results.valid_rows)) == {((~latest).sum(), latest.sum())}
+    assert len(results) == 6 and list(results.log_loss[results.is_best]) == [results.log_loss.min()]
 
 
 def test_a_backtest_stops_without_games(spark, tmp_path):
@@ -77,7 +183,7 @@ def test_a_backtest_stops_without_games(spark, tmp_path):
 def test_the_ensemble_predicts_every_game_of_every_fold(spark, damaged_dir):
     layout = run_sql(WALK_FORWARD_FOLDS, damaged_dir).to_pylist()
     folds = {(fold["target"], fold["test_season"]): fold["test_rows"] for fold in layout}
-    predictions = models.walk_forward_predictions(spark, damaged_dir).toPandas()
+    predictions = models.walk_forward_predictions(spark, damaged_dir, QUICK).toPandas()
     assert predictions.groupby(["target", "season"]).size().to_dict() == folds
     assert all(predictions[name].between(0, 1).all() for name in (*MEMBERS, "probability"))
 
@@ -95,6 +201,12 @@ def test_weekly_refits_match_exact_fits_on_all_features(spark, damaged_dir):
         assert row.probability == pytest.approx(exact, abs=1e-3)
 
 
+def test_the_exported_logistic_member_is_the_exact_minimizer_on_all_features(spark, medium_dir):
+    games, features = labelled_games(medium_dir)
+    scored = models.export_spread_model(spark, medium_dir, QUICK).orderBy("game_id").toPandas()
+    np.testing.assert_allclose(scored.prob_logistic, exact_logistic(features, games.label, features), atol=1e-4)
+
+
 def test_the_exported_model_tells_its_training_games_apart(spark, damaged_dir):
     scored = models.export_spread_model(spark, damaged_dir).toPandas()
     given = scored.probability.where(scored.label == 1, 1 - scored.probability)
