@@ -43,8 +43,10 @@ def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
     if long_ids.isEmpty():
         return whole
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    placed = with_position(messages.join(long_ids, is_long, "left_semi"), "part", ["conv_id"], ["turn", "speaker", "text"])
-    return whole.join(long_ids, is_long, "left_anti").unionByName(placed.withColumn("part", F.expr(f"part div {max_turns}")))
+    long = messages.join(long_ids, is_long, "left_semi")
+    placed = with_position(long, "part", ["conv_id"], ["turn", "speaker", "text"])
+    cut = placed.withColumn("part", F.expr(f"part div {max_turns}"))
+    return whole.join(long_ids, is_long, "left_anti").unionByName(cut)
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
@@ -97,10 +99,11 @@ def rotate_perspectives(
     rotated = dialogues.withColumn("speaker", F.explode_outer(participants))
 
     def as_seen(message: Column) -> Column:
-        opening = template.opening(message.speaker, F.col("speaker"))
-        return F.struct(opening.alias("opening"), message.text.alias("text"), (message.speaker == F.col("speaker")).alias("own"))
+        opening, own = template.opening(message.speaker, F.col("speaker")), message.speaker == F.col("speaker")
+        return F.struct(opening.alias("opening"), message.text.alias("text"), own.alias("own"))
 
-    rendered = F.transform("messages", lambda message: F.concat(message.opening, message.text, F.lit(f"{template.end}\n")))
+    closing = F.lit(f"{template.end}\n")
+    rendered = F.transform("messages", lambda message: F.concat(message.opening, message.text, closing))
     return rotated.withColumn("messages", F.transform("messages", as_seen)).select(
         "conv_id",
         "part",

@@ -78,7 +78,8 @@ class LeakFinder:
         for item, (start, length) in enumerate(zip(self._items.bounds.tolist(), np.diff(self._items.bounds).tolist())):
             if length >= search.shingle_words:
                 size = max(size for size in _WINDOW_SIZES if size + _stride(size) - 1 <= length)
-                votes = WindowVotes(self._items.hashes[start : start + length], self._items.weights[start : start + length])
+                span = slice(start, start + length)
+                votes = WindowVotes(self._items.hashes[span], self._items.weights[span])
                 offsets = np.arange(length - size + 1)
                 windows[size].append((votes.fingerprints(offsets, size), np.full(len(offsets), item), offsets))
         self._by_size = {}
@@ -133,7 +134,8 @@ class LeakFinder:
 
 def _item_blocks(items: DataFrame, search: LeakSearch) -> list[DataFrame]:
     """The distinct items, dealt into as many blocks as their measured size needs."""
-    distinct = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    typed = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    distinct = typed.dropna(subset="text").distinct()
     words = distinct.agg(F.sum(F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")))).first()[0] or 0
     # An item has about one window for every two words, or fewer.
     blocks = max(math.ceil(words / 2 * HammingIndex.entries_per_fingerprint(search.radius) / search.index_entries), 1)
@@ -146,7 +148,11 @@ def _leaks_of(text: Column, block: DataFrame, search: LeakSearch) -> Column:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch(), text_column: str = "text", leaks_column: str = "leaks"
+    docs: DataFrame,
+    items: DataFrame,
+    search: LeakSearch = LeakSearch(),
+    text_column: str = "text",
+    leaks_column: str = "leaks",
 ) -> DataFrame:
     """All rows, with an array of the items that their whole text holds, by ``item_id``. No document is shuffled.
 
@@ -167,7 +173,9 @@ def find_leaks(
     return docs.withColumn(leaks_column, F.sort_array(found)).drop(found)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch(), text_column: str = "text") -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch(), text_column: str = "text"
+) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing."""
     (leaks,) = spare_names("leaks")
     return find_leaks(docs, items, search, text_column, leaks).where(F.size(leaks) == 0).drop(leaks)

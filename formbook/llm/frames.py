@@ -74,7 +74,8 @@ def sum_over_partitions(
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             values, chunks = array_of(chain([first], batches)).astype(wire_type).ravel(), np.arange(_ARRAY_CHUNKS + 1)
-            yield pa.record_batch({"chunk": chunks[:-1], "values": to_binary(values, chunks * len(values) // _ARRAY_CHUNKS)})
+            bounds = chunks * len(values) // _ARRAY_CHUNKS
+            yield pa.record_batch({"chunk": chunks[:-1], "values": to_binary(values, bounds)})
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -101,7 +102,8 @@ def with_position(rows: DataFrame, name: str, groups: Sequence[str], order: Sequ
     told_apart = checkpoint(rows.withColumn(serial, F.monotonically_increasing_id()))
     in_order = told_apart.repartitionByRange(*keys).sortWithinPartitions(*keys)
     placed = checkpoint(in_order.withColumns({serial: F.monotonically_increasing_id(), run: F.spark_partition_id()}))
-    placed = placed.withColumn(group, F.struct(F.col(run).isNull(), *groups))
+    # Structs with nulls are equal in a join. The constant keeps the struct from being empty.
+    placed = placed.withColumn(group, F.struct(F.lit(0), *groups))
 
     runs = placed.groupBy(group, run).agg(F.min(serial).alias("first"), F.count("*").alias("size"))
     earlier = F.sum("size").over(Window.partitionBy(group).orderBy(run)) - F.col("size")

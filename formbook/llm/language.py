@@ -50,7 +50,9 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for language in batch["language"].unique():
             for words, counts in count_words(batch["text"].filter(pc.equal(batch["language"], language))):
-                yield pa.record_batch({"language": pa.repeat(language, len(words)), "word": _spelled(words), "n": counts})
+                yield pa.record_batch(
+                    {"language": pa.repeat(language, len(words)), "word": _spelled(words), "n": counts}
+                )
 
 
 def _reestimate(word_counts: DataFrame, languages: list[str], trie: Broadcast, log_pieces: np.ndarray) -> np.ndarray:
@@ -151,7 +153,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     return guessed.withColumns({name: F.col(guess)[name] for name in ("lang_pred", "score")}).drop(guess)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` gives a language with a score of at least ``min_score``."""
     (guess,) = spare_names("guess")
     guessed = docs.withColumn(guess, language_of(docs.sparkSession, F.col(text_column), model))

@@ -50,7 +50,10 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``word_counts`` has ``word`` and ``n`` for all training words. ``counts`` is by code; ``distinct`` includes the end."""
+    """``word_counts`` has ``word`` and ``n`` for all training words, and ``counts`` the totals by code.
+
+    ``distinct`` is the number of different tokens, the end token included.
+    """
 
     word_counts: DataFrame
     frequent: pa.Array

@@ -1,4 +1,4 @@
-"""A hashed maximum-entropy model of token sequences with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
+"""A hashed maximum-entropy sequence model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
 P(token | context) is P(class | context) * P(token | class, context), and both are softmaxes. A logit is a log share
 from the counts plus one weight per context feature, found by hashing the feature into a table. Within a class, the
@@ -70,7 +70,8 @@ class MaxEnt:
 
     def _step(self, features: np.ndarray, classes: np.ndarray, bands: np.ndarray) -> _Step:
         softmax = np.concatenate([np.zeros(len(classes), np.intp), classes + 1])
-        rows = (((np.tile(features, 2) ^ self._salts.take(softmax)) * _ODD_MULTIPLIER) >> self._hash_shift).astype(np.intp)
+        hashed = (np.tile(features, 2) ^ self._salts.take(softmax)) * _ODD_MULTIPLIER
+        rows = (hashed >> self._hash_shift).astype(np.intp)
         row_weights, odds = self.weights.take(rows, axis=0), self._log_shares.take(softmax, axis=0)
         for feature_weights in row_weights:
             odds += feature_weights

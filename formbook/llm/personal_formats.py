@@ -46,7 +46,8 @@ def find_all(text: Column, pattern: str) -> Column:
 
 def splice(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with the pattern's matches replaced by the elements of an array, in order."""
-    pieces = F.zip_with(F.split(text, pattern), replacements.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new))
+    gaps = F.split(text, pattern)
+    pieces = F.zip_with(gaps, replacements.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new))
     return F.array_join(pieces, "")
 
 
@@ -135,17 +136,17 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
 def _date(value: Column, permute: Permutation) -> Column:
     """Valid if the calendar has it between 1900 and 2099. A day has one pseudonym in all layouts."""
     high, low = _DAY_RADICES
+    readings = {layout: F.try_to_date(value, layout) for layout in _DATE_LAYOUTS}
 
     def spell(day: Column) -> Column:
-        return F.coalesce(*(F.when(F.try_to_date(value, layout).isNotNull(), F.date_format(day, layout)) for layout in _DATE_LAYOUTS))
+        return F.coalesce(*(F.when(read.isNotNull(), F.date_format(day, layout)) for layout, read in readings.items()))
 
     def rewrite(days: Column) -> Column:
         places = permute(F.array(F.floor(days / low), days % low), F.lit([high, low]))
         day = let(places, lambda new: F.date_add(F.lit(_FIRST_DAY), (new[0] * low + new[1]).cast("int")))
         return F.when(days.between(0, high * low - 1), let(day, spell))
 
-    parsed = F.coalesce(*(F.try_to_date(value, layout) for layout in _DATE_LAYOUTS))
-    return let(F.datediff(parsed, F.lit(_FIRST_DAY)), rewrite)
+    return let(F.datediff(F.coalesce(*readings.values()), F.lit(_FIRST_DAY)), rewrite)
 
 
 def _email(value: Column, permute: Permutation) -> Column:
@@ -159,7 +160,8 @@ def _email(value: Column, permute: Permutation) -> Column:
             spelled = F.zip_with(alphabets, new, lambda alphabet, rank: F.substring(alphabet, rank.cast("int") + 1, 1))
             return splice(value, pattern, spelled)
 
-        kinds = F.transform(characters, lambda one: F.filter(F.lit(_MAILBOX_ALPHABETS), lambda kind: kind.contains(one))[0])
+        known = F.lit(_MAILBOX_ALPHABETS)
+        kinds = F.transform(characters, lambda one: F.filter(known, lambda alphabet: alphabet.contains(one))[0])
         return F.when(F.size(characters) > 0, let(kinds, with_alphabets))
 
     return let(find_all(value, pattern), rewrite)

@@ -19,7 +19,8 @@ from formbook.llm.personal_formats import FORMATS, Format, find_all, splice
 def _rewritten(value: Column, kind: Format, secret: str, inverse: bool) -> Column:
     key = F.lit(hmac.new(secret.encode(), kind.name.encode(), "sha256").hexdigest())
     pseudonym = kind.rewrite(value, lambda symbols, radices: permute(symbols, radices, key, inverse))
-    return F.when(value.rlike(f"^(?:{kind.pattern})$"), F.struct(F.lit(kind.name).alias("kind"), pseudonym.alias("pseudonym")))
+    result = F.struct(F.lit(kind.name).alias("kind"), pseudonym.alias("pseudonym"))
+    return F.when(value.rlike(f"^(?:{kind.pattern})$"), result)
 
 
 def pseudonymize(
@@ -47,7 +48,9 @@ def pseudonymize(
     text, pattern = F.col(text_column), "|".join(f"(?:{kind.pattern})" for kind in formats)
     # Most texts fail the first, far cheaper test.
     candidates = F.when(text.rlike("[0-9@]"), find_all(text, pattern)).otherwise(F.array().cast("array<string>"))
-    rewritten = F.transform(values, lambda value: F.coalesce(*(_rewritten(value, kind, secret, inverse) for kind in formats)))
+    rewritten = F.transform(
+        values, lambda value: F.coalesce(*(_rewritten(value, kind, secret, inverse) for kind in formats))
+    )
     replacements = F.zip_with(results, values, lambda result, value: F.coalesce(result.pseudonym, value))
 
     outputs = {text_column: F.when(F.size(values) > 0, splice(text, pattern, replacements)).otherwise(text)}

@@ -20,7 +20,8 @@ NEAR_DUPLICATE_DOCUMENTS = f"""
         SELECT DISTINCT doc_id,
             unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
         FROM (SELECT doc_id, {_WORDS} AS words FROM documents) WHERE len(words) > 0),
-    sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     links AS MATERIALIZED (
         SELECT one, other FROM (
             SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared

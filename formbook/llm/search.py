@@ -19,7 +19,9 @@ from formbook.sources.scratch import checkpoint
 _MAX_SEARCH_TASKS = 100_000
 
 
-def quantize(rows: DataFrame, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def quantize(
+    rows: DataFrame, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> DataFrame:
     """``vec_id`` and ``vector``, with each component x as floor(scale * x).
 
     Rows take no part if their id or vector is null, or a component is null, NaN or infinite.

@@ -77,7 +77,11 @@ class TextEncoder:
     def _tokenize_stems(self, stems: pa.Array) -> pa.Array:
         split, tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
         as_bytes = [chr(code) for code in range(192)] + [split(chr(code))[0][0] for code in range(192, 256)]
-        return _id_lists(stems, lambda some: ([token.id for token in tokenize(stem.translate(as_bytes))] for stem in some))
+
+        def ids_of(stem: str) -> list[int]:
+            return [token.id for token in tokenize(stem.translate(as_bytes))]
+
+        return _id_lists(stems, lambda some: map(ids_of, some))
 
     def _remember(self, stems: pa.Array) -> np.ndarray:
         """The place of each stem among the remembered ones, after tokenizing those that are new."""

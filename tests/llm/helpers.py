@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None, **more) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None, **more
+) -> DataFrame:
     """Rows of ``doc_id`` and ``text``, numbered from 0 unless told otherwise, and further text columns."""
     texts = list(texts)
     columns = {name: pa.array(values, pa.string()) for name, values in {"text": texts, **more}.items()}

@@ -43,7 +43,8 @@ def test_a_vocabulary_that_cannot_spell_every_text_is_refused():
 
 
 def fitted(spark, texts, labels, **options):
-    return fit_languages(documents(spark, texts, lang=labels), tokenizer_file(LANGUAGE_VOCABULARY), iterations=1, **options)
+    docs = documents(spark, texts, lang=labels)
+    return fit_languages(docs, tokenizer_file(LANGUAGE_VOCABULARY), iterations=1, **options)
 
 
 def test_whole_texts_decide_and_odd_rows_have_defined_answers(spark):
@@ -61,7 +62,8 @@ def test_whole_texts_decide_and_odd_rows_have_defined_answers(spark):
 
 
 def test_a_tie_goes_to_the_first_language_by_name(spark):
-    (answer,) = identify_languages(documents(spark, ["same"]), fitted(spark, ["same"] * 2, ["second", "first"])).collect()
+    model = fitted(spark, ["same", "same"], ["second", "first"])
+    (answer,) = identify_languages(documents(spark, ["same"]), model).collect()
     assert (answer.lang_pred, answer.score) == ("first", 0.5)
 
 

@@ -47,7 +47,8 @@ def test_half_keys_agree_as_often_and_as_independently_as_theory_says():
 def test_overlaps_are_exact_across_chunks(monkeypatch):
     monkeypatch.setattr(minhash, "_MATRIX_CELLS", 50)
     sets = [random.Random(seed).sample(range(-40, 40), 10 + seed) for seed in range(12)]
-    assert overlaps(pa.array(sets[:5]), pa.array(sets[5:])).tolist() == [[len({*a} & {*b}) for b in sets[5:]] for a in sets[:5]]
+    expected = [[len({*left} & {*right}) for right in sets[5:]] for left in sets[:5]]
+    assert overlaps(pa.array(sets[:5]), pa.array(sets[5:])).tolist() == expected
 
 
 def test_components_of_a_long_path_and_a_hub_are_found_across_tasks(spark):
@@ -63,22 +64,35 @@ def test_components_of_a_long_path_and_a_hub_are_found_across_tasks(spark):
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("rule", [NearCopies(), NearCopies(percent=85, first_tries=0, block_shingles=2000)], ids=["default", "tiles"])
+@pytest.mark.parametrize(
+    "rule", [NearCopies(), NearCopies(percent=85, first_tries=0, block_shingles=2000)], ids=["default", "tiles"]
+)
 def test_groups_equal_those_from_all_pairs(spark, rule):
     long, edge = made_up_words(60_000, 7), made_up_words(104, 8)
     at_and_just_below_the_threshold = [edge, edge[: rule.percent + 4], edge[101 - rule.percent :]]
-    texts = [*family(150, 1), *family(30, 2), *map(" ".join, [long, long[:58_000], long[:30_000], *at_and_just_below_the_threshold])]
+    texts = [" ".join(words) for words in (long, long[:58_000], long[:30_000], *at_and_just_below_the_threshold)]
+    texts += [*family(150, 1), *family(30, 2)]
     texts += [None, None, "", " \n", "Two Words", "two\twords ", "É", "é", "la " * 5, "la " * 50, *[prose(40, 9)] * 100]
     ids = random.Random(3).sample(range(-500, 500), len(texts))
     sets = dict(zip(ids, map(plain_shingles, texts)))
-    links = [(a, b) for a, b in combinations(ids, 2) if 100 * len(sets[a] & sets[b]) >= rule.percent * (len(sets[a]) + len(sets[b]) - len(sets[a] & sets[b])) > 0]
+
+    def linked(one, other):
+        shared = len(sets[one] & sets[other])
+        return 100 * shared >= rule.percent * (len(sets[one]) + len(sets[other]) - shared) > 0
+
+    links = [pair for pair in combinations(ids, 2) if linked(*pair)]
     expected = [(own, len(sets[own]), first, own == first) for own, first in plain_components(ids, links).items()]
     assert sorted(near_duplicate_groups(documents(spark, texts, ids), rule).collect()) == sorted(expected)
 
 
 def test_a_hot_group_and_a_shared_passage_are_settled_without_comparing_their_pairs(spark, monkeypatch):
     left_over, deal = [], near_duplicates._tiles
-    monkeypatch.setattr(near_duplicates, "_tiles", lambda rows, *more: left_over.append(rows.count()) or deal(rows, *more))
+
+    def counting(doubtful, *more):
+        left_over.append(doubtful.count())
+        return deal(doubtful, *more)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
     copies = [f"{prose(200, 1)} stamp{number}" for number in range(400)]
     sharing = [f"{prose(100, 2)} {prose(20, 10 + number)}" for number in range(400)]
     groups = near_duplicate_groups(documents(spark, copies + sharing)).orderBy("doc_id").toPandas()
@@ -89,7 +103,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, other = prose(60, 1), prose(60, 2)
     texts, ids = [one, one, f"{one} more", one, one, other, None, None], [3, 3, 4, None, None, 5, 6, 7]
     kept = drop_near_duplicates(documents(spark, texts, ids, kept=list("aabccdef"), count=list("aabccdef")))
-    assert kept.columns == ["doc_id", "text", "kept", "count"] and sorted(row.kept for row in kept.collect()) == list("accdef")
+    assert kept.columns == ["doc_id", "text", "kept", "count"]
+    assert sorted(row.kept for row in kept.collect()) == list("accdef")
 
 
 def test_no_rows_give_no_rows(spark):

@@ -19,7 +19,7 @@ from formbook.llm.tokens import TextEncoder
 from formbook.llm.vocabularies import tokenizer_file
 from tests.llm.helpers import documents, prose
 
-TRICKY = ["a", "It", "É", "ÿß", "e\u0301", "\u0338", "İ", "ΟΣ", "'s", "'", ".", "<", "=", "7", "中", "🙂", "<|endoftext|>"]
+TRICKY = "a It É ÿß é ̸ İ ΟΣ 's ' . < = 7 中 🙂 <|endoftext|>".split()
 SPACES = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "\x00"]
 
 
@@ -62,7 +62,8 @@ def test_a_length_is_cut_into_full_pieces_and_its_binary_digits():
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_written_buckets_give_back_every_token(spark, tmp_path, name):
     texts = [None, "", "one", prose(20_000, 1), prose(70, 2), prose(70, 2)]
-    write_buckets(decompose(documents(spark, texts, ids=range(6), length=texts), tokenizer_file(name), 2, 64), str(tmp_path / "t"))
+    docs = documents(spark, texts, length=texts)
+    write_buckets(decompose(docs, tokenizer_file(name), end_id=2, max_length=64), str(tmp_path / "t"))
     pieces = spark.read.parquet(str(tmp_path / "t")).orderBy("start").toPandas()
     assert set(pieces.length) <= {1, 2, 4, 8, 16, 32, 64} and (pieces.ids.map(len) == 4 * pieces.length).all()
     restored = [np.frombuffer(b"".join(own.ids), "<u4").tolist() for _, own in pieces.groupby("doc_id")]

@@ -27,9 +27,8 @@ CASES = [
     (None, "no id or label", prose(50, 6)),
 ]
 CLASHING_NAMES = ("score", "kept", "leaks", "length")
-SCHEMA = pa.schema(
-    {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source", *CLASHING_NAMES], pa.string()), "n_chars": pa.int64()}
-)
+TEXT_COLUMNS = dict.fromkeys(["text", "lang", "source", *CLASHING_NAMES], pa.string())
+SCHEMA = pa.schema({"doc_id": pa.int64(), **TEXT_COLUMNS, "n_chars": pa.int64()})
 
 
 def write_corpus(folder, cases):
@@ -71,9 +70,10 @@ def test_only_personal_data_is_rewritten(tables):
 
 
 def test_the_sequences_hold_exactly_the_tokens_of_what_was_kept(tables):
-    tokenizer, kept, pieces = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), tables[4], tables[5].sort_values("start")
-    expected = [[*tokenizer.encode(text).ids, END_ID] for text in kept.sort_values("doc_id").text]
-    assert [np.frombuffer(b"".join(own.ids), "<u4").tolist() for _, own in pieces.groupby("doc_id", dropna=False)] == expected
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    expected = [[*tokenizer.encode(text).ids, END_ID] for text in tables[4].sort_values("doc_id").text]
+    pieces = tables[5].sort_values("start").groupby("doc_id", dropna=False)
+    assert [np.frombuffer(b"".join(own.ids), "<u4").tolist() for _, own in pieces] == expected
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):

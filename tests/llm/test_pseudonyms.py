@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date
 from itertools import product
 
 import pytest
@@ -86,8 +86,8 @@ def test_equal_values_stay_linked_across_spellings(pseudonyms):
     new = {value: found[0].pseudonym for value, found in pseudonyms.items()}
     assert new["4111111111111111"] == digits(new["4111 1111 1111 1111"])
     assert digits(new["+1 (202) 555-0143"]) == "1" + digits(new["202-555-0143"])
-    layouts = {"05.03.1990": "%d.%m.%Y", "03/05/1990": "%m/%d/%Y", "March 5, 1990": "%B %d, %Y", "5 March 1990": "%d %B %Y"}
-    assert {datetime.strptime(new[value], layout).date() for value, layout in layouts.items()} == {date.fromisoformat(new["1990-03-05"])}
+    for layout in ("%d.%m.%Y", "%m/%d/%Y", "%B %-d, %Y", "%-d %B %Y"):
+        assert new[date(1990, 3, 5).strftime(layout)] == date.fromisoformat(new["1990-03-05"]).strftime(layout)
 
 
 def test_the_secret_restores_whole_texts_and_another_gives_other_pseudonyms(spark):
@@ -112,8 +112,9 @@ def test_invalid_values_odd_rows_and_other_columns_stay_as_they_are(spark):
 def test_no_address_or_phone_number_of_the_table_is_left(spark, medium_dir, capsys):
     session = spark.newSession()
     session.conf.set(SECRET_SETTING, SECRET)
-    original, hidden = session.read.parquet(f"{medium_dir}/documents.parquet"), pseudonymized_documents(session, medium_dir)
+    original = session.read.parquet(f"{medium_dir}/documents.parquet")
+    hidden = pseudonymized_documents(session, medium_dir)
     personal = re.compile(r"(?<!\S)\S+@\S+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
-    before, after = ({value for row in rows.collect() for value in personal.findall(row.text)} for rows in (original, hidden))
+    before, after = (set(personal.findall("\n".join(rows.toPandas().text))) for rows in (original, hidden))
     assert len(before) == len(after) > 20 and not before & after
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(hidden, capsys))

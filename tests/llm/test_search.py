@@ -18,13 +18,19 @@ SCHEMA = "vec_id long, embedding array<double>"
 def plain_top(vectors, query_ids, k):
     found = []
     for query in query_ids:
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors if other != query}
+        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in {*vectors} - {query}}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, start=1)]
     return sorted(found)
 
 
-@given(st.integers(1, 140), st.integers(1, 9), st.sampled_from([0, 1, 2, 200, 10**8]), st.integers(1, 7), st.integers(0, 99))
+@given(
+    rows=st.integers(1, 140),
+    width=st.integers(1, 9),
+    reach=st.sampled_from([0, 1, 2, 200, 10**8]),
+    k=st.integers(1, 7),
+    seed=st.integers(0, 99),
+)
 @settings(deadline=None)
 def test_bitmap_arithmetic_finds_the_exact_top_rows_among_many_ties(rows, width, reach, k, seed):
     random = np.random.default_rng(seed)

@@ -58,6 +58,7 @@ def test_written_shards_hold_every_row_where_its_key_belongs(spark, tmp_path):
 def test_the_manifest_describes_every_document(spark, small_dir):
     texts = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     manifest = document_shards(spark, small_dir).toPandas().sort_values("doc_id")
-    assert list(zip(manifest["size"], manifest.text_crc32)) == [(len(own) + 1, zlib.crc32(own)) for own in map(str.encode, texts)]
+    assert manifest["size"].tolist() == [len(text.encode()) + 1 for text in texts]
+    assert manifest.text_crc32.tolist() == [zlib.crc32(text.encode()) for text in texts]
     assert (manifest.groupby("shard").cumcount() == manifest.slot).all()
     assert ((manifest.grown_shard == manifest.shard) | (manifest.grown_shard == 16)).all()

@@ -43,7 +43,7 @@ def test_of_two_equally_long_rules_the_block_wins_and_other_verdicts_are_refused
 
 
 def test_links_are_found_in_anchors_anywhere_in_a_page(spark):
-    anchors = """<A class="x" HREF='HTTP://One.test/p'> <a href=//two.test> <a href="/own"> <img src="http://no.test">"""
+    anchors = """<A id="x" HREF='HTTP://One.test/p'> <a href=//two.test> <a href="/own"> <img src="http://no.test">"""
     pages = pages_of(spark, ["http://a.test/", "http://b.test/"], html=["<p>filler</p>" * 50_000 + anchors, None])
     assert sorted(host_links(pages).collect()) == [("a.test", "one.test"), ("a.test", "two.test")]
 
@@ -53,8 +53,10 @@ def test_trust_and_distrust_solve_the_pagerank_equations(spark):
     linked = np.zeros((25, 25))
     linked[tuple(np.transpose(edges))] = 1
     np.fill_diagonal(linked, 0)
-    links = spark.createDataFrame([*([str(a), str(b)] for a, b in edges), ("1", None), ("", "2")], "source string, target string")
-    seeds = spark.createDataFrame([("0", True), ("0", True), ("1", True), ("3", False), (None, False)], ["host", "trusted"])
+    named = [*((str(source), str(target)) for source, target in edges), ("1", None), ("", "2")]
+    listed = [("0", True), ("0", True), ("1", True), ("3", False), (None, False)]
+    links = spark.createDataFrame(named, ["source", "target"])
+    seeds = spark.createDataFrame(listed, ["host", "trusted"])
     found = host_reputation(links, seeds, Propagation(damping=0.3, steps=10)).toPandas().set_index("host")
 
     for name, matrix, hosts in (("trust", linked, [0, 1]), ("distrust", linked.T, [3])):
@@ -64,7 +66,8 @@ def test_trust_and_distrust_solve_the_pagerank_equations(spark):
 
 
 def test_linking_to_a_blocked_host_blocks_but_being_linked_from_it_does_not(spark, capsys):
-    web = {"bad": "victim", "farm": "bad", "feeder": "farm", "good": "friend", "friend": "bad", "victim": "", "listed": ""}
+    web = {"bad": "victim", "farm": "bad", "feeder": "farm", "good": "friend", "friend": "bad"}
+    web |= {"victim": "", "listed": ""}
     urls = [*(f"http://{host}.test/" for host in web), "http://farm.test/ok", "http://farm.test/", None]
     anchors = [*(target and f'<a href="http://{target}.test">' for target in web.values()), None, None, None]
     pages = pages_of(spark, urls, html=anchors, verdict=urls, standing=urls)
