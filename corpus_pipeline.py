@@ -1,4 +1,4 @@
-"""From raw documents to training sequences: language filter, near-duplicate removal, decontamination, pseudonyms, packing.
+"""From raw documents to training sequences: language filter, near-dedup, decontamination, pseudonyms and packing.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 """
@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each result written to the shared folder and read back. No rows give no rows."""
+    """Apply the stages to ``documents``, writing each result to the shared folder. No rows give no rows."""
     docs = Store(spark, sf_dir).load("documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
