@@ -26,7 +26,10 @@ def line_values(picks: DataFrame, schedule_feed: DataFrame) -> DataFrame:
     on_lines = picks.where(F.col("target").isin(TOTAL.target, SPREAD.target) & F.col("bet_side").isNotNull())
     versions = ensure_columns(schedule_feed, _FEED_INPUTS).select("game_id", *VERSION_ORDER, *_FEED_INPUTS)
     is_total, version = f"target = '{TOTAL.target}'", f"struct({', '.join(VERSION_ORDER)})"
-    offer = {"line": f"if({is_total}, total_line, spread_line)", "outcome": f"if({is_total}, total, home_score - away_score)"}
+    offer = {
+        "line": f"if({is_total}, total_line, spread_line)",
+        "outcome": f"if({is_total}, total, home_score - away_score)",
+    }
     latest = {
         "taken_line": f"max_by(line, {version}) FILTER (WHERE line IS NOT NULL AND fetched_at <= issued_at)",
         "closing_line": f"max_by(line, {version}) FILTER (WHERE line IS NOT NULL)",

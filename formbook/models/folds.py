@@ -78,7 +78,8 @@ class Fold:
 
     def test(self, examples: DataFrame) -> DataFrame:
         """The examples that the fold predicts."""
-        return examples.where(f"target = '{self.target}' AND season = {self.season} AND period = {self.period} AND is_tested")
+        own = f"target = '{self.target}' AND season = {self.season} AND period = {self.period}"
+        return examples.where(f"{own} AND is_tested")
 
 
 def class_counts(examples: DataFrame) -> ClassCounts:
@@ -89,7 +90,8 @@ def class_counts(examples: DataFrame) -> ClassCounts:
 def labelled_examples(matrix: FeatureMatrix, targets: Sequence[str] = tuple(LABELS)) -> DataFrame:
     """One row per game and target that has a ``label``. An infinite feature counts as missing, and so as 0."""
     labels = ", ".join(f"'{target}', {label}" for target, label in LABELS.items())
-    stacked = matrix.finite().rows.selectExpr(*GAME_KEY, "features", f"stack({len(LABELS)}, {labels}) AS (target, label)")
+    per_target = f"stack({len(LABELS)}, {labels}) AS (target, label)"
+    stacked = matrix.finite().rows.selectExpr(*GAME_KEY, "features", per_target)
     return stacked.where(F.col("target").isin(list(targets)) & F.col("label").isNotNull())
 
 

@@ -42,8 +42,8 @@ def project_points(player_weeks: DataFrame, penalty: float = 0.1) -> DataFrame:
     examples = checkpoint(form.select(*kept, *lagged))
     stages = [
         StringIndexer(inputCol="position", outputCol="position_number", handleInvalid="keep"),
-        OneHotEncoder(inputCol="position_number", outputCol="position_indicators", dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*lagged, "position_indicators"], outputCol="features"),
+        OneHotEncoder(inputCol="position_number", outputCol="indicators", dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*lagged, "indicators"], outputCol="features"),
         LinearRegression(labelCol="actual_points", predictionCol="projected_points", regParam=penalty),
     ]
     model = Pipeline(stages=stages).fit(examples.where(F.col("season") < latest_season))

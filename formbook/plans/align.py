@@ -35,13 +35,16 @@ def align_spreads(
 
     feed = inputs.raw(SCHEDULE_DATA.feed)
     versions = feed.select(*present(feed, [*SCHEDULES.key, *VERSION_ORDER, *SIGN_INPUTS]))
-    games = {"store": inputs.distinct(SCHEDULES, SIGN_INPUTS), "feed": latest_version(versions, SCHEDULES.key, VERSION_ORDER)}
+    games = {
+        "store": inputs.distinct(SCHEDULES, SIGN_INPUTS),
+        "feed": latest_version(versions, SCHEDULES.key, VERSION_ORDER),
+    }
     findings = union_by_name(sign_report(rows).select(F.lit(name).alias("source"), "*") for name, rows in games.items())
     report = output.overwrite(SIGN_REPORT, findings, partition=None)
 
     def write_aligned(source: str) -> None:
-        own = report.where(F.col("source") == source)
-        turned = F.lit(stated[source]) if source in stated else F.col(SEASON).isin(partitions_of(own.where("is_reversed")))
+        found = partitions_of(report.where((F.col("source") == source) & F.col("is_reversed")))
+        turned = stated.get(source, F.col(SEASON).isin(found))
         output.overwrite(SOURCES[source].name, flip_spread(inputs.raw(SOURCES[source]), turned), partition=None)
 
     in_parallel(spark, write_aligned, SOURCES)

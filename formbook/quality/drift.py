@@ -13,25 +13,20 @@ SMALLEST_DEVIATION = 1e-6
 """A feature that has varied less than this has no shift."""
 
 
-def _pooled(term: str) -> str:
-    return f"aggregate(earlier, 0D, (total, past) -> total + past.games * ({term})) / prior_games"
-
-
-def feature_drift(matrix: FeatureMatrix) -> DataFrame:
-    """Per feature and season but the first: mean, deviation and share of zeros, there and in all earlier games.
-
-    ``shift`` is the change of the mean in earlier deviations. A jump in the share of zeros betrays a gap that was
-    filled. The games are summarized once per season, and the earlier seasons pooled from these summaries.
-    """
+def _by_season(matrix: FeatureMatrix) -> DataFrame:
     is_zero = F.transform("features", lambda value: (F.abs(value) <= ZERO_TOLERANCE).cast("double"))
-    seasons = matrix.finite().rows.groupBy("season").agg(
+    summaries = matrix.rows.groupBy("season").agg(
         F.count("*").alias("games"),
         Summarizer.metrics("mean", "variance").summary(array_to_vector(F.col("features"))).alias("moments"),
         Summarizer.sum(array_to_vector(is_zero)).alias("zeros"),
     )
-    statistics = (vector_to_array(F.col(path)).alias(path.split(".")[-1]) for path in ("moments.mean", "moments.variance", "zeros"))
-    arrays = seasons.select("season", "games", F.lit(list(matrix.names)).alias("name"), *statistics)
-    cells = arrays.selectExpr("season", "games", "posexplode(arrays_zip(name, mean, variance, zeros)) AS (place, own)").selectExpr(
+    per_feature = F.arrays_zip(
+        F.lit(list(matrix.names)).alias("name"),
+        vector_to_array(F.col("moments.mean")).alias("mean"),
+        vector_to_array(F.col("moments.variance")).alias("variance"),
+        vector_to_array(F.col("zeros")).alias("zeros"),
+    )
+    return summaries.select("season", "games", F.posexplode(per_feature).alias("place", "own")).selectExpr(
         "season",
         "place + 1 AS feature_index",
         "own.name AS feature_name",
@@ -40,14 +35,31 @@ def feature_drift(matrix: FeatureMatrix) -> DataFrame:
         "sqrt(own.variance * (games - 1) / games) AS deviation",
         "own.zeros / games AS zero_share",
     )
+
+
+def _pooled(term: str) -> str:
+    return f"aggregate(earlier, 0D, (total, past) -> total + past.games * ({term})) / prior_games"
+
+
+def feature_drift(matrix: FeatureMatrix) -> DataFrame:
+    """Per feature and season but the first: mean, deviation and share of zeros, there and in all earlier games.
+
+    ``shift`` is the change of the mean in earlier deviations. A jump in the share of zeros betrays a gap that was
+    filled. The games are summarized once per season, and the earlier seasons pooled from these summaries.
+    """
     before = "OVER (PARTITION BY feature_index ORDER BY season ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    history = {"earlier": f"collect_list(struct(games, mean, deviation, zero_share)) {before}", "prior_games": f"sum(games) {before}"}
+    history = {
+        "earlier": f"collect_list(struct(games, mean, deviation, zero_share)) {before}",
+        "prior_games": f"sum(games) {before}",
+    }
+    variance = _pooled("pow(past.deviation, 2) + pow(past.mean - prior_mean, 2)")
+    shift = f"if(prior_deviation < {SMALLEST_DEVIATION}, NULL, (mean - prior_mean) / prior_deviation)"
     return (
-        with_sql_columns(cells, history)
+        with_sql_columns(_by_season(matrix.finite()), history)
         .where("prior_games > 0")
         .withColumn("prior_mean", F.expr(_pooled("past.mean")))
-        .withColumn("prior_deviation", F.sqrt(F.expr(_pooled("pow(past.deviation, 2) + pow(past.mean - prior_mean, 2)"))))
+        .withColumn("prior_deviation", F.sqrt(F.expr(variance)))
         .withColumn("prior_zero_share", F.expr(_pooled("past.zero_share")))
-        .withColumn("shift", F.expr(f"if(prior_deviation < {SMALLEST_DEVIATION}, NULL, (mean - prior_mean) / prior_deviation)"))
+        .withColumn("shift", F.expr(shift))
         .drop("earlier")
     )

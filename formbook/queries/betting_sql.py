@@ -166,7 +166,8 @@ CLOSING_LINE_VALUE = f"""
             CASE target WHEN 'total_over' THEN total_line WHEN 'home_cover_spread' THEN spread_line END AS line
         FROM ({SOFT_VOTE}) JOIN (SELECT forecast_id, issued_at FROM forecasts) USING (forecast_id)
         JOIN {GAME_FEED} USING (game_id) WHERE bet_side IS NOT NULL AND line IS NOT NULL),
-    taken AS (SELECT * RENAME (line AS taken_line) FROM {newest("(FROM quotes WHERE fetched_at <= issued_at)", "forecast_id")}),
+    on_offer AS (FROM quotes WHERE fetched_at <= issued_at),
+    taken AS (SELECT * RENAME (line AS taken_line) FROM {newest("on_offer", "forecast_id")}),
     closing AS (SELECT forecast_id, line AS closing_line FROM {newest("quotes", "forecast_id")})
     SELECT game_id, target, forecast_id, bet_side, taken_line, closing_line,
         if(bet_side IN ('over_total', 'away_spread_cover'), 1, -1) * (closing_line - taken_line) AS line_value,

@@ -125,7 +125,7 @@ def export_spread_model(spark: SparkSession, data_dir: str, settings: Ensemble =
 
 
 def score_unplayed_games(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
-    """The exported spread model's picks for games without a result, with the value bets flagged; none without a model."""
+    """The exported model's picks for games without a result, value bets flagged; none if no game has a label."""
     matrix, store = _matrix(spark, data_dir).checkpointed(), Store.scratch(spark, "model")
     try:
         export_model(matrix, store, settings)

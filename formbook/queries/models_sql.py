@@ -61,9 +61,11 @@ FOLD_STANDARDIZED_FEATURES = f"""
 
 # A feature's name is left out: the tests compare everything else.
 _ALL_FEATURES = f"""flatten([{each("@", _FORMS)}, [{each("@", _CONTEXT)}, home_off_vs_away_def_epa_diff,
-    away_off_vs_home_def_epa_diff, {each("@", _ODDS)}, {each("home_implied_@_prob, away_implied_@_prob", "moneyline spread")}],
+    away_off_vs_home_def_epa_diff, {each("@", _ODDS)},
+    {each("home_implied_@_prob, away_implied_@_prob", "moneyline spread")}],
     {each("rolling_diff_@_games", "3 5 8")}, products])"""
-_STATISTICS = "count(*) AS @games, avg(x) AS @mean, stddev_pop(x) AS @deviation, avg((abs(x) <= 1e-9)::INT) AS @zero_share"
+_STATISTICS = """count(*) AS @games, avg(x) AS @mean, stddev_pop(x) AS @deviation,
+    avg((abs(x) <= 1e-9)::INT) AS @zero_share"""
 FEATURE_DRIFT_BY_INDEX = f"""
     WITH cells AS MATERIALIZED (
         SELECT season, feature_index, if(isfinite(x), x, 0) AS x FROM (

@@ -109,7 +109,9 @@ class Store:
         writer = parquet_writer(rows, SEASON, order).option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.mode("append").save(self.path(name))
 
-    def overwrite_partitions(self, name: str, rows: DataFrame, seasons: Iterable[int], order: Sequence[str] = ()) -> None:
+    def overwrite_partitions(
+        self, name: str, rows: DataFrame, seasons: Iterable[int], order: Sequence[str] = ()
+    ) -> None:
         """Make ``rows`` the content of the listed partitions and leave the others alone.
 
         A stop while Spark swaps the folders can leave them incomplete, so the caller must be able to

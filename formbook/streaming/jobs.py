@@ -179,7 +179,12 @@ def feed_volume(spark: SparkSession, input_root: str, output_root: str) -> Strea
     games = LiveTable(store, "feed_volume_by_game", source, GAME, per_game, per_play, merged)
     changed_volumes = Table("changes", {"fetch_day": "date", **typed("int", "season sign"), **_VOLUMES}, (), ())
     report = LiveTable(
-        store, "feed_volume", changed_volumes, (SEASON, "fetch_day"), record=partial(per_day, sign="sign"), winners=per_day
+        store,
+        "feed_volume",
+        changed_volumes,
+        (SEASON, "fetch_day"),
+        record=partial(per_day, sign="sign"),
+        winners=per_day,
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

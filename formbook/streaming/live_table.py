@@ -112,8 +112,8 @@ class LiveTable:
         return f"{self.name}_{part}_{max(batch_id, 0) // BATCHES_PER_COMPACTION % 2}"
 
     def _load(self, part: str, batch_id: int, schema: StructType, more_columns: str = "batch bigint") -> DataFrame:
-        entries = self.store.load(self._generation(part, batch_id), StructType([*schema, *StructType.fromDDL(more_columns)]))
-        return entries.where(F.col("batch") <= batch_id)
+        columns = StructType([*schema, *StructType.fromDDL(more_columns)])
+        return self.store.load(self._generation(part, batch_id), columns).where(F.col("batch") <= batch_id)
 
     def _history(self, batch_id: int) -> DataFrame:
         return self._load("history", batch_id, self._record_schema)
@@ -130,11 +130,12 @@ class LiveTable:
 
     def _touched(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The groups of a batch and their history. Other partitions aren't opened, and other row groups are skipped."""
-        entry = f"{self._generation('history', batch_id)}.parquet/batch={batch_id}"
-        history = in_partitions(self._history(batch_id), self.store.folder.partitions(entry, self.group[0]), self.group[0])
+        folder, partition = f"{self._generation('history', batch_id)}.parquet", self.group[0]
+        touched = self.store.folder.partitions(f"{folder}/batch={batch_id}", partition)
+        history = in_partitions(self._history(batch_id), touched, partition)
         own = history.where(F.col("batch") == batch_id)
         groups = own.select(*self.group).distinct()
-        if self.store.folder.partitions(f"{self._generation('history', batch_id)}.parquet", "batch") == [batch_id]:
+        if self.store.folder.partitions(folder, "batch") == [batch_id]:
             return groups, own
         return groups, only_keys(history.where(pruning_filter(own, self.group[-1])), groups, self.group)
 
@@ -145,4 +146,5 @@ class LiveTable:
     def _compact(self, part: str, rows: DataFrame, batch_id: int) -> None:
         clustered = rows.repartitionByRange(*self.group).withColumn("batch", F.lit(_FIRST_ENTRY))
         writer = clustered.sortWithinPartitions("batch", *self.group).write.partitionBy("batch", self.group[0])
-        writer.option("partitionOverwriteMode", "static").parquet(self.store.path(self._generation(part, batch_id)), "overwrite")
+        path = self.store.path(self._generation(part, batch_id))
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)

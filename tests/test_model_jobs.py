@@ -49,8 +49,8 @@ def labelled_games(data_dir, label="home_cover_spread"):
 
 
 def auc(scores, labels):
-    positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def test_the_matchups_hold_no_play_metric_of_the_game_itself_and_do_without_extras(matchups):
@@ -112,7 +112,8 @@ def test_the_summary_of_the_models_own_backtest_agrees_with_the_ledger_of_anothe
 
 def test_the_ensemble_ranks_home_wins_nearly_as_well_as_the_spread_does(spark, large_dir, tmp_path):
     games = build_matchups(spark, large_dir, str(tmp_path))
-    examples = WalkForward(range(2015, 2025)).mark(labelled_examples(feature_matrix(games).checkpointed(), ["home_win"]))
+    matrix = feature_matrix(games).checkpointed()
+    examples = WalkForward(range(2015, 2025)).mark(labelled_examples(matrix, ["home_win"]))
     tested = ensemble_predictions(examples, SHORT).join(games.select("game_id", "home_team_spread_line"), "game_id")
     tested = tested.dropna().toPandas()
     assert len(tested) >= 5000
@@ -126,7 +127,8 @@ def test_tuned_rounds_are_written_as_settings_that_the_export_follows(spark, mat
     best = {(row.target, row.member): row.best_round for row in tune_rounds(matrix, store, QUICK, patience=1).collect()}
     _, _, weighted, _, plain, _ = export_model(matrix, store, tuned_settings(store)).model.stages
     assert len(best) == 6 and min(best.values()) < QUICK.plain_trees.trees
-    assert [weighted.getNumTrees, plain.getNumTrees] == [best["home_cover_spread", own] for own in ("weighted_trees", "trees")]
+    assert weighted.getNumTrees == best["home_cover_spread", "weighted_trees"]
+    assert plain.getNumTrees == best["home_cover_spread", "trees"]
 
 
 def test_infinite_values_stop_no_fit_and_the_logistic_walk_stays_exact(spark, infinite_dir):
@@ -147,7 +149,7 @@ def test_the_drift_report_matches_its_sql_and_names_each_feature_once(spark, dam
 
 
 def test_every_unplayed_game_with_a_line_gets_a_pick(spark, damaged_dir):
-    unplayed = f"FROM {GAMES} WHERE home_score IS NULL AND away_score IS NULL AND spread_line IS NOT NULL ORDER BY game_id"
+    unplayed = f"FROM {GAMES} WHERE coalesce(home_score, away_score) IS NULL AND spread_line NOTNULL ORDER BY game_id"
     games, result = run_sql(unplayed, damaged_dir).to_pandas(), models.score_unplayed_games(spark, damaged_dir, QUICK)
     picks = result.orderBy("game_id").toPandas()
     assert list(picks.game_id) == list(games.game_id) != [] and result.dtypes == no_rows(spark, PICK_SCHEMA).dtypes
@@ -170,7 +172,8 @@ def test_without_a_labelled_game_a_model_query_has_no_rows(spark, small_dir, tmp
 
 def test_the_parameter_search_holds_out_the_latest_labelled_season(spark, damaged_dir):
     games, _ = labelled_games(damaged_dir)
-    results, latest = models.model_parameter_search(spark, damaged_dir, QUICK).toPandas(), games.season == games.season.max()
+    results = models.model_parameter_search(spark, damaged_dir, QUICK).toPandas()
+    latest = games.season == games.season.max()
     assert set(zip(results.train_rows, results.valid_rows)) == {((~latest).sum(), latest.sum())}
     assert len(results) == 6 and list(results.log_loss[results.is_best]) == [results.log_loss.min()]
 

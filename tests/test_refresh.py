@@ -73,7 +73,8 @@ def test_every_one_of_over_a_hundred_coverages_gets_its_columns(spark, small_dir
     assert not refresh(spark, str(folder), str(tmp_path / "out")).isEmpty()
 
     (written,) = pq.read_table(tmp_path / "out" / "player_features.parquet").to_pylist()
-    shares, history = (query(spark, str(folder)).collect()[0].asDict() for query in (coverage_shares_wide, coverage_history_wide))
+    (shares,) = coverage_shares_wide(spark, str(folder)).toArrow().to_pylist()
+    (history,) = coverage_history_wide(spark, str(folder)).toArrow().to_pylist()
     for row in (written, shares | history):
         assert [row[f"{kind}_z"] for kind in kinds] == pytest.approx([1 / 105] * 105)
         assert [row[f"last3_receiver_yds_per_target_{kind}_z"] for kind in kinds] == list(range(105))

@@ -23,14 +23,14 @@ def roots(tmp_path):
 
 
 def lines(spark, root):
-    store = Store(spark, root)
-    return column(store.load("schedules"), "spread_line", "game_id"), column(store.load("schedules_feed"), "spread_line", "feed_id")
+    stored, fed = map(Store(spark, root).load, ("schedules", "schedules_feed"))
+    return column(stored, "spread_line", "game_id"), column(fed, "spread_line", "feed_id")
 
 
 def test_only_reversed_seasons_are_turned_and_never_twice(spark, roots):
     for _ in range(2):
-        report = align_spreads(spark, *roots)
-        assert report.where("is_reversed").select("source", "season", "labels_at_stake").collect() == [("store", 2020, 1)]
+        found = align_spreads(spark, *roots).where("is_reversed")
+        assert found.select("source", "season", "labels_at_stake").collect() == [("store", 2020, 1)]
         assert lines(spark, roots[1]) == ([-3, -4, 1], [1, 2, -5])
     with pytest.raises(ValueError, match="must differ"):
         align_spreads(spark, roots[0], roots[0])
