@@ -36,11 +36,12 @@ def matchups(
     if player_weeks is not None and has_columns(player_weeks, FANTASY_FORM_INPUTS):
         team_games = with_fantasy_form(team_games, player_weeks)
     per_side = present(team_games, [*SIDE_FACTS, *TEAM_FORM.columns, *FANTASY_FORM.columns])
-    paired = (
-        team_games.selectExpr("game_id", "is_home", f"struct({', '.join(per_side)}) AS side")
-        .groupBy("game_id")
-        .agg(*named({"_home": "max_by(side, is_home)", "_away": "min_by(side, is_home)"}))
-    )
+    sided = {
+        f"{side}_{name}": f"max(if(is_home = {int(side == 'home')}, {name}, NULL))"
+        for name in per_side
+        for side in SIDES
+    }
+    paired = team_games.groupBy("game_id").agg(*named(sided))
 
     facts = with_outcomes(games).withColumnRenamed("temp", "temperature")
     own = present(facts, GAME_FACTS)
@@ -50,5 +51,4 @@ def matchups(
         key = ["game_id", "season", "week"]
         further = [quoted(name) for name in extras.columns if name not in (*own, *both_sides(*per_side))]
         facts = facts.join(extras.selectExpr(*key, *further), key, "left")
-    sided = (f"_{side}.{name} AS {side}_{name}" for name in per_side for side in SIDES)
     return facts.join(paired, "game_id").selectExpr(*own, *sided, *further)

@@ -15,6 +15,7 @@ from formbook.features.players import GAME_LOOKUP_INPUTS, PLAYER_PLAY_INPUTS, pl
 from formbook.features.teams import FANTASY_FORM_INPUTS, TEAM_PLAY_INPUTS, team_features
 from formbook.plans.inputs import Inputs, RawInputs
 from formbook.sources.schemas import ADVANCED_GAMES, PLAYS, SCHEDULES, WEEKLY_STATS
+from formbook.sources.scratch import checkpoint
 from formbook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -68,13 +69,14 @@ def write_matchups(
 
 
 def matchups_of(inputs: Inputs, team_games: DataFrame | None = None, extras: DataFrame | None = None) -> DataFrame:
-    """The matchup table as a plan, which computes the team features too unless they are given."""
-    return matchups(
-        inputs.cleaned(SCHEDULES),
-        _team_features_of(inputs) if team_games is None else team_games,
-        inputs.optional(WEEKLY_STATS, FANTASY_FORM_INPUTS),
-        extras,
-    )
+    """The matchup table as a plan, which computes the team features too unless they are given.
+
+    The plan reads the games in several places, so they are freed of repeats and cleaned once beforehand.
+    """
+    games = checkpoint(inputs.cleaned(SCHEDULES))
+    if team_games is None:
+        team_games = team_features(games, inputs.optional(PLAYS, TEAM_PLAY_INPUTS))
+    return matchups(games, team_games, inputs.optional(WEEKLY_STATS, FANTASY_FORM_INPUTS), extras)
 
 
 def written_team_features(store: Store) -> DataFrame | None:
