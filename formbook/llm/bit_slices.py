@@ -61,8 +61,8 @@ class BitSlices:
         bits = range(max(int(excess.max()).bit_length(), 1))
         return cls(ids[order], lowest, np.stack([_pack((excess >> bit & 1).astype(bool)) for bit in bits]))
 
-    def weighted_sums(self, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Each query's inner products as slices, lowest bit first, and the constant to add to what they spell.
+    def weighted_sums(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Each query's inner products as slices, lowest bit first, shifted by a constant so that none is negative.
 
         A set bit of a weight adds the attribute's slices, shifted. A negative weight takes them complemented.
         """
@@ -81,10 +81,14 @@ class BitSlices:
             shifted = [terms[place - shift][pick] for shift, pick in enumerate(picks) if 0 <= place - shift < bits]
             total, carries = _add(np.concatenate(shifted + carries))
             sums.append(total)
-        return sums, weights @ self.lowest + np.minimum(weights, 0).sum(axis=1) * (2**bits - 1)
+        return sums
+
+    def _constants(self, weights: np.ndarray) -> np.ndarray:
+        """What each query's inner products exceed its ``weighted_sums`` by."""
+        return weights @ self.lowest + np.minimum(weights, 0).sum(axis=1) * (2 ** len(self.slices) - 1)
 
     def _best(self, query_ids: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-        sums, constants = self.weighted_sums(weights)
+        sums = self.weighted_sums(weights)
         tied = _pack(self.ids != query_ids[:, None])
         above = np.zeros_like(tied)
         for bitmap in reversed(sums):
@@ -98,14 +102,15 @@ class BitSlices:
         admitted = expand(_count(tied))[1] < (k - _count(above))[tied_query]
         query, row = np.concatenate([np.nonzero(_unpack(above)), [tied_query[admitted], tied_row[admitted]]], axis=1)
         word, bit = row // 64, (row % 64).astype(np.uint64)
-        spelled = sum((bitmap[query, word] >> bit & 1).astype(np.int64) << place for place, bitmap in enumerate(sums))
-        return np.stack([query_ids[query], self.ids[row], spelled + constants[query]])
+        digits = np.stack([bitmap[query, word] >> bit & 1 for bitmap in sums], axis=1).astype(np.int64)
+        places = np.arange(len(sums))
+        if np.abs(digits @ 2.0**places + self._constants(weights.astype(float))[query]).max(initial=0) >= 2.0**63:
+            raise OverflowError("an inner product does not fit 64 bits; quantize with a smaller scale")
+        scores = (digits << places).sum(axis=1) + self._constants(weights)[query]
+        return np.stack([query_ids[query], self.ids[row], scores])
 
     def top(self, query_ids: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
         """Query ids, row ids and scores of each query's ``k`` best rows with another id, ties to the smaller id."""
-        reach = np.abs(weights).astype(float) @ (np.abs(self.lowest) + 2.0 ** len(self.slices))
-        if reach.max() >= 2.0**63:
-            raise OverflowError("the inner products may not fit 64 bits; quantize with a smaller scale")
         step = max(_WORDS_PER_STEP // self.slices.shape[2], 1)
         parts = (slice(first, first + step) for first in range(0, len(weights), step))
         return np.concatenate([self._best(query_ids[part], weights[part], k) for part in parts], axis=1)

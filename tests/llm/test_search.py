@@ -40,6 +40,12 @@ def test_bitmap_arithmetic_finds_the_exact_top_rows_among_many_ties(rows, width,
     assert sorted(found.T.tolist()) == sorted([query, other, score] for query, _, other, score in expected)
 
 
+def test_scores_just_within_64_bits_are_exact():
+    ids, vectors = np.arange(3), np.array([[2**31, -(2**31)], [-(2**31), 2**30], [2**31, 3]])
+    found = BitSlices.build(ids, vectors).top(ids[:1], vectors[:1], 2)
+    assert sorted(found[2].tolist()) == [-(2**62) - 2**61, 2**62 - 3 * 2**31]
+
+
 def test_scores_beyond_64_bits_are_an_error():
     ids, vectors = np.arange(2), np.full((2, 4), 2**31)
     with pytest.raises(OverflowError):
