@@ -30,6 +30,9 @@ from formbook.llm.words import LARGE_SLICE_BYTES, count_words, split_words, text
 END, RARE, FIRST_WORD = 0, 1, 2
 """The codes of the end token, of the class of rare words, and of the most frequent word."""
 
+LONGEST_FREQUENT_WORD = 64
+"""A word of more bytes belongs to the rare class however often it occurs, so the broadcast has a bound in bytes."""
+
 _SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double, rare array<string>"
 
 
@@ -94,7 +97,8 @@ def _vocabulary(texts: DataFrame, frequent_words: int) -> Vocabulary:
     spectrum = word_counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     levels, sizes = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
     lowest = int(levels[bounds_of(sizes)[:-1] < frequent_words].min(initial=np.iinfo(np.int64).max))
-    top = word_counts.where(F.col("n") > (lowest if sizes.sum() > frequent_words else 0)).toArrow()
+    is_frequent = F.col("n") > (lowest if sizes.sum() > frequent_words else 0)
+    top = word_counts.where(is_frequent & (F.octet_length("word") <= LONGEST_FREQUENT_WORD)).toArrow()
     top = top.sort_by([("n", "descending"), ("word", "ascending")])
     ends, frequent = texts.count(), top["n"].to_numpy()
     counts = np.concatenate([[ends, levels @ sizes - frequent.sum()], frequent])
