@@ -41,7 +41,8 @@ def _contracted(edges: DataFrame, edges_per_step: int) -> DataFrame:
                 yield pa.record_batch(list(done[:, ~unfinished]), ["node", "parent"])
         yield pa.record_batch(list(stars(np.concatenate(held, axis=1))), ["node", "parent"])
 
-    return edges.mapInArrow(contract, EDGE_SCHEMA)
+    # Sorting keeps a node's edges together, and makes a repeated task give the same edges as its lost first attempt.
+    return edges.sortWithinPartitions("node", "parent").mapInArrow(contract, EDGE_SCHEMA)
 
 
 def connected_components(links: DataFrame, edges_per_step: int = EDGES_PER_STEP) -> DataFrame:
@@ -55,13 +56,12 @@ def connected_components(links: DataFrame, edges_per_step: int = EDGES_PER_STEP)
     edges = links.toDF("node", "parent").where(node != parent).select(node.cast("long"), parent.cast("long"))
     edges = _contracted(edges, edges_per_step)
     while True:
-        forest = checkpoint(_contracted(edges.repartition(node).sortWithinPartitions(node), edges_per_step))
+        forest = checkpoint(_contracted(edges.repartition(node), edges_per_step))
         as_child = F.struct(node.alias("parent"), parent.alias("above"))
         as_parent = F.struct(parent.alias("parent"), F.lit(None).cast("long").alias("above"))
         mentions = forest.select(F.inline(F.array(as_child, as_parent))).groupBy("parent")
         roles = mentions.agg(F.min("above").alias("above"), F.count("*").alias("mentions"))
-        unsettled = roles.where(F.col("above").isNotNull() & (F.col("mentions") > 1)).drop("mentions")
-        unsettled = checkpoint(unsettled)
+        unsettled = checkpoint(roles.where(F.col("above").isNotNull() & (F.col("mentions") > 1)).drop("mentions"))
         if unsettled.isEmpty():
             return forest.toDF("node", "component")
         edges = forest.join(unsettled, "parent", "left").select(node, F.coalesce("above", "parent").alias("parent"))
