@@ -1,5 +1,7 @@
 """Ready-made corpus queries: functions of ``(spark, data_dir)`` that apply one operator to a whole table."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from formbook.llm.url_filter import ALLOW, BLOCK, Rule, host_links, judge_urls
 from formbook.llm.vocabularies import tokenizer_file
 from formbook.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 SHARDS = 16
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -34,7 +38,10 @@ TRIAL_SECRET = "public trial secret"
 
 def pseudonym_secret(spark: SparkSession) -> str:
     """The session's secret. Without one, a public trial secret applies, whose pseudonyms anyone can reverse."""
-    return spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set, so anyone can reverse the pseudonyms", SECRET_SETTING)
+    return secret or TRIAL_SECRET
 
 
 def _in_fold(folds: int, fold: int) -> Column:
