@@ -5,6 +5,7 @@ same from the blocked hosts against links (Krishnan and Raj, 2006): linking to a
 from one is not. Everything here is built-in Spark functions.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,9 @@ from formbook.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
+ARCS_PER_TASK = 250_000
+"""The host graph is far smaller than its pages, so its steps get tasks by its own size, not by the session's."""
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
 
@@ -115,12 +119,16 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     keys = ["trusted", "host"]
     transitions = _transitions(links, settings.damping)
     distinct_seeds = seeds.select(*keys).dropna().where(F.col("host") != "").distinct()
-    scores = restarts = checkpoint(distinct_seeds.withColumn("score", F.lit(1.0 - settings.damping)))
+    restarts = checkpoint(distinct_seeds.withColumn("score", F.lit(1.0 - settings.damping)))
+    tasks = max(math.ceil((transitions.count() + restarts.count()) / ARCS_PER_TASK), 1)
+    transitions = checkpoint(transitions.repartition(tasks))
+    scores = restarts = checkpoint(restarts.repartition(tasks))
     for _ in range(settings.steps):
         passed_on = transitions.join(scores, keys).select(
             "trusted", F.col("heir").alias("host"), (F.col("score") * F.col("share")).alias("score")
         )
-        scores = checkpoint(passed_on.unionByName(restarts).groupBy(*keys).agg(F.sum("score").alias("score")))
+        received = passed_on.unionByName(restarts).coalesce(tasks).groupBy(*keys).agg(F.sum("score").alias("score"))
+        scores = checkpoint(received.coalesce(tasks))
 
     # Rounding keeps the order of additions from deciding between equal trust and distrust.
     trust, distrust = (
