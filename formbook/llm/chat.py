@@ -79,7 +79,7 @@ def rotate_perspectives(
 
     A conversation of more than ``max_turns`` turns is cut into consecutive parts, each rendered for those who speak
     in it, so no turn is lost and no task holds a whole conversation. Texts are never cut. System messages appear in
-    every sample, outside the mask; a part with nothing else gives one row with a null speaker and no spans.
+    every sample of their part, outside the mask; a part with nothing else gives one row with a null speaker.
 
     Turns are ordered by number, nulls first, and ties by speaker and text. A repeated row is a repeated message.
     A null text is empty, a null speaker is ``unknown``, and the rows without an id are one conversation. Other columns

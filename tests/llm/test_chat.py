@@ -1,4 +1,4 @@
-"""Perspective rotation. All speakers and turns are made up for the tests."""
+"""Perspective rotation on dialogues worked by hand, and a round trip through the masks."""
 
 import re
 
@@ -8,6 +8,7 @@ from formbook.llm.chat import rotate_perspectives
 from formbook.llm.queries import chat_samples
 from tests.llm.helpers import plan_of
 
+# All speakers and turns below are made up for the tests.
 SCHEMA = "conv_id long, turn long, role string, text string"
 
 

@@ -1,4 +1,4 @@
-"""Pseudonyms by round trips and independent validators. Every number, address and secret is made up for the tests."""
+"""Pseudonyms by round trips and independent validators."""
 
 import ipaddress
 import re
@@ -14,6 +14,7 @@ from formbook.llm.queries import SECRET_SETTING, pseudonymized_documents
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import documents, plan_of, prose
 
+# The secret and every number and address here are made up for the tests.
 SECRET = "made-up secret"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"],
