@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.operators.columns import named, present, with_sql_columns
+from formbook.operators.merge import only_keys, without_keys
 from formbook.operators.ranking import top_rows
 from formbook.settings import FORM_WINDOWS
-from formbook.sources.scratch import checkpoint
+from formbook.sources.scratch import checkpoint, staged
 
 MAX_SERIES_ROWS = 200_000
 """The longest series that one task is left to work through alone."""
@@ -88,18 +89,26 @@ def lagged_means_of_any_length(
 ) -> DataFrame:
     """``lagged_means`` for tables in which one series may hold a large share of all rows.
 
-    The series are counted first. If one is longer than ``max_series_rows``, the table is cut into
-    sorted blocks of about that size, wherever the cuts fall, and each block borrows the few rows that
-    precede it. The result is the same either way.
+    The series are counted first. Those longer than ``max_series_rows`` are cut into sorted blocks of about that
+    size, wherever the cuts fall, and each block borrows the few rows that precede it. The others are one block
+    each. The result is the same either way.
     """
-    longest, total = rows.groupBy(*keys).count().selectExpr("max(count)", "sum(count)").first()
-    if longest is None or longest <= max_series_rows:
+
+    def long_series(table: DataFrame) -> DataFrame:
+        return table.groupBy(*keys).count().where(F.col("count") > max_series_rows)
+
+    long_rows = long_series(rows).selectExpr("sum(count)").first()[0]
+    if not long_rows:
         return lagged_means(rows, keys, order, form)
 
-    ranges = rows.repartitionByRange(math.ceil(total / max_series_rows), *keys, *map(F.asc_nulls_last, order))
+    rows = staged(rows, "series")
+    long = checkpoint(long_series(rows))
+    short = without_keys(rows, long, keys).withColumns({"_block": F.lit(-1), "_borrowed": F.lit(False)})
+    cuts = math.ceil(long_rows / max_series_rows)
+    ranges = only_keys(rows, long, keys).repartitionByRange(cuts, *keys, *map(F.asc_nulls_last, order))
     # The cuts come from a sample, so they must be fixed before the blocks are read twice.
-    blocks = checkpoint(ranges.withColumns({"_block": F.spark_partition_id(), "_borrowed": F.lit(False)}))
-    padded = blocks.unionByName(_borrowed_rows(blocks, keys, order, max(form.windows)))
+    blocks = staged(ranges.withColumns({"_block": F.spark_partition_id(), "_borrowed": F.lit(False)}), "blocks")
+    padded = blocks.unionByName(_borrowed_rows(blocks, keys, order, max(form.windows))).unionByName(short)
     return lagged_means(padded, [*keys, "_block"], order, form).where("NOT _borrowed").drop("_block", "_borrowed")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.features.cleaning import clean_plays, clean_schedules, clean_weekly_stats
 from formbook.operators.columns import ensure_columns, present, select_named
 from formbook.sources.schemas import PLAYS, SCHEDULE_DATA, SCHEDULES, WEEKLY_STATS, Table, ddl
-from formbook.sources.store import Store, in_partitions, no_rows
+from formbook.sources.store import Store, no_rows
 
 CLEANERS = {SCHEDULES.name: clean_schedules, WEEKLY_STATS.name: clean_weekly_stats, PLAYS.name: clean_plays}
 
@@ -97,8 +97,8 @@ class SeasonInputs(RawInputs):
         self.unique = unique
 
     def _open(self, table: Table) -> DataFrame:
-        stored = self.store.read(table) if self.store.exists(table.name) else self._empty(table)
-        rows = ensure_columns(in_partitions(stored, self.seasons), table.columns)
+        stored = self.store.read(table, self.seasons) if self.store.exists(table.name) else self._empty(table)
+        rows = ensure_columns(stored, table.columns)
         return select_named(rows, dict.fromkeys([*table.columns, *rows.columns]))
 
     def distinct(self, table: Table, columns: Iterable[str] | None = None) -> DataFrame:

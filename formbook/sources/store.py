@@ -67,19 +67,28 @@ class Store:
         """Text that changes when the table does."""
         return f"{self.path(name)}: {self.folder.signature(f'{name}.parquet')}"
 
-    def read(self, table: Table) -> DataFrame:
-        """Read an input in its declared schema. Its seasons may differ in columns and types."""
+    def read(self, table: Table, seasons: Sequence[int] | None = None) -> DataFrame:
+        """Read an input in its declared schema. Its seasons may differ in columns and types.
+
+        Finding that out takes a look at each file's footer. Given ``seasons``, no other season's files are opened.
+        """
+        path = self.path(table.name)
+        chosen = self._season_folders(table.name, seasons) if seasons else []
         reader = self.spark.read.option("mergeSchema", True)
         try:
-            return table.conform(reader.parquet(self.path(table.name)))
+            rows = table.conform(reader.option("basePath", path).parquet(*chosen) if chosen else reader.parquet(path))
         except Py4JJavaError as error:
-            seasons = self.folder.partitions(f"{table.name}.parquet", SEASON)
-            if "CANNOT_MERGE_SCHEMAS" not in str(error) or not seasons:
+            folders = chosen or self._season_folders(table.name)
+            if "CANNOT_MERGE_SCHEMAS" not in str(error) or not folders:
                 raise
-        reader = reader.option("basePath", self.path(table.name))
-        return union_by_name(
-            table.conform(reader.parquet(f"{self.path(table.name)}/{SEASON}={season}")) for season in seasons
-        )
+            rows = union_by_name(table.conform(reader.option("basePath", path).parquet(folder)) for folder in folders)
+        return rows if seasons is None else in_partitions(rows, seasons)
+
+    def _season_folders(self, name: str, seasons: Sequence[int] | None = None) -> list[str]:
+        if not (self.folder.first_entry(f"{name}.parquet") or "").startswith(f"{SEASON}="):
+            return []
+        stored = self.folder.partitions(f"{name}.parquet", SEASON)
+        return [f"{self.path(name)}/{SEASON}={season}" for season in stored if seasons is None or season in seasons]
 
     def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table as a job wrote it.

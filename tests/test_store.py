@@ -37,6 +37,14 @@ def test_seasons_with_unlike_columns_and_types_are_united(spark, tmp_path):
     assert [tuple(row) for row in found] == [(2019, 3, None, 1), (2020, None, 4, 2.5), (2021, 7, None, None)]
 
 
+def test_reading_some_seasons_opens_no_file_of_another(spark, tmp_path):
+    write_season(tmp_path, 2019, carries=[3])
+    write_season(tmp_path, 2020, carries=[4])
+    # Made up for the test: a file that fails if anything opens it.
+    (tmp_path / "weekly_stats.parquet/season=2019/part.parquet").write_text("not Parquet at all")
+    assert column(Store(spark, str(tmp_path)).read(WEEKLY_STATS, [2020, 2021]), "carries", by="season") == [4]
+
+
 def test_a_missing_required_column_is_named(spark, tmp_path):
     write_table(tmp_path, WEEKLY_STATS, [player_week(1)], without=["week"])
     with pytest.raises(MissingColumnsError, match="weekly_stats lacks required columns: week"):
