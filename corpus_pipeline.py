@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.llm.decontamination import drop_contaminated
-from formbook.llm.frames import staged
 from formbook.llm.language import fit_languages, keep_identified
 from formbook.llm.near_duplicates import drop_near_duplicates
 from formbook.llm.packing import decompose
 from formbook.llm.pseudonyms import pseudonymize
 from formbook.llm.queries import END_ID, LANGUAGE_VOCABULARY, PACKING_TOKENIZER, pseudonym_secret
 from formbook.llm.vocabularies import tokenizer_file
+from formbook.sources.scratch import staged
 from formbook.sources.store import Store
 
 
