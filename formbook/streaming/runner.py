@@ -54,10 +54,13 @@ class StreamJob:
             rows = rows.exceptAll(self.store.spark.read.schema(rows.schema).parquet(*paths))
 
         slice_number = _slice_number(rows, batches)
-        for number in range(batches):
-            folder = f"{landing}/{delivery}-{number}"
-            if not self.store.folder.exists(f"{folder}/_SUCCESS"):
-                rows.where(slice_number == number).write.mode("overwrite").parquet(f"{self.store.root}/{folder}")
+        folders = {number: f"{landing}/{delivery}-{number}" for number in range(batches)}
+        missing = [number for number, folder in folders.items() if not self.store.folder.exists(f"{folder}/_SUCCESS")]
+        # A half-written slice is always replaced before the stream next looks for files.
+        for number in missing:
+            rows.where(slice_number == number).write.mode("overwrite").parquet(f"{self.store.root}/{folders[number]}")
+            self.start(f"{self.store.root}/{landing}/*").awaitTermination()
+        if not missing:
             self.start(f"{self.store.root}/{landing}/*").awaitTermination()
         return self.result()
 
