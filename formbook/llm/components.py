@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.sources.scratch import checkpoint
+from formbook.sources.scratch import staged
 
 EDGES_PER_STEP = 1 << 20
 """How many edges a task holds in memory, however large its partition is."""
@@ -45,23 +45,23 @@ def _contracted(edges: DataFrame, edges_per_step: int) -> DataFrame:
     return edges.sortWithinPartitions("node", "parent").mapInArrow(contract, EDGE_SCHEMA)
 
 
-def connected_components(links: DataFrame, edges_per_step: int = EDGES_PER_STEP) -> DataFrame:
+def connected_components(links: DataFrame, max_tasks: int, edges_per_step: int = EDGES_PER_STEP) -> DataFrame:
     """``node`` and ``component``, the smallest node that it can reach, for all nodes but these smallest ones.
 
     ``links`` has two integer columns. Direction and repeats don't matter; loops and links with a null don't count.
     A hub never meets its edges in one task: contraction leaves it one edge per step to a smaller node, and the edges
-    from larger nodes are partitioned by those.
+    from larger nodes are partitioned by those. The more edges each of the ``max_tasks`` sees, the fewer steps it takes.
     """
     node, parent = F.col("node"), F.col("parent")
     edges = links.toDF("node", "parent").where(node != parent).select(node.cast("long"), parent.cast("long"))
     edges = _contracted(edges, edges_per_step)
     while True:
-        forest = checkpoint(_contracted(edges.repartition(node), edges_per_step))
+        forest = staged(_contracted(edges.repartition(node).coalesce(max_tasks), edges_per_step), "forest")
         as_child = F.struct(node.alias("parent"), parent.alias("above"))
         as_parent = F.struct(parent.alias("parent"), F.lit(None).cast("long").alias("above"))
         mentions = forest.select(F.inline(F.array(as_child, as_parent))).groupBy("parent")
         roles = mentions.agg(F.min("above").alias("above"), F.count("*").alias("mentions"))
-        unsettled = checkpoint(roles.where(F.col("above").isNotNull() & (F.col("mentions") > 1)).drop("mentions"))
+        unsettled = staged(roles.where("above IS NOT NULL AND mentions > 1").coalesce(max_tasks), "unsettled")
         if unsettled.isEmpty():
             return forest.toDF("node", "component")
         edges = forest.join(unsettled, "parent", "left").select(node, F.coalesce("above", "parent").alias("parent"))

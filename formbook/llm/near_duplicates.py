@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from formbook.llm.arrays import to_lists
 from formbook.llm.components import EDGE_SCHEMA, connected_components, stars
-from formbook.llm.frames import broadcast_if_small, map_texts, spare_names, staged
+from formbook.llm.frames import broadcast_if_small, map_texts, spare_names
 from formbook.llm.minhash import SKETCH_TYPE, TensoredBanding, overlaps
 from formbook.llm.words import SMALL_SLICE_BYTES, shingle_sets
+from formbook.operators.merge import with_lookup
+from formbook.sources.scratch import staged
 
 
 @dataclass(frozen=True)
@@ -43,21 +45,35 @@ class NearCopies:
         return 100 * shared >= self.percent * (both_sizes - shared)
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Workspace:
+    """Stores intermediate tables. They are smaller than the corpus, so they need no more ``tasks`` than it took."""
+
+    tasks: int
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        return staged(rows.coalesce(self.tasks), label)
+
+    def side(self, narrow_rows: DataFrame) -> DataFrame:
+        return broadcast_if_small(narrow_rows.coalesce(self.tasks))
+
+
+def _copies(sketches: DataFrame, work: _Workspace) -> DataFrame:
     """``id`` and ``first``, the smallest id with the same set. Such first documents keep ``size`` and ``halves``."""
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
-    with_first = linkable.join(linkable.groupBy("digest").agg(F.min("id").alias("first")), "digest")
+    with_first = with_lookup(linkable, linkable.groupBy("digest").agg(F.min("id").alias("first")), ["digest"])
     halves = F.when(F.col("id") == F.col("first"), F.col("halves"))
-    return staged(with_first.select("id", "first", "size", halves.alias("halves")), "copies")
+    return work.table(with_first.select("id", "first", "size", halves.alias("halves")), "copies")
 
 
 def _shared(members: DataFrame, among: str, *facts: Column) -> DataFrame:
     """The members of those keys that have several values of ``among``, with aggregated facts of their key."""
     keys = members.groupBy("key").agg((F.min(among) < F.max(among)).alias("shared"), *facts)
-    return members.join(keys.where("shared").drop("shared"), "key")
+    # Unlike a plain join with this aggregate, a look-up lets adaptive execution split a hot key.
+    return with_lookup(members, keys.where("shared"), ["key"]).where("shared").drop("shared")
 
 
-def _buckets(originals: DataFrame) -> DataFrame:
+def _buckets(originals: DataFrame, work: _Workspace) -> DataFrame:
     """``key``, ``id``, ``size`` and ``pivot``, the bucket's smallest id, for all buckets of two or more.
 
     A table key can only be shared if both its halves are, so most documents never form one.
@@ -67,19 +83,19 @@ def _buckets(originals: DataFrame) -> DataFrame:
     firsts = held.select("*", F.posexplode("halves").alias("place", "one"))
     pairs = firsts.select("id", "size", "one", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))))
     keyed = pairs.select(F.xxhash64("one", "col").alias("key"), "id", "size")
-    return staged(_shared(keyed, "id", F.min("id").alias("pivot")), "buckets")
+    return work.table(_shared(keyed, "id", F.min("id").alias("pivot")), "buckets")
 
 
-def _sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+def _sets(texts: DataFrame, ids: DataFrame, shingle_words: int, work: _Workspace) -> DataFrame:
     """``id`` and ``shingles`` of the listed documents. Hashing a few again is cheaper than storing all sets."""
 
     def as_lists(batch: pa.Array) -> pa.Array:
         shingles, bounds = shingle_sets(batch, shingle_words)
         return to_lists(shingles.view(np.int64), bounds)
 
-    wanted = texts.join(broadcast_if_small(ids), "id", "left_semi").distinct()
+    wanted = texts.join(work.side(ids), "id", "left_semi").distinct()
     shingles = map_texts(F.col("text"), lambda: as_lists, "array<long>", SMALL_SLICE_BYTES)
-    return staged(wanted.select("id", shingles.alias("shingles")), "shingles")
+    return work.table(wanted.select("id", shingles.alias("shingles")), "shingles")
 
 
 def _pivot_links(buckets: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
@@ -94,29 +110,29 @@ def _pivot_links(buckets: DataFrame, sets: DataFrame, rule: NearCopies) -> DataF
     return pairs.select("id", F.when(rule.similar(shared, both_sizes), F.col("pivot")).alias("pivot"))
 
 
-def _doubtful(buckets: DataFrame, labels: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
+def _doubtful(buckets: DataFrame, labels: DataFrame, sets: DataFrame, rule: NearCopies, work: _Workspace) -> DataFrame:
     """``id``, ``component`` and ``pivot`` of the bucket members that may still link to another component."""
     labelled = buckets.join(labels.toDF("id", "component"), "id", "left")
     members = labelled.select("key", "id", "size", F.coalesce("component", "id").alias("component"))
-    members = staged(_shared(members, "component", F.min("size").alias("smallest")), "mixed-buckets")
+    members = work.table(_shared(members, "component", F.min("size").alias("smallest")), "mixed-buckets")
 
-    owners = sets.join(broadcast_if_small(members.select("id", "component").distinct()), "id")
+    owners = sets.join(work.side(members.select("id", "component").distinct()), "id")
     foreign = _shared(owners.select("id", "component", F.explode("shingles").alias("key")), "component")
     members = members.join(foreign.groupBy("id").agg(F.count("*").alias("foreign")), "id")
     # The best partner possible holds all these shingles and is as small as they and the bucket allow.
     hopeful = members.where(rule.similar(F.col("foreign"), F.col("size") + F.greatest("foreign", "smallest")))
     doubtful = _shared(hopeful.select("key", "id", "component"), "component", F.min("id").alias("pivot"))
-    return staged(doubtful.select("id", "component", "pivot").distinct(), "doubtful")
+    return work.table(doubtful.select("id", "component", "pivot").distinct(), "doubtful")
 
 
-def _tiles(doubtful: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(doubtful: DataFrame, sets: DataFrame, block_shingles: int, work: _Workspace) -> DataFrame:
     """Deal the sets of each area, a cluster of overlapping buckets, into blocks, and copy each block to its tiles.
 
     The area's heaviest component gets the last blocks, which need not meet each other.
     """
-    areas = connected_components(doubtful.select("id", "pivot")).toDF("id", "area")
+    areas = connected_components(doubtful.select("id", "pivot"), work.tasks).toDF("id", "area")
     members = doubtful.select("id", "component").distinct().join(areas, "id", "left")
-    members = sets.join(broadcast_if_small(members.withColumn("area", F.coalesce("area", "id"))), "id")
+    members = sets.join(work.side(members.withColumn("area", F.coalesce("area", "id"))), "id")
     # Counting a small set as a larger one also bounds the number of sets in a block.
     load = F.sum(F.greatest(F.size("shingles"), F.lit(block_shingles**0.5))) / block_shingles
     loads = members.groupBy("area", "component").agg(load.alias("load")).groupBy("area")
@@ -128,7 +144,7 @@ def _tiles(doubtful: DataFrame, sets: DataFrame, block_shingles: int) -> DataFra
     in_main, others, scatter = F.col("component") == F.col("main"), F.col("other_blocks"), F.xxhash64("id", "shingles")
     block = F.when(in_main, others + F.pmod(scatter, "main_blocks")).otherwise(F.pmod(scatter, others))
     partners = F.sequence(F.lit(0).cast("long"), F.when(in_main, others).otherwise(others + F.col("main_blocks")) - 1)
-    dealt = members.join(broadcast_if_small(plans), "area").withColumn("block", block)
+    dealt = members.join(work.side(plans), "area").withColumn("block", block)
     copied = dealt.select("area", "component", "shingles", "block", F.explode(partners).alias("partner"))
     return copied.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
@@ -167,13 +183,15 @@ def near_duplicate_groups(
 
     sketched = texts.select("id", map_texts(F.col("text"), lambda: sketch, SKETCH_TYPE, SMALL_SLICE_BYTES).alias("set"))
     sketches = staged(sketched.select("id", "set.*"), "sketches")
-    copies = _copies(sketches)
-    buckets = _buckets(copies.where(F.col("id") == F.col("first")))
-    sets = _sets(texts, buckets.select("id").distinct(), rule.shingle_words)
-
-    early_labels = connected_components(staged(_pivot_links(buckets, sets, rule), "links"))
-    tiles = _tiles(_doubtful(buckets, early_labels, sets, rule), sets, rule.block_shingles)
-    labels = connected_components(_tile_links(tiles, rule).union(early_labels).union(copies.select("id", "first")))
+    work = _Workspace(max(len(sketches.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism))
+    copies = _copies(sketches, work)
+    buckets = _buckets(copies.where(F.col("id") == F.col("first")), work)
+    sets = _sets(texts, buckets.select("id").distinct(), rule.shingle_words, work)
+
+    early_labels = connected_components(work.table(_pivot_links(buckets, sets, rule), "links"), work.tasks)
+    tiles = _tiles(_doubtful(buckets, early_labels, sets, rule, work), sets, rule.block_shingles, work)
+    links = work.table(_tile_links(tiles, rule), "links").union(early_labels).union(copies.select("id", "first"))
+    labels = connected_components(links, work.tasks)
 
     return sketches.join(labels.toDF("id", "component"), "id", "left").select(
         F.col("id").alias("doc_id"),

@@ -60,7 +60,7 @@ def test_components_of_a_long_path_and_a_hub_are_found_across_tasks(spark):
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 500)), (900, 901), (901, 900)]
     edges = session.createDataFrame([*links, (7, 7), (8, None)], "one long, other long")
     expected = plain_components({node for link in links for node in link}, links)
-    found = connected_components(edges, edges_per_step=16).collect()
+    found = connected_components(edges, max_tasks=3, edges_per_step=16).collect()
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
