@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.frames import join_back, spare_names
+from formbook.llm.frames import spare_names
+from formbook.operators.merge import with_lookup
 from formbook.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -106,7 +107,7 @@ def _transitions(links: DataFrame, damping: float) -> DataFrame:
     against = F.struct(F.lit(False).alias("trusted"), target.alias("host"), source.alias("heir"))
     arcs = checkpoint(edges).select(F.inline(F.array(along, against)))
     shares = arcs.groupBy("trusted", "host").agg((damping / F.count("*")).alias("share"))
-    return checkpoint(join_back(arcs, shares, ["trusted", "host"]))
+    return checkpoint(with_lookup(arcs, shares, ["trusted", "host"]))
 
 
 def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
@@ -159,11 +160,10 @@ def judge_urls(
     seeds = seeds_from_rules(ruled)
     if more_seeds is not None:
         seeds = seeds.unionByName(more_seeds.select("host", "trusted"))
-    known_host, standing = spare_names("host", "standing")
-    reputation = host_reputation(links, seeds, settings).select(
-        F.col("host").alias(known_host), F.struct("trust", "distrust", "blocked").alias(standing)
-    )
-    judged = join_back(ruled, reputation, F.col("host") == F.col(known_host), "left")
+    (standing,) = spare_names("standing")
+    reputation = host_reputation(links, seeds, settings)
+    by_host = reputation.select("host", F.struct("trust", "distrust", "blocked").alias(standing))
+    judged = with_lookup(ruled, by_host, ["host"])
     verdict = F.coalesce("verdict", F.when(F.col(standing).blocked, BLOCK).otherwise(ALLOW))
     scores = {name: F.coalesce(F.col(standing)[name], F.lit(0.0)) for name in ("trust", "distrust")}
-    return judged.withColumns({"verdict": verdict, **scores}).drop(known_host, standing)
+    return judged.withColumns({"verdict": verdict, **scores}).drop(standing)
