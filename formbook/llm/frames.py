@@ -6,18 +6,21 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formbook.llm.arrays import to_binary, to_bytes
-from formbook.llm.words import text_slices
-from formbook.sources.scratch import checkpoint, new_folder
+from formbook.llm.words import LARGE_SLICE_BYTES, text_slices
+from formbook.sources.scratch import checkpoint, staged
 
 BROADCAST_ROWS = 500_000
 """The most rows of a few numbers each that are ever broadcast: some tens of megabytes."""
 
 _ARRAY_CHUNKS = 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Batches = Iterator[pa.RecordBatch]
 TextKernel = Callable[[pa.Array], pa.Array]
 
 
@@ -26,32 +29,38 @@ def spare_names(*labels: str) -> list[str]:
     return [f"{label}_{uuid4().hex[:12]}" for label in labels]
 
 
-def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into Parquet in the shared folder: smaller than a checkpoint, and readers can prune it."""
-    path = new_folder(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     """Compute the side of a join and count it: a small one is broadcast, and a large one left to a shuffle."""
-    rows = checkpoint(narrow_rows)
+    rows = staged(narrow_rows, "side")
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
-    """Join rows, of which one key may hold any share, to an aggregate over that key.
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, make an Arrow batch one slice. Executors buffer them off the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, LARGE_SLICE_BYTES)
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle. So the
-    aggregate is checkpointed, which keeps it out of the join's stage.
-    """
-    return rows.join(checkpoint(per_key), on, how)
+
+def _release_memory() -> None:
+    """Hand freed memory back. A worker is kept for later tasks, and would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a task that needs much memory while it runs, and should keep none afterwards."""
+
+    def releasing(batches: Batches) -> Batches:
+        yield from task(batches)
+        _release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(releasing, schema)
 
 
 def map_texts(text: Column, make_kernel: Callable[[], TextKernel], result_type: str, slice_bytes: int) -> Column:
     """One value per text, from a kernel that each task makes once and feeds slices of about ``slice_bytes``."""
 
-    @F.arrow_udf(result_type)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for texts in batches:
@@ -59,25 +68,31 @@ def map_texts(text: Column, make_kernel: Callable[[], TextKernel], result_type:
             for part in text_slices(texts, slice_bytes):
                 yield kernel(texts[part])
 
+    @F.arrow_udf(result_type)
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from over_slices(batches)
+        _release_memory()
+
+    _limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every filter that reads its result.
-    return over_slices.asNondeterministic()(text.cast("string"))
+    return per_text.asNondeterministic()(text.cast("string"))
 
 
 def sum_over_partitions(
     rows: DataFrame,
-    array_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    array_of: Callable[[Batches], np.ndarray],
     shape: tuple[int, ...],
     wire_type: type = np.float64,
 ) -> np.ndarray:
     """The sum of one array per partition. Chunks of them are added up by a shuffle, so only one array comes back."""
 
-    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunked(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
             values, chunks = array_of(chain([first], batches)).astype(wire_type).ravel(), np.arange(_ARRAY_CHUNKS + 1)
             bounds = chunks * len(values) // _ARRAY_CHUNKS
             yield pa.record_batch({"chunk": chunks[:-1], "values": to_binary(values, bounds)})
 
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(batches: Batches) -> Batches:
         sums = {}
         for batch in batches:
             for chunk, values in zip(batch["chunk"].to_pylist(), batch["values"]):
@@ -86,7 +101,8 @@ def sum_over_partitions(
             yield pa.record_batch({"chunk": list(sums), "values": [total.tobytes() for total in sums.values()]})
 
     schema = "chunk long, values binary"
-    summed = rows.mapInArrow(chunked, schema).repartition("chunk").mapInArrow(added, schema).toArrow().sort_by("chunk")
+    by_chunk = map_batches(rows, chunked, schema).repartition("chunk")
+    summed = by_chunk.mapInArrow(added, schema).toArrow().sort_by("chunk")
     return to_bytes(summed["values"].combine_chunks())[0].view(float).reshape(shape) if len(summed) else np.zeros(shape)
 
 

@@ -6,6 +6,7 @@ words, so the sum over a text's segmentations is the product of its words' sums,
 need the forward algorithm only once per distinct word.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.llm.arrays import row_sums
-from formbook.llm.frames import map_texts, spare_names
+from formbook.llm.frames import Batches, TextKernel, map_batches, map_texts, spare_names
 from formbook.llm.lattice import Lattice, build_trie
 from formbook.llm.vocabularies import read_pieces
-from formbook.llm.words import LARGE_SLICE_BYTES, count_words, index_words, text_slices
+from formbook.llm.words import LARGE_SLICE_BYTES, WordMemo, count_words, index_words, text_slices
 from formbook.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -28,8 +29,10 @@ UNDETERMINED = "und"
 SMOOTHING = 1e-3
 """The share of each language's probability that is spread evenly over the vocabulary."""
 
+REMEMBERED_SCORES = 1 << 22
+"""How many scores of a word in a language a task keeps before it starts afresh."""
+
 _LATTICE_BYTES = 1 << 16
-_LANGUAGES_PER_SWEEP = 16
 
 
 @dataclass(frozen=True)
@@ -46,32 +49,33 @@ def _spelled(words: pa.Array) -> pa.Array:
     return pc.utf8_replace_slice(pc.utf8_lower(words), 0, 0, " ")
 
 
-def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_language(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         for language in batch["language"].unique():
-            for words, counts in count_words(batch["text"].filter(pc.equal(batch["language"], language))):
-                yield pa.record_batch(
-                    {"language": pa.repeat(language, len(words)), "word": _spelled(words), "n": counts}
-                )
+            yield language.as_py(), batch.filter(pc.equal(batch["language"], language))
+
+
+def _count_by_language(batches: Batches) -> Batches:
+    for language, words, counts in count_words((name, own["text"]) for name, own in _by_language(batches)):
+        yield pa.record_batch({"language": pa.repeat(language, len(words)), "word": _spelled(words), "n": counts})
 
 
 def _reestimate(word_counts: DataFrame, languages: list[str], trie: Broadcast, log_pieces: np.ndarray) -> np.ndarray:
     """One step of expectation-maximization over all words. Only a number per language and piece comes back."""
     current = word_counts.sparkSession.sparkContext.broadcast(log_pieces)
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expect(batches: Batches) -> Batches:
         uses = np.zeros(current.value.shape)
-        for batch in batches:
-            for language in batch["language"].unique():
-                column, own = languages.index(language.as_py()), batch.filter(pc.equal(batch["language"], language))
-                for part in text_slices(own["word"], _LATTICE_BYTES):
-                    lattice = Lattice(own["word"][part], trie.value)
-                    model = np.ascontiguousarray(current.value[:, column])
-                    uses[:, column] += lattice.expected_counts(model, own["n"][part].to_numpy())
+        for language, own in _by_language(batches):
+            column = languages.index(language)
+            model = np.ascontiguousarray(current.value[:, column])
+            for part in text_slices(own["word"], _LATTICE_BYTES):
+                lattice = Lattice(own["word"][part], trie.value)
+                uses[:, column] += lattice.expected_counts(model, own["n"][part].to_numpy())
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.flat[cells]})
 
-    expected = word_counts.mapInArrow(expect, "cell long, uses double")
+    expected = map_batches(word_counts, expect, "cell long, uses double")
     summed = expected.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     current.unpersist()
     uses = np.zeros(log_pieces.shape)
@@ -97,7 +101,7 @@ def fit_languages(
     labelled = docs.select(
         F.col(label_column).cast("string").alias("language"), F.col(text_column).cast("string").alias("text")
     ).dropna()
-    counted = labelled.mapInArrow(_count_by_language, "language string, word string, n long")
+    counted = map_batches(labelled, _count_by_language, "language string, word string, n long")
     word_counts = checkpoint(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
     sizes = dict(word_counts.groupBy("language").agg(F.sum("n")).orderBy("language").take(max_languages + 1))
     if len(sizes) > max_languages:
@@ -111,17 +115,21 @@ def fit_languages(
     return LanguageModel(languages, pieces, log_pieces, np.log(totals / totals.sum()))
 
 
-def text_log_likelihoods(texts: pa.Array, trie: tuple, log_pieces: np.ndarray) -> np.ndarray:
-    """The log probability of each whole text under each language."""
+def _word_scores(words: pa.Array, trie: tuple, log_pieces: np.ndarray) -> pa.Array:
+    """Each word's list of log probabilities, one per language."""
+    parts = (Lattice(words[part], trie).log_likelihoods(log_pieces) for part in text_slices(words, _LATTICE_BYTES))
+    return pa.FixedSizeListArray.from_arrays(np.concatenate([[], *map(np.ravel, parts)]), log_pieces.shape[1])
+
+
+def _predict(texts: pa.Array, memo: WordMemo, languages: list[str], log_priors: np.ndarray) -> pa.Array:
     words, indexes, bounds = index_words(texts)
-    words, columns = _spelled(words), []
-    for first in range(0, log_pieces.shape[1], _LANGUAGES_PER_SWEEP):
-        models = np.ascontiguousarray(log_pieces[:, first : first + _LANGUAGES_PER_SWEEP])
-        by_word = np.empty((models.shape[1], len(words)))
-        for part in text_slices(words, _LATTICE_BYTES):
-            by_word[:, part] = Lattice(words[part], trie).log_likelihoods(models).T
-        columns += [row_sums(scores[indexes], bounds) for scores in by_word]
-    return np.column_stack(columns)
+    scores, places = memo.look_up(_spelled(words))
+    by_language = scores.flatten().to_numpy().reshape(-1, len(languages)).T
+    evidence = log_priors + np.column_stack([row_sums(own[places].take(indexes), bounds) for own in by_language])
+    posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+    best = pc.if_else(has_letter, pa.array(languages).take(evidence.argmax(axis=1)), UNDETERMINED)
+    return pa.StructArray.from_arrays([best, pc.if_else(has_letter, posterior, 0.0)], ["lang_pred", "score"])
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -131,14 +139,13 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
     shared = spark.sparkContext.broadcast((build_trie(model.pieces), model.log_pieces))
     languages, log_priors = model.languages, model.log_priors
 
-    def predict(texts: pa.Array) -> pa.Array:
-        evidence = text_log_likelihoods(texts, *shared.value) + log_priors
-        posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        best = pc.if_else(has_letter, pa.array(languages).take(evidence.argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(has_letter, posterior, 0.0)], ["lang_pred", "score"])
+    def make_kernel() -> TextKernel:
+        memo = WordMemo(lambda words: _word_scores(words, *shared.value), REMEMBERED_SCORES // len(languages))
+        return lambda texts: _predict(texts, memo, languages, log_priors)
 
-    return map_texts(text, lambda: predict, "struct<lang_pred: string, score: double>", LARGE_SLICE_BYTES)
+    # With many languages a slice must have fewer words, since each gets a score in all of them.
+    slice_bytes = LARGE_SLICE_BYTES // math.ceil(len(languages) / 16)
+    return map_texts(text, make_kernel, "struct<lang_pred: string, score: double>", slice_bytes)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.llm.arrays import bounds_of, mix, row_sums, to_binary, to_bytes, to_lists
-from formbook.llm.frames import staged, sum_over_partitions
+from formbook.llm.frames import map_batches, sum_over_partitions
 from formbook.llm.maxent import MaxEnt
 from formbook.llm.word_classes import BANDS, PROFILE_SIZE, WordClasses, profile_sums, word_classes
 from formbook.llm.words import LARGE_SLICE_BYTES, count_words, split_words, text_slices
+from formbook.sources.scratch import staged
 
 END, RARE, FIRST_WORD = 0, 1, 2
 """The codes of the end token, of the class of rare words, and of the most frequent word."""
@@ -85,13 +86,12 @@ class TextModel:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words, counts in count_words(pc.ascii_lower(batch["text"])):
-            yield pa.record_batch({"word": words, "n": counts})
+    for _, words, counts in count_words(("", batch["text"]) for batch in batches):
+        yield pa.record_batch({"word": words, "n": counts})
 
 
 def _vocabulary(texts: DataFrame, frequent_words: int) -> Vocabulary:
-    counted = texts.select("text").mapInArrow(_count_tokens, "word string, n long")
+    counted = map_batches(texts.select("text"), _count_tokens, "word string, n long")
     word_counts = staged(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     # There are at most about sqrt(2 * tokens) different counts. They tell how rare a frequent word can be.
     spectrum = word_counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
@@ -122,17 +122,17 @@ def _lessons(texts: DataFrame, frequent: Broadcast, steps: int) -> DataFrame:
             # Numbering the repeats of a row spreads them over the shards.
             seeds = batch["seed"].to_pandas()
             order = mix((seeds ^ seeds.groupby(seeds).cumcount()).to_numpy().view(np.uint64)) >> 1
-            for part in text_slices(batch["text"], LARGE_SLICE_BYTES // 2):
+            for part in text_slices(batch["text"], LARGE_SLICE_BYTES):
                 codes, bounds, _ = _encode(batch["text"][part], frequent.value)
                 yield pa.record_batch({"order": order[part].view(np.int64), "codes": to_binary(codes, bounds)})
 
-    encoded = texts.mapInArrow(encode, "order long, codes binary")
+    encoded = map_batches(texts, encode, "order long, codes binary")
     return staged(encoded.withColumn("step", F.shiftright("order", 32) % steps), "lessons", ["step"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        for part in text_slices(batch["codes"], LARGE_SLICE_BYTES // 4):
+        for part in text_slices(batch["codes"], LARGE_SLICE_BYTES // 2):
             data, bounds = to_bytes(batch["codes"][part])
             yield data.view(np.int32), bounds // 4
 
@@ -201,7 +201,7 @@ def score_texts(docs: DataFrame, model: TextModel, id_column: str = "doc_id", te
         frequent, unigrams, classes, weights = shared.value
         maxent = MaxEnt(WordClasses(*classes), weights)
         for batch in batches:
-            for part in text_slices(batch["text"], LARGE_SLICE_BYTES // 2):
+            for part in text_slices(batch["text"], LARGE_SLICE_BYTES):
                 codes, bounds, rare = _encode(batch["text"][part], frequent)
                 yield pa.record_batch(
                     {
@@ -216,7 +216,7 @@ def score_texts(docs: DataFrame, model: TextModel, id_column: str = "doc_id", te
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORE_FIELDS)])
-    by_class = staged(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
+    by_class = staged(map_batches(texts, score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
 
     mentions = by_class.select("row", F.explode("rare").alias("word")).join(vocabulary.word_counts, "word")
     seen = mentions.groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.arrays import bounds_of, to_binary
-from formbook.llm.frames import with_position
+from formbook.llm.frames import map_batches, with_position
 from formbook.llm.tokens import TextEncoder
 from formbook.llm.words import LARGE_SLICE_BYTES, text_slices
 
@@ -52,7 +52,7 @@ def decompose(
         encoder = None
         for batch in batches:
             encoder = encoder or TextEncoder(definition.value)
-            for part in text_slices(batch["text"], LARGE_SLICE_BYTES // 2):
+            for part in text_slices(batch["text"], LARGE_SLICE_BYTES):
                 ids, bounds = encoder.encode(batch["text"][part])
                 totals = np.diff(bounds) + 1
                 documents, lengths = binary_pieces(totals, max_length)
@@ -68,7 +68,7 @@ def decompose(
                 )
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def number_sequences(pieces: DataFrame) -> DataFrame:

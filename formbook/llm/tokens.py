@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from formbook.llm.arrays import bounds_of, to_binary, to_bytes, to_lists
-from formbook.llm.words import index_words, text_slices
+from formbook.llm.words import WordMemo, index_words, text_slices
 
 REMEMBERED_WORDS = 1_000_000
 """How many words' ids a task keeps before it starts afresh."""
@@ -64,12 +64,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         steps = json.loads(definition)
-        self._wordwise = (
+        wordwise = (
             steps["normalizer"] == {"type": "Sequence", "normalizers": _WORDWISE_NORMALIZERS}
             and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORDWISE_SPLITTERS}
             and all(token["content"].startswith("<") and " " not in token["content"] for token in steps["added_tokens"])
         )
-        self._stems, self._stem_ids = pa.array([], pa.string()), _NO_LISTS
+        self._stems = WordMemo(self._tokenize_stems, REMEMBERED_WORDS) if wordwise else None
 
     def _tokenize(self, texts: list[str]) -> Iterable[list[int]]:
         return (encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
@@ -83,26 +83,17 @@ class TextEncoder:
 
         return _id_lists(stems, lambda some: map(ids_of, some))
 
-    def _remember(self, stems: pa.Array) -> np.ndarray:
-        """The place of each stem among the remembered ones, after tokenizing those that are new."""
-        if len(self._stems) > REMEMBERED_WORDS:
-            self._stems, self._stem_ids = self._stems[:0], _NO_LISTS
-        known = len(self._stems)
-        encoded = pa.concat_arrays([self._stems, stems]).dictionary_encode()
-        self._stems = encoded.dictionary
-        self._stem_ids = pa.concat_arrays([self._stem_ids, self._tokenize_stems(self._stems[known:])])
-        return encoded.indices.to_numpy()[known:]
-
     def _word_ids(self, words: pa.Array) -> pa.Array:
         stems, rests = _split_stems(words)
-        stem_places, rests = self._remember(pc.utf8_lower(stems)), rests.dictionary_encode()
-        places = np.column_stack([stem_places, rests.indices.to_numpy() + len(self._stem_ids)]).ravel()
-        halves = pa.concat_arrays([self._stem_ids, _id_lists(rests.dictionary, self._tokenize)]).take(places)
+        stem_ids, stem_places = self._stems.look_up(pc.utf8_lower(stems))
+        rests = rests.dictionary_encode()
+        places = np.column_stack([stem_places, rests.indices.to_numpy() + len(stem_ids)]).ravel()
+        halves = pa.concat_arrays([stem_ids, _id_lists(rests.dictionary, self._tokenize)]).take(places)
         return to_lists(halves.values, halves.offsets.to_numpy()[::2])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's bounds in them. Null counts as empty."""
-        if self._wordwise:
+        if self._stems:
             words, indexes, bounds = index_words(texts)
             lists = self._word_ids(words).take(indexes) if len(words) else _NO_LISTS
         else:

@@ -1,6 +1,7 @@
 """Splitting and hashing the texts of an Arrow batch without making a Python object per word."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,11 @@ from formbook.llm.arrays import bounds_of, expand, mix, portions, ranges, row_su
 SMALL_SLICE_BYTES = 1 << 19
 """Text per step for work on every word: its arrays stay in the processor's cache."""
 
-LARGE_SLICE_BYTES = 1 << 24
-"""Text per step for work on distinct words: most words repeat within it, and its arrays take about 100 MB."""
+LARGE_SLICE_BYTES = 1 << 22
+"""Text per step for work on distinct words: most words repeat within it, and its arrays take about 30 MB."""
+
+HELD_COUNTS = 1 << 20
+"""How many counts of words a task holds before it merges them and passes them on."""
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -37,11 +41,42 @@ def index_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy(), bounds
 
 
-def count_words(texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Distinct words and their counts, for one slice of the texts after another."""
-    for part in text_slices(texts, LARGE_SLICE_BYTES):
-        counted = split_words(texts[part])[0].value_counts()
-        yield counted.field("values"), counted.field("counts")
+def count_words(labelled_texts: Iterable[tuple[str, pa.Array]]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """A label, distinct words with A-Z lower-cased, and their counts in its texts. A label may come several times."""
+    held = defaultdict(list)
+
+    def merged() -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+        for label in list(held):
+            counted = pa.concat_arrays(held.pop(label))
+            words = counted.field("values").dictionary_encode()
+            yield label, words.dictionary, np.bincount(words.indices, counted.field("counts")).astype(np.int64)
+
+    size = 0
+    for label, texts in labelled_texts:
+        for part in text_slices(texts, LARGE_SLICE_BYTES):
+            held[label].append(split_words(pc.ascii_lower(texts[part]))[0].value_counts())
+            size += len(held[label][-1]) + 1
+            if size >= HELD_COUNTS:
+                yield from merged()
+                size = 0
+    yield from merged()
+
+
+class WordMemo:
+    """Remembers what ``compute`` gives for each word, and starts afresh once it holds more than ``capacity``."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int) -> None:
+        self._compute, self._capacity = compute, capacity
+        self._words = pa.array([], pa.string())
+        self._values = compute(self._words)
+
+    def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The remembered values and each word's place in them. Only words not seen before are computed."""
+        known = len(self._words) if len(self._words) <= self._capacity else 0
+        encoded = pa.concat_arrays([self._words[:known], words.cast(pa.string())]).dictionary_encode()
+        self._words = encoded.dictionary
+        self._values = pa.concat_arrays([self._values[:known], self._compute(self._words[known:])])
+        return self._values, encoded.indices.to_numpy()[known:]
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
