@@ -25,9 +25,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of each row; 0 for an empty one."""
+    """The sum of each row, column by column if the values have several; 0 for an empty one."""
     filled = np.diff(bounds) > 0
-    sums = np.zeros(len(filled), values.dtype)
+    sums = np.zeros((len(filled), *values.shape[1:]), values.dtype)
     sums[filled] = np.add.reduceat(values, bounds[:-1][filled])
     return sums
 

@@ -2,8 +2,8 @@
 
 Each language has its own probability for every piece of one public byte-level vocabulary, learned by
 expectation-maximization. A text is read as its lower-cased words, each with a leading space. Pieces don't cross
-words, so the sum over a text's segmentations is the product of its words' sums, and both training and prediction
-need the forward algorithm only once per distinct word.
+words, so the sum over a text's segmentations is the product of its words' sums. Training therefore needs the forward
+algorithm only once per distinct word, and prediction only for the words that a task doesn't remember.
 """
 
 import math
@@ -21,7 +21,7 @@ from formbook.llm.arrays import row_sums
 from formbook.llm.frames import Batches, TextKernel, map_batches, map_texts, spare_names
 from formbook.llm.lattice import Lattice, build_trie
 from formbook.llm.vocabularies import read_pieces
-from formbook.llm.words import LARGE_SLICE_BYTES, WordMemo, count_words, index_words, text_slices
+from formbook.llm.words import SMALL_SLICE_BYTES, WordCache, count_words, split_words, text_slices
 from formbook.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -30,9 +30,10 @@ SMOOTHING = 1e-3
 """The share of each language's probability that is spread evenly over the vocabulary."""
 
 REMEMBERED_SCORES = 1 << 22
-"""How many scores of a word in a language a task keeps before it starts afresh."""
+"""How many scores of a word in a language a task keeps."""
 
 _LATTICE_BYTES = 1 << 16
+_SCORES_PER_STEP = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -115,17 +116,19 @@ def fit_languages(
     return LanguageModel(languages, pieces, log_pieces, np.log(totals / totals.sum()))
 
 
-def _word_scores(words: pa.Array, trie: tuple, log_pieces: np.ndarray) -> pa.Array:
-    """Each word's list of log probabilities, one per language."""
-    parts = (Lattice(words[part], trie).log_likelihoods(log_pieces) for part in text_slices(words, _LATTICE_BYTES))
-    return pa.FixedSizeListArray.from_arrays(np.concatenate([[], *map(np.ravel, parts)]), log_pieces.shape[1])
+def _word_scores(words: pa.Array, trie: tuple, log_pieces: np.ndarray) -> np.ndarray:
+    """Each word's row of log probabilities, one per language."""
+    words = _spelled(words)
+    lattices = (Lattice(words[part], trie) for part in text_slices(words, _LATTICE_BYTES))
+    return np.concatenate([lattice.log_likelihoods(log_pieces) for lattice in lattices])
 
 
-def _predict(texts: pa.Array, memo: WordMemo, languages: list[str], log_priors: np.ndarray) -> pa.Array:
-    words, indexes, bounds = index_words(texts)
-    scores, places = memo.look_up(_spelled(words))
-    by_language = scores.flatten().to_numpy().reshape(-1, len(languages)).T
-    evidence = log_priors + np.column_stack([row_sums(own[places].take(indexes), bounds) for own in by_language])
+def _predict(texts: pa.Array, scores: WordCache, languages: list[str], log_priors: np.ndarray) -> pa.Array:
+    words, bounds = split_words(texts)
+    evidence, step = np.tile(log_priors, (len(texts), 1)), math.ceil(_SCORES_PER_STEP / len(languages))
+    for first in range(0, len(words), step):
+        some = scores.look_up(words[first : first + step])
+        evidence += row_sums(some, np.clip(bounds - first, 0, len(some)))
     posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
     best = pc.if_else(has_letter, pa.array(languages).take(evidence.argmax(axis=1)), UNDETERMINED)
@@ -140,12 +143,11 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
     languages, log_priors = model.languages, model.log_priors
 
     def make_kernel() -> TextKernel:
-        memo = WordMemo(lambda words: _word_scores(words, *shared.value), REMEMBERED_SCORES // len(languages))
-        return lambda texts: _predict(texts, memo, languages, log_priors)
+        width = len(languages)
+        scores = WordCache(lambda words: _word_scores(words, *shared.value), REMEMBERED_SCORES // width, width)
+        return lambda texts: _predict(texts, scores, languages, log_priors)
 
-    # With many languages a slice must have fewer words, since each gets a score in all of them.
-    slice_bytes = LARGE_SLICE_BYTES // math.ceil(len(languages) / 16)
-    return map_texts(text, make_kernel, "struct<lang_pred: string, score: double>", slice_bytes)
+    return map_texts(text, make_kernel, "struct<lang_pred: string, score: double>", SMALL_SLICE_BYTES)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -1,19 +1,25 @@
 """All ways to cut words into the pieces of a vocabulary, and sums over them by the forward algorithm."""
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from formbook.llm.arrays import expand, to_bytes
+from formbook.llm.arrays import bounds_of, expand, to_bytes
+
+_SAFE_LOG = -700.0
+"""A double holds every probability whose log is above this with full precision."""
+
+_WORD_END, _SYMBOLS = 256, 257
+"""A word is followed by a symbol that is no byte, so no piece reaches past it."""
 
 
 def build_trie(pieces: Sequence[bytes]) -> tuple[pd.Index, np.ndarray]:
     """A byte trie as its moves and, for each move, the piece that it completes or -1.
 
-    A move is ``256 * state + byte``. State 0 is the root, and move i leads to state i + 1.
+    A move is ``257 * state + byte``. State 0 is the root, and move i leads to state i + 1.
     """
     if len({piece for piece in pieces if len(piece) == 1}) < 256:
         raise ValueError("the vocabulary must hold all 256 single bytes, so that it can spell any text")
@@ -22,13 +28,19 @@ def build_trie(pieces: Sequence[bytes]) -> tuple[pd.Index, np.ndarray]:
     for piece in pieces:
         state = 0
         for byte in piece:
-            state = moves.setdefault(256 * state + byte, len(moves) + 1)
+            state = moves.setdefault(_SYMBOLS * state + byte, len(moves) + 1)
         final_moves.append(state - 1)
     completed = np.full(len(moves), -1, np.int32)
     completed[final_moves] = np.arange(len(pieces))
     return pd.Index(list(moves), dtype=np.int64), completed
 
 
+def _put_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``table[places] = rows``, several times faster for narrow rows because each is copied as one value."""
+    whole_row = np.dtype((np.void, table.shape[1] * table.itemsize))
+    table.view(whole_row).put(places, rows.view(whole_row))
+
+
 class Lattice:
     """A graph with a node before and after every byte of each word, and an arc wherever a piece fits."""
 
@@ -40,29 +52,42 @@ class Lattice:
         self._height = lengths[self._word] - self._depth
         self._first, self._last = np.flatnonzero(self._depth == 0), np.flatnonzero(self._height == 0)
 
-        arcs = [np.zeros((3, 0), np.int64)]
-        source = np.flatnonzero(self._height)
-        state, span = np.zeros(len(source), np.int64), 0
-        while len(source):
-            move = moves.get_indexer(256 * state + data[source - self._word[source] + span])
-            source, move, span = source[move >= 0], move[move >= 0], span + 1
-            piece = completed[move]
-            arcs.append(np.stack([source, source + span, piece]).compress(piece >= 0, axis=1))
-            goes_on = self._height[source] > span
-            source, state = source[goes_on], move[goes_on] + 1
-        self._source, self._target, self._piece = np.concatenate(arcs, axis=1)
+        symbols = np.insert(data.astype(np.int16), bounds[1:], _WORD_END)
+        source, state, arcs = np.flatnonzero(self._height), np.int64(0), []
+        for span in count(1):
+            move = moves.get_indexer(_SYMBOLS * state + symbols[span - 1 :].take(source))
+            goes_on = np.flatnonzero(move >= 0)
+            source, move = source.take(goes_on), move.take(goes_on)
+            piece, state = completed.take(move), move + 1
+            whole = np.flatnonzero(piece >= 0)
+            start = source.take(whole)
+            arcs.append((start, start + span, piece.take(whole)))
+            if not len(source):
+                break
+        self._source, self._target, self._piece = map(np.concatenate, zip(*arcs))
 
     def _sweep(self, source: np.ndarray, target: np.ndarray, level: np.ndarray, log_pieces: np.ndarray) -> np.ndarray:
-        """Per node and model, the log of the summed probability of all paths to it from its word's level 0."""
-        order = np.argsort(level[target] * len(level) + target, kind="stable")
-        source, target, piece = source[order], target[order], self._piece[order]
-        firsts = np.flatnonzero(np.diff(target, prepend=-1))
-        nodes, arc_bounds = target[firsts], np.append(firsts, len(target))
-        totals = np.zeros((len(level), log_pieces.shape[1]))
-        for low, high in pairwise([*np.flatnonzero(np.diff(level[nodes], prepend=-1)).tolist(), len(nodes)]):
-            arcs = slice(arc_bounds[low], arc_bounds[high])
-            paths = totals.take(source[arcs], axis=0) + log_pieces.take(piece[arcs], axis=0)
-            totals[nodes[low:high]] = np.logaddexp.reduceat(paths, firsts[low:high] - arcs.start)
+        """Per node and model, the log of the summed probability of all paths to it from its word's level 0.
+
+        The arcs that leave one level all end in different nodes, so a level is one step. Steps add plain
+        probabilities for as long as no path can underflow, which is to the end of most words, and logs after that.
+        """
+        leaves = level.astype(np.min_scalar_type(level.max(initial=0))).take(source)
+        order = np.argsort(leaves, kind="stable")
+        by_level = (order[low:high] for low, high in pairwise(bounds_of(np.bincount(leaves))))
+        steps = ((source.take(arcs), target.take(arcs), self._piece.take(arcs)) for arcs in by_level)
+        totals, chances = np.zeros((len(level), log_pieces.shape[1])), np.exp(log_pieces)
+        totals[level == 0] = 1
+        for start, end, piece in islice(steps, int(_SAFE_LOG / log_pieces.min(initial=-1))):
+            paths = totals.take(start, axis=0)
+            paths *= chances.take(piece, axis=0)
+            paths += totals.take(end, axis=0)
+            _put_rows(totals, end, paths)
+        with np.errstate(divide="ignore"):
+            np.log(totals, out=totals)
+        for start, end, piece in steps:
+            paths = totals.take(start, axis=0) + log_pieces.take(piece, axis=0)
+            totals[end] = np.logaddexp(totals.take(end, axis=0), paths)
         return totals
 
     def log_likelihoods(self, log_pieces: np.ndarray) -> np.ndarray:

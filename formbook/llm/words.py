@@ -79,6 +79,30 @@ class WordMemo:
         return self._values, encoded.indices.to_numpy()[known:]
 
 
+class WordCache:
+    """Remembers the ``width`` numbers that ``compute`` gives for a word, in ``slots`` rows found by its 64-bit hash.
+
+    A word takes its slot from any other. So frequent words stay, and a look-up costs the same however many came before.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], np.ndarray], slots: int, width: int) -> None:
+        self._compute = compute
+        self._owners, self._values = np.zeros(slots, np.uint64), np.zeros((slots, width))
+
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """A row of numbers per word. A word that isn't remembered is computed once, however often it comes."""
+        hashes = hash_words(words)
+        slots = (hashes % len(self._owners)).view(np.int64)
+        values, new = self._values.take(slots, axis=0), np.flatnonzero(self._owners.take(slots) != hashes)
+        if len(new):
+            distinct = words.take(new).dictionary_encode()
+            values[new] = self._compute(distinct.dictionary).take(distinct.indices.to_numpy(), axis=0)
+            self._owners[slots[new]] = hashes[new]
+            settled = new[self._owners.take(slots[new]) == hashes[new]]
+            self._values[slots[settled]] = values.take(settled, axis=0)
+        return values
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of all bytes of each word, read eight at a time."""
     data, bounds = to_bytes(words)

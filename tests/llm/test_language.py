@@ -1,5 +1,7 @@
 """The forward algorithm against all segmentations listed one by one, and held-out accuracy."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ from formbook.llm.language import fit_languages, identify_languages, keep_identi
 from formbook.llm.lattice import Lattice, build_trie
 from formbook.llm.queries import LANGUAGE_VOCABULARY, document_languages
 from formbook.llm.vocabularies import tokenizer_file
+from formbook.llm.words import WordCache
 from tests.llm.helpers import documents, prose
 
 PIECES = [*(bytes([byte]) for byte in range(256)), b"ab", b"aa", b"bab", b"abab", "é".encode(), "aéb".encode()]
@@ -37,6 +40,33 @@ def test_sums_and_expected_counts_equal_those_over_listed_segmentations(words):
     np.testing.assert_allclose(lattice.expected_counts(np.log(chances[:, 0]), np.full(len(words), 3)), uses)
 
 
+@pytest.mark.parametrize("rarest", [-8, -60, -900])
+def test_words_too_unlikely_for_a_double_keep_exact_sums(rarest):
+    logs = np.random.default_rng(2).uniform(rarest, -1, len(PIECES))
+    words, expected = ["ab", "abaébab" * 200, "bab" * 5], []
+    for word in map(str.encode, words):
+        totals = [0.0]
+        for end in range(1, len(word) + 1):
+            last = [(piece, log) for piece, log in zip(PIECES, logs) if word.endswith(piece, 0, end)]
+            totals.append(np.logaddexp.reduce([totals[end - len(piece)] + log for piece, log in last]))
+        expected.append(totals[-1])
+    lattice = Lattice(pa.array(words), build_trie(PIECES))
+    np.testing.assert_allclose(lattice.log_likelihoods(logs[:, None])[:, 0], expected)
+    spelled_bytes = lattice.expected_counts(logs, np.ones(3)) @ [len(piece) for piece in PIECES]
+    assert spelled_bytes == pytest.approx(len("".join(words).encode()))
+
+
+@given(st.lists(st.lists(st.text("abé", min_size=1, max_size=10), max_size=12), max_size=4), st.integers(1, 5))
+@settings(deadline=None, max_examples=40)
+def test_words_that_compete_for_a_cache_slot_keep_their_own_scores(batches, slots):
+    def scores(words):
+        return np.array([[len(word), zlib.crc32(word.encode())] for word in words.to_pylist()], float).reshape(-1, 2)
+
+    cache = WordCache(scores, slots, 2)
+    for words in (pa.array(batch, pa.string()) for batch in batches * 2):
+        np.testing.assert_array_equal(cache.look_up(words), scores(words))
+
+
 def test_a_vocabulary_that_cannot_spell_every_text_is_refused():
     with pytest.raises(ValueError, match="256 single bytes"):
         build_trie(PIECES[1:])
