@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents: SimHash over item-sized windows, confirmed on weighted shingles.
 
 An item is indexed by the fingerprints of all its windows of one size, the largest on a fixed ladder that fits it with
-a quarter to spare. Documents are fingerprinted at these sizes in steps of a quarter window. So wherever an item is
-quoted word for word, one document window equals one of the item's, and where it is lightly edited, a few are close.
+a quarter to spare. Documents are fingerprinted at these sizes at every word, so it doesn't matter where a quotation
+begins: word for word, its windows equal the item's, and lightly edited, they are close. Only windows with no shingle
+of an item within reach are passed over, since whatever they pointed to would have a similarity of zero.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import bounds_of, expand, to_binary, to_bytes
+from formbook.llm.arrays import bounds_of, ranges, to_binary, to_bytes
 from formbook.llm.frames import map_texts, spare_names
 from formbook.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, WindowVotes
 from formbook.llm.words import SMALL_SLICE_BYTES, hash_runs, hash_words, split_words
@@ -30,6 +31,8 @@ _ARROW_LEAKS = pa.list_(
 # 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on.
 _WINDOW_SIZES = sorted({size for power in range(13) for size in (1 << power, 3 << power) if size <= MAX_WINDOW})
 _WORDS_PER_STEP = 1 << 13
+_WINDOW_WORDS_PER_LOOK_UP = 1 << 15
+_SIEVE_BITS = 20
 _PUNCTUATION_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
 
@@ -49,8 +52,13 @@ class LeakSearch:
     index_entries: int = 1 << 25
 
 
-def _stride(size: int) -> int:
-    return max(size // 4, 1)
+def _window_size(length: int) -> int:
+    return max(size for size in _WINDOW_SIZES if size + max(size // 4, 1) - 1 <= length)
+
+
+def _room(length: int) -> int:
+    """How many words a compared stretch has on each side of an item of this length, for inserted words."""
+    return length // 8
 
 
 class _Words:
@@ -69,47 +77,78 @@ class _Words:
         return hash_runs(self.hashes[start:end], width).tolist(), (running[width:] - running[:-width]).tolist()
 
 
+class _WindowIndex:
+    """The windows and shingles of the items that share one window size."""
+
+    def __init__(self, items: _Words, members: list[int], size: int, search: LeakSearch) -> None:
+        entries, longest = [], 0
+        for item in members:
+            start, end = items.bounds[item : item + 2].tolist()
+            hashes, offsets = items.hashes[start:end], np.arange(end - start - size + 1)
+            own = WindowVotes(hashes, items.weights[start:end]).fingerprints(offsets, size)
+            entries.append((own, np.full(len(offsets), item), offsets, hash_runs(hashes, search.shingle_words)))
+            longest = max(longest, end - start)
+        fingerprints, self._owners, self._offsets, shingles = map(np.concatenate, zip(*entries))
+        self._index, self._shingles = HammingIndex(fingerprints, search.radius), np.unique(shingles)
+        self._size, self._reach = size, longest + _room(longest)
+
+    def _stretches(self, bounds: np.ndarray, places: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text, start and end of the disjoint stretches within reach of those of the shingles that an item has."""
+        places = places[self._shingles.take(np.searchsorted(self._shingles, shingles), mode="clip") == shingles]
+        text = np.searchsorted(bounds, places, "right") - 1
+        starts = np.maximum(places - self._reach, bounds[text])
+        ends = np.minimum(places + self._reach, bounds[text + 1])
+        opens = np.ones(len(places), bool)
+        opens[1:] = starts[1:] >= ends[:-1]
+        return text[opens], starts[opens], ends[np.roll(opens, -1)]
+
+    def candidates(self, words: _Words, places: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item, and the word position at which the item would begin, for all windows near an item's."""
+        texts, starts, ends = self._stretches(words.bounds, places, shingles)
+        text, position = np.repeat(texts, ends - starts), ranges(starts, ends - starts)
+        fits = position + self._size <= np.repeat(ends, ends - starts)
+        # A longer window is near more of its neighbours, so fewer are looked up at once.
+        at_once = _WINDOW_WORDS_PER_LOOK_UP // self._size
+        for first in range(0, len(position), _WORDS_PER_STEP):
+            span = position[first : first + _WORDS_PER_STEP + self._size]
+            windows, found = np.flatnonzero(fits[first : first + _WORDS_PER_STEP]), set()
+            fingerprints = WindowVotes(words.hashes[span], words.weights[span]).fingerprints(windows, self._size)
+            for low in range(0, len(windows), at_once):
+                probe, stored = self._index.within_radius(fingerprints[low : low + at_once])
+                near = first + windows[low + probe]
+                beginnings = position[near] - self._offsets[stored]
+                found.update(zip(text[near].tolist(), self._owners[stored].tolist(), beginnings.tolist()))
+            yield from sorted(found)
+
+
 class LeakFinder:
     """The index of one block of items, which searches batches of texts."""
 
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
         self._search, self._ids = search, items["item_id"].to_pylist()
         self._items = _Words(items["text"].combine_chunks())
-        windows = defaultdict(list)
-        for item, (start, length) in enumerate(zip(self._items.bounds.tolist(), np.diff(self._items.bounds).tolist())):
+        by_size = defaultdict(list)
+        for item, length in enumerate(np.diff(self._items.bounds).tolist()):
             if length >= search.shingle_words:
-                size = max(size for size in _WINDOW_SIZES if size + _stride(size) - 1 <= length)
-                span = slice(start, start + length)
-                votes = WindowVotes(self._items.hashes[span], self._items.weights[span])
-                offsets = np.arange(length - size + 1)
-                windows[size].append((votes.fingerprints(offsets, size), np.full(len(offsets), item), offsets))
-        self._by_size = {}
-        for size, entries in windows.items():
-            fingerprints, owners, offsets = map(np.concatenate, zip(*entries))
-            self._by_size[size] = (HammingIndex(fingerprints, search.radius), owners, offsets)
-
-    def _candidates(self, words: _Words) -> Iterator[list[int]]:
-        """Text, item, and the word position at which the item would begin, for all windows near an item's."""
-        windows = {}
-        for size in self._by_size:
-            text, step = expand(np.maximum((np.diff(words.bounds) - size) // _stride(size) + 1, 0))
-            windows[size] = (text, words.bounds[text] + step * _stride(size))
-        for first in range(0, len(words.hashes) if windows else 0, _WORDS_PER_STEP):
-            span = slice(first, first + _WORDS_PER_STEP + max(windows))
-            votes = WindowVotes(words.hashes[span], words.weights[span])
-            for size, (text, starts) in windows.items():
-                index, owners, offsets = self._by_size[size]
-                low, high = np.searchsorted(starts, [first, first + _WORDS_PER_STEP])
-                probe, stored = index.within_radius(votes.fingerprints(starts[low:high] - first, size))
-                beginnings = starts[low + probe] - offsets[stored]
-                yield from sorted(set(zip(text[low + probe].tolist(), owners[stored].tolist(), beginnings.tolist())))
+                by_size[_window_size(length)].append(item)
+        self._indexes = [_WindowIndex(self._items, members, size, search) for size, members in by_size.items()]
+        # The sieve lets every shingle of an item through, and few others.
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[hash_runs(self._items.hashes, search.shingle_words) >> (64 - _SIEVE_BITS)] = True
+
+    def _candidates(self, words: _Words) -> Iterator[tuple[int, int, int]]:
+        """The candidates of all window sizes."""
+        shingles = hash_runs(words.hashes, self._search.shingle_words)
+        places = np.flatnonzero(self._sieve.take((shingles >> (64 - _SIEVE_BITS)).view(np.int64)))
+        for index in self._indexes:
+            yield from index.candidates(words, places, shingles[places])
 
     def _compare(self, words: _Words, text: int, item: int, beginning: int) -> tuple[float, int, int]:
         """The similarity around a candidate position, with room for inserted words, and the words that match."""
         width, (item_start, item_end) = self._search.shingle_words, self._items.bounds[item : item + 2].tolist()
         text_start, text_end = words.bounds[text : text + 2].tolist()
         length = item_end - item_start
-        start, end = max(beginning - length // 8, text_start), min(beginning + length + length // 8, text_end)
+        start, end = max(beginning - _room(length), text_start), min(beginning + length + _room(length), text_end)
         wanted, weights = self._items.shingles(item_start, item_end, width)
         missing, shared, places = Counter(wanted), 0, []
         for place, (shingle, weight) in enumerate(zip(*words.shingles(start, end, width)), start - text_start):
