@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain
 from uuid import uuid4
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formbook.llm.arrays import to_binary, to_bytes
+from formbook.llm.arrays import to_binary
 from formbook.llm.words import LARGE_SLICE_BYTES, text_slices
 from formbook.sources.scratch import checkpoint, staged
 
@@ -19,6 +20,7 @@ BROADCAST_ROWS = 500_000
 
 _ARRAY_CHUNKS = 1024
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
 TextKernel = Callable[[pa.Array], pa.Array]
@@ -78,13 +80,28 @@ def map_texts(text: Column, make_kernel: Callable[[], TextKernel], result_type:
     return per_text.asNondeterministic()(text.cast("string"))
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's own shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def sum_over_partitions(
     rows: DataFrame,
     array_of: Callable[[Batches], np.ndarray],
     shape: tuple[int, ...],
     wire_type: type = np.float64,
 ) -> np.ndarray:
-    """The sum of one array per partition. Chunks of them are added up by a shuffle, so only one array comes back."""
+    """The sum of one array per partition. Chunks of them are added up by a shuffle, so only one array comes back.
+
+    The adding is in double precision. The result has ``wire_type``, or single precision if that is more.
+    """
+    result_type = np.promote_types(wire_type, np.float32)
 
     def chunked(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
@@ -98,12 +115,15 @@ def sum_over_partitions(
             for chunk, values in zip(batch["chunk"].to_pylist(), batch["values"]):
                 sums[chunk] = sums.get(chunk, 0.0) + np.frombuffer(values.as_py(), wire_type).astype(float)
         if sums:
-            yield pa.record_batch({"chunk": list(sums), "values": [total.tobytes() for total in sums.values()]})
+            totals = [total.astype(result_type).tobytes() for total in sums.values()]
+            yield pa.record_batch({"chunk": list(sums), "values": totals})
 
     schema = "chunk long, values binary"
     by_chunk = map_batches(rows, chunked, schema).repartition("chunk")
-    summed = by_chunk.mapInArrow(added, schema).toArrow().sort_by("chunk")
-    return to_bytes(summed["values"].combine_chunks())[0].view(float).reshape(shape) if len(summed) else np.zeros(shape)
+    with _short_lived_shuffles(rows.sparkSession):
+        summed = by_chunk.mapInArrow(added, schema).toArrow()
+    parts = [np.frombuffer(summed["values"][row].as_buffer(), result_type) for row in np.argsort(summed["chunk"])]
+    return np.concatenate(parts).reshape(shape) if parts else np.zeros(shape, result_type)
 
 
 def with_position(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -34,22 +34,30 @@ END, RARE, FIRST_WORD = 0, 1, 2
 LONGEST_FREQUENT_WORD = 64
 """A word of more bytes belongs to the rare class however often it occurs, so the broadcast has a bound in bytes."""
 
+_MIN_TABLE_BITS = 18
 _SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double, rare array<string>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """``frequent_words`` and the ``2 ** table_bits`` rows of 64 bytes bound what is broadcast.
+    """``frequent_words`` and the ``2 ** max_table_bits`` rows of 64 bytes bound what is broadcast.
 
+    The table of weights grows with the corpus up to that bound, unless ``table_bits`` fixes its size.
     A step has one shard per ``shard_tokens``; beyond ``max_shards`` the shards grow instead.
     """
 
     frequent_words: int = 1 << 18
-    table_bits: int = 18
+    table_bits: int | None = None
     rate: float = 0.1
     steps: int = 4
     shard_tokens: int = 5_000_000
     max_shards: int = 8192
+    max_table_bits: int = 20
+
+    def table_rows(self, tokens: int) -> int:
+        """A power of two with a row for each training token, so that more text doesn't mean more collisions."""
+        wanted_bits = max((tokens - 1).bit_length(), _MIN_TABLE_BITS)
+        return 1 << (min(wanted_bits, self.max_table_bits) if self.table_bits is None else self.table_bits)
 
 
 @dataclass(frozen=True)
@@ -158,8 +166,9 @@ def _mixing_step(lessons: DataFrame, classes: Broadcast, weights: np.ndarray, sh
 
     dealt = lessons.repartitionById(shards, (F.col("order") % shards).cast("int")).sortWithinPartitions("order")
     change = sum_over_partitions(dealt, descend, weights.shape, np.float16)
-    start.unpersist()
-    return (weights + change / shards).astype(np.float32)
+    start.destroy()
+    change /= shards
+    return np.add(change, weights, out=change)
 
 
 def train_text_model(
@@ -177,7 +186,8 @@ def train_text_model(
     classes = _classes(lessons, vocabulary)
 
     shards = min(math.ceil(vocabulary.tokens / training.steps / training.shard_tokens), training.max_shards)
-    weights, shared_classes = np.zeros((1 << training.table_bits, BANDS), np.float32), context.broadcast(tuple(classes))
+    weights = np.zeros((training.table_rows(vocabulary.tokens), BANDS), np.float32)
+    shared_classes = context.broadcast(tuple(classes))
     for step in range(training.steps if shards else 0):
         rate = training.rate * (1 - step / training.steps)
         weights = _mixing_step(lessons.where(F.col("step") == step), shared_classes, weights, shards, rate)
