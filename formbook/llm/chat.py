@@ -35,7 +35,20 @@ class ChatTemplate:
         return F.concat(F.lit(self.start), role.otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
 
 
-def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
+def _repeated_openings(cut: DataFrame, system_speaker: str) -> DataFrame:
+    """A copy of the system messages before anyone speaks, for each later part from the first spoken turn on."""
+    spoken = F.when(F.col("speaker") != system_speaker, F.struct("place", "part"))
+    extents = cut.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.min(spoken).alias("first_spoken"), F.max("part").alias("last_part")
+    )
+    system = cut.where(F.col("speaker") == system_speaker)
+    located = system.join(broadcast_if_small(extents), F.col("conv_id").eqNullSafe(F.col("long_id")))
+    openings = located.where((F.col("place") < F.col("first_spoken.place")) & (F.col("part") < F.col("last_part")))
+    later_parts = F.sequence(F.greatest(F.col("part") + 1, "first_spoken.part"), "last_part")
+    return openings.withColumn("part", F.explode(later_parts)).select(*cut.columns)
+
+
+def _in_parts(messages: DataFrame, max_turns: int, system_speaker: str) -> DataFrame:
     """Add ``part``. Only conversations with too many turns for one part are sorted across tasks to find it."""
     sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = broadcast_if_small(sizes.where(F.col("count") > max_turns).select("long_id"))
@@ -44,9 +57,10 @@ def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
         return whole
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     long = messages.join(long_ids, is_long, "left_semi")
-    placed = with_position(long, "part", ["conv_id"], ["turn", "speaker", "text"])
-    cut = placed.withColumn("part", F.expr(f"part div {max_turns}"))
-    return whole.join(long_ids, is_long, "left_anti").unionByName(cut)
+    placed = with_position(long, "place", ["conv_id"], ["turn", "speaker", "text"])
+    cut = placed.withColumn("part", F.expr(f"place div {max_turns}"))
+    parts = cut.unionByName(_repeated_openings(cut, system_speaker)).drop("place")
+    return whole.join(long_ids, is_long, "left_anti").unionByName(parts)
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
@@ -80,6 +94,8 @@ def rotate_perspectives(
     A conversation of more than ``max_turns`` turns is cut into consecutive parts, each rendered for those who speak
     in it, so no turn is lost and no task holds a whole conversation. Texts are never cut. System messages appear in
     every sample of their part, outside the mask; a part with nothing else gives one row with a null speaker.
+    Those that open the conversation also open its later parts, on top of ``max_turns`` and counted in ``n_turns``.
+    Other turns of earlier parts are not repeated.
 
     Turns are ordered by number, nulls first, and ties by speaker and text. A repeated row is a repeated message.
     A null text is empty, a null speaker is ``unknown``, and the rows without an id are one conversation. Other columns
@@ -94,7 +110,8 @@ def rotate_perspectives(
         template.defused(F.coalesce(F.col(text_column).cast("string"), F.lit(""))).alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("turn", "speaker", "text")))
-    dialogues = _in_parts(messages, max_turns).groupBy("conv_id", "part").agg(in_order.alias("messages"))
+    parts = _in_parts(messages, max_turns, template.system_speaker)
+    dialogues = parts.groupBy("conv_id", "part").agg(in_order.alias("messages"))
     participants = F.array_remove(F.array_distinct(F.col("messages.speaker")), template.system_speaker)
     rotated = dialogues.withColumn("speaker", F.explode_outer(participants))
 

@@ -61,6 +61,31 @@ def test_a_very_long_conversation_is_cut_into_parts_without_losing_a_turn(spark)
     assert len(samples) == 13
 
 
+def test_the_opening_system_messages_open_every_part_outside_the_mask(spark):
+    # Made-up dialogues with a letter per turn, where "s" is the system.
+    dialogues = {1: "ssABsABAB", None: "sABAB", 2: "AsBAB", 3: "sssss", 4: "sA", 5: "sssssA"}
+    turns = [
+        (owner, number, letter.replace("s", "system"), f"{letter}{number}")
+        for owner, letters in dialogues.items()
+        for number, letter in enumerate(letters)
+    ]
+    expected = {
+        1: ["s0 s1 A2 B3", "s0 s1 s4 A5 B6 A7", "s0 s1 B8"],
+        None: ["s0 A1 B2 A3", "s0 B4"],
+        2: ["A0 s1 B2 A3", "B4"],
+        3: ["s0 s1 s2 s3", "s4"],
+        4: ["s0 A1"],
+        5: ["s0 s1 s2 s3", "s0 s1 s2 s3 s4 A5"],
+    }
+    samples = samples_of(spark, turns[::-1], max_turns=4)
+    assert {key[:2] for key in samples} == {(owner, part) for owner in expected for part in range(len(expected[owner]))}
+    for (owner, part, speaker), sample in samples.items():
+        texts = expected[owner][part].split()
+        assert re.findall(r"\n(\w+)<", sample.text) == texts and sample.n_turns == len(texts)
+        assert masked(sample) == [text for text in texts if text[0] == speaker]
+    assert samples[None, 1, "B"].text == "<|im_start|>system\ns0<|im_end|>\n<|im_start|>assistant\nB4<|im_end|>\n"
+
+
 def test_the_masks_give_back_every_turn_of_the_table(spark, medium_dir, capsys):
     table = pq.read_table(f"{medium_dir}/conversations.parquet")
     turns = table.sort_by("turn").to_pandas().query("role != 'system'")
