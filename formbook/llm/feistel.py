@@ -1,16 +1,11 @@
 """A keyed Feistel permutation of mixed-radix numerals, as a column expression."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROUNDS = 10
-
+from formbook.llm.frames import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark shares no subexpressions inside array functions."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+ROUNDS = 10
 
 
 def permute(symbols: Column, radices: Column, key: Column, inverse: bool = False) -> Column:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.llm.feistel import let
+from formbook.llm.frames import let
 
 Permutation = Callable[[Column, Column], Column]
 """From an array of symbols and the array of their radices to the permuted symbols."""

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from formbook.llm.chat import rotate_perspectives
 from formbook.llm.decontamination import find_leaks
+from formbook.llm.importance import importance_ranks
 from formbook.llm.language import fit_languages, identify_languages
 from formbook.llm.lm_scoring import score_texts, train_text_model
 from formbook.llm.near_duplicates import NearCopies, near_duplicate_groups
 from formbook.llm.packing import decompose, number_sequences
 from formbook.llm.pseudonyms import pseudonymize
+from formbook.llm.repeats import bytes_outside, find_repeats
 from formbook.llm.search import build_index, quantize, top_inner_products
 from formbook.llm.sharding import assign_shards, shard_of
+from formbook.llm.text_filters import audit_text_filters
 from formbook.llm.url_filter import ALLOW, BLOCK, Rule, host_links, judge_urls
 from formbook.llm.vocabularies import tokenizer_file
 from formbook.sources.store import Store
@@ -125,3 +128,29 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     docs = find_leaks(store.load("documents"), store.load("benchmark"))
     return docs.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance for resembling the benchmark, with a rank for the quarter that is drawn."""
+    store = Store(spark, data_dir)
+    ranks = importance_ranks(store.load("documents"), store.load("benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 400 bytes that occur twice, and a digest of what remains."""
+    docs = find_repeats(Store(spark, data_dir).load("documents"))
+    text, spans = F.coalesce("text", F.lit("")), F.col("repeats")
+    return docs.select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(bytes_outside(text, spans), 256).alias("kept_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five quality filters removes at each step of each of their 120 orders."""
+    store = Store(spark, data_dir)
+    return audit_text_filters(store.load("documents"), store.load("labels")).steps()

@@ -32,3 +32,34 @@ NEAR_DUPLICATE_DOCUMENTS = f"""
         SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
     SELECT doc_id, n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
     FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+FILTER_INTERACTIONS = r"""
+    WITH RECURSIVE orders(filter_order) AS (
+        SELECT '' UNION ALL
+        SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+        WHERE NOT contains(filter_order, letter)),
+    texts AS (
+        SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    judged AS (
+        SELECT part, quality, toxic, concat(
+            if(len(words) < 50, 'A', ''),
+            if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+        FROM texts LEFT JOIN labels USING (doc_id)),
+    walked AS (
+        SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+            list_min([place FOR place IN range(1, 7) IF place = 6 OR contains(failed, filter_order[place])]) AS leaves
+        FROM judged, orders, range(1, 6) steps(step) WHERE length(filter_order) = 5)
+    SELECT part, filter_order, step::INT AS step,
+        count(*) FILTER (leaves > step) AS kept,
+        count(*) FILTER (leaves = step) AS removed,
+        count(*) FILTER (leaves < step AND fails) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (leaves = step AND quality = 1) AS good_lost,
+        count(*) FILTER (leaves = step AND toxic = 1) AS toxic_lost,
+        (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+    FROM walked GROUP BY part, filter_order, walked.step, letter"""

@@ -45,9 +45,9 @@ def plain_shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
 
 
 def corpus_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the folder's documents and embeddings as views."""
+    """Run DuckDB SQL with the folder's documents, embeddings and labels as views."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "labels"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
