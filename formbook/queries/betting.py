@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formbook.betting import accuracy, ledger, line_moves, markets, reports, tuning
+from formbook.betting import accuracy, ledger, line_moves, markets, recalibration, reports, tuning
 from formbook.plans.inputs import RawInputs
 from formbook.sources.schemas import FORECASTS, SCHEDULE_DATA, SCHEDULES
 
@@ -112,7 +112,12 @@ def vote_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the blended probabilities come true as often as they say."""
-    return accuracy.calibration(_markets(spark, data_dir))
+    return accuracy.calibration(_markets(spark, data_dir)).drop("positives")
+
+
+def recalibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blended probabilities corrected by how earlier seasons' came true, and what that does to the value bets."""
+    return recalibration.recalibrated(_markets(spark, data_dir), _RULES)
 
 
 def forecast_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,3 +173,7 @@ CLOSING_LINE_VALUE = f"""
         if(bet_side IN ('over_total', 'away_spread_cover'), 1, -1) * (closing_line - taken_line) AS line_value,
         {each(_LINE_STATUS, "taken closing")}
     FROM taken JOIN closing USING (forecast_id) JOIN {newest(GAME_FEED, "game_id")} USING (game_id)"""
+
+PRICED_FORECASTS = f"""
+    SELECT game_id, target, season, label, p AS probability, first_odds, second_odds
+    FROM {_FORECAST_MARKETS} WHERE p IS NOT NULL"""

@@ -1,26 +1,37 @@
 """Queries that prepare, fit and apply the models.
 
-Those that fit the ensemble take its settings as a third argument. They default to ``SHORT``, whereas the jobs in
-``formbook.plans`` default to the full ones.
+Those that fit the ensemble take its settings as a third argument. Unless its size is the point of a query,
+they default to ``SHORT``, whereas the jobs in ``formbook.plans`` default to the full ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.betting.accuracy import calibration
 from formbook.betting.ledger import LEDGER_COLUMNS
 from formbook.betting.markets import LABEL_INPUTS, MARKET_INPUTS, SPREAD, game_markets
 from formbook.features.matrix import GAME_KEY, LABELS, FeatureMatrix, feature_matrix
 from formbook.models.ensemble import IMPORTANCE_SCHEMA, FittedEnsemble, NoLabelledGamesError
+from formbook.models.evaluation import FOLD_REPORT_SCHEMA
 from formbook.models.folds import WalkForward, fold_table, labelled_examples
 from formbook.models.logistic import logistic_predictions
 from formbook.models.projection import PROJECTION_INPUTS, project_points
 from formbook.models.scaling import fold_moments, standardized
 from formbook.models.search import search_tree_settings
 from formbook.models.settings import FULL, MEMBERS, SHORT, Ensemble
+from formbook.models.trees import BoostedTrees
 from formbook.operators.columns import ensure_columns
 from formbook.plans.backtest import SUMMARY_SCHEMA, Backtest, NoGamesError, backtest, write_predictions
 from formbook.plans.features import build_matchups, matchups_of
 from formbook.plans.inputs import RawInputs
-from formbook.plans.live_model import PICK_SCHEMA, export_model, load_model, score_unplayed, spread_examples
+from formbook.plans.live_model import (
+    PICK_SCHEMA,
+    export_member,
+    export_model,
+    load_member,
+    load_model,
+    score_unplayed,
+    spread_examples,
+)
 from formbook.plans.tuning import tune_rounds
 from formbook.quality.drift import feature_drift
 from formbook.queries.packing import in_packed_order, packed_features
@@ -44,6 +55,15 @@ def _backtest(spark: SparkSession, data_dir: str, settings: Ensemble) -> Backtes
     return backtest(spark, root, root, model=settings)
 
 
+def _member_nodes(spark: SparkSession, data_dir: str, member: str, settings: Ensemble) -> DataFrame:
+    matrix, store = in_packed_order(_matrix(spark, data_dir).checkpointed()), Store.scratch(spark, "model")
+    try:
+        export_member(matrix, store, member, settings)
+    except NoLabelledGamesError:
+        return spark.createDataFrame(BoostedTrees().nodes)
+    return spark.createDataFrame(load_member(store, member).nodes)
+
+
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three labels and 170 features of every game."""
     return packed_features(_matrix(spark, data_dir), [*GAME_KEY, *LABELS.values()])
@@ -102,6 +122,29 @@ def walk_forward_summary(spark: SparkSession, data_dir: str, settings: Ensemble
         return no_rows(spark, SUMMARY_SCHEMA)
 
 
+def walk_forward_calibration(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
+    """How often the ensemble's out-of-time probabilities come true, per target and tenth of the scale."""
+    return calibration(walk_forward_predictions(spark, data_dir, settings))
+
+
+def full_size_backtest(spark: SparkSession, data_dir: str, settings: Ensemble = FULL) -> DataFrame:
+    """The backtest with all 1,650 trees in every fold: each fold's held-out loss per member, and its bets."""
+    try:
+        return _backtest(spark, data_dir, settings).folds.drop("period")
+    except NoGamesError:
+        return no_rows(spark, FOLD_REPORT_SCHEMA).drop("period")
+
+
+def regularized_boosted_trees(spark: SparkSession, data_dir: str, settings: Ensemble = FULL) -> DataFrame:
+    """The nodes of the spread model's 900 class-weighted trees, as saved and loaded again."""
+    return _member_nodes(spark, data_dir, "weighted_trees", settings)
+
+
+def leafwise_boosted_trees(spark: SparkSession, data_dir: str, settings: Ensemble = FULL) -> DataFrame:
+    """The nodes of the spread model's 750 trees that always split their best leaf, as saved and loaded again."""
+    return _member_nodes(spark, data_dir, "trees", settings)
+
+
 def boosting_round_selection(spark: SparkSession, data_dir: str, settings: Ensemble = FULL) -> DataFrame:
     """How many rounds each tree member needs per target, by its loss on the latest season."""
     return tune_rounds(_matrix(spark, data_dir), Store.scratch(spark, "tuning"), settings)

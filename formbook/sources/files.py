@@ -15,6 +15,7 @@ class Folder:
         self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_paths: set[str] = set()
 
     def _resolve(self, relative: str):
         return self._hadoop_path(f"{self.root}/{relative}")
@@ -49,12 +50,30 @@ class Folder:
         files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
         return f"{files} files, digest {digest}"
 
+    def extent(self, relative: str) -> tuple[int, int]:
+        """The number of files at any depth under the path, and their bytes. No file is opened."""
+        if not self.exists(relative):
+            return 0, 0
+        summary = self._system.getContentSummary(self._resolve(relative))
+        return summary.getFileCount(), summary.getLength()
+
+    def new_path(self, prefix: str) -> str:
+        """A relative path that starts with ``prefix`` and has never been used. Only such paths can be discarded."""
+        relative = f"{prefix}{uuid4().hex}"
+        self._own_paths.add(relative)
+        return relative
+
+    def discard(self, relative: str) -> None:
+        """Remove what lies at a path, provided that ``new_path`` of this very object has handed it out."""
+        if relative in self._own_paths:
+            self._system.delete(self._resolve(relative), True)
+
     @contextmanager
     def working_folder(self, parent: str) -> Iterator[str]:
         """The relative path of a new folder under ``parent``. It is removed if the block succeeds, and else kept."""
-        relative = f"{parent}/{uuid4().hex}"
+        relative = self.new_path(f"{parent}/")
         yield relative
-        self._system.delete(self._resolve(relative), True)
+        self.discard(relative)
 
     def read_text(self, relative: str) -> str:
         """The content of a small marker file; empty if there is none."""
@@ -73,3 +92,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, relative: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. It is an error if there is one already."""
+        draft = self.new_path(f"{relative.rpartition('/')[0]}/_draft-")
+        self.write_text(draft, text)
+        if self.exists(relative) or not self._system.rename(self._resolve(draft), self._resolve(relative)):
+            self.discard(draft)
+            raise FileExistsError(f"{self.root}/{relative} could not be created; is another writer at work?")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from secrets import randbelow
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formbook.operators.columns import select_named
@@ -38,6 +40,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few rows that are at hand, which Spark can read without starting Python workers."""
+    declared = StructType.fromDDL(schema)
+    records = pa.array(rows, pa.struct(to_arrow_schema(declared)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), declared) if rows else no_rows(spark, declared)
+
+
 class Store:
     """The tables under one root. The table ``name`` is the file or folder ``<root>/<name>.parquet``."""
 
@@ -50,6 +59,10 @@ class Store:
         """A new, empty store in the shared folder."""
         return cls(spark, new_folder(spark, label))
 
+    def workspace(self) -> Store:
+        """Where the fits of the jobs that write here keep their rounds, to go on after a stop."""
+        return Store(self.spark, f"{self.root}/_rounds")
+
     @property
     def root(self) -> str:
         """Where the tables are."""

@@ -1,6 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,9 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the Python workers can't import Formbook, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

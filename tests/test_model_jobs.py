@@ -9,11 +9,12 @@ import pytest
 
 from formbook.betting.ledger import BettingRules
 from formbook.features.matrix import feature_matrix
+from formbook.models.evaluation import FOLD_REPORT_SCHEMA
 from formbook.models.folds import WalkForward, labelled_examples
-from formbook.models.settings import MEMBERS, QUICK, SHORT, Ensemble
-from formbook.models.walk_forward import ensemble_predictions
+from formbook.models.settings import FULL, MEMBERS, QUICK, SHORT, Ensemble
+from formbook.models.walk_forward import walk_ensemble
 from formbook.operators.columns import MissingColumnsError
-from formbook.plans.backtest import SETTINGS_FILE, SUMMARY_SCHEMA, NoGamesError, backtest
+from formbook.plans.backtest import FOLD_ROUNDS, SETTINGS_FILE, SUMMARY_SCHEMA, NoGamesError, backtest
 from formbook.plans.features import MATCHUPS, build_matchups
 from formbook.plans.live_model import PICK_SCHEMA, export_model
 from formbook.plans.tuning import tune_rounds, tuned_settings
@@ -98,6 +99,17 @@ def test_a_backtest_skips_unusable_targets_and_its_tables_agree(spark, matchups,
     priced = (games[["home_team_moneyline", "away_team_moneyline"]].fillna(0) != 0).any(axis=1)
     assert (summary.games_tested, summary.games_priced) == (len(predictions), priced.sum())
 
+    assert result.folds.dtypes == no_rows(spark, FOLD_REPORT_SCHEMA).dtypes and result.folds.count() == 2
+    played = matchups.select("season", "score_differential").dropna().toPandas()
+    for fold in result.folds.collect():
+        own, bets = predictions[predictions.season == fold.test_season], ledger[ledger.season == fold.test_season]
+        wins = played.score_differential[played.season < fold.test_season] > 0
+        given = (wins.mean(), *(own[name] for name in (*MEMBERS, "probability")))
+        losses = [-np.log(np.where(own.label, chance, 1 - chance).clip(1e-6)).mean() for chance in given]
+        ranking = auc(own.probability, own.label), len(bets), bets.true_outcome.sum(), bets.profit_loss.sum()
+        assert fold[2:-1] == pytest.approx((len(wins), len(own), *losses, *ranking))
+    assert [row.trees_grown for row in Store(spark, str(tmp_path)).load(FOLD_ROUNDS).collect()] == [3] * 4
+
 
 def test_the_summary_of_the_models_own_backtest_agrees_with_the_ledger_of_another_run(spark, small_dir):
     ledger = models.walk_forward_backtest(spark, small_dir, QUICK).toPandas()
@@ -110,14 +122,71 @@ def test_the_summary_of_the_models_own_backtest_agrees_with_the_ledger_of_anothe
         assert (row.total_profit, row.roi) == pytest.approx((bets.profit_loss.sum(), 10 * bets.profit_loss.mean()))
 
 
-def test_the_ensemble_ranks_home_wins_nearly_as_well_as_the_spread_does(spark, large_dir, tmp_path):
-    games = build_matchups(spark, large_dir, str(tmp_path))
-    matrix = feature_matrix(games).checkpointed()
-    examples = WalkForward(range(2015, 2025)).mark(labelled_examples(matrix, ["home_win"]))
-    tested = ensemble_predictions(examples, SHORT).join(games.select("game_id", "home_team_spread_line"), "game_id")
-    tested = tested.dropna().toPandas()
+@pytest.fixture(scope="module")
+def many_games(spark, large_dir, tmp_path_factory):
+    games = build_matchups(spark, large_dir, str(tmp_path_factory.mktemp("many")))
+    examples = labelled_examples(feature_matrix(games).checkpointed(), ["home_win", "home_cover_spread"])
+    return games, WalkForward(range(2015, 2025)).mark(examples)
+
+
+@pytest.fixture(scope="module")
+def many_predictions(many_games):
+    games, examples = many_games
+    predictions = walk_ensemble(examples, SHORT).predictions
+    return predictions.join(games.select("game_id", "home_team_spread_line"), "game_id").toPandas()
+
+
+def mean_loss(tested, name):
+    return -np.log(tested[name].where(tested.label == 1, 1 - tested[name])).mean()
+
+
+def test_the_ensemble_ranks_home_wins_nearly_as_well_as_the_spread_does(many_predictions):
+    tested = many_predictions.query("target == 'home_win'").dropna()
     assert len(tested) >= 5000
-    assert auc(tested.probability, tested.label) > auc(-tested.home_team_spread_line, tested.label) - 0.08
+    assert auc(tested.probability, tested.label) > auc(-tested.home_team_spread_line, tested.label) - 0.03
+
+
+def test_both_members_beat_their_first_tree_on_held_out_home_wins(many_games, many_predictions):
+    home_wins = many_games[1].where("target = 'home_win'")
+    first = walk_ensemble(home_wins, SHORT.with_trees(trees=1, patience=None)).predictions.toPandas()
+    for name in SHORT.boosted_members:
+        assert mean_loss(many_predictions.query("target == 'home_win'"), name) < mean_loss(first, name) - 0.01
+
+
+def test_the_ensemble_is_no_worse_than_a_coin_on_held_out_spreads(many_predictions):
+    assert mean_loss(many_predictions.query("target == 'home_cover_spread'"), "probability") <= np.log(2) + 0.002
+
+
+@pytest.mark.parametrize("name", ["regularized_boosted_trees", "leafwise_boosted_trees"])
+def test_the_listed_nodes_route_the_games_of_the_sql_features_to_their_counts_and_sums(spark, medium_dir, name):
+    games, features = labelled_games(medium_dir)
+    labels, is_leafwise = games.label.to_numpy(), name.startswith("leafwise")
+    nodes = sorted(getattr(models, name)(spark, medium_dir, FULL.with_trees(trees=12)).collect())
+    margins = np.full(len(labels), np.log(labels.sum() / (1 - labels).sum()) if is_leafwise else 0.0)
+    for node in nodes:
+        if node.node == 0:
+            reaching, chances = {0: np.ones(len(labels), bool)}, 1 / (1 + np.exp(-margins))
+            assert node.hessian / (chances * (1 - chances)).sum() == pytest.approx(1 if is_leafwise else 0.7, abs=0.08)
+        own = reaching[node.node]
+        assert node.games == own.sum()
+        if is_leafwise:
+            sums = (chances - labels)[own].sum(), (chances * (1 - chances))[own].sum()
+            assert (node.gradient, node.hessian) == pytest.approx(sums, abs=1e-7) and node.games >= 25 and node.node < 59
+        if node.left_node:
+            distances = features[:, node.feature_index - 1] - node.threshold
+            reaching.update({node.left_node: own & (distances < 0), node.right_node: own & (distances > 0)})
+            assert np.abs(distances).min() > 1e-9
+        else:
+            margins[own] += node.leaf_value
+    assert nodes[-1].tree == 12 and len(nodes) > 12 * 30
+
+
+def test_the_calibration_pools_every_tested_game(spark, small_dir):
+    folds = run_sql(WALK_FORWARD_FOLDS, small_dir).to_pandas()
+    bands = models.walk_forward_calibration(spark, small_dir, QUICK).toPandas()
+    assert bands.groupby("target").games.sum().to_dict() == folds.groupby("target").test_rows.sum().to_dict()
+    assert bands.mean_probability.between(bands.bin / 10, (bands.bin + 1) / 10).all()
+    np.testing.assert_allclose(bands.observed_rate, bands.positives / bands.games)
 
 
 def test_tuned_rounds_are_written_as_settings_that_the_export_follows(spark, matchups, tmp_path):
@@ -127,8 +196,8 @@ def test_tuned_rounds_are_written_as_settings_that_the_export_follows(spark, mat
     best = {(row.target, row.member): row.best_round for row in tune_rounds(matrix, store, QUICK, patience=1).collect()}
     _, _, weighted, _, plain, _ = export_model(matrix, store, tuned_settings(store)).model.stages
     assert len(best) == 6 and min(best.values()) < QUICK.plain_trees.trees
-    assert weighted.getNumTrees == best["home_cover_spread", "weighted_trees"]
-    assert plain.getNumTrees == best["home_cover_spread", "trees"]
+    assert weighted.tree_count() == best["home_cover_spread", "weighted_trees"]
+    assert plain.tree_count() == best["home_cover_spread", "trees"]
 
 
 def test_infinite_values_stop_no_fit_and_the_logistic_walk_stays_exact(spark, infinite_dir):
@@ -160,12 +229,22 @@ def test_every_unplayed_game_with_a_line_gets_a_pick(spark, damaged_dir):
 
 
 def test_all_features_are_ranked_and_most_are_used_by_the_trees(spark, medium_dir):
-    ranking = models.spread_feature_importance(spark, medium_dir).orderBy("rank").toPandas()
+    ranking = models.spread_feature_importance(spark, medium_dir, FULL.with_trees(trees=10)).orderBy("rank").toPandas()
     assert ranking.feature.nunique() == 170 and ranking.importance.is_monotonic_decreasing
     assert (ranking.weighted_trees_importance + ranking.trees_importance > 0).sum() > 100
 
 
-@pytest.mark.parametrize("name", ["score_unplayed_games", "spread_feature_importance", "boosting_round_selection"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "score_unplayed_games",
+        "spread_feature_importance",
+        "boosting_round_selection",
+        "leafwise_boosted_trees",
+        "walk_forward_calibration",
+        "full_size_backtest",
+    ],
+)
 def test_without_a_labelled_game_a_model_query_has_no_rows(spark, small_dir, tmp_path, name):
     assert getattr(models, name)(spark, copy_tables(small_dir, tmp_path, empty=["schedules"])).collect() == []
 
