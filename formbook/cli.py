@@ -12,7 +12,7 @@ from formbook.betting.markets import MARKET_INPUTS
 from formbook.features.matrix import feature_matrix
 from formbook.models.folds import WalkForward
 from formbook.models.settings import PROFILES, Ensemble
-from formbook.plans import align, backtest, clean, features, ingest, live_model, refresh, tuning
+from formbook.plans import align, backtest, clean, features, ingest, live_model, refresh, republish, tuning
 from formbook.plans.inputs import PublishedInputs
 from formbook.queries import betting, coverage, loading, models, players, plays, quality, streams, teams
 from formbook.session import build_session
@@ -52,13 +52,20 @@ def _align_spreads(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return align.align_spreads(spark, arguments.input, arguments.output, stated).orderBy("source", "season")
 
 
+def _prepare_store(spark: SparkSession, arguments: Arguments) -> None:
+    if arguments.play_buckets:
+        ingest.bucket_plays(Store(spark, arguments.store), arguments.play_buckets)
+
+
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest, clean and build all feature tables; a restart goes on where the last run stopped."""
+    _prepare_store(spark, arguments)
     refresh.refresh(spark, arguments.input, arguments.store, arguments.seasons, arguments.schedules)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Add the feeds' new rows to the store; stored rows win."""
+    _prepare_store(spark, arguments)
     chosen = arguments.datasets, arguments.seasons, arguments.schedules
     report = ingest.ingest(spark, arguments.input, arguments.store, *chosen)
     return report.orderBy("dataset", "season")
@@ -77,6 +84,16 @@ def _clean(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return clean.cleaning_report(spark, arguments.store, arguments.seasons).orderBy("dataset", "season")
 
 
+def _republish(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Replace the cleaned tables by ones with the feeds' corrections, without a gap for their readers."""
+    return republish.republish(spark, arguments.input, arguments.store).orderBy("dataset", "season")
+
+
+def _locate(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the folder that holds the current version of a table, for other tools to read."""
+    print(Store(spark, arguments.store).path(arguments.table))
+
+
 def _team_features(spark: SparkSession, arguments: Arguments) -> None:
     """Build the team feature table from raw tables."""
     features.build_team_features(spark, arguments.input, arguments.store, arguments.schedules)
@@ -166,6 +183,10 @@ def build_parser() -> argparse.ArgumentParser:
     refreshing = command(_refresh, "input", "store")
     for by_season in (ingesting, command(_clean, "store"), refreshing):
         by_season.add_argument("--seasons", type=season_range, default=SEASONS, metavar="FIRST-LAST")
+    for storing in (ingesting, refreshing):
+        storing.add_argument("--play-buckets", type=int, help="keep a new store's plays in so many buckets of games")
+    command(_republish, "input", "store")
+    command(_locate, "store").add_argument("table")
     command(_upsert, "input", "store", dataset=list(DATASETS))
     command(_player_features, "input", "store")
     builds = [command(build, "input", "store") for build in (_team_features, _matchups)]

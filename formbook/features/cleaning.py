@@ -3,14 +3,16 @@
 Each cleaner takes one row per key with NaN already null, and skips the rules whose columns are absent.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.dates import parse_date
-from formbook.functions.numbers import parse_number
+from formbook.functions.numbers import DECIMAL_NUMBER, parse_number
 from formbook.operators.columns import fill_zero, present, quoted, select_named, with_sql_columns
 from formbook.operators.ranking import exact_medians
 
@@ -152,15 +154,27 @@ class PlayLayout:
         return _as_integers(cleaned, self.whole).drop(*self.empty)
 
 
-def play_layout(raw_plays: DataFrame) -> PlayLayout:
-    """Find the layout in one pass over the raw plays, repeats and all; only a row of flags comes back."""
-    events = present(raw_plays, PLAY_EVENTS)
-    filled = {f"_filled_{index}": f"{quoted(name)} IS NOT NULL" for index, name in enumerate(raw_plays.columns)}
-    has_value = ", ".join(f"bool_or({flag})" for flag in filled)
-    needs_double = ", ".join(f"bool_or({name} != rint({name}) OR abs({name}) >= 1e18)" for name in events)
-    plays = parse_play_numbers(with_sql_columns(raw_plays, filled))
-    used, fractional = plays.selectExpr(f"array({has_value})", f"array({needs_double})").first()
+def layout_conditions(raw_plays: DataFrame) -> dict[str, str]:
+    """What the layout depends on: whether any raw play has a column ``filled``, or an event ``fractional``."""
+    as_text = numbers_held_as_text(raw_plays)
+
+    def is_fractional(name: str) -> str:
+        if name not in as_text:
+            return f"{name} != rint({name}) OR abs({name}) >= 1e18"
+        number = f"if({name} RLIKE r'{DECIMAL_NUMBER}', abs(try_cast({name} AS double)), NULL)"
+        return f"{number} != rint({number}) OR {number} BETWEEN 1e18 AND {sys.float_info.max}D"
+
+    filled = {f"filled:{name}": f"{quoted(name)} IS NOT NULL" for name in raw_plays.columns}
+    return filled | {f"fractional:{name}": is_fractional(name) for name in present(raw_plays, PLAY_EVENTS)}
+
+
+def play_layout(raw_plays: DataFrame, findings: Collection[str] | None = None) -> PlayLayout:
+    """The layout, given the ``layout_conditions`` that some play meets. Unless ingestion has told, a pass finds them."""
+    if findings is None:
+        conditions = layout_conditions(raw_plays)
+        (flags,) = raw_plays.selectExpr(f"array({', '.join(f'bool_or({sql})' for sql in conditions.values())})").first()
+        findings = set(compress(conditions, flags))
     return PlayLayout(
-        empty=tuple(name for name, flag in zip(raw_plays.columns, used, strict=True) if not flag),
-        whole=tuple(name for name, flag in zip(events, fractional, strict=True) if not flag),
+        empty=tuple(name for name in raw_plays.columns if f"filled:{name}" not in findings),
+        whole=tuple(name for name in present(raw_plays, PLAY_EVENTS) if f"fractional:{name}" not in findings),
     )

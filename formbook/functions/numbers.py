@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def finite(number: Column) -> Column:
@@ -20,7 +20,7 @@ def parse_number(text: Column) -> Column:
 
     A plain cast is too lenient: it also accepts ``NaN``, ``Infinity`` and ``1d``.
     """
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def ratio(numerator: Column | str, denominator: Column | str, default: float = 0.0) -> Column:

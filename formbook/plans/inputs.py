@@ -78,6 +78,10 @@ class RawInputs(Inputs):
         """Each row once. Repeats are equal in all columns, so only the needed ones have to be shuffled."""
         return _narrowed(self.raw(table), table, columns).distinct()
 
+    def findings(self, table: Table) -> set[str] | None:
+        """The conditions that ingestion has seen some row meet, if it has watched all rows."""
+        return None
+
     def has(self, table: Table) -> bool:
         return self.store_of(table).exists(table.name) and not self.raw(table).isEmpty()
 
@@ -104,9 +108,21 @@ class SeasonInputs(RawInputs):
     def distinct(self, table: Table, columns: Iterable[str] | None = None) -> DataFrame:
         return _narrowed(self.raw(table), table, columns) if self.unique else super().distinct(table, columns)
 
+    def findings(self, table: Table) -> set[str] | None:
+        by_season = [own and own.findings for own in self.store.season_records(table.name, self.seasons).values()]
+        return None if not by_season or None in by_season else set().union(*by_season)
+
 
 class PublishedInputs(Inputs):
-    """The tables that the cleaning job has published."""
+    """The tables that the cleaning job has published: as they are at present, or in an earlier ``version``."""
+
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
+        super().__init__(spark, root)
+        self.version = version
+
+    def _stored(self, table: Table) -> DataFrame:
+        name = cleaned_name(table)
+        return self.store.load_version(name, self.version) if self.version else self.store.load(name)
 
     def has(self, table: Table) -> bool:
         return self.store.exists(cleaned_name(table))
@@ -116,7 +132,7 @@ class PublishedInputs(Inputs):
             rows = CLEANERS[table.name](self._empty(table))
         elif table is PLAYS:
             # Columns that were left out for being empty come back as cleaning would have made them.
-            rows = clean_plays(ensure_columns(self.store.load(cleaned_name(table)), table.columns))
+            rows = clean_plays(ensure_columns(self._stored(table), table.columns))
         else:
-            rows = self.store.load(cleaned_name(table))
+            rows = self._stored(table)
         return _narrowed(rows, table, columns)

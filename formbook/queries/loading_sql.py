@@ -14,6 +14,7 @@ from formbook.queries.inputs_sql import (
     newest,
     number_of,
 )
+from formbook.queries.plays_sql import TEAM_GAME_EFFICIENCY
 from formbook.queries.teams_sql import MATCHUP_TABLE
 
 
@@ -86,3 +87,38 @@ FULL_REFRESH = f"""
     SELECT * FROM (
         WITH {each("@ AS (SELECT * FROM merged_@ WHERE season BETWEEN 2007 AND 2024)", "schedules weekly_stats pbp")}
         SELECT * FROM ({MATCHUP_TABLE}))"""
+
+BUCKETED_GAME_EFFICIENCY = f"""
+    WITH merged AS MATERIALIZED ({INGEST_PLAYS})
+    SELECT * FROM (WITH pbp AS (FROM merged WHERE season BETWEEN 2007 AND 2024) FROM ({TEAM_GAME_EFFICIENCY}))"""
+
+INGESTED_PLAY_COLUMNS = f"""
+    WITH spelled AS MATERIALIZED (SELECT season, COLUMNS(* EXCLUDE (season))::VARCHAR FROM ({INGEST_PLAYS}))
+    SELECT season, column_name,
+        column_name IN ({each("'@'", _EVENTS)}) AND count(*) FILTER ({number_of("cell")} % 1 != 0) > 0
+            AS is_fractional_event
+    FROM (UNPIVOT spelled ON COLUMNS(* EXCLUDE (season)) INTO NAME column_name VALUE cell)
+    GROUP BY season, column_name"""
+
+
+def _changes(table: str, feed: str, key: str, cleaned: str, only_fed: str = "") -> str:
+    return f"""(
+    WITH corrected AS MATERIALIZED (
+            SELECT * EXCLUDE ({each("@", f"feed_id fetched_at {only_fed}")})
+            FROM (FROM {table} UNION ALL BY NAME FROM {feed})
+            QUALIFY row_number() OVER (PARTITION BY season, {key} ORDER BY fetched_at DESC, feed_id DESC) = 1),
+        earlier AS MATERIALIZED ({cleaned}),
+        later AS MATERIALIZED (WITH {table} AS (FROM corrected) {cleaned})
+    SELECT '{table}' AS dataset, season, count(*) FILTER (part = 1) AS rows_before,
+        count(*) FILTER (part = 2) AS rows_after, rows_after - rows_before AS inserted,
+        rows_before - count(*) FILTER (part = 3) AS updated, count(*) FILTER (part = 3) AS unchanged
+    FROM (
+        SELECT season, 1 AS part FROM earlier UNION ALL SELECT season, 2 FROM later
+        UNION ALL SELECT season, 3 FROM (FROM earlier INTERSECT FROM later))
+    GROUP BY season)"""
+
+
+REPUBLISH_TABLES = f"""
+    {_changes("schedules", "schedules_feed", "game_id", CLEAN_SCHEDULES, "game_type")}
+    UNION ALL {_changes("weekly_stats", "weekly_feed", "player_id, week", CLEAN_WEEKLY_STATS)}
+    UNION ALL {_changes("pbp", "pbp_feed", "game_id, play_id", CLEAN_PLAYS, "xpass")}"""

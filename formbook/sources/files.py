@@ -13,13 +13,17 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_paths: set[str] = set()
 
     def _resolve(self, relative: str):
         return self._hadoop_path(f"{self.root}/{relative}")
 
+    def absolute(self, relative: str) -> str:
+        """The path with its file system, whatever the working directory."""
+        return self._system.makeQualified(self._resolve(relative)).toString()
+
     def exists(self, relative: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._resolve(relative))

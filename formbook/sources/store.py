@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from secrets import randbelow
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,9 +14,13 @@ from pyspark.sql.types import StructType
 
 from formbook.operators.columns import select_named
 from formbook.operators.merge import union_by_name
+from formbook.session import in_parallel
+from formbook.sources.buckets import Buckets
 from formbook.sources.files import Folder
-from formbook.sources.schemas import Table
+from formbook.sources.manifest import Manifest, SeasonRecord, Watch, Watcher, are_compatible
+from formbook.sources.schemas import Table, ddl
 from formbook.sources.scratch import new_folder
+from formbook.sources.versions import Versions
 
 SEASON = "season"
 
@@ -48,11 +52,16 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 class Store:
-    """The tables under one root. The table ``name`` is the file or folder ``<root>/<name>.parquet``."""
+    """The tables under one root.
+
+    A table that is delivered or appended to is the file or folder ``<root>/<name>.parquet``. One that is replaced as
+    a whole has its versions under ``<root>/<name>.versions``, and the current one is the table.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._versions: dict[str, Versions] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
@@ -68,40 +77,84 @@ class Store:
         """Where the tables are."""
         return self.folder.root
 
+    def _versions_at(self, relative: str) -> Versions:
+        if relative not in self._versions:
+            self._versions[relative] = Versions(self.spark, f"{self.root}/{relative}")
+        return self._versions[relative]
+
+    def versions(self, name: str) -> Versions:
+        """What ``overwrite`` has published of a table."""
+        return self._versions_at(f"{name}.versions")
+
+    def _place(self, name: str) -> str:
+        current = self.versions(name).current()
+        return f"{name}.versions/{current.folder}" if current else f"{name}.parquet"
+
     def path(self, name: str) -> str:
-        """Where one table is."""
-        return f"{self.root}/{name}.parquet"
+        """Where one table is at present."""
+        return f"{self.root}/{self._place(name)}"
 
     def exists(self, name: str) -> bool:
         """Whether any file of the table has been written."""
-        return self.folder.first_entry(f"{name}.parquet") is not None
+        return self.folder.first_entry(self._place(name)) is not None
 
     def signature(self, name: str) -> str:
         """Text that changes when the table does."""
-        return f"{self.path(name)}: {self.folder.signature(f'{name}.parquet')}"
+        return f"{self.path(name)}: {self.folder.signature(self._place(name))}"
+
+    def _manifests(self, name: str) -> Versions:
+        return self._versions_at(f"_manifests/{self._place(name)}")
+
+    def buckets(self, name: str) -> Buckets | None:
+        """How the table's files are bucketed, if they are."""
+        return Manifest.read(self._manifests(name)).buckets
+
+    def keep_in_buckets(self, name: str, buckets: Buckets) -> None:
+        """Have every write into the table's seasons keep to these buckets. That must be said before the first."""
+        if self.buckets(name) != buckets:
+            if self.exists(name):
+                raise ValueError(f"{self.path(name)} has been written without {buckets}")
+            Manifest.update(self._manifests(name), lambda manifest: replace(manifest, buckets=buckets))
+
+    def _extents(self, name: str, seasons: Iterable[int] | None = None) -> dict[int, tuple[int, int]]:
+        """The number and bytes of the files in each of the seasons, or all, that has any."""
+        place = self._place(name)
+        if not (self.folder.first_entry(place) or "").startswith(f"{SEASON}="):
+            return {}
+        listed = self.folder.partitions(place, SEASON) if seasons is None else seasons
+        extents = {season: self.folder.extent(f"{place}/{SEASON}={season}") for season in listed}
+        return {season: extent for season, extent in extents.items() if any(extent)}
+
+    def season_records(self, name: str, seasons: Iterable[int] | None = None) -> dict[int, SeasonRecord | None]:
+        """For each of these seasons that is stored, or all, its record in the manifest; None if it has no valid one."""
+        recorded = Manifest.read(self._manifests(name)).seasons
+        by_extent = {(season, (record.files, record.size)): record for season, record in recorded.items()}
+        return {season: by_extent.get((season, extent)) for season, extent in self._extents(name, seasons).items()}
 
     def read(self, table: Table, seasons: Sequence[int] | None = None) -> DataFrame:
         """Read an input in its declared schema. Its seasons may differ in columns and types.
 
-        Finding that out takes a look at each file's footer. Given ``seasons``, no other season's files are opened.
+        The manifest tells how; footers are read only where it doesn't. Given ``seasons``, no other's files are opened.
         """
         path = self.path(table.name)
-        chosen = self._season_folders(table.name, seasons) if seasons else []
-        reader = self.spark.read.option("mergeSchema", True)
-        try:
-            rows = table.conform(reader.option("basePath", path).parquet(*chosen) if chosen else reader.parquet(path))
-        except Py4JJavaError as error:
-            folders = chosen or self._season_folders(table.name)
-            if "CANNOT_MERGE_SCHEMAS" not in str(error) or not folders:
-                raise
-            rows = union_by_name(table.conform(reader.option("basePath", path).parquet(folder)) for folder in folders)
+        records = self.season_records(table.name, seasons) or self.season_records(table.name)
+
+        def inferred(folder: str) -> DataFrame:
+            return self.spark.read.option("mergeSchema", True).parquet(folder)
+
+        unknown = [season for season, record in records.items() if not record]
+        found = dict(zip(unknown, in_parallel(self.spark, inferred, [f"{path}/{SEASON}={own}" for own in unknown])))
+        columns = {season: own.columns if own else dict(found[season].dtypes) for season, own in records.items()}
+        scans = [self._scan(table.name, *alike) for alike in _alike_seasons(columns)] or [inferred(path)]
+        rows = union_by_name(map(table.conform, scans))
         return rows if seasons is None else in_partitions(rows, seasons)
 
-    def _season_folders(self, name: str, seasons: Sequence[int] | None = None) -> list[str]:
-        if not (self.folder.first_entry(f"{name}.parquet") or "").startswith(f"{SEASON}="):
-            return []
-        stored = self.folder.partitions(f"{name}.parquet", SEASON)
-        return [f"{self.path(name)}/{SEASON}={season}" for season in stored if seasons is None or season in seasons]
+    def _scan(self, name: str, columns: Mapping[str, str], seasons: Sequence[int]) -> DataFrame:
+        columns, path = {**columns, SEASON: "int"}, self.folder.absolute(self._place(name))
+        if buckets := self.buckets(name):
+            return in_partitions(buckets.scan(self.spark, path, columns), seasons)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", path)
+        return reader.parquet(*(f"{path}/{SEASON}={season}" for season in seasons))
 
     def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table as a job wrote it.
@@ -109,46 +162,118 @@ class Store:
         With a schema, just its columns come back, no footer is read first, and an absent table is empty.
         """
         if schema is None:
-            return self.spark.read.parquet(self.path(name))
+            return self.load_version(name) if self.versions(name).count() else self.spark.read.parquet(self.path(name))
         if not self.exists(name):
             return no_rows(self.spark, schema)
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return select_named(self.spark.read.schema(declared).parquet(self.path(name)), declared.names)
+        if (buckets := self.buckets(name)) and {buckets.column, SEASON} <= set(declared.names):
+            rows = buckets.scan(self.spark, self.folder.absolute(self._place(name)), _types_of(declared))
+        else:
+            rows = self.spark.read.schema(declared).parquet(self.path(name))
+        return select_named(rows, declared.names)
+
+    def load_version(self, name: str, number: int | None = None) -> DataFrame:
+        """Read the version of a table with this number, by default the current one."""
+        version = self.versions(name).get(number)
+        schema = StructType.fromJson(version.facts["schema"])
+        return self.spark.read.schema(schema).parquet(self.versions(name).path(version))
+
+    def published_columns(self, name: str, number: int | None = None) -> dict[int, dict[str, str]]:
+        """The columns and types of each season of a version, as they were recorded with it."""
+        facts = self.versions(name).get(number).facts
+        return dict.fromkeys(facts["seasons"], _types_of(StructType.fromJson(facts["schema"])))
 
     def overwrite(
-        self, name: str, rows: DataFrame, order: Sequence[str] = (), partition: str | None = SEASON, gather: bool = True
+        self,
+        name: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        partition: str | None = SEASON,
+        gather: bool = True,
+        origin: str | None = None,
     ) -> DataFrame:
-        """Replace a table, laid out as ``parquet_writer`` describes, and return it as read back."""
-        parquet_writer(rows, partition, order, gather).mode("overwrite").save(self.path(name))
-        return self.load(name, rows.schema)
+        """Publish the next version of a table, laid out as ``parquet_writer`` describes, and return it as read back.
+
+        Readers find the earlier version until this one is whole, and also if the write fails. So ``rows`` may be
+        derived from the table itself. ``origin`` is recorded with the version.
+        """
 
-    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add rows to their seasons without touching any stored file."""
-        entry = self.folder.first_entry(f"{name}.parquet")
+        def write(path: str) -> dict:
+            parquet_writer(rows, partition, order, gather).save(path)
+            seasons = self.folder.partitions(path.removeprefix(f"{self.root}/"), SEASON) if partition == SEASON else []
+            return {"origin": origin, "seasons": seasons, "schema": rows.schema.jsonValue()}
+
+        return select_named(self.load_version(name, self.versions(name).publish(write).number), rows.columns)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        seasons: Sequence[int] | None = None,
+        watch: Watch | None = None,
+    ) -> None:
+        """Add rows to their seasons without touching any stored file. Naming the ``seasons`` saves finding them."""
+        entry = self.folder.first_entry(self._place(name))
         if entry and not entry.startswith(f"{SEASON}="):
             raise ValueError(f"{self.path(name)} is not kept by season")
+        seasons = partitions_of(rows) if seasons is None else seasons
+        earlier = self.season_records(name, seasons)
         # Under the default attempt number, the commit would also publish the finished tasks of a killed append.
-        writer = parquet_writer(rows, SEASON, order).option("mapreduce.job.application.attempt.id", randbelow(2**31))
-        writer.mode("append").save(self.path(name))
+        options = {"mapreduce.job.application.attempt.id": randbelow(2**31)}
+        before = self._extents(name, seasons)
+        describe = self._write(name, rows, seasons, order, watch, "append", options)
+        added = {season: describe(season, own) for season, own in self._extents(name, seasons).items() - before.items()}
+        extended = {season: own and own.extended_by(added[season]) for season, own in earlier.items() if season in added}
+        self._record(name, added | extended)
 
     def overwrite_partitions(
-        self, name: str, rows: DataFrame, seasons: Iterable[int], order: Sequence[str] = ()
+        self, name: str, rows: DataFrame, seasons: Sequence[int], order: Sequence[str] = (), watch: Watch | None = None
     ) -> None:
         """Make ``rows`` the content of the listed partitions and leave the others alone.
 
         A stop while Spark swaps the folders can leave them incomplete, so the caller must be able to
         compute ``rows`` again without them. Otherwise use ``rewrite_seasons``.
         """
-        folders = [f"{name}.parquet/{SEASON}={season}" for season in seasons]
-        old_files = {folder: self.folder.first_entry(folder) for folder in folders}
-        writer = parquet_writer(rows, SEASON, order).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path(name))
+        place = self._place(name)
+        folders = {season: f"{place}/{SEASON}={season}" for season in seasons}
+        old_files = {season: self.folder.first_entry(folder) for season, folder in folders.items()}
+        describe = self._write(name, rows, seasons, order, watch, "overwrite", {"partitionOverwriteMode": "dynamic"})
         # Spark replaces only the partitions that receive a row; one that still has its old files got none.
-        for folder, old_file in old_files.items():
-            if old_file and self.folder.exists(f"{folder}/{old_file}"):
-                no_rows(self.spark, rows.drop(SEASON).schema).write.mode("overwrite").parquet(f"{self.root}/{folder}")
-
-    def rewrite_seasons(self, name: str, rows: DataFrame, seasons: Sequence[int], order: Sequence[str] = ()) -> None:
+        emptied = {season for season, old in old_files.items() if old and self.folder.exists(f"{folders[season]}/{old}")}
+        for season in emptied:
+            nothing = no_rows(self.spark, rows.schema)
+            parquet_writer(nothing, SEASON).mode("overwrite").save(f"{self.root}/{folders[season]}")
+        filled = self._extents(name, folders.keys() - emptied)
+        self._record(name, {season: describe(season, extent) for season, extent in filled.items()})
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        seasons: Sequence[int],
+        order: Sequence[str],
+        watch: Watch | None,
+        mode: str,
+        options: Mapping,
+    ) -> Callable[[int, tuple[int, int]], SeasonRecord]:
+        """Write into seasons. The result describes what went into one of them, given the extent that it has now."""
+        columns = {column: kind for column, kind in rows.dtypes if column != SEASON}
+        watcher = Watcher(rows, watch(rows), seasons) if watch and seasons else None
+        watched = watcher.rows if watcher else rows
+        if buckets := self.buckets(name):
+            buckets.write(watched, self.folder.absolute(self._place(name)), order, mode, options)
+        else:
+            parquet_writer(watched, SEASON, order).options(**options).mode(mode).save(self.path(name))
+        return lambda season, extent: SeasonRecord(*extent, columns, watcher and watcher.findings(season))
+
+    def _record(self, name: str, records: Mapping[int, SeasonRecord | None]) -> None:
+        if valid := {season: record for season, record in records.items() if record}:
+            Manifest.update(self._manifests(name), lambda manifest: replace(manifest, seasons=manifest.seasons | valid))
+
+    def rewrite_seasons(
+        self, name: str, rows: DataFrame, seasons: Sequence[int], order: Sequence[str] = (), watch: Watch | None = None
+    ) -> None:
         """Replace seasons by ``rows`` that are derived from them, so that no stop can lose a row.
 
         The new content is staged under the store's own root, where nothing expires, and a marker points there until
@@ -158,18 +283,33 @@ class Store:
         with self.folder.working_folder("_staged") as staged:
             rows.write.parquet(f"{self.root}/{staged}")
             self.folder.write_text(f"_pending/{name}", "\n".join([staged, ",".join(order), *map(str, seasons)]))
-            self.finish_rewrite(name)
+            self.finish_rewrite(name, watch)
 
-    def finish_rewrite(self, name: str) -> None:
+    def finish_rewrite(self, name: str, watch: Watch | None = None) -> None:
         """Put the seasons in place that ``rewrite_seasons`` has staged, if there are any."""
         marker = self.folder.read_text(f"_pending/{name}")
         if marker:
             staged, order, *seasons = marker.splitlines()
             rows = self.spark.read.parquet(f"{self.root}/{staged}")
-            self.overwrite_partitions(name, rows, map(int, seasons), order.split(",") if order else ())
+            self.overwrite_partitions(name, rows, list(map(int, seasons)), order.split(",") if order else (), watch)
             self.folder.write_text(f"_pending/{name}", "")
 
 
+def _types_of(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
+def _alike_seasons(columns: Mapping[int, Mapping[str, str]]) -> list[tuple[dict[str, str], list[int]]]:
+    """Groups of seasons that one scan can read, each with the columns that any of them has."""
+    groups = []
+    for season, own in sorted(columns.items()):
+        if not (group := next((group for group in groups if are_compatible(group[0], own)), None)):
+            groups.append(group := ({}, []))
+        group[0].update(own)
+        group[1].append(season)
+    return groups
+
+
 def parquet_writer(
     rows: DataFrame, partition: str | None, order: Sequence[str] = (), gather: bool = True
 ) -> DataFrameWriter:

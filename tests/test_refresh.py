@@ -46,7 +46,7 @@ def test_a_restart_goes_on_after_the_last_finished_stage(restarted, small_dir):
     store, first_attempt = restarted
     assert first_attempt <= data_files(store.root)
     written_later = {path.relative_to(store.root).parts[0] for path in data_files(store.root) - first_attempt}
-    assert written_later == {"player_features.parquet", "matchups.parquet"}
+    assert written_later == {"player_features.versions", "matchups.versions"}
     assert_same_rows(packed_matchups(store.load(features.MATCHUPS)), run_sql(FULL_REFRESH, small_dir))
     assert_files_sorted(store.path(features.MATCHUPS), "gameday")
 
@@ -72,7 +72,7 @@ def test_every_one_of_over_a_hundred_coverages_gets_its_columns(spark, small_dir
     write_table(folder, WEEKLY_STATS, [player_week(2)])
     assert not refresh(spark, str(folder), str(tmp_path / "out")).isEmpty()
 
-    (written,) = pq.read_table(tmp_path / "out" / "player_features.parquet").to_pylist()
+    (written,) = pq.read_table(Store(spark, str(tmp_path / "out")).path("player_features")).to_pylist()
     (shares,) = coverage_shares_wide(spark, str(folder)).toArrow().to_pylist()
     (history,) = coverage_history_wide(spark, str(folder)).toArrow().to_pylist()
     for row in (written, shares | history):
