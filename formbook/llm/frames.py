@@ -36,6 +36,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def text_key(text: Column) -> Column:
+    """Sixteen bytes that only equal texts share. Null counts as empty."""
+    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
+
+
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     """Compute the side of a join and count it: a small one is broadcast, and a large one left to a shuffle."""
     rows = staged(narrow_rows, "side")

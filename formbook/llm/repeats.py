@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.llm.frames import BROADCAST_ROWS, broadcast_if_small, let, map_texts, spare_names
+from formbook.llm.frames import BROADCAST_ROWS, broadcast_if_small, let, map_texts, spare_names, text_key
 from formbook.llm.stretches import STRETCHES_TYPE, StretchCutter
 from formbook.llm.suffix_sort import with_common_prefixes
 from formbook.llm.words import LARGE_SLICE_BYTES
@@ -50,10 +50,6 @@ class RepeatSearch:
         return math.ceil(self.min_bytes / 4)
 
 
-def _text_key(text: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
-
-
 def _sorted(suffixes: DataFrame, search: RepeatSearch) -> DataFrame:
     """``with_common_prefixes``, in as many buckets as the counted suffixes fill."""
     needed = math.ceil(suffixes.count() * 2 * search.min_bytes / search.bucket_bytes)
@@ -89,11 +85,16 @@ def _with_bytes(suspects: DataFrame, texts: DataFrame, min_bytes: int) -> DataFr
 
 
 def _inner_suffixes(branching: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The suffixes inside stretches at which a match with another stretch of the same anchor may begin."""
+    """The suffixes inside stretches at which a match with another stretch of the same anchor may begin.
+
+    Stretches with equal bytes cover each other from their starts, so one of them serves as the partner of all others.
+    """
+    distinct = branching.groupBy("anchor", "head", "windows", "bytes").agg(F.min(F.struct("key", "start")).alias("one"))
+    distinct = staged(distinct.select("one.*", "anchor", "head", "windows", "bytes"), "heads")
     # Reversing the hexadecimal digits reverses the bytes. It also swaps their halves, which keeps equal ones equal.
     backwards = F.reverse(F.hex(F.substring("bytes", 1, F.col("head"))))
     suffix = F.unhex(F.concat(F.lpad(F.hex("anchor"), 2 * _HASH_BYTES, "0"), backwards))
-    heads = _sorted(branching.drop("echo", "branches").withColumn("suffix", suffix), search)
+    heads = _sorted(distinct.withColumn("suffix", suffix), search)
 
     fork = F.col("before") - _HASH_BYTES
     forks = heads.where(fork >= 0).groupBy("anchor").agg(F.collect_set(fork).alias("forks"))
@@ -155,9 +156,9 @@ def find_repeats(
     """
     key, spans = spare_names("key", "spans")
     text = F.col(text_column).cast("string")
-    texts = docs.select(_text_key(text).alias("key"), text.alias("text"))
+    texts = docs.select(text_key(text).alias("key"), text.alias("text"))
     found = _repeated_spans(texts.where(F.octet_length("text") >= search.min_bytes), search)
-    marked = with_lookup(docs.withColumn(key, _text_key(text)), _listed_by_text(found, "spans").toDF(key, spans), [key])
+    marked = with_lookup(docs.withColumn(key, text_key(text)), _listed_by_text(found, "spans").toDF(key, spans), [key])
     return marked.withColumn(spans_column, F.coalesce(spans, F.array().cast(SPANS_TYPE))).drop(key, spans)
 
 
