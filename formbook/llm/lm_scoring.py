@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from formbook.llm.arrays import bounds_of, mix, row_sums, to_binary, to_bytes, to_lists
 from formbook.llm.frames import map_batches, sum_over_partitions
 from formbook.llm.maxent import MaxEnt
-from formbook.llm.word_classes import BANDS, PROFILE_SIZE, WordClasses, profile_sums, word_classes
+from formbook.llm.word_classes import BRANCHES, PROFILE_SIZE, WordClasses, profile_sums, word_classes
 from formbook.llm.words import LARGE_SLICE_BYTES, count_words, split_words, text_slices
 from formbook.sources.scratch import staged
 
@@ -42,8 +42,9 @@ _SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double, r
 class Training:
     """``frequent_words`` and the ``2 ** max_table_bits`` rows of 64 bytes bound what is broadcast.
 
-    The table of weights grows with the corpus up to that bound, unless ``table_bits`` fixes its size.
-    A step has one shard per ``shard_tokens``; beyond ``max_shards`` the shards grow instead.
+    A word is predicted by itself if it has ``min_count`` and is among the ``frequent_words`` most frequent, ties going
+    to the first in byte order. The table of weights grows with the corpus up to its bound, unless ``table_bits`` fixes
+    its size. A step has one shard per ``shard_tokens``; beyond ``max_shards`` the shards grow instead.
     """
 
     frequent_words: int = 1 << 18
@@ -53,6 +54,7 @@ class Training:
     shard_tokens: int = 5_000_000
     max_shards: int = 8192
     max_table_bits: int = 20
+    min_count: int = 2
 
     def table_rows(self, tokens: int) -> int:
         """A power of two with a row for each training token, so that more text doesn't mean more collisions."""
@@ -98,19 +100,24 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": words, "n": counts})
 
 
-def _vocabulary(texts: DataFrame, frequent_words: int) -> Vocabulary:
+def _most_frequent(word_counts: DataFrame, training: Training) -> pa.Table:
+    eligible = word_counts.where((F.col("n") >= training.min_count) & (F.octet_length("word") <= LONGEST_FREQUENT_WORD))
+    # There are at most about sqrt(2 * tokens) different counts. They tell at which one the words have to be sorted.
+    spectrum = eligible.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    levels, through = [*spectrum["n"].to_pylist(), 0], bounds_of(spectrum["count"].to_numpy())
+    whole = int(np.searchsorted(through, training.frequent_words, "right")) - 1
+    tied = eligible.where(F.col("n") == levels[whole]).orderBy("word").limit(training.frequent_words - int(through[whole]))
+    chosen = eligible.where(F.col("n") > levels[whole]).union(tied)
+    return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
+def _vocabulary(texts: DataFrame, training: Training) -> Vocabulary:
     counted = map_batches(texts.select("text"), _count_tokens, "word string, n long")
     word_counts = staged(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    # There are at most about sqrt(2 * tokens) different counts. They tell how rare a frequent word can be.
-    spectrum = word_counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    levels, sizes = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-    lowest = int(levels[bounds_of(sizes)[:-1] < frequent_words].min(initial=np.iinfo(np.int64).max))
-    is_frequent = F.col("n") > (lowest if sizes.sum() > frequent_words else 0)
-    top = word_counts.where(is_frequent & (F.octet_length("word") <= LONGEST_FREQUENT_WORD)).toArrow()
-    top = top.sort_by([("n", "descending"), ("word", "ascending")])
-    ends, frequent = texts.count(), top["n"].to_numpy()
-    counts = np.concatenate([[ends, levels @ sizes - frequent.sum()], frequent])
-    return Vocabulary(word_counts, top["word"].combine_chunks(), counts, int(sizes.sum()) + (ends > 0))
+    distinct, words = word_counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+    ends, top = texts.count(), _most_frequent(word_counts, training)
+    counts = np.concatenate([[ends, words - top["n"].to_numpy().sum()], top["n"].to_numpy()])
+    return Vocabulary(word_counts, top["word"].combine_chunks(), counts, distinct + (ends > 0))
 
 
 def _encode(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -181,12 +188,12 @@ def train_text_model(
     context = docs.sparkSession.sparkContext
     text = F.col(text_column).cast("string")
     texts = docs.select(F.xxhash64(id_column, text).alias("seed"), text.alias("text"))
-    vocabulary = _vocabulary(texts, training.frequent_words)
+    vocabulary = _vocabulary(texts, training)
     lessons = _lessons(texts, context.broadcast(vocabulary.frequent), training.steps)
     classes = _classes(lessons, vocabulary)
 
     shards = min(math.ceil(vocabulary.tokens / training.steps / training.shard_tokens), training.max_shards)
-    weights = np.zeros((training.table_rows(vocabulary.tokens), BANDS), np.float32)
+    weights = np.zeros((training.table_rows(vocabulary.tokens), BRANCHES), np.float32)
     shared_classes = context.broadcast(tuple(classes))
     for step in range(training.steps if shards else 0):
         rate = training.rate * (1 - step / training.steps)

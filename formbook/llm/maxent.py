@@ -1,9 +1,9 @@
 """A hashed maximum-entropy sequence model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-P(token | context) is P(class | context) * P(token | class, context), and both are softmaxes. A logit is a log share
-from the counts plus one weight per context feature, found by hashing the feature into a table. Within a class, the
-words of one frequency band share their context weights, so each softmax is normalized exactly over 16 terms. With
-zero weights this is the unigram model.
+P(token | context) is the product of the softmaxes on its way down a tree: the class, ever smaller subclasses, and at
+last the word itself. A logit is a log share from the counts plus one weight per context feature. The weights of a
+feature at a node are one row of a table, found by hashing both. So every word has a weight of its own for every
+feature, and each softmax is normalized exactly over 16 terms. With zero weights this is the unigram model.
 """
 
 from collections.abc import Iterator
@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from formbook.llm.arrays import expand, mix, portions
-from formbook.llm.word_classes import BANDS, CLASSES, WordClasses
+from formbook.llm.arrays import bounds_of, expand, mix, portions, ranges
+from formbook.llm.word_classes import BRANCHES, WordClasses
 
 WORD_CONTEXTS = ((1,), (1, 2), (2,))
 """How far back each feature over words looks: the bigram, the trigram and the skip bigram."""
@@ -20,8 +20,14 @@ WORD_CONTEXTS = ((1,), (1, 2), (2,))
 CLASS_CONTEXT = (1, 2, 3)
 """How far back the feature over word classes looks."""
 
-_TOKENS_PER_STEP = 1024
-_TOKENS_PER_RUN = 1 << 16
+RELATIVE_RATES = (0.2, 0.2, 0.2, 1.0)
+"""How fast each of these four learns. Those over words are sparse, and would learn their texts by heart."""
+
+DAMPING = 2.0
+"""How much each use of a row in a step slows it. This bounds the curvature that four features can have together."""
+
+_CHOICES_PER_STEP = 2048
+_TOKENS_PER_RUN = 1 << 15
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _CACHE_LINE = 64
 
@@ -41,13 +47,12 @@ def context_features(tokens: np.ndarray, classes: np.ndarray, lengths: np.ndarra
 
 
 class _Step(NamedTuple):
-    """The class softmaxes and then the band softmaxes of some tokens. ``chosen`` points into the flat ``odds``."""
+    """Some softmaxes: each feature's row of the table, and the odds. ``chosen`` points into the flat ``odds``."""
 
-    chosen: np.ndarray
     rows: np.ndarray
-    row_weights: np.ndarray
     odds: np.ndarray
     total_odds: np.ndarray
+    chosen: np.ndarray
 
 
 def _aligned_copy(weights: np.ndarray) -> np.ndarray:
@@ -63,48 +68,64 @@ class MaxEnt:
 
     def __init__(self, classes: WordClasses, weights: np.ndarray) -> None:
         self.weights, self._classes = _aligned_copy(weights), classes
-        # Softmax 0 chooses the class, and softmax c + 1 the band within class c.
-        self._log_shares = np.vstack([classes.log_class_shares, classes.log_band_shares]).astype(np.float32)
-        self._salts = mix(np.arange(1, CLASSES + 2, dtype=np.uint64)).astype(np.uint32)
+        self._depths = np.diff(classes.way_bounds)
+        self._salts = mix(np.arange(1, len(classes.log_shares) + 1, dtype=np.uint64)).astype(np.uint32)
         self._hash_shift = np.uint32(33 - len(weights).bit_length())
 
-    def _step(self, features: np.ndarray, classes: np.ndarray, bands: np.ndarray) -> _Step:
-        softmax = np.concatenate([np.zeros(len(classes), np.intp), classes + 1])
-        hashed = (np.tile(features, 2) ^ self._salts.take(softmax)) * _ODD_MULTIPLIER
-        rows = (hashed >> self._hash_shift).astype(np.intp)
-        row_weights, odds = self.weights.take(rows, axis=0), self._log_shares.take(softmax, axis=0)
-        for feature_weights in row_weights:
-            odds += feature_weights
-        np.exp(odds, out=odds)
-        chosen = np.arange(0, odds.size, BANDS) + np.concatenate([classes, bands])
-        return _Step(chosen, rows, row_weights, odds, np.einsum("ij->i", odds))
-
-    def _steps(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[_Step]:
+    def rows_of(self, features: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The row of the table that holds a feature's weights for the branches of a node."""
+        return ((features ^ self._salts.take(nodes)) * _ODD_MULTIPLIER >> self._hash_shift).astype(np.intp)
+
+    def _runs(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The tokens in runs of bounded length, each with its features."""
         lengths = np.diff(bounds)
         for texts in portions(lengths, _TOKENS_PER_RUN):
-            run = tokens[bounds[texts.start] : bounds[texts.stop]]
-            classes, bands = self._classes.class_of.take(run), self._classes.band_of.take(run)
-            features = context_features(run, classes, lengths[texts])
-            for first in range(0, len(run), _TOKENS_PER_STEP):
-                part = slice(first, first + _TOKENS_PER_STEP)
-                yield self._step(features[:, part], classes[part], bands[part])
+            whole = tokens[bounds[texts.start] : bounds[texts.stop]]
+            features = context_features(whole, self._classes.class_of.take(whole), lengths[texts])
+            for first in range(0, len(whole), 2 * _TOKENS_PER_RUN):
+                run = slice(first, first + 2 * _TOKENS_PER_RUN)
+                yield whole[run], features[:, run]
+
+    def _steps(self, tokens: np.ndarray, features: np.ndarray) -> Iterator[_Step]:
+        """The softmaxes on the ways of all tokens of a run, in order."""
+        depths = self._depths.take(tokens)
+        choices = self._classes.ways.take(ranges(self._classes.way_bounds.take(tokens), depths))
+        nodes, branches = choices // BRANCHES, choices & (BRANCHES - 1)
+        all_rows = self.rows_of(np.repeat(features, depths, axis=1), nodes)
+        for first in range(0, len(choices), _CHOICES_PER_STEP):
+            part = slice(first, first + _CHOICES_PER_STEP)
+            rows, odds = all_rows[:, part], self._classes.log_shares.take(nodes[part], axis=0)
+            for feature_rows in rows:
+                odds += self.weights.take(feature_rows, axis=0)
+            np.exp(odds, out=odds)
+            yield _Step(rows, odds, np.einsum("ij->i", odds), np.arange(0, odds.size, BRANCHES) + branches[part])
 
     def log10_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log probability of each token, given those before it in its text."""
-        chances = (step.odds.take(step.chosen) / step.total_odds for step in self._steps(tokens, bounds))
-        of_bands = np.concatenate([np.zeros(0), *(np.log(pair).reshape(2, -1).sum(axis=0) for pair in chances)])
-        return (of_bands + self._classes.log_token_shares.take(tokens)) / np.log(10)
+        by_run = [np.zeros(0)]
+        for run, features in self._runs(tokens, bounds):
+            chances = [step.odds.take(step.chosen) / step.total_odds for step in self._steps(run, features)]
+            logs, firsts = np.log(np.concatenate(chances)), bounds_of(self._depths.take(run))[:-1]
+            by_run.append(np.add.reduceat(logs, firsts, dtype=float))
+        return np.concatenate(by_run) / np.log(10)
 
     def learn(self, tokens: np.ndarray, bounds: np.ndarray, rate: float) -> None:
-        """One pass of stochastic gradient descent, at ``rate`` for the class feature and a fifth of it for the others.
+        """One pass of gradient descent in small steps.
 
-        A row that several tokens of a step share takes the gradient of one of them, which keeps the steps of
-        frequent features as small as those of rare ones.
+        A row that n softmaxes of a step use moves by the sum of all their gradients, times r / (1 + ``DAMPING`` r n)
+        for its feature's rate r. So a rare feature learns at its rate, and a frequent one from its mean gradient.
         """
-        whole_row = np.dtype((np.void, _CACHE_LINE))
-        for step in self._steps(tokens, bounds):
-            change = np.multiply(step.odds, (-rate / step.total_odds)[:, None], out=step.odds)
-            change.ravel()[step.chosen] += rate
-            step.row_weights[-1] += change
-            step.row_weights[:-1] += np.multiply(change, 0.2, out=change)
-            self.weights.view(whole_row).put(step.rows, step.row_weights.view(whole_row))
+        # Two weights are added at once, as the halves of a complex number.
+        pairs, uses = self.weights.view(np.complex64).ravel(), np.zeros(len(self.weights), np.uint16)
+        columns = np.tile(np.arange(BRANCHES // 2), _CHOICES_PER_STEP)
+        for run in self._runs(tokens, bounds):
+            for step in self._steps(*run):
+                errors = np.divide(step.odds, -step.total_odds[:, None], out=step.odds)
+                errors.ravel()[step.chosen] += 1
+                for rows, own_rate in zip(step.rows, np.float32(RELATIVE_RATES) * np.float32(rate)):
+                    np.add.at(uses, rows, np.uint16(1))
+                    changes = errors * (own_rate / (1 + DAMPING * own_rate * uses.take(rows)))[:, None]
+                    uses.put(rows, 0)
+                    places = np.repeat(rows * (BRANCHES // 2), BRANCHES // 2)
+                    places += columns[: len(places)]
+                    np.add.at(pairs, places, changes.view(np.complex64).ravel())

@@ -1,25 +1,32 @@
-"""Classes of words that occur in the same kind of text, by random indexing and k-means."""
+"""A tree of word classes.
 
+Its first level holds words that occur in the same kind of text, found by random indexing and k-means. Below that each
+class is a Huffman tree, which gives the frequent words the shortest ways and every word a leaf of its own.
+"""
+
+import heapq
 from typing import NamedTuple
 
 import numpy as np
 
-from formbook.llm.arrays import mix, row_sums
+from formbook.llm.arrays import bounds_of, mix, row_sums
 
-CLASSES = BANDS = 16
+BRANCHES = 16
 PROFILE_SIZE = 8
 
 _K_MEANS_ITERATIONS = 12
 
 
 class WordClasses(NamedTuple):
-    """Each token's class and its band in that class, and the natural logs of the shares that the counts give them."""
+    """Each token's class, and its way from the root, node 0, as choices of ``BRANCHES`` * node + branch.
+
+    ``log_shares`` has a row per node, with the natural log of each branch's share of the counts below the node.
+    """
 
     class_of: np.ndarray
-    band_of: np.ndarray
-    log_class_shares: np.ndarray
-    log_band_shares: np.ndarray
-    log_token_shares: np.ndarray
+    ways: np.ndarray
+    way_bounds: np.ndarray
+    log_shares: np.ndarray
 
 
 def profile_sums(tokens: np.ndarray, bounds: np.ndarray, vocabulary_size: int) -> np.ndarray:
@@ -47,32 +54,34 @@ def _clusters(profiles: np.ndarray, counts: np.ndarray, how_many: int) -> np.nda
     return nearest
 
 
-def _bands(counts: np.ndarray) -> np.ndarray:
-    """Cut falling counts into bands of about equal total. The most frequent words are bands of their own."""
-    running, bands, start = np.concatenate([[0], np.cumsum(counts)]), np.zeros(len(counts), int), 0
-    for band in range(1, BANDS):
-        fair_end = running[start] + (running[-1] - running[start]) / (BANDS - band + 1)
-        start = min(max(np.searchsorted(running, fair_end, "right") - 1, start + 1), len(counts))
-        bands[start:] = band
-    return bands
-
-
-def _log_shares(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
-    return np.log(parts / np.maximum(wholes, 1), out=np.full(parts.shape, -np.inf), where=parts > 0)
+def _grow_tree(counts: np.ndarray, class_of: np.ndarray) -> list[list[tuple[int, int]]]:
+    """Every node's children as their count and number: a token's own, or for node n that of the tokens plus n."""
+    nodes = [[]]
+    for number in np.unique(class_of):
+        members = np.flatnonzero(class_of == number)
+        waiting = sorted(zip(counts[members].tolist(), members.tolist()))
+        while len(waiting) > 1:
+            # Only the first node, that of the rarest words, may be short of children.
+            nodes.append([heapq.heappop(waiting) for _ in range((len(waiting) - 2) % (BRANCHES - 1) + 2)])
+            heapq.heappush(waiting, (sum(count for count, _ in nodes[-1]), len(counts) + len(nodes) - 1))
+        nodes[0] += waiting
+    return nodes
 
 
 def word_classes(counts: np.ndarray, profiles: np.ndarray, reserved: int) -> WordClasses:
-    """Classes for tokens with these positive counts, which fall after the ``reserved`` ones that get a class each."""
-    clusters = _clusters(profiles[reserved:], counts[reserved:], CLASSES - reserved)
-    class_of, band_of = np.concatenate([np.arange(reserved), reserved + clusters]), np.zeros(len(counts), int)
-    for number in range(CLASSES):
-        band_of[class_of == number] = _bands(counts[class_of == number])
-    by_band = np.bincount(class_of * BANDS + band_of, counts, CLASSES * BANDS).reshape(CLASSES, BANDS)
-    by_class = by_band.sum(axis=1)
-    return WordClasses(
-        class_of.astype(np.uint8),
-        band_of.astype(np.uint8),
-        _log_shares(by_class, by_class.sum()),
-        _log_shares(by_band, by_class[:, None]),
-        _log_shares(counts, by_band[class_of, band_of]),
-    )
+    """The tree of tokens with these positive counts, which fall after the ``reserved`` ones that get a class each."""
+    clusters = _clusters(profiles[reserved:], counts[reserved:], BRANCHES - reserved)
+    class_of = np.concatenate([np.arange(reserved), reserved + clusters])
+    nodes = _grow_tree(counts, class_of)
+    below, reached_by = np.zeros((len(nodes), BRANCHES)), np.full(len(counts) + len(nodes), -1, np.int32)
+    for node, children in enumerate(nodes):
+        below[node, : len(children)], numbers = zip(*children)
+        reached_by[list(numbers)] = BRANCHES * node + np.arange(len(children))
+
+    upwards = [reached_by[: len(counts)]]
+    while upwards[-1].max() >= BRANCHES:
+        upwards.append(reached_by[len(counts) + np.maximum(upwards[-1], 0) // BRANCHES])
+    ways = np.column_stack(upwards[::-1])
+    log_shares = np.log(below / below.sum(axis=1, keepdims=True), out=np.full(below.shape, -np.inf), where=below > 0)
+    way_bounds = bounds_of((ways >= 0).sum(axis=1))
+    return WordClasses(class_of.astype(np.uint8), ways[ways >= 0], way_bounds, log_shares.astype(np.float32))
