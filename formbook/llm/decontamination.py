@@ -1,190 +1,92 @@
-"""Finding benchmark items inside documents: SimHash over item-sized windows, confirmed on weighted shingles.
+"""Finding the documents that hold benchmark items.
 
-An item is indexed by the fingerprints of all its windows of one size, the largest on a fixed ladder that fits it with
-a quarter to spare. Documents are fingerprinted at these sizes at every word, so it doesn't matter where a quotation
-begins: word for word, its windows equal the item's, and lightly edited, they are close. Only windows with no shingle
-of an item within reach are passed over, since whatever they pointed to would have a similarity of zero.
+A benchmark whose index fits a task is broadcast, and no document is shuffled. A larger one is dealt into blocks. One
+scan then tells which blocks each text shares a telltale shingle with, and only these meet. Both ways find the same.
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import bounds_of, ranges, to_binary, to_bytes
-from formbook.llm.frames import map_texts, spare_names
-from formbook.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, WindowVotes
-from formbook.llm.words import SMALL_SLICE_BYTES, hash_runs, hash_words, split_words
+from formbook.llm.frames import Batches, map_batches, map_texts, spare_names, text_key
+from formbook.llm.leak_finder import LEAKS_TYPE, UNSPACED_SCRIPTS, LeakFinder, LeakSearch, Words, searchable_items
+from formbook.llm.simhash import HammingIndex
+from formbook.llm.words import SMALL_SLICE_BYTES, hash_runs, text_slices
+from formbook.operators.merge import with_lookup
 from formbook.sources.scratch import staged
 
-LEAKS_TYPE = "array<struct<item_id: long, similarity: double, first_word: long, end_word: long>>"
-_ARROW_LEAKS = pa.list_(
-    pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "end_word": pa.int64()})
-)
+SIEVE_WORDS = 1 << 21
+"""A large benchmark's telltale shingles are broadcast as a sieve of so many 64-bit words: 16 MB."""
 
-# 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on.
-_WINDOW_SIZES = sorted({size for power in range(13) for size in (1 << power, 3 << power) if size <= MAX_WINDOW})
-_WORDS_PER_STEP = 1 << 13
-_WINDOW_WORDS_PER_LOOK_UP = 1 << 15
-_SIEVE_BITS = 20
-_PUNCTUATION_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
+BYTES_PER_SEARCH = 1 << 26
+"""About how much text meets one block of a large benchmark in one task."""
 
 
-@dataclass(frozen=True)
-class LeakSearch:
-    """An item has leaked if one stretch of a document, about as long as the item, holds ``min_similarity`` of it.
+def _block_count(items: DataFrame, search: LeakSearch) -> int:
+    """As many blocks as the items' measured size needs."""
+    unspaced = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS)
+    word = rf"[{unspaced}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{unspaced}]]+"
+    words = items.agg(F.sum(F.regexp_count("text", F.lit(word)))).first()[0] or 0
+    # An item has about one window for every two words, or fewer.
+    return max(math.ceil(words / 2 * HammingIndex.entries_per_fingerprint(search.radius) / search.index_entries), 1)
 
-    The similarity is the weighted share of the item's ``shingle_words``-word shingles, counted with repeats, that
-    the stretch has too. A word weighs its length in bytes, up to 8, so that short function words count little.
-    Windows are compared if their fingerprints differ in at most ``radius`` of 64 bits. ``index_entries`` bounds the
-    index that a task holds; a larger benchmark is searched in several blocks.
-    """
 
-    min_similarity: float = 0.8
-    shingle_words: int = 5
-    radius: int = 11
-    index_entries: int = 1 << 25
-
-
-def _window_size(length: int) -> int:
-    return max(size for size in _WINDOW_SIZES if size + max(size // 4, 1) - 1 <= length)
-
-
-def _room(length: int) -> int:
-    """How many words a compared stretch has on each side of an item of this length, for inserted words."""
-    return length // 8
-
-
-class _Words:
-    """The lower-cased runs of letters and digits of some texts, as hashes and weights."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        data, bounds = to_bytes(pc.utf8_lower(texts.fill_null("")))
-        spaced = to_binary(_PUNCTUATION_TO_SPACE.take(data), bounds).view(pa.string())
-        words, self.bounds = split_words(pc.replace_substring_regex(spaced, r"[^\pL\pM\pN ]", " "))
-        self.hashes = hash_words(words)
-        self.weights = np.minimum(pc.binary_length(words).to_numpy(), MAX_WEIGHT).astype(np.uint8)
-
-    def shingles(self, start: int, end: int, width: int) -> tuple[list[int], list[int]]:
-        """The hashes and weights of the shingles between two word positions."""
-        running = bounds_of(self.weights[start:end])
-        return hash_runs(self.hashes[start:end], width).tolist(), (running[width:] - running[:-width]).tolist()
-
-
-class _WindowIndex:
-    """The windows and shingles of the items that share one window size."""
-
-    def __init__(self, items: _Words, members: list[int], size: int, search: LeakSearch) -> None:
-        entries, longest = [], 0
-        for item in members:
-            start, end = items.bounds[item : item + 2].tolist()
-            hashes, offsets = items.hashes[start:end], np.arange(end - start - size + 1)
-            own = WindowVotes(hashes, items.weights[start:end]).fingerprints(offsets, size)
-            entries.append((own, np.full(len(offsets), item), offsets, hash_runs(hashes, search.shingle_words)))
-            longest = max(longest, end - start)
-        fingerprints, self._owners, self._offsets, shingles = map(np.concatenate, zip(*entries))
-        self._index, self._shingles = HammingIndex(fingerprints, search.radius), np.unique(shingles)
-        self._size, self._reach = size, longest + _room(longest)
-
-    def _stretches(self, bounds: np.ndarray, places: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text, start and end of the disjoint stretches within reach of those of the shingles that an item has."""
-        places = places[self._shingles.take(np.searchsorted(self._shingles, shingles), mode="clip") == shingles]
-        text = np.searchsorted(bounds, places, "right") - 1
-        starts = np.maximum(places - self._reach, bounds[text])
-        ends = np.minimum(places + self._reach, bounds[text + 1])
-        opens = np.ones(len(places), bool)
-        opens[1:] = starts[1:] >= ends[:-1]
-        return text[opens], starts[opens], ends[np.roll(opens, -1)]
-
-    def candidates(self, words: _Words, places: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, item, and the word position at which the item would begin, for all windows near an item's."""
-        texts, starts, ends = self._stretches(words.bounds, places, shingles)
-        text, position = np.repeat(texts, ends - starts), ranges(starts, ends - starts)
-        fits = position + self._size <= np.repeat(ends, ends - starts)
-        # A longer window is near more of its neighbours, so fewer are looked up at once.
-        at_once = _WINDOW_WORDS_PER_LOOK_UP // self._size
-        for first in range(0, len(position), _WORDS_PER_STEP):
-            span = position[first : first + _WORDS_PER_STEP + self._size]
-            windows, found = np.flatnonzero(fits[first : first + _WORDS_PER_STEP]), set()
-            fingerprints = WindowVotes(words.hashes[span], words.weights[span]).fingerprints(windows, self._size)
-            for low in range(0, len(windows), at_once):
-                probe, stored = self._index.within_radius(fingerprints[low : low + at_once])
-                near = first + windows[low + probe]
-                beginnings = position[near] - self._offsets[stored]
-                found.update(zip(text[near].tolist(), self._owners[stored].tolist(), beginnings.tolist()))
-            yield from sorted(found)
-
-
-class LeakFinder:
-    """The index of one block of items, which searches batches of texts."""
-
-    def __init__(self, items: pa.Table, search: LeakSearch) -> None:
-        self._search, self._ids = search, items["item_id"].to_pylist()
-        self._items = _Words(items["text"].combine_chunks())
-        by_size = defaultdict(list)
-        for item, length in enumerate(np.diff(self._items.bounds).tolist()):
-            if length >= search.shingle_words:
-                by_size[_window_size(length)].append(item)
-        self._indexes = [_WindowIndex(self._items, members, size, search) for size, members in by_size.items()]
-        # The sieve lets every shingle of an item through, and few others.
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[hash_runs(self._items.hashes, search.shingle_words) >> (64 - _SIEVE_BITS)] = True
-
-    def _candidates(self, words: _Words) -> Iterator[tuple[int, int, int]]:
-        """The candidates of all window sizes."""
-        shingles = hash_runs(words.hashes, self._search.shingle_words)
-        places = np.flatnonzero(self._sieve.take((shingles >> (64 - _SIEVE_BITS)).view(np.int64)))
-        for index in self._indexes:
-            yield from index.candidates(words, places, shingles[places])
-
-    def _compare(self, words: _Words, text: int, item: int, beginning: int) -> tuple[float, int, int]:
-        """The similarity around a candidate position, with room for inserted words, and the words that match."""
-        width, (item_start, item_end) = self._search.shingle_words, self._items.bounds[item : item + 2].tolist()
-        text_start, text_end = words.bounds[text : text + 2].tolist()
-        length = item_end - item_start
-        start, end = max(beginning - _room(length), text_start), min(beginning + length + _room(length), text_end)
-        wanted, weights = self._items.shingles(item_start, item_end, width)
-        missing, shared, places = Counter(wanted), 0, []
-        for place, (shingle, weight) in enumerate(zip(*words.shingles(start, end, width)), start - text_start):
-            if missing.get(shingle):
-                missing[shingle] -= 1
-                shared += weight
-                places.append(place)
-        return (shared / sum(weights), places[0], places[-1] + width) if places else (0.0, 0, 0)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """Per text, the best and then earliest match of each leaked item."""
-        words, best = _Words(texts), [{} for _ in range(len(texts))]
-        for text, item, beginning in self._candidates(words):
-            so_far = best[text].get(item, (0.0,))[0]
-            if so_far < 1 and (match := self._compare(words, text, item, beginning))[0] > so_far:
-                best[text][item] = match
-        leaks = [
-            [(self._ids[item], *match) for item, match in found.items() if match[0] >= self._search.min_similarity]
-            for found in best
-        ]
-        return pa.array(leaks, _ARROW_LEAKS)
-
-
-def _item_blocks(items: DataFrame, search: LeakSearch) -> list[DataFrame]:
-    """The distinct items, dealt into as many blocks as their measured size needs."""
-    typed = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    distinct = typed.dropna(subset="text").distinct()
-    words = distinct.agg(F.sum(F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")))).first()[0] or 0
-    # An item has about one window for every two words, or fewer.
-    blocks = max(math.ceil(words / 2 * HammingIndex.entries_per_fingerprint(search.radius) / search.index_entries), 1)
-    return [distinct.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+def _telltales(blocked_items: DataFrame, search: LeakSearch) -> DataFrame:
+    """``block``, ``width`` and ``shingle``: a text with none of a block's shingles holds none of its items."""
+
+    def listed(batches: Batches) -> Batches:
+        for batch in batches:
+            for item in searchable_items(batch["text"], search):
+                shingles = item.telltale_shingles(search.min_similarity).view(np.int64)
+                block, width = (pa.repeat(value, len(shingles)) for value in (batch["block"][item.row], item.width))
+                yield pa.record_batch({"block": block, "width": width, "shingle": shingles})
+
+    return staged(map_batches(blocked_items, listed, "block long, width long, shingle long").distinct(), "telltales")
+
+
+def _routes(texts: DataFrame, telltales: DataFrame) -> DataFrame:
+    """The ``key`` of each text that has a telltale shingle, and the ``blocks`` that these belong to."""
+    place, bits = F.expr(f"shiftright(shingle, 6) & {SIEVE_WORDS - 1}"), F.expr("bit_or(shiftleft(1L, int(shingle & 63)))")
+    filled, sieve = telltales.groupBy(place.alias("place")).agg(bits.alias("bits")).toArrow(), np.zeros(SIEVE_WORDS, np.int64)
+    sieve[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+    widths = [width for (width,) in telltales.select("width").distinct().collect()]
+
+    def sifted(batches: Batches) -> Batches:
+        for some in (batch[part] for batch in batches for part in text_slices(batch["text"], SMALL_SLICE_BYTES)):
+            words = Words(some["text"])
+            for width in widths:
+                shingles = hash_runs(words.hashes, width).view(np.int64)
+                places = np.flatnonzero(shared.value.take(shingles >> 6 & SIEVE_WORDS - 1) >> (shingles & 63) & 1)
+                keys = some["key"].take(np.searchsorted(words.bounds, places, "right") - 1)
+                yield pa.record_batch({"key": keys, "shingle": shingles[places]})
+
+    met = map_batches(texts, sifted, "key binary, shingle long").join(telltales, "shingle")
+    return staged(met.groupBy("key").agg(F.collect_set("block").alias("blocks")), "routes")
+
+
+def _leaks_in_blocks(texts: DataFrame, items: DataFrame, blocks: int, search: LeakSearch) -> DataFrame:
+    """``key`` and ``leaks`` of the distinct texts that have any. A block with much text is searched by many tasks."""
+    blocked = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    routed = with_lookup(texts, _routes(texts, _telltales(blocked, search)), ["key"]).where("blocks IS NOT NULL")
+    suspects = staged(routed.dropDuplicates(["key"]), "suspects").select("key", "text", F.explode("blocks").alias("block"))
+    loads = suspects.groupBy("block").agg(F.ceil(F.sum(F.octet_length("text")) / BYTES_PER_SEARCH).alias("shares"))
+    loads = F.broadcast(staged(loads, "loads"))
+    dealt = suspects.join(loads, "block").withColumn("share", F.pmod(F.xxhash64("key"), "shares"))
+    copied = blocked.join(loads, "block").withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)")))
 
+    def search_block(own_texts: pa.Table, own_items: pa.Table) -> pa.Table:
+        finder, batch = LeakFinder(own_items, search), own_texts["text"].combine_chunks()
+        leaks = [finder(batch[part]) for part in (slice(0), *text_slices(batch, SMALL_SLICE_BYTES))]
+        return pa.table({"key": own_texts["key"], "leaks": pa.concat_arrays(leaks)})
 
-def _leaks_of(text: Column, block: DataFrame, search: LeakSearch) -> Column:
-    shared = block.sparkSession.sparkContext.broadcast(block.toArrow())
-    return map_texts(text, lambda: LeakFinder(shared.value, search), LEAKS_TYPE, SMALL_SLICE_BYTES)
+    task = ["block", "share"]
+    paired = dealt.drop("shares").groupBy(*task).cogroup(copied.drop("shares").groupBy(*task))
+    found = paired.applyInArrow(search_block, f"key binary, leaks {LEAKS_TYPE}").where(F.size("leaks") > 0)
+    return staged(found.groupBy("key").agg(F.flatten(F.collect_list("leaks")).alias("leaks")), "leaks")
 
 
 def find_leaks(
@@ -194,23 +96,28 @@ def find_leaks(
     text_column: str = "text",
     leaks_column: str = "leaks",
 ) -> DataFrame:
-    """All rows, with an array of the items that their whole text holds, by ``item_id``. No document is shuffled.
+    """All rows, with an array of the items that their whole text holds, by ``item_id``.
 
     ``items`` has an integer ``item_id`` and ``text``. Case, punctuation and spacing don't matter. A leak has the item's
     id, its ``similarity``, and the positions ``first_word`` and ``end_word`` of its best match among the text's words.
+    Of equally good matches the earliest counts. In scripts without spaces, each character is a word.
 
-    A null or empty text holds nothing, and an item that is null or shorter than a shingle is never found. Repeated
+    A null or empty text holds nothing, and an item that is null or has no word is never found. Repeated
     items count once; items with equal texts and different or null ids are all reported. Repeated documents get equal
     answers. Other columns are passed through, except one named as ``leaks_column``. No rows give no rows, and no
     items no leaks.
     """
-    (found,) = spare_names("found")
-    text, (first_block, *more_blocks) = F.col(text_column), _item_blocks(items, search)
-    docs = docs.withColumn(found, _leaks_of(text, first_block, search))
-    for block in more_blocks:
-        # Staging the rows between blocks keeps a task from holding several indexes at once.
-        docs = staged(docs, "leaks").withColumn(found, F.concat(found, _leaks_of(text, block, search)))
-    return docs.withColumn(leaks_column, F.sort_array(found)).drop(found)
+    key, found = spare_names("key", "found")
+    text = F.col(text_column).cast("string")
+    distinct = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    blocks = _block_count(distinct, search)
+    if blocks == 1:
+        shared = docs.sparkSession.sparkContext.broadcast(distinct.toArrow())
+        leaks = map_texts(text, lambda: LeakFinder(shared.value, search), LEAKS_TYPE, SMALL_SLICE_BYTES)
+        return docs.withColumn(leaks_column, F.sort_array(leaks))
+    by_text = _leaks_in_blocks(docs.select(text_key(text).alias("key"), text.alias("text")), distinct, blocks, search)
+    marked = with_lookup(docs.withColumn(key, text_key(text)), by_text.toDF(key, found), [key])
+    return marked.withColumn(leaks_column, F.sort_array(F.coalesce(found, F.array()))).drop(key, found)
 
 
 def drop_contaminated(
