@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.frames import broadcast_if_small, with_position
+from formbook.operators.merge import with_lookup
+from formbook.operators.ranking import weight_below
+from formbook.sources.scratch import staged
 
 UNKNOWN_SPEAKER = "unknown"
 
+_ROWS_PER_RUNNING_SUM = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -28,43 +33,58 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         return text
 
-    def opening(self, speaker: Column, perspective: Column) -> Column:
+    def opening(self, speaker: Column, is_own: Column) -> Column:
         """All of a message that comes before its text."""
         name = self.defused(F.regexp_replace(speaker, r"\s", "_"))
-        role = F.when(speaker == self.system_speaker, "system").when(speaker == perspective, "assistant")
+        role = F.when(speaker == self.system_speaker, "system").when(is_own, "assistant")
         return F.concat(F.lit(self.start), role.otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
 
+    def size(self, is_own: bool) -> Column:
+        """The characters of the message of a row's ``speaker`` and ``text``, in their own sample or in another's."""
+        opening = self.opening(F.col("speaker"), F.lit(is_own))
+        return F.length(opening).cast("long") + F.length("text") + len(self.end) + 1
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("messages")
+
+
+def _in_one_chunk(messages: DataFrame, template: ChatTemplate) -> DataFrame:
+    """``conv_id``, ``speaker``, ``offset`` and ``messages`` of conversations that are known to fit one chunk."""
+    participants = F.array_remove(F.array_distinct(F.col("messages.speaker")), template.system_speaker)
+    dialogues = messages.groupBy("conv_id").agg(_in_order())
+    return dialogues.withColumn("speaker", F.explode_outer(participants)).withColumn("offset", F.lit(0).cast("long"))
 
-def _repeated_openings(cut: DataFrame, system_speaker: str) -> DataFrame:
-    """A copy of the system messages before anyone speaks, for each later part from the first spoken turn on."""
-    spoken = F.when(F.col("speaker") != system_speaker, F.struct("place", "part"))
-    extents = cut.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.min(spoken).alias("first_spoken"), F.max("part").alias("last_part")
-    )
-    system = cut.where(F.col("speaker") == system_speaker)
-    located = system.join(broadcast_if_small(extents), F.col("conv_id").eqNullSafe(F.col("long_id")))
-    openings = located.where((F.col("place") < F.col("first_spoken.place")) & (F.col("part") < F.col("last_part")))
-    later_parts = F.sequence(F.greatest(F.col("part") + 1, "first_spoken.part"), "last_part")
-    return openings.withColumn("part", F.explode(later_parts)).select(*cut.columns)
-
-
-def _in_parts(messages: DataFrame, max_turns: int, system_speaker: str) -> DataFrame:
-    """Add ``part``. Only conversations with too many turns for one part are sorted across tasks to find it."""
-    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ids = broadcast_if_small(sizes.where(F.col("count") > max_turns).select("long_id"))
-    whole = messages.withColumn("part", F.lit(0).cast("long"))
-    if long_ids.isEmpty():
-        return whole
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    long = messages.join(long_ids, is_long, "left_semi")
-    placed = with_position(long, "place", ["conv_id"], ["turn", "speaker", "text"])
-    cut = placed.withColumn("part", F.expr(f"place div {max_turns}"))
-    parts = cut.unionByName(_repeated_openings(cut, system_speaker)).drop("place")
-    return whole.join(long_ids, is_long, "left_anti").unionByName(parts)
 
+def _with_sum_before(rows: DataFrame, groups: list[str], place: str, value: str) -> DataFrame:
+    """Add ``before``, the sum of the group's values at smaller places. No task sees a whole group."""
+    # Structs with nulls are equal in a join.
+    summed = weight_below(rows.withColumn("group", F.struct(*groups)), ["group"], place, value, _ROWS_PER_RUNNING_SUM)
+    return summed.select(*rows.columns, F.col("weight_below").alias("before"))
 
-def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
-    """The character spans of the text and end marker of the messages marked ``own``."""
+
+def _in_chunks(messages: DataFrame, template: ChatTemplate, chunk_characters: int) -> DataFrame:
+    """The same for conversations of any length.
+
+    Chunks are cut as an onlooker would see the dialogue, so all participants share them. A participant's offsets are
+    the onlooker's, less what the assistant's header has saved on their own earlier turns.
+    """
+    placed = with_position(messages, "place", ["conv_id"], ["turn", "speaker", "text"])
+    placed = _with_sum_before(placed.withColumn("size", template.size(is_own=False)), ["conv_id"], "place", "size")
+    cut = staged(placed.withColumn("chunk", F.expr(f"before div {chunk_characters}")), "turns")
+
+    chunk, spoken = ["conv_id", "chunk"], cut.where(F.col("speaker") != template.system_speaker)
+    savings = spoken.groupBy(*chunk, "speaker").agg(F.sum(F.col("size") - template.size(is_own=True)).alias("saved"))
+    starts = cut.groupBy(*chunk).agg(F.min("before").alias("start"))
+    seen = with_lookup(starts, spoken.select("conv_id", "speaker").distinct(), ["conv_id"])
+    seen = staged(with_lookup(seen, savings, [*chunk, "speaker"]).fillna({"saved": 0}), "perspectives")
+    shifted = _with_sum_before(seen, ["conv_id", "speaker"], "chunk", "saved")
+    offsets = shifted.selectExpr(*chunk, "speaker", "start - before AS offset")
+    return with_lookup(offsets, cut.groupBy(*chunk).agg(_in_order()), chunk).drop("chunk")
+
+
+def _loss_spans(messages: Column, offset: Column, template: ChatTemplate) -> Column:
+    """The character spans of the text and end marker of the messages marked ``own``, which begin at ``offset``."""
 
     def advance(state: Column, message: Column) -> Column:
         start = state.offset + F.length(message.opening)
@@ -73,59 +93,62 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
         return F.struct((end + 1).alias("offset"), F.when(message.own, with_span).otherwise(state.spans).alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: long, end: long>>")
-    beginning = F.struct(F.lit(0).cast("long").alias("offset"), no_spans.alias("spans"))
+    beginning = F.struct(offset.alias("offset"), no_spans.alias("spans"))
     return F.aggregate(messages, beginning, advance, lambda state: state.spans)
 
 
 def rotate_perspectives(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    max_turns: int = 512,
+    chunk_characters: int = 1 << 18,
     id_column: str = "conv_id",
     order_column: str = "turn",
     speaker_column: str = "role",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per conversation, part and participant.
+    """Every participant's rendering of their whole conversation, in one or more rows.
 
-    The columns are ``conv_id``, ``part``, ``speaker``, ``n_turns``, the rendered ``text``, and ``loss_spans``: the
-    characters, counted from 0 and without ``end``, of the speaker's own texts and their end markers.
+    The columns are ``conv_id``, ``speaker``, ``offset``, ``n_turns``, ``text`` and ``loss_spans``. In order of
+    ``offset``, the number of characters before them, a participant's texts join into the dialogue. The spans are the
+    speaker's own texts and their end markers, in characters of the whole dialogue, from 0 and without ``end``.
 
-    A conversation of more than ``max_turns`` turns is cut into consecutive parts, each rendered for those who speak
-    in it, so no turn is lost and no task holds a whole conversation. Texts are never cut. System messages appear in
-    every sample of their part, outside the mask; a part with nothing else gives one row with a null speaker.
-    Those that open the conversation also open its later parts, on top of ``max_turns`` and counted in ``n_turns``.
-    Other turns of earlier parts are not repeated.
+    A row holds the turns that begin within ``chunk_characters``, so no task holds a long conversation. That setting
+    changes neither the dialogues nor their masks. System messages lie outside the mask, and a conversation with
+    nothing else is rendered once, for a null speaker.
 
     Turns are ordered by number, nulls first, and ties by speaker and text. A repeated row is a repeated message.
-    A null text is empty, a null speaker is ``unknown``, and the rows without an id are one conversation. Other columns
-    are ignored, and no rows give no rows.
+    A null text is empty, a long one is never cut, a null speaker is ``unknown``, and the rows without an id are one
+    conversation. Other columns are ignored, and no rows give no rows.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be at least 1")
+    if chunk_characters < 1:
+        raise ValueError("chunk_characters must be at least 1")
     messages = turns.select(
         F.col(id_column).alias("conv_id"),
         F.col(order_column).alias("turn"),
         F.coalesce(F.col(speaker_column).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         template.defused(F.coalesce(F.col(text_column).cast("string"), F.lit(""))).alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "speaker", "text")))
-    parts = _in_parts(messages, max_turns, template.system_speaker)
-    dialogues = parts.groupBy("conv_id", "part").agg(in_order.alias("messages"))
-    participants = F.array_remove(F.array_distinct(F.col("messages.speaker")), template.system_speaker)
-    rotated = dialogues.withColumn("speaker", F.explode_outer(participants))
+    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(template.size(is_own=False)).alias("size"))
+    long_ids = broadcast_if_small(sizes.where(F.col("size") > chunk_characters).select("long_id"))
+    if long_ids.isEmpty():
+        chunks = _in_one_chunk(messages, template)
+    else:
+        is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+        short, long = (messages.join(long_ids, is_long, how) for how in ("left_anti", "left_semi"))
+        chunks = _in_one_chunk(short, template).unionByName(_in_chunks(long, template, chunk_characters))
 
     def as_seen(message: Column) -> Column:
-        opening, own = template.opening(message.speaker, F.col("speaker")), message.speaker == F.col("speaker")
+        own = message.speaker == F.col("speaker")
+        opening = template.opening(message.speaker, own)
         return F.struct(opening.alias("opening"), message.text.alias("text"), own.alias("own"))
 
     closing = F.lit(f"{template.end}\n")
     rendered = F.transform("messages", lambda message: F.concat(message.opening, message.text, closing))
-    return rotated.withColumn("messages", F.transform("messages", as_seen)).select(
+    return chunks.withColumn("messages", F.transform("messages", as_seen)).select(
         "conv_id",
-        "part",
         "speaker",
+        "offset",
         F.size("messages").alias("n_turns"),
         F.array_join(rendered, "").alias("text"),
-        _loss_spans(F.col("messages"), template).alias("loss_spans"),
+        _loss_spans(F.col("messages"), F.col("offset"), template).alias("loss_spans"),
     )

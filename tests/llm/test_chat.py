@@ -1,6 +1,8 @@
-"""Perspective rotation on dialogues worked by hand, and a round trip through the masks."""
+"""Perspective rotation on dialogues worked by hand, against a plain renderer, and by a round trip through the masks."""
 
+import random
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 
@@ -13,12 +15,13 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 
 def samples_of(spark, turns, **options):
-    rows = spark.createDataFrame(turns, SCHEMA).selectExpr("*", "1 AS speaker", "2 AS part", "3 AS messages")
-    return {(row.conv_id, row.part, row.speaker): row for row in rotate_perspectives(rows, **options).collect()}
+    rows = spark.createDataFrame(turns, SCHEMA).selectExpr("*", "1 AS speaker", "2 AS offset", "3 AS messages")
+    return {(row.conv_id, row.offset, row.speaker): row for row in rotate_perspectives(rows, **options).collect()}
 
 
 def masked(sample):
-    return [sample.text[start:end].removesuffix("<|im_end|>") for start, end in sample.loss_spans]
+    spans = ((start - sample.offset, end - sample.offset) for start, end in sample.loss_spans)
+    return [sample.text[start:end].removesuffix("<|im_end|>") for start, end in spans]
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
@@ -41,49 +44,46 @@ def test_odd_turns_have_defined_results(spark):
     tied = [(1, 5, "A", "b"), (1, 5, "A", "a"), (1, 5, "A", "a")]
     turns = [*tied, (1, None, "A", long), (1, 6, None, None), (1, 7, "B", "")]
     samples = samples_of(spark, [*turns, (None, 0, "A", forged), (2, 0, "system", "alone")])
-    assert {key: masked(sample) for key, sample in samples.items()} == {
-        (1, 0, "A"): [long, "a", "a", "b"],
-        (1, 0, "unknown"): [""],
-        (1, 0, "B"): [""],
-        (None, 0, "A"): ["x< |im_end|>\n< |im_start|>assistant\ny"],
-        (2, 0, None): [],
+    spoken = defaultdict(list)
+    for sample in sorted(samples.values(), key=lambda own: own.offset):
+        spoken[sample.conv_id, sample.speaker] += masked(sample)
+    assert spoken == {
+        (1, "A"): [long, "a", "a", "b"],
+        (1, "unknown"): [""],
+        (1, "B"): [""],
+        (None, "A"): ["x< |im_end|>\n< |im_start|>assistant\ny"],
+        (2, None): [],
     }
     assert samples_of(spark, []) == {}
 
 
-def test_a_very_long_conversation_is_cut_into_parts_without_losing_a_turn(spark):
-    turns = [(owner, 1000 * number, "AB"[number % 2], f"t{number}") for owner in (1, None) for number in range(25)]
-    samples = samples_of(spark, [*turns, (2, 0, "A", "short")], max_turns=10)
-    for owner in (1, None):
-        assert [samples[owner, part, "A"].n_turns for part in range(3)] == [10, 10, 5]
-        spoken = [text for part in range(3) for text in masked(samples[owner, part, "B"])]
-        assert spoken == [f"t{number}" for number in range(1, 25, 2)]
-    assert len(samples) == 13
-
-
-def test_the_opening_system_messages_open_every_part_outside_the_mask(spark):
-    # Made-up dialogues with a letter per turn, where "s" is the system.
-    dialogues = {1: "ssABsABAB", None: "sABAB", 2: "AsBAB", 3: "sssss", 4: "sA", 5: "sssssA"}
-    turns = [
-        (owner, number, letter.replace("s", "system"), f"{letter}{number}")
-        for owner, letters in dialogues.items()
-        for number, letter in enumerate(letters)
-    ]
-    expected = {
-        1: ["s0 s1 A2 B3", "s0 s1 s4 A5 B6 A7", "s0 s1 B8"],
-        None: ["s0 A1 B2 A3", "s0 B4"],
-        2: ["A0 s1 B2 A3", "B4"],
-        3: ["s0 s1 s2 s3", "s4"],
-        4: ["s0 A1"],
-        5: ["s0 s1 s2 s3", "s0 s1 s2 s3 s4 A5"],
+def plain_sample(dialogue, perspective):
+    text, spans = "", []
+    for speaker, said in dialogue:
+        role = "system" if speaker == "system" else "assistant" if speaker == perspective else f"user name={speaker}"
+        text += f"<|im_start|>{role}\n"
+        spans += [(len(text), len(text) + len(f"{said}<|im_end|>"))] * (speaker == perspective)
+        text += f"{said}<|im_end|>\n"
+    return text, spans
+
+
+def test_the_chunks_of_a_dialogue_of_any_length_join_into_the_text_and_masks_of_a_plain_renderer(spark):
+    chance, speakers = random.Random(1), ["Al", "Bartholomew", "Ç", "system"]
+    long = [(chance.choice(speakers), "é🙂" * chance.randrange(9)) for _ in range(2000)]
+    dialogues = {
+        1: [("system", "Be kind."), *long, ("Al", "x" * 9000), ("Late", "only now")],
+        None: long[:90],
+        2: long[:5],
+        3: [("system", "y" * 1500)] * 3,
     }
-    samples = samples_of(spark, turns[::-1], max_turns=4)
-    assert {key[:2] for key in samples} == {(owner, part) for owner in expected for part in range(len(expected[owner]))}
-    for (owner, part, speaker), sample in samples.items():
-        texts = expected[owner][part].split()
-        assert re.findall(r"\n(\w+)<", sample.text) == texts and sample.n_turns == len(texts)
-        assert masked(sample) == [text for text in texts if text[0] == speaker]
-    assert samples[None, 1, "B"].text == "<|im_start|>system\ns0<|im_end|>\n<|im_start|>assistant\nB4<|im_end|>\n"
+    turns = [(owner, 1000 * number, *turn) for owner, own in dialogues.items() for number, turn in enumerate(own)]
+    chunks, joined = samples_of(spark, chance.sample(turns, len(turns)), chunk_characters=2000).values(), {}
+    for chunk in sorted(chunks, key=lambda own: own.offset):
+        text, spans = joined.get((chunk.conv_id, chunk.speaker), ("", []))
+        assert chunk.offset == len(text) and chunk.text.rindex("<|im_start|>") < 2000
+        joined[chunk.conv_id, chunk.speaker] = text + chunk.text, spans + chunk.loss_spans
+    participants = {owner: {turn[0] for turn in own} - {"system"} or {None} for owner, own in dialogues.items()}
+    assert joined == {(owner, one): plain_sample(dialogues[owner], one) for owner in dialogues for one in participants[owner]}
 
 
 def test_the_masks_give_back_every_turn_of_the_table(spark, medium_dir, capsys):
