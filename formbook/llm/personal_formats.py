@@ -3,40 +3,63 @@
 A rewriter takes a matched value and a keyed permutation, and gives the pseudonym, or null if the value isn't valid.
 """
 
+import calendar
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formbook.llm import personal_patterns as patterns
 from formbook.llm.frames import let
 
 Permutation = Callable[[Column, Column], Column]
 """From an array of symbols and the array of their radices to the permuted symbols."""
 
-# The 200 years from 1900 have 17 * 4297 days, which makes a date a numeral of two places.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
-
-# The layouts of dates, in the order in which they are tried.
-_DATE_LAYOUTS = (
-    "yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "d.M.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy",
-    "MMMM d, yyyy", "d MMMM yyyy",
+_FIRST_YEAR, _YEARS = 1900, 200
+_LEAP_DAY, _FIRST_LEAP_YEAR, _LEAP_YEAR_RADIX = 229, 1904, 7
+_MONTHS = range(1, 13)
+
+# The days of the year as 100 * month + day. Each is permuted within its own class. A date that can be read in only one
+# way so stays one. The first two classes are each other read the other way round, in the same order, so a date like
+# 05/03/1990 gets the right pseudonym in either reading.
+_DAY_CLASSES = (
+    [100 * low + high for low, high in combinations(_MONTHS, 2)],
+    [100 * high + low for low, high in combinations(_MONTHS, 2)],
+    [100 * month + month for month in _MONTHS],
+    [100 * month + day for month in _MONTHS for day in range(13, calendar.monthrange(_FIRST_YEAR, month)[1] + 1)],
+    [_LEAP_DAY],
 )
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-
-_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
-_MAILBOX_ALPHABETS = [string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED, _ACCENTED.upper()]
+_DATE_FIELD = r"[0-9]+|\p{L}{3,}"
+
+# Basic and accented Latin, Greek and Cyrillic letters.
+_LETTERS = (
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
+_MAILBOX_ALPHABETS = [string.digits, *_LETTERS, *map(str.upper, _LETTERS)]
 
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of value. ``pattern`` is a Java regular expression that only matches text with a digit or an ``@``."""
+    """A kind of value. Its Java regular expressions only match text with a digit or an ``@``, from a word's start.
+
+    A ``weak_pattern`` often matches by chance, so its values yield to any other value that they overlap.
+    """
 
     name: str
     pattern: str
     rewrite: Callable[[Column, Permutation], Column]
+    weak_pattern: str | None = None
+
+    @property
+    def patterns(self) -> tuple[str, ...]:
+        """The pattern, and the weak one if there is one."""
+        return (self.pattern, self.weak_pattern) if self.weak_pattern else (self.pattern,)
 
 
 def find_all(text: Column, pattern: str) -> Column:
@@ -71,11 +94,11 @@ def _luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, permute: Permutation) -> Column:
-    """Valid by Luhn's check. The first digit, which tells the network, stays, and the last is computed anew."""
+    """Valid by Luhn's check. The first digit or two, which tell the network, stay; the last is computed anew."""
 
     def rewrite(digits: Column) -> Column:
         valid = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
-        payload = _permuted_digits(digits, permute, F.lit(1), dropped=1)
+        payload = _permuted_digits(digits, permute, F.when(digits[0] == 2, 2).otherwise(1), dropped=1)
         return F.when(valid, splice(value, "[0-9]", let(payload, lambda new: F.array_append(new, _luhn_digit(new)))))
 
     return let(_numbers(value), rewrite)
@@ -96,10 +119,11 @@ def _iban(value: Column, permute: Permutation) -> Column:
 
 
 def _phone(value: Column, permute: Permutation) -> Column:
-    """Valid with 8 to 15 digits. All but the last ten stay, and after a plus at least one: about the country code."""
+    """Valid with 8 to 15 digits. All but the last ten stay, and after a plus at least the calling code."""
 
     def rewrite(digits: Column) -> Column:
-        kept = F.greatest(F.size(digits) - 10, value.startswith("+").cast("int"))
+        code = F.regexp_extract(F.regexp_replace(value, "[^0-9]", ""), patterns.CALLING_CODE, 0)
+        kept = F.greatest(F.size(digits) - 10, F.when(value.startswith("+"), F.length(code)).otherwise(0))
         return F.when(F.size(digits).between(8, 15), splice(value, "[0-9]", _permuted_digits(digits, permute, kept)))
 
     return let(_numbers(value), rewrite)
@@ -133,24 +157,74 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return let(_numbers(value, "[0-9]+"), rewrite)
 
 
+def _ipv6_address(value: Column, permute: Permutation) -> Column:
+    """The first group, which tells the kind of address, stays. The other digits are permuted as they are written."""
+    pattern = "(?<=.{4})[0-9a-fA-F]"
+
+    def rewrite(digits: Column) -> Column:
+        new = permute(F.transform(digits, lambda digit: F.conv(digit, 16, 10)), F.array_repeat(F.lit(16), F.size(digits)))
+        return splice(value, pattern, F.transform(new, lambda digit: F.hex(digit)))
+
+    upper = let(find_all(value, pattern), rewrite)
+    return let(upper, lambda own: F.when(value.rlike("[A-F]"), F.upper(own)).otherwise(F.lower(own)))
+
+
+def _permuted_day(year: Column, day: Column, permute: Permutation) -> Column:
+    """Another year and 100 * month + day, as an array; null unless the calendar has them between 1900 and 2099."""
+    is_leap = day == _LEAP_DAY
+    classes = F.expr(f"array({', '.join(f'array({str(days)[1:-1]})' for days in _DAY_CLASSES)})")
+
+    def within(days: Column) -> Column:
+        leap_rank, radix = F.floor((year - _FIRST_LEAP_YEAR) / 4), _LEAP_YEAR_RADIX
+        ranks = F.when(is_leap, F.array(F.floor(leap_rank / radix), leap_rank % radix))
+        ranks = ranks.otherwise(F.array(year - _FIRST_YEAR, F.array_position(days, day) - 1))
+        radices = F.when(is_leap, F.lit([radix, radix])).otherwise(F.array(F.lit(_YEARS), F.size(days)))
+
+        def unranked(new: Column) -> Column:
+            leap = F.array(_FIRST_LEAP_YEAR + 4 * (radix * new[0] + new[1]), day)
+            return F.when(is_leap, leap).otherwise(F.array(_FIRST_YEAR + new[0], days[new[1]]))
+
+        exists = year.between(_FIRST_YEAR, _FIRST_YEAR + _YEARS - 1) & (~is_leap | (year % 4 == 0) & (leap_rank >= 0))
+        return F.when(days.isNotNull() & exists, let(permute(ranks, radices).cast("array<int>"), unranked))
+
+    return let(F.get(F.filter(classes, lambda days: F.array_contains(days, day)), 0), within)
+
+
+def _date_layout(value: Column) -> Column:
+    """The ``order`` of the first layout that fits, and its ``months``."""
+
+    def described(layout: patterns.DateLayout) -> Column:
+        return F.struct(F.lit(layout.order).alias("order"), F.lit(layout.months).alias("months"))
+
+    return F.coalesce(*(F.when(value.rlike(f"^(?:{own.pattern})$"), described(own)) for own in patterns.DATE_LAYOUTS))
+
+
 def _date(value: Column, permute: Permutation) -> Column:
-    """Valid if the calendar has it between 1900 and 2099. A day has one pseudonym in all layouts."""
-    high, low = _DAY_RADICES
-    readings = {layout: F.try_to_date(value, layout) for layout in _DATE_LAYOUTS}
+    """Valid if the calendar has it between 1900 and 2099. A day has one pseudonym in all layouts and languages."""
+
+    def rewrite(layout: Column, fields: Column) -> Column:
+        year, month, day = (fields[F.instr(layout.order, letter) - 1] for letter in "ymd")
+        names, is_named = F.split(layout.months, " "), layout.months != ""
+        month_number = F.when(is_named, F.array_position(names, month).cast("int")).otherwise(month.try_cast("int"))
+        is_padded = F.when(is_named, day.startswith("0")).otherwise(F.length(F.concat(month, day)) == 4)
 
-    def spell(day: Column) -> Column:
-        return F.coalesce(*(F.when(read.isNotNull(), F.date_format(day, layout)) for layout, read in readings.items()))
+        def spelled(number: Column) -> Column:
+            return F.when(is_padded, F.lpad(number.cast("string"), 2, "0")).otherwise(number.cast("string"))
 
-    def rewrite(days: Column) -> Column:
-        places = permute(F.array(F.floor(days / low), days % low), F.lit([high, low]))
-        day = let(places, lambda new: F.date_add(F.lit(_FIRST_DAY), (new[0] * low + new[1]).cast("int")))
-        return F.when(days.between(0, high * low - 1), let(day, spell))
+        def spell(new: Column) -> Column:
+            new_month = (new[1] / 100).cast("int")
+            named = F.when(is_named, F.get(names, new_month - 1)).otherwise(spelled(new_month))
+            by_letter = F.map_from_arrays(F.lit(list("ymd")), F.array(new[0].cast("string"), named, spelled(new[1] % 100)))
+            return splice(value, _DATE_FIELD, F.transform(F.split(layout.order, ""), lambda letter: by_letter[letter]))
 
-    return let(F.datediff(F.coalesce(*readings.values()), F.lit(_FIRST_DAY)), rewrite)
+        permuted = let(100 * month_number + day.cast("int"), lambda own: _permuted_day(year.cast("int"), own, permute))
+        return let(permuted, lambda new: F.when(new.isNotNull(), spell(new)))
+
+    return let(_date_layout(value), lambda layout: let(find_all(value, _DATE_FIELD), lambda own: rewrite(layout, own)))
 
 
 def _email(value: Column, permute: Permutation) -> Column:
-    """The digits and Latin letters before the ``@`` are permuted, each within its kind and case. The domain stays."""
+    """Digits and letters before the ``@`` are permuted, each within its alphabet and case. The domain stays."""
     pattern = f"[{''.join(_MAILBOX_ALPHABETS)}](?=[^@]*@)"
 
     def rewrite(characters: Column) -> Column:
@@ -167,35 +241,14 @@ def _email(value: Column, permute: Permutation) -> Column:
     return let(find_all(value, pattern), rewrite)
 
 
-def _whole(*patterns: str) -> str:
-    """Any of the patterns, unless it is only a part of a word or of a longer number."""
-    return rf"(?<![0-9A-Za-z])(?<![0-9]\.)(?:{'|'.join(patterns)})(?![0-9A-SU-Za-z]|T(?![0-9]{{2}}:)|\.[0-9])"
-
-
 FORMATS = (
-    Format("email", r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,24}", _email),
-    Format("iban", _whole(r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)"), _iban),
-    Format("ip_address", _whole(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ip_address),
-    Format("social_security", _whole("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _social_security),
-    Format(
-        "date",
-        _whole(
-            "[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}",
-            "[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}",
-            f"{_MONTH} [0-9]{{1,2}}, [0-9]{{4}}",
-            f"[0-9]{{1,2}} {_MONTH} [0-9]{{4}}",
-        ),
-        _date,
-    ),
-    Format("card", _whole("[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"), _card),
-    Format(
-        "phone",
-        _whole(
-            r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}",
-            r"\+1(?:[ .()-]{0,2}[0-9]){10}",
-            r"\+[2-9](?:[ .()-]{0,2}[0-9]){7,14}(?![-/][0-9])",
-        ),
-        _phone,
-    ),
+    Format("email", patterns.EMAIL, _email),
+    Format("iban", patterns.IBAN, _iban),
+    Format("ip_address", patterns.IPV4, _ip_address),
+    Format("ipv6_address", patterns.IPV6, _ipv6_address),
+    Format("social_security", patterns.SOCIAL_SECURITY, _social_security),
+    Format("date", patterns.DATE, _date),
+    Format("phone", patterns.PHONE, _phone, patterns.PHONE_WITH_SPACES),
+    Format("card", patterns.CARD, _card, patterns.CARD_OF_NO_KNOWN_NETWORK),
 )
-"""The known formats. Where two match at the same place, the earlier one counts."""
+"""The known formats. Where valid values of two overlap, that of the earlier format counts."""

@@ -3,6 +3,9 @@
 A value that passes its format's validation is mapped to another valid value of the same shape by a keyed Feistel
 permutation. Equal values stay equal across documents and different ones stay different, without any table of values
 and without a shuffle.
+
+The text is cut wherever any pattern matches, also inside another match, and every reading there is validated. Only
+then are overlaps settled. So something that merely looks like a value can't hide a real one beside it.
 """
 
 import hmac
@@ -12,15 +15,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.feistel import permute
-from formbook.llm.frames import spare_names
-from formbook.llm.personal_formats import FORMATS, Format, find_all, splice
+from formbook.llm.frames import let, spare_names
+from formbook.llm.personal_formats import FORMATS, Format
+
+_LOOK_AHEAD = 48
+"""The readings at one place differ in length by fewer characters than this."""
 
 
-def _rewritten(value: Column, kind: Format, secret: str, inverse: bool) -> Column:
+def _readings(rest: Column, kind: Format, rank: int, weak_rank: int, secret: str, inverse: bool) -> Column:
+    """The valid values of one format with which the rest of a text begins."""
     key = F.lit(hmac.new(secret.encode(), kind.name.encode(), "sha256").hexdigest())
-    pseudonym = kind.rewrite(value, lambda symbols, radices: permute(symbols, radices, key, inverse))
-    result = F.struct(F.lit(kind.name).alias("kind"), pseudonym.alias("pseudonym"))
-    return F.when(value.rlike(f"^(?:{kind.pattern})$"), result)
+    ranked = zip((rank, weak_rank), kind.patterns)
+    values = ((own, F.regexp_extract(rest, f"^(?:{pattern})", 0)) for own, pattern in ranked)
+    matches = F.array(*(F.struct(F.lit(own).alias("rank"), value.alias("value")) for own, value in values))
+
+    def rewritten(match: Column) -> Column:
+        pseudonym = kind.rewrite(match.value, lambda symbols, radices: permute(symbols, radices, key, inverse))
+        fields = {"rank": match.rank, "size": F.length(match.value), "kind": F.lit(kind.name), "pseudonym": pseudonym}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    candidates = F.transform(F.filter(matches, lambda match: match.value != ""), rewritten)
+    return F.filter(candidates, lambda candidate: candidate.pseudonym.isNotNull())
+
+
+def _valid_values(rests: Column, formats: Sequence[Format], secret: str, inverse: bool) -> Column:
+    """The best valid reading at each cut that has one, with the number from 1 of the ``piece`` that it begins."""
+
+    def best(rest: Column, cut: Column) -> Column:
+        ranks = enumerate(formats)
+        readings = F.concat(*(_readings(rest, kind, rank, rank + len(formats), secret, inverse) for rank, kind in ranks))
+        return let(F.array_min(readings), lambda reading: reading.withField("piece", cut + 2))
+
+    return F.filter(F.transform(rests, best), lambda value: value.isNotNull())
+
+
+def _text_between(pieces: Column, first: Column, end: Column) -> Column:
+    return F.array_join(F.slice(pieces, first, end - first), "")
+
+
+def _without_overlaps(values: Column, pieces: Column) -> Column:
+    """Of two values that overlap, that of the lower rank stays, and else the earlier one."""
+
+    def advance(state: Column, value: Column) -> Column:
+        overlaps = F.length(_text_between(pieces, state.last.piece, value.piece)) < state.last["size"]
+        loses = overlaps & (value.rank >= state.last.rank)
+        loser = F.when(loses, value.piece).otherwise(state.last.piece)
+        losers = F.when(overlaps, F.array_append(state.losers, loser)).otherwise(state.losers)
+        return F.struct(F.when(loses, state.last).otherwise(value).alias("last"), losers.alias("losers"))
+
+    start = F.struct(F.get(values, -1).alias("last"), F.array().cast("array<int>").alias("losers"))
+    return F.aggregate(
+        values, start, advance, lambda state: F.filter(values, lambda value: ~F.array_contains(state.losers, value.piece))
+    )
+
+
+def _spliced(values: Column, pieces: Column) -> Column:
+    def piece_of(number: Column | int) -> Column:
+        return F.coalesce(F.get(values, number).piece, F.size(pieces) + 1)
+
+    def up_to_next(value: Column, number: Column) -> Column:
+        original = _text_between(pieces, value.piece, piece_of(number + 1))
+        return F.concat(value.pseudonym, F.substr(original, value["size"] + 1))
+
+    return F.concat(_text_between(pieces, F.lit(1), piece_of(0)), F.array_join(F.transform(values, up_to_next), ""))
 
 
 def pseudonymize(
@@ -33,9 +90,10 @@ def pseudonymize(
 ) -> DataFrame:
     """All rows, with the personal data in the whole text replaced. With ``inverse``, the same secret restores it.
 
-    The default formats are e-mail and IPv4 addresses, card, bank account, phone and social security numbers, and
-    dates. Values that fail validation stay as they are. A date with slashes is read month first where it can be, so a
-    day-first one may not be restored. ``found_column`` adds the ``kind`` and ``pseudonym`` of each replacement.
+    The default formats are e-mail and IP addresses, card, bank account, phone and social security numbers, and dates.
+    Values that fail validation stay as they are. ``found_column`` adds the ``kind`` and ``pseudonym`` of each
+    replacement. Where neighbouring numbers happen to form a second valid card, the earlier one is replaced; as a
+    pseudonym can form one too, such a text may not be restored.
 
     Keys derived from the secret appear in query plans, so guard event logs like the secret itself.
 
@@ -44,16 +102,26 @@ def pseudonymize(
     """
     if not secret:
         raise ValueError("the secret must not be empty")
-    values, results = spare_names("values", "results")
-    text, pattern = F.col(text_column), "|".join(f"(?:{kind.pattern})" for kind in formats)
-    # Most texts fail the first, far cheaper test.
-    candidates = F.when(text.rlike("[0-9@]"), find_all(text, pattern)).otherwise(F.array().cast("array<string>"))
-    rewritten = F.transform(
-        values, lambda value: F.coalesce(*(_rewritten(value, kind, secret, inverse) for kind in formats))
-    )
-    replacements = F.zip_with(results, values, lambda result, value: F.coalesce(result.pseudonym, value))
+    (result,) = spare_names("result")
+    text = F.col(text_column)
+    any_value = "|".join(f"(?:{pattern})" for kind in formats for pattern in kind.patterns)
+    cut = rf"(?s)(?<![0-9A-Za-z])(?=((?:{any_value}).{{0,{_LOOK_AHEAD}}}))"
+
+    def replaced(values: Column, pieces: Column) -> Column:
+        found = F.transform(values, lambda value: F.struct(value.kind.alias("kind"), value.pseudonym.alias("pseudonym")))
+        return F.struct(F.substr(_spliced(values, pieces), F.lit(2)).alias("text"), found.alias("found"))
 
-    outputs = {text_column: F.when(F.size(values) > 0, splice(text, pattern, replacements)).otherwise(text)}
+    def rewritten(valid: Column) -> Column:
+        def settled(pieces: Column) -> Column:
+            return let(_without_overlaps(valid, pieces), lambda values: replaced(values, pieces))
+
+        # The added space makes sure that there is a piece before the first cut.
+        return F.when(F.size(valid) > 0, let(F.split(F.concat(F.lit(" "), text), cut), settled))
+
+    valid_values = _valid_values(F.regexp_extract_all(text, F.lit(cut), 1), formats, secret, inverse)
+    # Most texts fail the first, far cheaper test.
+    with_result = docs.withColumn(result, F.when(text.rlike("[0-9@]"), let(valid_values, rewritten)))
+    outputs = {text_column: F.coalesce(F.col(result).text, text)}
     if found_column:
-        outputs[found_column] = F.filter(results, lambda result: result.pseudonym.isNotNull())
-    return docs.withColumn(values, candidates).withColumn(results, rewritten).withColumns(outputs).drop(values, results)
+        outputs[found_column] = F.coalesce(F.col(result).found, F.array())
+    return with_result.withColumns(outputs).drop(result)

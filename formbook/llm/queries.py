@@ -118,9 +118,11 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with its personal data replaced, and the pseudonyms put in."""
-    docs = pseudonymize(Store(spark, data_dir).load("documents"), pseudonym_secret(spark), found_column="pseudonyms")
-    return docs.select("doc_id", "text", F.size("pseudonyms").alias("n_replaced"), "pseudonyms")
+    """Every document's text with its personal data replaced, the pseudonyms put in, and whether anyone can undo them."""
+    secret = pseudonym_secret(spark)
+    docs = pseudonymize(Store(spark, data_dir).load("documents"), secret, found_column="pseudonyms")
+    is_trial = F.lit(secret == TRIAL_SECRET).alias("by_trial_secret")
+    return docs.select("doc_id", "text", F.size("pseudonyms").alias("n_replaced"), "pseudonyms", is_trial)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
