@@ -1,18 +1,20 @@
 """MinHash with tensored banding (Andoni and Indyk, 2006), and exact overlaps of shingle sets."""
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from formbook.llm.arrays import mix, to_lists
+from formbook.llm.arrays import bounds_of, expand, mix, portions, ranges, row_sums, to_lists
 from formbook.llm.words import shingle_sets
 
 SKETCH_TYPE = "struct<size: long, digest: binary, halves: array<long>>"
 
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
+_COMMON_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -53,25 +55,32 @@ class TensoredBanding:
         return pa.StructArray.from_arrays([np.diff(bounds), digests, halves], ["size", "digest", "halves"])
 
 
-def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """The intersection size of each set on the left with each on the right, by products of incidence matrices."""
-    common = np.intersect1d(left.flatten().to_numpy(), right.flatten().to_numpy())
-    width = max(_MATRIX_CELLS // max(len(left), len(right), 1), 1)
-
-    def incidence(sets: pa.ListArray):
-        values = sets.flatten().to_numpy()
-        order = np.argsort(values)
-        values, row = values[order], np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())[order]
-        for first in range(0, len(common), width):
-            chunk = common[first : first + width]
-            span = slice(np.searchsorted(values, chunk[0]), np.searchsorted(values, chunk[-1], "right"))
-            column = np.searchsorted(chunk, values[span])
-            is_common = chunk[column] == values[span]
-            matrix = np.zeros((len(sets), len(chunk)), np.float32)
-            matrix[row[span][is_common], column[is_common]] = 1
-            yield matrix
-
-    sizes = np.zeros((len(left), len(right)), np.int64)
-    for left_matrix, right_matrix in zip(incidence(left), incidence(right)):
-        sizes += (left_matrix @ right_matrix.T).astype(np.int64)
-    return sizes
+def overlaps(left: pa.ListArray, right: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some sets on the left at a time, with the weight that each shares with each on the right.
+
+    A set lists its ``token``s with their ``weight``. Tokens that are common on both sides are matched by a product of
+    incidence matrices, and the others through inverted lists.
+    """
+    left_sizes, right_sizes = (sets.value_lengths().to_numpy() for sets in (left, right))
+    left_rows, right_rows, left_bounds = expand(left_sizes)[0], expand(right_sizes)[0], bounds_of(left_sizes)
+    numbered = pa.concat_arrays([sets.flatten().field("token") for sets in (left, right)]).dictionary_encode()
+    left_tokens, right_tokens = np.split(numbered.indices.to_numpy(), [len(left_rows)])
+    left_uses, right_uses = (np.bincount(own, minlength=len(numbered.dictionary)) for own in (left_tokens, right_tokens))
+    is_common = (left_uses > _COMMON_SHARE * len(left)) & (right_uses > _COMMON_SHARE * len(right))
+    weights, columns = left.flatten().field("weight").to_numpy(), bounds_of(is_common)
+
+    def incidence(count: int, rows: np.ndarray, tokens: np.ndarray, values: np.ndarray) -> np.ndarray:
+        matrix, own = np.zeros((count, columns[-1])), is_common[tokens]
+        matrix[rows[own], columns[tokens[own]]] = values[own]
+        return matrix
+
+    left_matrix = incidence(len(left), left_rows, left_tokens, weights)
+    right_matrix = incidence(len(right), right_rows, right_tokens, np.ones(len(right_rows)))
+    listed, list_starts = right_rows[np.argsort(right_tokens)], bounds_of(right_uses)[left_tokens]
+    partners = np.where(is_common, 0, right_uses)[left_tokens]
+    for part in portions(row_sums(partners, left_bounds) + len(right), _MATRIX_CELLS):
+        own, shared = slice(left_bounds[part.start], left_bounds[part.stop]), left_matrix[part] @ right_matrix.T
+        cells = np.repeat((left_rows[own] - part.start) * len(right), partners[own])
+        cells += listed[ranges(list_starts[own], partners[own])]
+        np.add.at(shared.ravel(), cells, np.repeat(weights[own].astype(float), partners[own]))
+        yield part, shared

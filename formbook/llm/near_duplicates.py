@@ -7,7 +7,8 @@ No bucket is capped, and none is expanded into its pairs. The work narrows in fo
    however large, with a few comparisons per member.
 3. In buckets that still span several components, a document is set aside if too few of its shingles occur in any
    other component. That settles documents that merely share a passage.
-4. What remains is compared across components, in tiles of bounded size.
+4. What remains is compared across components, in tiles of bounded size. Shingles that occur in just the same documents
+   travel as one weighted token, so a text from a template shrinks to about one token per slot.
 """
 
 from dataclasses import dataclass
@@ -26,19 +27,22 @@ from formbook.llm.words import SMALL_SLICE_BYTES, shingle_sets
 from formbook.operators.merge import with_lookup
 from formbook.sources.scratch import staged
 
+_LEAST_LOAD = 32
+"""A smaller set counts as so many tokens, which also bounds the number of sets in a block."""
+
 
 @dataclass(frozen=True)
 class NearCopies:
     """Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent``.
 
-    ``first_tries`` and ``block_shingles`` only divide the work between steps 2 and 4; they don't change results.
+    ``first_tries`` and ``block_tokens`` only divide the work between steps 2 and 4; they don't change results.
     """
 
     percent: int = 80
     shingle_words: int = 5
     banding: TensoredBanding = TensoredBanding()
     first_tries: int = 2
-    block_shingles: int = 1 << 18
+    block_tokens: int = 1 << 18
 
     def similar(self, shared: Column | np.ndarray, both_sizes: Column | np.ndarray) -> Column | np.ndarray:
         """Whether two sets whose sizes add up to ``both_sizes`` are linked if they share so many shingles."""
@@ -87,7 +91,7 @@ def _buckets(originals: DataFrame, work: _Workspace) -> DataFrame:
 
 
 def _sets(texts: DataFrame, ids: DataFrame, shingle_words: int, work: _Workspace) -> DataFrame:
-    """``id`` and ``shingles`` of the listed documents. Hashing a few again is cheaper than storing all sets."""
+    """``id``, ``shingles`` and a unique ``row`` of the listed documents. Hashing a few again beats storing all sets."""
 
     def as_lists(batch: pa.Array) -> pa.Array:
         shingles, bounds = shingle_sets(batch, shingle_words)
@@ -95,7 +99,8 @@ def _sets(texts: DataFrame, ids: DataFrame, shingle_words: int, work: _Workspace
 
     wanted = texts.join(work.side(ids), "id", "left_semi").distinct()
     shingles = map_texts(F.col("text"), lambda: as_lists, "array<long>", SMALL_SLICE_BYTES)
-    return work.table(wanted.select("id", shingles.alias("shingles")), "shingles")
+    numbered = wanted.select("id", shingles.alias("shingles")).withColumn("row", F.monotonically_increasing_id())
+    return work.table(numbered, "shingles")
 
 
 def _pivot_links(buckets: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
@@ -103,29 +108,45 @@ def _pivot_links(buckets: DataFrame, sets: DataFrame, rule: NearCopies) -> DataF
     met = buckets.where(F.col("id") != F.col("pivot")).groupBy("id", "pivot").count()
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "pivot"))
     tries = met.withColumn("rank", rank).where(F.col("rank") <= rule.first_tries)
-    pairs = tries.join(sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "id")
+    pairs = tries.join(sets.drop("row").toDF("pivot", "pivot_shingles"), "pivot").join(sets, "id")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     both_sizes = F.size("shingles").cast("long") + F.size("pivot_shingles")
     # A projection, unlike a filter, computes the intersection once for both its uses.
     return pairs.select("id", F.when(rule.similar(shared, both_sizes), F.col("pivot")).alias("pivot"))
 
 
-def _doubtful(buckets: DataFrame, labels: DataFrame, sets: DataFrame, rule: NearCopies, work: _Workspace) -> DataFrame:
-    """``id``, ``component`` and ``pivot`` of the bucket members that may still link to another component."""
+def _mixed_buckets(buckets: DataFrame, labels: DataFrame, work: _Workspace) -> DataFrame:
+    """The members of buckets that span several components, with their ``component`` and the ``smallest`` size there."""
     labelled = buckets.join(labels.toDF("id", "component"), "id", "left")
     members = labelled.select("key", "id", "size", F.coalesce("component", "id").alias("component"))
-    members = work.table(_shared(members, "component", F.min("size").alias("smallest")), "mixed-buckets")
+    return work.table(_shared(members, "component", F.min("size").alias("smallest")), "mixed-buckets")
+
+
+def _condensed(members: DataFrame, sets: DataFrame, work: _Workspace) -> DataFrame:
+    """``id``, ``size`` and ``tokens`` of the members' sets, which stand for the shingles that another component has too.
 
+    A token is a hash of the sets that hold a shingle, and its weight the number of shingles with just these holders.
+    Sets of different components therefore share as much weight as they share shingles.
+    """
     owners = sets.join(work.side(members.select("id", "component").distinct()), "id")
-    foreign = _shared(owners.select("id", "component", F.explode("shingles").alias("key")), "component")
-    members = members.join(foreign.groupBy("id").agg(F.count("*").alias("foreign")), "id")
+    shingles = owners.select("row", "id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    foreign = _shared(shingles, "component", F.bit_xor(F.xxhash64("row")).alias("token"))
+    weighted = foreign.groupBy("row", "id", "size", "token").agg(F.count("*").alias("weight"))
+    listed = F.collect_list(F.struct("token", "weight")).alias("tokens"), F.sum("weight").alias("foreign")
+    return work.table(weighted.groupBy("row", "id", "size").agg(*listed), "condensed")
+
+
+def _doubtful(members: DataFrame, condensed: DataFrame, rule: NearCopies, work: _Workspace) -> DataFrame:
+    """``id``, ``component`` and ``pivot`` of the bucket members that may still link to another component."""
+    members = members.join(condensed.groupBy("id").agg(F.max("foreign").alias("foreign")), "id")
+    members = members.withColumn("foreign", F.least("foreign", "size"))
     # The best partner possible holds all these shingles and is as small as they and the bucket allow.
     hopeful = members.where(rule.similar(F.col("foreign"), F.col("size") + F.greatest("foreign", "smallest")))
     doubtful = _shared(hopeful.select("key", "id", "component"), "component", F.min("id").alias("pivot"))
     return work.table(doubtful.select("id", "component", "pivot").distinct(), "doubtful")
 
 
-def _tiles(doubtful: DataFrame, sets: DataFrame, block_shingles: int, work: _Workspace) -> DataFrame:
+def _tiles(doubtful: DataFrame, sets: DataFrame, block_tokens: int, work: _Workspace) -> DataFrame:
     """Deal the sets of each area, a cluster of overlapping buckets, into blocks, and copy each block to its tiles.
 
     The area's heaviest component gets the last blocks, which need not meet each other.
@@ -133,19 +154,18 @@ def _tiles(doubtful: DataFrame, sets: DataFrame, block_shingles: int, work: _Wor
     areas = connected_components(doubtful.select("id", "pivot"), work.tasks).toDF("id", "area")
     members = doubtful.select("id", "component").distinct().join(areas, "id", "left")
     members = sets.join(work.side(members.withColumn("area", F.coalesce("area", "id"))), "id")
-    # Counting a small set as a larger one also bounds the number of sets in a block.
-    load = F.sum(F.greatest(F.size("shingles"), F.lit(block_shingles**0.5))) / block_shingles
+    load = F.sum(F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD))) / block_tokens
     loads = members.groupBy("area", "component").agg(load.alias("load")).groupBy("area")
     plans = loads.agg(
         F.max(F.struct("load", "component")).component.alias("main"),
         F.ceil(F.max("load")).alias("main_blocks"),
         F.greatest(F.ceil(F.sum("load") - F.max("load")), F.lit(1)).alias("other_blocks"),
     )
-    in_main, others, scatter = F.col("component") == F.col("main"), F.col("other_blocks"), F.xxhash64("id", "shingles")
+    in_main, others, scatter = F.col("component") == F.col("main"), F.col("other_blocks"), F.xxhash64("row")
     block = F.when(in_main, others + F.pmod(scatter, "main_blocks")).otherwise(F.pmod(scatter, others))
     partners = F.sequence(F.lit(0).cast("long"), F.when(in_main, others).otherwise(others + F.col("main_blocks")) - 1)
     dealt = members.join(work.side(plans), "area").withColumn("block", block)
-    copied = dealt.select("area", "component", "shingles", "block", F.explode(partners).alias("partner"))
+    copied = dealt.select("area", "component", "size", "tokens", "block", F.explode(partners).alias("partner"))
     return copied.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
@@ -153,12 +173,13 @@ def _tile_links(tiles: DataFrame, rule: NearCopies) -> DataFrame:
     """Just enough links to join the components that have similar sets in any tile."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        sides = [tile.filter(pc.equal(tile["block"], tile[end])) for end in ("low", "high")]
-        left, right = (side["shingles"].combine_chunks() for side in sides)
-        both_sizes = np.add.outer(left.value_lengths().to_numpy(), right.value_lengths().to_numpy(), dtype=np.int64)
-        linked = np.nonzero(rule.similar(overlaps(left, right), both_sizes))
-        ends = np.stack([side["component"].to_numpy()[rows] for side, rows in zip(sides, linked)])
-        return pa.table(list(stars(ends)), ["node", "parent"])
+        left, right = (tile.filter(pc.equal(tile["block"], tile[end])) for end in ("low", "high"))
+        sizes, components = ([side[name].to_numpy() for side in (left, right)] for name in ("size", "component"))
+        links = np.zeros((2, 0), np.int64)
+        for part, shared in overlaps(left["tokens"].combine_chunks(), right["tokens"].combine_chunks()):
+            one, other = np.nonzero(rule.similar(shared, np.add.outer(sizes[0][part], sizes[1], dtype=float)))
+            links = stars(np.hstack([links, [components[0][part][one], components[1][other]]]))
+        return pa.table(list(links), ["node", "parent"])
 
     return tiles.groupBy("area", "low", "high").applyInArrow(compare, EDGE_SCHEMA)
 
@@ -189,7 +210,9 @@ def near_duplicate_groups(
     sets = _sets(texts, buckets.select("id").distinct(), rule.shingle_words, work)
 
     early_labels = connected_components(work.table(_pivot_links(buckets, sets, rule), "links"), work.tasks)
-    tiles = _tiles(_doubtful(buckets, early_labels, sets, rule, work), sets, rule.block_shingles, work)
+    mixed = _mixed_buckets(buckets, early_labels, work)
+    condensed = _condensed(mixed, sets, work)
+    tiles = _tiles(_doubtful(mixed, condensed, rule, work), condensed, rule.block_tokens, work)
     links = work.table(_tile_links(tiles, rule), "links").union(early_labels).union(copies.select("id", "first"))
     labels = connected_components(links, work.tasks)
 

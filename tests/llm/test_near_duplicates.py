@@ -45,10 +45,13 @@ def test_half_keys_agree_as_often_and_as_independently_as_theory_says():
 
 
 def test_overlaps_are_exact_across_chunks(monkeypatch):
-    monkeypatch.setattr(minhash, "_MATRIX_CELLS", 50)
-    sets = [random.Random(seed).sample(range(-40, 40), 10 + seed) for seed in range(12)]
-    expected = [[len({*left} & {*right}) for right in sets[5:]] for left in sets[:5]]
-    assert overlaps(pa.array(sets[:5]), pa.array(sets[5:])).tolist() == expected
+    monkeypatch.setattr(minhash, "_MATRIX_CELLS", 500)
+    chance = random.Random(1)
+    sets = [{*chance.sample(range(-9, 0), 4), *chance.sample(range(900), seed % 20)} for seed in range(120)]
+    weighted = [[{"token": token, "weight": token % 7 + 1} for token in own] for own in sets]
+    expected = [[sum(token % 7 + 1 for token in left & right) for right in sets[50:]] for left in sets[:50]]
+    chunks = [shared for _, shared in overlaps(pa.array(weighted[:50]), pa.array(weighted[50:]))]
+    assert len(chunks) > 1 and np.vstack(chunks).tolist() == expected
 
 
 def test_components_of_a_long_path_and_a_hub_are_found_across_tasks(spark):
@@ -65,7 +68,7 @@ def test_components_of_a_long_path_and_a_hub_are_found_across_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    "rule", [NearCopies(), NearCopies(percent=85, first_tries=0, block_shingles=2000)], ids=["default", "tiles"]
+    "rule", [NearCopies(), NearCopies(percent=85, first_tries=0, block_tokens=1000)], ids=["default", "tiles"]
 )
 def test_groups_equal_those_from_all_pairs(spark, rule):
     long, edge = made_up_words(60_000, 7), made_up_words(104, 8)
@@ -99,6 +102,23 @@ def test_a_hot_group_and_a_shared_passage_are_settled_without_comparing_their_pa
     assert groups.component_id.tolist() == [0] * 400 + list(range(400, 800)) and left_over == [0]
 
 
+def test_texts_from_a_template_are_shuffled_as_a_few_tokens_each_and_lose_no_link(spark, monkeypatch):
+    shuffled, compare = [], near_duplicates._tile_links
+
+    def counting(tiles, rule):
+        shuffled.append(tiles.selectExpr("sum(size(tokens))").first()[0])
+        return compare(tiles, rule)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counting)
+    fillings, fixed = np.random.default_rng(1).integers(20, size=(3000, 10)), [prose(19, slot) for slot in range(11)]
+    texts = [" ".join(f"{before} value{own}" for before, own in zip(fixed, row)) + " a b c d" for row in fillings]
+    unshared = 5 * (fillings[:, None] != fillings).sum(axis=2)
+    links = list(zip(*np.nonzero(np.triu(100 * (200 - unshared) >= 80 * (200 + unshared), 1))))
+    groups = near_duplicate_groups(documents(spark, texts)).collect()
+    assert links and {row.doc_id: row.component_id for row in groups} == plain_components(range(3000), links)
+    assert 0 < shuffled[0] <= 2 * 11 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, other = prose(60, 1), prose(60, 2)
     texts, ids = [one, one, f"{one} more", one, one, other, None, None], [3, 3, 4, None, None, 5, 6, 7]
