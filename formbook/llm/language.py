@@ -29,6 +29,9 @@ UNDETERMINED = "und"
 SMOOTHING = 1e-3
 """The share of each language's probability that is spread evenly over the vocabulary."""
 
+BACKGROUND_PRIOR = 0.01
+"""The share of texts that a filter expects to be in none of the learned languages."""
+
 REMEMBERED_SCORES = 1 << 22
 """How many scores of a word in a language a task keeps."""
 
@@ -45,6 +48,15 @@ class LanguageModel:
     log_pieces: np.ndarray
     log_priors: np.ndarray
 
+    def with_background(self) -> "LanguageModel":
+        """The model with one more language, ``und``, in which all pieces are equally likely.
+
+        It explains a text better than the learned languages if they have hardly ever used the text's pieces.
+        """
+        log_pieces = np.column_stack([self.log_pieces, np.full(len(self.pieces), -np.log(len(self.pieces)))])
+        log_priors = np.append(self.log_priors + np.log1p(-BACKGROUND_PRIOR), np.log(BACKGROUND_PRIOR))
+        return LanguageModel([*self.languages, UNDETERMINED], self.pieces, log_pieces, log_priors)
+
 
 def _spelled(words: pa.Array) -> pa.Array:
     return pc.utf8_replace_slice(pc.utf8_lower(words), 0, 0, " ")
@@ -165,7 +177,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` gives a language with a score of at least ``min_score``."""
+    """The rows, unchanged, that are in one learned language with a probability of at least ``min_score``.
+
+    The languages compete with a background model, so gibberish and other scripts go, like texts without a letter.
+    """
     (guess,) = spare_names("guess")
-    guessed = docs.withColumn(guess, language_of(docs.sparkSession, F.col(text_column), model))
+    guessed = docs.withColumn(guess, language_of(docs.sparkSession, F.col(text_column), model.with_background()))
     return guessed.where((F.col(guess).lang_pred != UNDETERMINED) & (F.col(guess).score >= min_score)).drop(guess)

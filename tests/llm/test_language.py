@@ -91,6 +91,30 @@ def test_whole_texts_decide_and_odd_rows_have_defined_answers(spark):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_the_score_is_the_posterior_of_plain_forward_sums_under_the_fitted_model(spark):
+    model = fitted(spark, [prose(300, 1, "abcd"), prose(200, 2, "abce")], ["one", "other"])
+    numbers, spelled = {piece: number for number, piece in enumerate(model.pieces)}, [b" abc", b" cab"]
+    evidence = np.exp(model.log_priors)
+    for word in spelled:
+        totals = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            known = [start for start in range(end) if word[start:end] in numbers]
+            totals.append(sum(totals[start] * np.exp(model.log_pieces[numbers[word[start:end]]]) for start in known))
+        evidence = evidence * totals[-1]
+    answer = identify_languages(documents(spark, ["ABC\ncab"]), model).first()
+    assert answer.lang_pred == model.languages[evidence.argmax()]
+    assert answer.score == pytest.approx(evidence.max() / evidence.sum(), rel=1e-9)
+
+
+def test_the_filter_drops_gibberish_and_unlearned_scripts_and_keeps_the_good_documents(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_languages(docs, tokenizer_file(LANGUAGE_VOCABULARY))
+    foreign = ["qxzv kkjw zzqp xxvq wqkz jjjj", "Это предложение написано по-русски.", "这句话是用中文写的。"]
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    assert keep_identified(documents(spark, foreign), model).collect() == []
+    assert keep_identified(good, model).count() == good.count() > 0
+
+
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     model = fitted(spark, ["same", "same"], ["second", "first"])
     (answer,) = identify_languages(documents(spark, ["same"]), model).collect()

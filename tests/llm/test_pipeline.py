@@ -19,6 +19,7 @@ CASES = [
     (4, "null", None),
     (5, "empty", ""),
     (6, "no letter", "123 456"),
+    (0, "no learned language", "Это предложение написано по-русски."),
     (7, "leak", f"{prose(50, 2)} {ITEM}"),
     (8, "personal", f"{prose(50, 3)} {CARD} on 5 March 1990"),
     (9, "repeated", prose(50, 4)),
@@ -33,7 +34,7 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), **TEXT_COLUMNS, "n_chars": pa.int64()}
 
 def write_corpus(folder, cases):
     rows = [
-        {"doc_id": number, "text": text, "lang": number and "xx", **dict.fromkeys(["source", *CLASHING_NAMES], case)}
+        {"doc_id": number, "text": text, "lang": "xx" if number else None, **dict.fromkeys(["source", *CLASHING_NAMES], case)}
         for number, case, text in cases
     ]
     pq.write_table(pa.Table.from_pylist(rows, SCHEMA), folder / "documents.parquet")
@@ -57,7 +58,7 @@ def tables(spark, tmp_path_factory):
 
 def test_each_filter_drops_its_own_cases_and_keeps_the_columns(tables):
     dropped = [set(before.source) - set(after.source) for before, after in zip(tables, tables[1:5])]
-    assert dropped == [{"null", "empty", "no letter"}, {"copy", "near copy"}, {"leak"}, set()]
+    assert dropped == [{"null", "empty", "no letter", "no learned language"}, {"copy", "near copy"}, {"leak"}, set()]
     assert sorted(tables[4].source) == ["clean", "no id or label", "personal", "repeated", "very long"]
     assert all(list(table) == SCHEMA.names for table in tables[:5])
     assert all((tables[4][name] == tables[4].source).all() for name in CLASHING_NAMES)
@@ -76,5 +77,15 @@ def test_the_sequences_hold_exactly_the_tokens_of_what_was_kept(tables):
     assert [np.frombuffer(b"".join(own.ids), "<u4").tolist() for _, own in pieces] == expected
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_alone_keeps_null_and_empty_texts(spark, tmp_path, name, stage):
+    folder = write_corpus(tmp_path, [(1, "null", None), (2, "empty", ""), (None, None, None)])
+    result = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).orderBy("doc_id")
+    if name == "packing":
+        assert [np.frombuffer(row.ids, "<u4").tolist() for row in result.collect()] == [[END_ID]] * 3
+    else:
+        assert result.columns == SCHEMA.names and [row.text for row in result.collect()] == [None, None, ""]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
