@@ -73,7 +73,8 @@ def top_inner_products(index: DataFrame, queries: DataFrame, k: int, block_queri
 
     Rows with the query's own id are passed over, and ties go to the smaller id. With fewer candidates all are
     returned, and with no rows or no queries none. Repeated rows count once, and queries that share an id share one
-    ranking. A shorter vector is padded with zeros. Scores that don't fit 64 bits are an error.
+    ranking. A shorter vector is padded with zeros. A component beyond 62 bits is an error, whatever its scores, and
+    so is a score beyond 64. Other columns of the queries are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

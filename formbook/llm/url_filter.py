@@ -85,9 +85,14 @@ def with_rules(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url")
     return parsed.withColumns({"rule": F.coalesce(*names, none), "verdict": F.coalesce(*verdicts, none)})
 
 
+def linked_hosts(html: Column) -> Column:
+    """The distinct hosts that a page's anchors name, as they are written."""
+    return F.array_distinct(F.regexp_extract_all(html, F.lit(_LINKED_HOST), 1))
+
+
 def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``source`` and ``target`` host of the anchors in each page. Relative links stay on their host and give none."""
-    targets = F.array_distinct(F.regexp_extract_all(F.col(html_column), F.lit(_LINKED_HOST), 1))
+    targets = linked_hosts(F.col(html_column))
     links = pages.select(host_of(F.col(url_column)).alias("source"), F.explode(targets).alias("target"))
     return links.withColumn("target", _lower_ascii(F.col("target")))
 
@@ -121,10 +126,11 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     transitions = _transitions(links, settings.damping)
     distinct_seeds = seeds.select(*keys).dropna().where(F.col("host") != "").distinct()
     restarts = checkpoint(distinct_seeds.withColumn("score", F.lit(1.0 - settings.damping)))
-    tasks = max(math.ceil((transitions.count() + restarts.count()) / ARCS_PER_TASK), 1)
+    arcs = transitions.count()
+    tasks = max(math.ceil((arcs + restarts.count()) / ARCS_PER_TASK), 1)
     transitions = checkpoint(transitions.repartition(tasks))
     scores = restarts = checkpoint(restarts.repartition(tasks))
-    for _ in range(settings.steps):
+    for _ in range(settings.steps if arcs else 0):
         passed_on = transitions.join(scores, keys).select(
             "trusted", F.col("heir").alias("host"), (F.col("score") * F.col("share")).alias("score")
         )
