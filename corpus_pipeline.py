@@ -20,8 +20,9 @@ from formbook.sources.store import Store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and keep the texts that are more likely than not in one of them.
 
-    Texts that are null or have no letter go. A missing label is no reason to go, but if no document has one, no
-    language is known and nothing stays. Repeated rows and extra columns pass through.
+    Texts go that are null or have no letter, or that a background model explains better, as it does gibberish and
+    unlearned scripts. A missing label is no reason to go, but if no document has one, no language is known and nothing
+    stays. Repeated rows and extra columns pass through.
     """
     return keep_identified(docs, fit_languages(docs, tokenizer_file(LANGUAGE_VOCABULARY)))
 
@@ -35,7 +36,11 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. All other rows stay as they are."""
+    """Drop the documents that hold an item of the ``benchmark`` table anywhere in their whole text.
+
+    Null and empty texts hold none and stay, as all rows do if there are no items. Repeated rows stay or go together,
+    and extra columns pass through.
+    """
     return drop_contaminated(docs, Store(spark, sf_dir).load("benchmark"))
 
 
