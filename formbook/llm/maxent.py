@@ -26,7 +26,8 @@ RELATIVE_RATES = (0.2, 0.2, 0.2, 1.0)
 DAMPING = 2.0
 """How much each use of a row in a step slows it. This bounds the curvature that four features can have together."""
 
-_CHOICES_PER_STEP = 2048
+_STEP_BITS = 11
+_CHOICES_PER_STEP = 1 << _STEP_BITS
 _TOKENS_PER_RUN = 1 << 15
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _CACHE_LINE = 64
@@ -63,6 +64,19 @@ def _aligned_copy(weights: np.ndarray) -> np.ndarray:
     return copy
 
 
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ones of a step's rows, how often each occurs, and the sum of its values."""
+    keys = rows << _STEP_BITS | np.arange(len(rows))
+    keys.sort()
+    ordered, is_bound = keys >> _STEP_BITS, np.ones(len(rows) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_bound[1:-1])
+    # As the halves of a complex number, two values are added at once.
+    bounds, running = np.flatnonzero(is_bound), np.zeros((len(rows) + 1, BRANCHES // 2), np.complex64)
+    values.take(keys & (_CHOICES_PER_STEP - 1), axis=0).view(np.complex64).cumsum(axis=0, out=running[1:])
+    at_bounds = running.take(bounds, axis=0).view(np.float32)
+    return ordered.take(bounds[:-1]), bounds[1:] - bounds[:-1], at_bounds[1:] - at_bounds[:-1]
+
+
 class MaxEnt:
     """The model over its own copy of a table of weights, whose number of rows is a power of two."""
 
@@ -115,17 +129,15 @@ class MaxEnt:
         A row that n softmaxes of a step use moves by the sum of all their gradients, times r / (1 + ``DAMPING`` r n)
         for its feature's rate r. So a rare feature learns at its rate, and a frequent one from its mean gradient.
         """
-        # Two weights are added at once, as the halves of a complex number.
-        pairs, uses = self.weights.view(np.complex64).ravel(), np.zeros(len(self.weights), np.uint16)
-        columns = np.tile(np.arange(BRANCHES // 2), _CHOICES_PER_STEP)
+        whole_row = np.dtype((np.void, _CACHE_LINE))
+        rates, uses = rate * np.array(RELATIVE_RATES)[:, None], np.arange(_CHOICES_PER_STEP + 1)
+        step_sizes = (rates / (1 + DAMPING * rates * uses)).astype(np.float32)[..., None].repeat(BRANCHES, axis=2)
         for run in self._runs(tokens, bounds):
             for step in self._steps(*run):
-                errors = np.divide(step.odds, -step.total_odds[:, None], out=step.odds)
+                errors = np.multiply(step.odds, (-1 / step.total_odds)[:, None], out=step.odds)
                 errors.ravel()[step.chosen] += 1
-                for rows, own_rate in zip(step.rows, np.float32(RELATIVE_RATES) * np.float32(rate)):
-                    np.add.at(uses, rows, np.uint16(1))
-                    changes = errors * (own_rate / (1 + DAMPING * own_rate * uses.take(rows)))[:, None]
-                    uses.put(rows, 0)
-                    places = np.repeat(rows * (BRANCHES // 2), BRANCHES // 2)
-                    places += columns[: len(places)]
-                    np.add.at(pairs, places, changes.view(np.complex64).ravel())
+                for rows, size_by_uses in zip(step.rows, step_sizes):
+                    distinct, counts, moved = _sums_by_row(rows, errors)
+                    moved *= size_by_uses.take(counts, axis=0)
+                    moved += self.weights.take(distinct, axis=0)
+                    self.weights.view(whole_row).put(distinct, moved.view(whole_row))
