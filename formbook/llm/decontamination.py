@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from formbook.llm.frames import Batches, map_batches, map_texts, spare_names, text_key
 from formbook.llm.leak_finder import LEAKS_TYPE, UNSPACED_SCRIPTS, LeakFinder, LeakSearch, Words, searchable_items
+from formbook.llm.sieve import sieve_of, sift
 from formbook.llm.simhash import HammingIndex
 from formbook.llm.words import SMALL_SLICE_BYTES, hash_runs, text_slices
 from formbook.operators.merge import with_lookup
 from formbook.sources.scratch import staged
 
-SIEVE_WORDS = 1 << 21
-"""A large benchmark's telltale shingles are broadcast as a sieve of so many 64-bit words: 16 MB."""
-
 BYTES_PER_SEARCH = 1 << 26
 """About how much text meets one block of a large benchmark in one task."""
 
@@ -49,10 +47,7 @@ def _telltales(blocked_items: DataFrame, search: LeakSearch) -> DataFrame:
 
 def _routes(texts: DataFrame, telltales: DataFrame) -> DataFrame:
     """The ``key`` of each text that has a telltale shingle, and the ``blocks`` that these belong to."""
-    place, bits = F.expr(f"shiftright(shingle, 6) & {SIEVE_WORDS - 1}"), F.expr("bit_or(shiftleft(1L, int(shingle & 63)))")
-    filled, sieve = telltales.groupBy(place.alias("place")).agg(bits.alias("bits")).toArrow(), np.zeros(SIEVE_WORDS, np.int64)
-    sieve[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+    sieve = sieve_of(telltales, F.col("shingle"))
     widths = [width for (width,) in telltales.select("width").distinct().collect()]
 
     def sifted(batches: Batches) -> Batches:
@@ -60,7 +55,7 @@ def _routes(texts: DataFrame, telltales: DataFrame) -> DataFrame:
             words = Words(some["text"])
             for width in widths:
                 shingles = hash_runs(words.hashes, width).view(np.int64)
-                places = np.flatnonzero(shared.value.take(shingles >> 6 & SIEVE_WORDS - 1) >> (shingles & 63) & 1)
+                places = np.flatnonzero(sift(sieve.value, shingles))
                 keys = some["key"].take(np.searchsorted(words.bounds, places, "right") - 1)
                 yield pa.record_batch({"key": keys, "shingle": shingles[places]})
 
@@ -72,7 +67,7 @@ def _leaks_in_blocks(texts: DataFrame, items: DataFrame, blocks: int, search: Le
     """``key`` and ``leaks`` of the distinct texts that have any. A block with much text is searched by many tasks."""
     blocked = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
     routed = with_lookup(texts, _routes(texts, _telltales(blocked, search)), ["key"]).where("blocks IS NOT NULL")
-    suspects = staged(routed.dropDuplicates(["key"]), "suspects").select("key", "text", F.explode("blocks").alias("block"))
+    suspects = staged(routed.dropDuplicates(["key"]), "suspects").selectExpr("key", "text", "explode(blocks) AS block")
     loads = suspects.groupBy("block").agg(F.ceil(F.sum(F.octet_length("text")) / BYTES_PER_SEARCH).alias("shares"))
     loads = F.broadcast(staged(loads, "loads"))
     dealt = suspects.join(loads, "block").withColumn("share", F.pmod(F.xxhash64("key"), "shares"))
@@ -109,7 +104,7 @@ def find_leaks(
     """
     key, found = spare_names("key", "found")
     text = F.col(text_column).cast("string")
-    distinct = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    distinct = items.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").dropna(subset="text").distinct()
     blocks = _block_count(distinct, search)
     if blocks == 1:
         shared = docs.sparkSession.sparkContext.broadcast(distinct.toArrow())

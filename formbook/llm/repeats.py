@@ -18,11 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.llm.frames import BROADCAST_ROWS, broadcast_if_small, let, map_texts, spare_names, text_key
+from formbook.llm.frames import broadcast_if_small, let, map_texts, spare_names, text_key
+from formbook.llm.sieve import gets_through, sieve_of
 from formbook.llm.stretches import STRETCHES_TYPE, StretchCutter
 from formbook.llm.suffix_sort import with_common_prefixes
 from formbook.llm.words import LARGE_SLICE_BYTES
-from formbook.operators.merge import with_lookup
+from formbook.operators.merge import union_by_name, with_lookup
 from formbook.sources.scratch import staged
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"
@@ -56,11 +57,15 @@ def _sorted(suffixes: DataFrame, search: RepeatSearch) -> DataFrame:
     return with_common_prefixes(suffixes, max(needed, suffixes.sparkSession.sparkContext.defaultParallelism))
 
 
-def _listed_by_text(narrow_rows: DataFrame, name: str) -> DataFrame:
-    """One row per ``key`` with its distinct other values as a sorted array. If these are few, it is broadcast."""
+def _listed_by_text(narrow_rows: DataFrame, name: str, key: str = "key") -> tuple[DataFrame, Column]:
+    """One row per text key with its distinct other values as a sorted array, and whether a ``key`` may be among them.
+
+    Texts that fail this test needn't be shuffled to meet the arrays.
+    """
     values = F.struct(*(column for column in narrow_rows.columns if column != "key"))
-    lists = staged(narrow_rows.groupBy("key").agg(F.sort_array(F.collect_set(values)).alias(name)), name)
-    return F.broadcast(lists) if (lists.agg(F.sum(F.size(name))).first()[0] or 0) <= BROADCAST_ROWS else lists
+    by_key = narrow_rows.groupBy(F.col("key").alias(key))
+    lists = staged(by_key.agg(F.sort_array(F.collect_set(values)).alias(name)), "lists")
+    return lists, gets_through(sieve_of(lists, F.xxhash64(key)), F.xxhash64(key))
 
 
 def _suspects(stretches: DataFrame) -> DataFrame:
@@ -74,12 +79,13 @@ def _suspects(stretches: DataFrame) -> DataFrame:
 
 def _with_bytes(suspects: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
     """Each distinct stretch with its ``bytes``."""
-    listed = with_lookup(texts, _listed_by_text(suspects, "stretches"), ["key"]).where("stretches IS NOT NULL")
+    lists, may_be_listed = _listed_by_text(suspects, "stretches")
+    listed = texts.where(may_be_listed).dropDuplicates(["key"]).join(lists, "key")
 
     def cut(data: Column) -> Column:
         return F.transform("stretches", lambda own: F.substring(data, own.start + 1, own.windows + min_bytes - 1))
 
-    pieces = listed.dropDuplicates(["key"]).withColumn("bytes", let(F.col("text").cast("binary"), cut))
+    pieces = listed.withColumn("bytes", let(F.col("text").cast("binary"), cut))
     paired = pieces.select("key", F.inline(F.arrays_zip("stretches", "bytes")))
     return staged(paired.select("key", "stretches.*", "bytes"), "suspects")
 
@@ -158,7 +164,8 @@ def find_repeats(
     text = F.col(text_column).cast("string")
     texts = docs.select(text_key(text).alias("key"), text.alias("text"))
     found = _repeated_spans(texts.where(F.octet_length("text") >= search.min_bytes), search)
-    marked = with_lookup(docs.withColumn(key, text_key(text)), _listed_by_text(found, "spans").toDF(key, spans), [key])
+    keyed, (lists, may_be_listed) = docs.withColumn(key, text_key(text)), _listed_by_text(found, spans, key)
+    marked = union_by_name([with_lookup(keyed.where(may_be_listed), lists, [key]), keyed.where(~may_be_listed)])
     return marked.withColumn(spans_column, F.coalesce(spans, F.array().cast(SPANS_TYPE))).drop(key, spans)
 
 
