@@ -58,7 +58,8 @@ def bucket_counts(docs: DataFrame, settings: Resampling = Resampling(), text_col
         yield pa.record_batch({"bucket": filled, "n": counts[filled]})
 
     by_task = map_batches(docs.select(F.col(text_column).cast("string").alias("text")), count, "bucket long, n long")
-    summed, counts = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow(), np.zeros(settings.buckets, np.int64)
+    summed = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(settings.buckets, np.int64)
     counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
     return counts
 
@@ -140,7 +141,7 @@ def importance_ranks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For every row its integer ``doc_id``, ``text_hash``, ``n_words``, ``n_features``, ``weight``, ``score``, ``rank``.
+    """Every row's integer ``doc_id``, ``text_hash``, ``n_words``, ``n_features``, ``weight``, ``score`` and ``rank``.
 
     ``rank`` numbers the drawn rows from 1 by falling score, ties going to the smaller id, and is null for the others.
     Both tables have their whole texts in ``text_column``.

@@ -80,7 +80,7 @@ class Words:
 
 
 class Item(NamedTuple):
-    """An item's ``row`` in its table, its words, and its distinct shingles of ``width`` words in order of their hashes."""
+    """An item's ``row`` in its table, its words, and the sorted hashes of its distinct runs of ``width`` words."""
 
     row: int
     hashes: np.ndarray
@@ -176,7 +176,9 @@ class _WindowIndex:
                 is_near[owner][low + probes[owners == owner]] = True
         return ((self._items[owner], np.flatnonzero(own[kinds])) for owner, own in is_near.items())
 
-    def candidates(self, words: Words, places: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, Item, int, int]]:
+    def candidates(
+        self, words: Words, places: np.ndarray, shingles: np.ndarray
+    ) -> Iterator[tuple[int, Item, int, int]]:
         """Text, item, and the first and last of a range of beginnings that put a near window inside the item."""
         texts, starts, ends = self._stretches(words.bounds, places, shingles)
         text, position = np.repeat(texts, ends - starts), ranges(starts, ends - starts)

@@ -106,7 +106,8 @@ def _most_frequent(word_counts: DataFrame, training: Training) -> pa.Table:
     spectrum = eligible.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     levels, through = [*spectrum["n"].to_pylist(), 0], bounds_of(spectrum["count"].to_numpy())
     whole = int(np.searchsorted(through, training.frequent_words, "right")) - 1
-    tied = eligible.where(F.col("n") == levels[whole]).orderBy("word").limit(training.frequent_words - int(through[whole]))
+    room = training.frequent_words - int(through[whole])
+    tied = eligible.where(F.col("n") == levels[whole]).orderBy("word").limit(room)
     chosen = eligible.where(F.col("n") > levels[whole]).union(tied)
     return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
 

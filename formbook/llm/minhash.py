@@ -65,7 +65,8 @@ def overlaps(left: pa.ListArray, right: pa.ListArray) -> Iterator[tuple[slice, n
     left_rows, right_rows, left_bounds = expand(left_sizes)[0], expand(right_sizes)[0], bounds_of(left_sizes)
     numbered = pa.concat_arrays([sets.flatten().field("token") for sets in (left, right)]).dictionary_encode()
     left_tokens, right_tokens = np.split(numbered.indices.to_numpy(), [len(left_rows)])
-    left_uses, right_uses = (np.bincount(own, minlength=len(numbered.dictionary)) for own in (left_tokens, right_tokens))
+    distinct = len(numbered.dictionary)
+    left_uses, right_uses = (np.bincount(own, minlength=distinct) for own in (left_tokens, right_tokens))
     is_common = (left_uses > _COMMON_SHARE * len(left)) & (right_uses > _COMMON_SHARE * len(right))
     weights, columns = left.flatten().field("weight").to_numpy(), bounds_of(is_common)
 

@@ -123,13 +123,13 @@ def _mixed_buckets(buckets: DataFrame, labels: DataFrame, work: _Workspace) -> D
 
 
 def _condensed(members: DataFrame, sets: DataFrame, work: _Workspace) -> DataFrame:
-    """``id``, ``size`` and ``tokens`` of the members' sets, which stand for the shingles that another component has too.
+    """``id``, ``size`` and ``tokens`` of the members' sets, for the shingles that another component has too.
 
     A token is a hash of the sets that hold a shingle, and its weight the number of shingles with just these holders.
     Sets of different components therefore share as much weight as they share shingles.
     """
     owners = sets.join(work.side(members.select("id", "component").distinct()), "id")
-    shingles = owners.select("row", "id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    shingles = owners.selectExpr("row", "id", "component", "size(shingles) AS size", "explode(shingles) AS key")
     foreign = _shared(shingles, "component", F.bit_xor(F.xxhash64("row")).alias("token"))
     weighted = foreign.groupBy("row", "id", "size", "token").agg(F.count("*").alias("weight"))
     listed = F.collect_list(F.struct("token", "weight")).alias("tokens"), F.sum("weight").alias("foreign")

@@ -162,7 +162,8 @@ def _ipv6_address(value: Column, permute: Permutation) -> Column:
     pattern = "(?<=.{4})[0-9a-fA-F]"
 
     def rewrite(digits: Column) -> Column:
-        new = permute(F.transform(digits, lambda digit: F.conv(digit, 16, 10)), F.array_repeat(F.lit(16), F.size(digits)))
+        numbers = F.transform(digits, lambda digit: F.conv(digit, 16, 10))
+        new = permute(numbers, F.array_repeat(F.lit(16), F.size(digits)))
         return splice(value, pattern, F.transform(new, lambda digit: F.hex(digit)))
 
     upper = let(find_all(value, pattern), rewrite)
@@ -214,7 +215,8 @@ def _date(value: Column, permute: Permutation) -> Column:
         def spell(new: Column) -> Column:
             new_month = (new[1] / 100).cast("int")
             named = F.when(is_named, F.get(names, new_month - 1)).otherwise(spelled(new_month))
-            by_letter = F.map_from_arrays(F.lit(list("ymd")), F.array(new[0].cast("string"), named, spelled(new[1] % 100)))
+            new_fields = F.array(new[0].cast("string"), named, spelled(new[1] % 100))
+            by_letter = F.map_from_arrays(F.lit(list("ymd")), new_fields)
             return splice(value, _DATE_FIELD, F.transform(F.split(layout.order, ""), lambda letter: by_letter[letter]))
 
         permuted = let(100 * month_number + day.cast("int"), lambda own: _permuted_day(year.cast("int"), own, permute))

@@ -43,7 +43,8 @@ def _valid_values(rests: Column, formats: Sequence[Format], secret: str, inverse
 
     def best(rest: Column, cut: Column) -> Column:
         ranks = enumerate(formats)
-        readings = F.concat(*(_readings(rest, kind, rank, rank + len(formats), secret, inverse) for rank, kind in ranks))
+        by_format = (_readings(rest, kind, rank, rank + len(formats), secret, inverse) for rank, kind in ranks)
+        readings = F.concat(*by_format)
         return let(F.array_min(readings), lambda reading: reading.withField("piece", cut + 2))
 
     return F.filter(F.transform(rests, best), lambda value: value.isNotNull())
@@ -63,10 +64,11 @@ def _without_overlaps(values: Column, pieces: Column) -> Column:
         losers = F.when(overlaps, F.array_append(state.losers, loser)).otherwise(state.losers)
         return F.struct(F.when(loses, state.last).otherwise(value).alias("last"), losers.alias("losers"))
 
-    start = F.struct(F.get(values, -1).alias("last"), F.array().cast("array<int>").alias("losers"))
-    return F.aggregate(
-        values, start, advance, lambda state: F.filter(values, lambda value: ~F.array_contains(state.losers, value.piece))
-    )
+    def winners(state: Column) -> Column:
+        return F.filter(values, lambda value: ~F.array_contains(state.losers, value.piece))
+
+    no_value, no_losers = F.get(values, -1), F.array().cast("array<int>")
+    return F.aggregate(values, F.struct(no_value.alias("last"), no_losers.alias("losers")), advance, winners)
 
 
 def _spliced(values: Column, pieces: Column) -> Column:
@@ -108,7 +110,7 @@ def pseudonymize(
     cut = rf"(?s)(?<![0-9A-Za-z])(?=((?:{any_value}).{{0,{_LOOK_AHEAD}}}))"
 
     def replaced(values: Column, pieces: Column) -> Column:
-        found = F.transform(values, lambda value: F.struct(value.kind.alias("kind"), value.pseudonym.alias("pseudonym")))
+        found = F.transform(values, lambda value: value.dropFields("rank", "size", "piece"))
         return F.struct(F.substr(_spliced(values, pieces), F.lit(2)).alias("text"), found.alias("found"))
 
     def rewritten(valid: Column) -> Column:

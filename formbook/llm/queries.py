@@ -118,7 +118,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with its personal data replaced, the pseudonyms put in, and whether anyone can undo them."""
+    """Every text with its personal data replaced, the pseudonyms put in, and whether anyone can undo them."""
     secret = pseudonym_secret(spark)
     docs = pseudonymize(Store(spark, data_dir).load("documents"), secret, found_column="pseudonyms")
     is_trial = F.lit(secret == TRIAL_SECRET).alias("by_trial_secret")

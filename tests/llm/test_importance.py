@@ -39,11 +39,13 @@ def gumbel(doc_id, seed):
 
 
 def plain_ranks(ids, texts, target_texts, settings=Resampling(), noise=gumbel):
-    source, target = (Counter(one for text in own for one in buckets_of(text, settings)) for own in (texts, target_texts))
+    source = Counter(one for text in texts for one in buckets_of(text, settings))
+    target = Counter(one for text in target_texts for one in buckets_of(text, settings))
     source_size, target_size = source.total() + settings.buckets, target.total() + settings.buckets
     rows = []
     for doc_id, text in zip(ids, texts):
-        ratios = [(target[one] + 1) * source_size / ((source[one] + 1) * target_size) for one in buckets_of(text, settings)]
+        buckets = buckets_of(text, settings)
+        ratios = [(target[one] + 1) * source_size / ((source[one] + 1) * target_size) for one in buckets]
         weight = sum(math.floor(1000 * math.log(ratio)) for ratio in ratios) // max(len(ratios), 1)
         rows.append([doc_id, len(ratios), weight, weight + noise(doc_id, settings.seed), None])
     eligible = [row for row, text in zip(rows, texts) if len(words_of(text)) >= settings.min_words]
@@ -77,7 +79,8 @@ def test_odd_rows_equal_the_plain_version(spark, target):
     ids = [0, 1, 2, 3, -(2**63), 5, *[6] * 9, None, 2**63 - 2]
     docs = documents(spark, texts, ids, score=texts, rank=texts, own=texts).repartition(3)
     settings = Resampling(percent=50)
-    assert found(importance_ranks(docs, documents(spark, target), settings)) == plain_ranks(ids, texts, target, settings)
+    ranks = importance_ranks(docs, documents(spark, target), settings)
+    assert found(ranks) == plain_ranks(ids, texts, target, settings)
 
 
 def test_a_tie_of_most_rows_at_the_cutoff_goes_to_the_smaller_ids(spark, monkeypatch):

@@ -34,7 +34,8 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), **TEXT_COLUMNS, "n_chars": pa.int64()}
 
 def write_corpus(folder, cases):
     rows = [
-        {"doc_id": number, "text": text, "lang": "xx" if number else None, **dict.fromkeys(["source", *CLASHING_NAMES], case)}
+        {"doc_id": number, "text": text, "lang": "xx" if number else None}
+        | dict.fromkeys(["source", *CLASHING_NAMES], case)
         for number, case, text in cases
     ]
     pq.write_table(pa.Table.from_pylist(rows, SCHEMA), folder / "documents.parquet")

@@ -112,13 +112,14 @@ def test_a_value_between_other_numbers_always_gets_the_pseudonym_that_it_has_alo
     chance = random.Random(2)
 
     def numbers():
-        choices = [chance.randrange(100), chance.randrange(1000), chance.randrange(1900, 2100), chance.randrange(10**5, 10**7)]
+        choices = [chance.randrange(*bounds) for bounds in ((0, 100), (0, 1000), (1900, 2100), (10**5, 10**7))]
         return " ".join(map(str, chance.sample(choices, chance.randint(1, 2))))
 
     frames = [*(f"{numbers()} @@ {numbers()}" for _ in range(40)), "2024 @@", "@@ 100 EUR", "🙂 @@ 12 May"]
     cases = list(product(frames, pseudonyms))
     found = rewritten(spark, [frame.replace("@@", value) for frame, value in cases])
-    assert [row.text for row in found] == [frame.replace("@@", pseudonyms[value][0].pseudonym) for frame, value in cases]
+    expected = [frame.replace("@@", pseudonyms[value][0].pseudonym) for frame, value in cases]
+    assert [row.text for row in found] == expected
 
 
 def test_all_days_are_permuted_one_to_one_and_alike_in_every_layout(spark):
