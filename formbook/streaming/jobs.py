@@ -65,7 +65,7 @@ def new_plays(spark: SparkSession, input_root: str, output_root: str) -> StreamJ
     def added() -> DataFrame:
         return store.load(PLAYS.name, ddl(PLAY_DATA.feed.columns)).where("feed_id IS NOT NULL")
 
-    return StreamJob(store, "new_plays", PLAY_DATA.feed, on_batch, added)
+    return StreamJob(store, "new_plays", PLAY_DATA.feed, on_batch, added, needs_order=True)
 
 
 def current_schedule(spark: SparkSession, input_root: str, output_root: str) -> StreamJob:

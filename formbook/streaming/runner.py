@@ -1,5 +1,6 @@
 """Running a streaming job on a folder of arriving Parquet files."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formbook.operators.columns import present, quoted, select_named
+from formbook.operators.columns import present, select_named
 from formbook.sources.journal import run_id
 from formbook.sources.schemas import ARRIVAL_ORDER, Table, ddl
 from formbook.sources.store import Store
@@ -18,6 +19,7 @@ class StreamJob:
     """What to do with each batch of ``source`` rows, and how to read the result.
 
     Spark hands over a batch again if a stop came before its end, so ``on_batch`` must be safe to repeat.
+    Unless the job ``needs_order``, its result doesn't depend on the order in which rows come.
     """
 
     store: Store
@@ -25,6 +27,7 @@ class StreamJob:
     source: Table
     on_batch: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
+    needs_order: bool = False
 
     def start(self, landing: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Follow the files under ``landing``, oldest first, from where the last run stopped.
@@ -41,8 +44,7 @@ class StreamJob:
     def replay(self, input_root: str, batches: int = 3) -> DataFrame:
         """Stream the source table under ``input_root`` through the job in several batches, as a backfill does.
 
-        One slice after another is landed and caught up with. If the table has changed since an earlier replay, the
-        rows that weren't landed then are streamed.
+        If the table has changed since an earlier replay, the rows that weren't landed then are streamed.
         """
         source, landing = Store(self.store.spark, input_root), f"_landing/{self.name}"
         delivered = source.read(self.source)
@@ -53,6 +55,20 @@ class StreamJob:
             paths = [f"{self.store.root}/{landing}/{name}" for name in earlier]
             rows = rows.exceptAll(self.store.spark.read.schema(rows.schema).parquet(*paths))
 
+        (self._land_in_order if self.needs_order else self._land_at_once)(rows, landing, delivery, batches)
+        return self.result()
+
+    def _land_at_once(self, rows: DataFrame, landing: str, delivery: str, batches: int) -> None:
+        """One write lands all rows, and one query takes the files a share at a time."""
+        folder = f"{landing}/{delivery}"
+        if not self.store.folder.exists(f"{folder}/_SUCCESS"):
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            writer.mode("overwrite").parquet(f"{self.store.root}/{folder}")
+        files_per_batch = math.ceil(len(self.store.folder.entries(folder)) / batches)
+        self.start(f"{self.store.root}/{landing}/*", files_per_batch).awaitTermination()
+
+    def _land_in_order(self, rows: DataFrame, landing: str, delivery: str, batches: int) -> None:
+        """One slice after another is landed and caught up with."""
         slice_number = _slice_number(rows, batches)
         folders = {number: f"{landing}/{delivery}-{number}" for number in range(batches)}
         missing = [number for number, folder in folders.items() if not self.store.folder.exists(f"{folder}/_SUCCESS")]
@@ -62,13 +78,10 @@ class StreamJob:
             self.start(f"{self.store.root}/{landing}/*").awaitTermination()
         if not missing:
             self.start(f"{self.store.root}/{landing}/*").awaitTermination()
-        return self.result()
 
 
 def _slice_number(rows: DataFrame, slices: int) -> Column:
-    """Cut a feed into equal stretches of its order of arrival, and scatter other rows."""
-    if not present(rows, ARRIVAL_ORDER):
-        return F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(slices))
+    """Cut a feed into equal stretches of its order of arrival."""
     arrival = F.col(ARRIVAL_ORDER[0])
     first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
     cuts = (first + (last - first) * number // slices for number in range(1, slices))
