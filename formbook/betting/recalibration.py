@@ -30,16 +30,20 @@ Lines = dict[tuple[str, int], np.ndarray]
 
 
 def _newton_pass(labelled: DataFrame, trials: Lines) -> list[Row]:
-    """The ``_SUMS`` of every trial that has earlier games. There is one per target and season, so they are broadcast."""
+    """The ``_SUMS`` of every trial that has earlier games. The broadcast has a row per target and season."""
     listed = [(*fit, *line) for fit, line in trials.items()]
     fits = small_table(labelled.sparkSession, listed, "target string, fit_season int, slope double, intercept double")
     earlier = labelled.join(F.broadcast(fits), "target").where("season < fit_season")
-    terms = {"margin": "slope * log_odds + intercept", "chance": "1 / (1 + exp(-margin))", "weight": "chance * (1 - chance)"}
+    terms = {
+        "margin": "slope * log_odds + intercept",
+        "chance": "1 / (1 + exp(-margin))",
+        "weight": "chance * (1 - chance)",
+    }
     return with_sql_columns(earlier, terms).groupBy("target", "fit_season").agg(*named(_SUMS)).collect()
 
 
 def calibration_lines(forecasts: DataFrame) -> DataFrame:
-    """``train_rows``, ``slope`` and ``intercept`` per ``target`` and ``season`` of rows with ``log_odds`` and ``label``.
+    """``train_rows``, ``slope`` and ``intercept`` per ``target`` and ``season``, from ``log_odds`` and ``label``.
 
     A step that makes a fit worse is halved.
     """

@@ -169,7 +169,7 @@ def layout_conditions(raw_plays: DataFrame) -> dict[str, str]:
 
 
 def play_layout(raw_plays: DataFrame, findings: Collection[str] | None = None) -> PlayLayout:
-    """The layout, given the ``layout_conditions`` that some play meets. Unless ingestion has told, a pass finds them."""
+    """The layout, from the ``layout_conditions`` that some play meets. If they aren't given, a pass finds them."""
     if findings is None:
         conditions = layout_conditions(raw_plays)
         (flags,) = raw_plays.selectExpr(f"array({', '.join(f'bool_or({sql})' for sql in conditions.values())})").first()

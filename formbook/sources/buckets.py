@@ -31,7 +31,7 @@ class Buckets:
     count: int
     partition: str = "season"
 
-    def _register(self, spark: SparkSession, table: str, path: str, columns: Mapping[str, str], options: Mapping) -> None:
+    def _register(self, spark: SparkSession, table: str, path: str, columns: Mapping, options: Mapping) -> None:
         settings = ", ".join(f"{_literal(name)} {_literal(value)}" for name, value in {"path": path, **options}.items())
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) USING parquet OPTIONS ({settings})

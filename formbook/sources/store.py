@@ -224,7 +224,8 @@ class Store:
         before = self._extents(name, seasons)
         describe = self._write(name, rows, seasons, order, watch, "append", options)
         added = {season: describe(season, own) for season, own in self._extents(name, seasons).items() - before.items()}
-        extended = {season: own and own.extended_by(added[season]) for season, own in earlier.items() if season in added}
+        grown = earlier.keys() & added.keys()
+        extended = {season: earlier[season] and earlier[season].extended_by(added[season]) for season in grown}
         self._record(name, added | extended)
 
     def overwrite_partitions(
@@ -240,7 +241,7 @@ class Store:
         old_files = {season: self.folder.first_entry(folder) for season, folder in folders.items()}
         describe = self._write(name, rows, seasons, order, watch, "overwrite", {"partitionOverwriteMode": "dynamic"})
         # Spark replaces only the partitions that receive a row; one that still has its old files got none.
-        emptied = {season for season, old in old_files.items() if old and self.folder.exists(f"{folders[season]}/{old}")}
+        emptied = {own for own, old in old_files.items() if old and self.folder.exists(f"{folders[own]}/{old}")}
         for season in emptied:
             nothing = no_rows(self.spark, rows.schema)
             parquet_writer(nothing, SEASON).mode("overwrite").save(f"{self.root}/{folders[season]}")

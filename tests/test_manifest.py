@@ -84,7 +84,8 @@ def bucketed(spark, tmp_path_factory):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     store = Store(session, str(tmp_path_factory.mktemp("bucketed")))
     bucket_plays(store, 3)
-    load_table(store, PLAY_DATA, frame(session, PLAYS, [play(1, game_id=f"g{n}", season=2019 + n % 2) for n in range(12)]))
+    first_plays = [play(1, game_id=f"g{n}", season=2019 + n % 2) for n in range(12)]
+    load_table(store, PLAY_DATA, frame(session, PLAYS, first_plays))
     upsert_feed(store, PLAY_DATA, fetched(session, play(1, yards_gained=9), play(2)))
     compact_seasons(store, PLAY_DATA, [2019])
     merge_feed(store, PLAY_DATA, fetched(session, play(1), play(3), play(1, game_id="g12", season=2021)))

@@ -171,7 +171,8 @@ def test_the_listed_nodes_route_the_games_of_the_sql_features_to_their_counts_an
         assert node.games == own.sum()
         if is_leafwise:
             sums = (chances - labels)[own].sum(), (chances * (1 - chances))[own].sum()
-            assert (node.gradient, node.hessian) == pytest.approx(sums, abs=1e-7) and node.games >= 25 and node.node < 59
+            assert (node.gradient, node.hessian) == pytest.approx(sums, abs=1e-7)
+            assert node.games >= 25 and node.node < 59
         if node.left_node:
             distances = features[:, node.feature_index - 1] - node.threshold
             reaching.update({node.left_node: own & (distances < 0), node.right_node: own & (distances > 0)})

@@ -40,7 +40,8 @@ def test_a_write_that_is_killed_just_before_the_switch_is_never_seen(spark, tmp_
         patch.setattr(Folder, "publish_text", killed)
         store.overwrite("t", numbers(spark, "id + 10"))
     assert values(store.load("t")) == [0, 1, 2, 3]
-    assert values(store.overwrite("t", numbers(spark, "id + 20"))) == values(store.load_version("t", 2)) == [20, 21, 22, 23]
+    store.overwrite("t", numbers(spark, "id + 20"))
+    assert values(store.load("t")) == values(store.load_version("t", 2)) == [20, 21, 22, 23]
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_itself_and_emptied(spark, tmp_path):
@@ -72,7 +73,7 @@ def test_only_the_run_that_published_a_version_can_free_its_files(spark, tmp_pat
     assert not data_files(tmp_path)
 
 
-def test_republishing_survives_a_stop_and_a_moved_median_updates_games_that_the_feed_lacks(spark, tmp_path, monkeypatch):
+def test_republishing_survives_a_stop_and_a_moved_median_updates_other_games(spark, tmp_path, monkeypatch):
     source, output = tmp_path / "in", Store(spark, str(tmp_path / "out"))
     for dataset in DATASETS.values():
         write_table(source, dataset.table, [])
