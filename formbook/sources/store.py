@@ -117,13 +117,13 @@ class Store:
             Manifest.update(self._manifests(name), lambda manifest: replace(manifest, buckets=buckets))
 
     def _extents(self, name: str, seasons: Iterable[int] | None = None) -> dict[int, tuple[int, int]]:
-        """The number and bytes of the files in each of the seasons, or all, that has any."""
+        """The number and bytes of the files in each of the seasons, or all, that has any data."""
         place = self._place(name)
         if not (self.folder.first_entry(place) or "").startswith(f"{SEASON}="):
             return {}
         listed = self.folder.partitions(place, SEASON) if seasons is None else seasons
         extents = {season: self.folder.extent(f"{place}/{SEASON}={season}") for season in listed}
-        return {season: extent for season, extent in extents.items() if any(extent)}
+        return {season: (files, size) for season, (files, size) in extents.items() if size}
 
     def season_records(self, name: str, seasons: Iterable[int] | None = None) -> dict[int, SeasonRecord | None]:
         """For each of these seasons that is stored, or all, its record in the manifest; None if it has no valid one."""

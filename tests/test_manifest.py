@@ -53,6 +53,12 @@ def test_a_season_that_something_else_has_touched_is_read_by_its_footers_from_th
     assert column(store.read(WEEKLY_STATS), "carries", by="carries") == [None, None, None, 5]
 
 
+def test_a_season_that_has_been_emptied_is_passed_over(spark, store):
+    store.append(WEEKLY_STATS.name, week_of(spark, 2019).union(week_of(spark, 2020)))
+    store.overwrite_partitions(WEEKLY_STATS.name, week_of(spark, 2020), [2019, 2020])
+    assert column(store.read(WEEKLY_STATS), "season", by="season") == [2020]
+
+
 def test_cleaning_takes_the_layout_from_what_ingestion_has_seen_as_it_changes(spark, store, monkeypatch):
     def layout(*seasons):
         inputs = SeasonInputs(spark, store.root, seasons)
