@@ -90,8 +90,10 @@ def _republish(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _locate(spark: SparkSession, arguments: Arguments) -> None:
-    """Print the folder that holds the current version of a table, for other tools to read."""
-    print(Store(spark, arguments.store).path(arguments.table))
+    """Print the folders that hold the current version of a table, for other tools to read."""
+    store, keep = Store(spark, arguments.store), arguments.superseded
+    for path in store.paths(arguments.table) if keep is None else store.superseded(arguments.table, keep):
+        print(path)
 
 
 def _team_features(spark: SparkSession, arguments: Arguments) -> None:
@@ -186,7 +188,9 @@ def build_parser() -> argparse.ArgumentParser:
     for storing in (ingesting, refreshing):
         storing.add_argument("--play-buckets", type=int, help="keep a new store's plays in so many buckets of games")
     command(_republish, "input", "store")
-    command(_locate, "store").add_argument("table")
+    locating = command(_locate, "store")
+    locating.add_argument("table")
+    locating.add_argument("--superseded", type=int, metavar="N", help="instead, those the last N versions don't need")
     command(_upsert, "input", "store", dataset=list(DATASETS))
     command(_player_features, "input", "store")
     builds = [command(build, "input", "store") for build in (_team_features, _matchups)]

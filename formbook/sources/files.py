@@ -4,7 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SIGNATURE = "concat_ws(' ', count(*), 'files, digest', bit_xor(xxhash64(path, length, modificationTime)))"
 
 
 class Folder:
@@ -47,12 +50,16 @@ class Folder:
 
     def signature(self, relative: str) -> str:
         """Text that changes when a data file at any depth under the path is added, removed or replaced."""
-        if not self.exists(relative):
-            return "absent"
+        return self._listing(relative).selectExpr(_SIGNATURE).first()[0] if self.exists(relative) else "absent"
+
+    def partition_signatures(self, relative: str, column: str) -> dict[int, str]:
+        """The ``signature`` of each value of an integer partition column that has files under the path."""
+        value = F.regexp_extract("path", rf".*/{column}=(-?\d+)/", 1).try_cast("int")
+        return dict(self._listing(relative).groupBy(value).agg(F.expr(_SIGNATURE)).collect())
+
+    def _listing(self, relative: str) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load(f"{self.root}/{relative}")
-        files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        return f"{files} files, digest {digest}"
+        return reader.load(f"{self.root}/{relative}")
 
     def extent(self, relative: str) -> tuple[int, int]:
         """The number of files at any depth under the path, and their bytes. No file is opened."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from secrets import randbelow
@@ -20,9 +21,10 @@ from formbook.sources.files import Folder
 from formbook.sources.manifest import Manifest, SeasonRecord, Watch, Watcher, are_compatible
 from formbook.sources.schemas import Table, ddl
 from formbook.sources.scratch import new_folder
+from formbook.sources.snapshots import SEASON, Snapshot
 from formbook.sources.versions import Versions
 
-SEASON = "season"
+log = logging.getLogger(__name__)
 
 
 def in_partitions(rows: DataFrame, values: Iterable[int], column: str = SEASON) -> DataFrame:
@@ -90,18 +92,52 @@ class Store:
         current = self.versions(name).current()
         return f"{name}.versions/{current.folder}" if current else f"{name}.parquet"
 
+    def _shares_seasons(self, name: str) -> bool:
+        current = self.versions(name).current()
+        return bool(current and current.facts.get("shared"))
+
+    def _is_by_season(self, name: str) -> bool:
+        return (self.folder.first_entry(self._place(name)) or "").startswith(f"{SEASON}=")
+
+    def snapshot(self, name: str) -> Snapshot | None:
+        """The current version of a table, if any has been published."""
+        number = self.versions(name).count()
+        return Snapshot.of(self.versions(name), number) if number else None
+
+    def paths(self, name: str) -> list[str]:
+        """The folder of a table, or that of each season if it shares some with earlier versions."""
+        return self.snapshot(name).paths() if self._shares_seasons(name) else [self.path(name)]
+
+    def superseded(self, name: str, keep: int = 1) -> list[str]:
+        """The folders of a table that none of its last ``keep`` versions needs, and no later one will."""
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        versions = self.versions(name)
+        history = [versions.get(number) for number in range(1, versions.count() + 1)]
+        needed = {home for version in history[-keep:] for home in version.facts.get("shared", {}).values()}
+        return [versions.path(version) for version in history[:-keep] if version.folder not in needed]
+
     def path(self, name: str) -> str:
-        """Where one table is at present."""
+        """Where one table is at present. It is an error if no single folder holds all of it."""
+        if self._shares_seasons(name):
+            raise ValueError(f"the seasons of {name} lie in several versions' folders under {self.root}")
         return f"{self.root}/{self._place(name)}"
 
     def exists(self, name: str) -> bool:
         """Whether any file of the table has been written."""
-        return self.folder.first_entry(self._place(name)) is not None
+        return self.folder.first_entry(self._place(name)) is not None or self._shares_seasons(name)
 
     def signature(self, name: str) -> str:
         """Text that changes when the table does."""
         return f"{self.path(name)}: {self.folder.signature(self._place(name))}"
 
+    def season_signatures(self, name: str, seasons: Iterable[int]) -> dict[int, str]:
+        """Text that changes when the season does, for each of these that a stored table may have rows of."""
+        if not self._is_by_season(name):
+            return dict.fromkeys(seasons, self.signature(name))
+        signed = self.folder.partition_signatures(self._place(name), SEASON)
+        return {season: signed[season] for season in seasons if season in signed}
+
     def _manifests(self, name: str) -> Versions:
         return self._versions_at(f"_manifests/{self._place(name)}")
 
@@ -118,9 +154,9 @@ class Store:
 
     def _extents(self, name: str, seasons: Iterable[int] | None = None) -> dict[int, tuple[int, int]]:
         """The number and bytes of the files in each of the seasons, or all, that has any data."""
-        place = self._place(name)
-        if not (self.folder.first_entry(place) or "").startswith(f"{SEASON}="):
+        if not self._is_by_season(name):
             return {}
+        place = self._place(name)
         listed = self.folder.partitions(place, SEASON) if seasons is None else seasons
         extents = {season: self.folder.extent(f"{place}/{SEASON}={season}") for season in listed}
         return {season: (files, size) for season, (files, size) in extents.items() if size}
@@ -168,15 +204,15 @@ class Store:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if (buckets := self.buckets(name)) and {buckets.column, SEASON} <= set(declared.names):
             rows = buckets.scan(self.spark, self.folder.absolute(self._place(name)), _types_of(declared))
+        elif self._shares_seasons(name):
+            rows = self.snapshot(name).read(self.spark, declared)
         else:
             rows = self.spark.read.schema(declared).parquet(self.path(name))
         return select_named(rows, declared.names)
 
     def load_version(self, name: str, number: int | None = None) -> DataFrame:
         """Read the version of a table with this number, by default the current one."""
-        version = self.versions(name).get(number)
-        schema = StructType.fromJson(version.facts["schema"])
-        return self.spark.read.schema(schema).parquet(self.versions(name).path(version))
+        return Snapshot.of(self.versions(name), number).read(self.spark)
 
     def published_columns(self, name: str, number: int | None = None) -> dict[int, dict[str, str]]:
         """The columns and types of each season of a version, as they were recorded with it."""
@@ -200,11 +236,47 @@ class Store:
 
         def write(path: str) -> dict:
             parquet_writer(rows, partition, order, gather).save(path)
-            seasons = self.folder.partitions(path.removeprefix(f"{self.root}/"), SEASON) if partition == SEASON else []
+            seasons = self._seasons_under(path) if partition == SEASON else []
             return {"origin": origin, "seasons": seasons, "schema": rows.schema.jsonValue()}
 
         return select_named(self.load_version(name, self.versions(name).publish(write).number), rows.columns)
 
+    def _seasons_under(self, path: str) -> list[int]:
+        return self.folder.partitions(path.removeprefix(f"{self.root}/"), SEASON)
+
+    def update_seasons(
+        self,
+        name: str,
+        origins: Mapping[int, str],
+        build: Callable[[Sequence[int]], DataFrame],
+        order: Sequence[str] = (),
+        gather: bool = True,
+    ) -> list[int]:
+        """Publish a version with the seasons of ``origins``, writing only the outdated ones, and return those.
+
+        A season's origin is text that changes whenever its rows may. ``build`` plans rows that are right for the
+        seasons it is given; any others are dropped. Seasons with an unchanged origin are shared with the current
+        version, unless the columns have changed. Like ``overwrite`` this leaves no gap for readers, and if there is
+        nothing to write or leave out, no version is added.
+        """
+        current = self.snapshot(name)
+        valid = {season for season, _ in current.origins.items() & origins.items()} if current else set()
+        rows = build(sorted(origins.keys() - valid))
+        if valid and _types_of(rows.schema) != _types_of(current.schema):
+            valid, rows = set(), build(sorted(origins))
+        outdated = sorted(origins.keys() - valid)
+        shared = {season: current.homes[season] for season in sorted(valid) if season in current.homes}
+
+        def write(path: str) -> dict:
+            parquet_writer(in_partitions(rows, outdated), SEASON, order, gather).save(path)
+            described = {"seasons": sorted([*shared, *self._seasons_under(path)]), "schema": rows.schema.jsonValue()}
+            return {**described, "origin": None, "origins": dict(origins), "shared": shared}
+
+        log.info("%s: writing the seasons %s and keeping %d", name, outdated, len(shared))
+        if outdated or not current or shared != current.homes:
+            self.versions(name).publish(write)
+        return outdated
+
     def append(
         self,
         name: str,

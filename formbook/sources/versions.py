@@ -28,6 +28,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._folder = Folder(spark, root)
+        self.root = self._folder.root
 
     @staticmethod
     def _record(number: int) -> str:
