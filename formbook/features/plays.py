@@ -168,8 +168,8 @@ def drive_stats(plays: DataFrame) -> DataFrame:
     return drive_outcomes(plays).groupBy("game_id", "team").agg(*named({"drives": "count(*)", **_DRIVE_METRICS}))
 
 
-def team_efficiency(plays: DataFrame, rules: PlayRules = PlayRules()) -> DataFrame:
-    """Per game and team on either side of the ball: ``PLAY_METRICS``, less the drive ones without ``drive_id``.
+def team_efficiency(plays: DataFrame, rules: PlayRules = PlayRules(), game: Sequence[str] = ("game_id",)) -> DataFrame:
+    """Per ``game`` and team on either side of the ball: ``PLAY_METRICS``, less the drive ones without ``drive_id``.
 
     Offence, defence and drives come from a single pass and need no join: each play counts once for both
     of its teams, and is summed first by drive and then by game.
@@ -180,7 +180,7 @@ def team_efficiency(plays: DataFrame, rules: PlayRules = PlayRules()) -> DataFra
     sides = flagged.selectExpr("*", "stack(2, posteam, true, defteam, false) AS (team, has_ball)")
     spells = (
         sides.where("team IS NOT NULL")
-        .groupBy("game_id", "team", "has_ball", F.expr("if(has_ball, drive_id, NULL) AS drive_id"))
+        .groupBy(*game, "team", "has_ball", F.expr("if(has_ball, drive_id, NULL) AS drive_id"))
         .agg(*named({**_TALLIES, **_DRIVE, "epa": "sum(epa)", "epa_plays": "count(epa)"}))
     )
 
@@ -189,12 +189,12 @@ def team_efficiency(plays: DataFrame, rules: PlayRules = PlayRules()) -> DataFra
         return {**totals, epa: f"try_divide(sum(epa) FILTER (WHERE {side}), sum(epa_plays) FILTER (WHERE {side}))"}
 
     drive_metrics = _DRIVE_METRICS if has_drives else {}
-    games = spells.groupBy("game_id", "team").agg(
+    games = spells.groupBy(*game, "team").agg(
         *named(side_totals(_OFFENSE, "offensive_epa_per_play", "has_ball")),
         *named(side_totals(_DEFENSE, "defensive_epa_per_play_allowed", "NOT has_ball")),
         *named(drive_metrics),
     )
-    return fill_zero(games, [*_OFFENSE, *_DEFENSE]).select("game_id", "team", *named(_EFFICIENCY), *drive_metrics)
+    return fill_zero(games, [*_OFFENSE, *_DEFENSE]).select(*game, "team", *named(_EFFICIENCY), *drive_metrics)
 
 
 def team_pace(plays: DataFrame) -> DataFrame:

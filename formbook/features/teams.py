@@ -50,9 +50,14 @@ def team_features(games: DataFrame, plays: DataFrame | None = None, rules: PlayR
     Without ``plays`` only the scores have form. With them, a game that has none counts as all zeros.
     The play metrics describe the game itself, so only their rolling means may feed a model.
     """
+    return team_features_from_efficiency(games, None if plays is None else team_efficiency(plays, rules))
+
+
+def team_features_from_efficiency(games: DataFrame, efficiency: DataFrame | None) -> DataFrame:
+    """``team_features`` from plays that ``team_efficiency`` has already summed up."""
     team_games = team_perspective(games)
-    if plays is not None:
-        team_games = fill_zero(team_games.join(team_efficiency(plays, rules), list(TEAM_GAME), "left"), PLAY_METRICS)
+    if efficiency is not None:
+        team_games = fill_zero(team_games.join(efficiency, list(TEAM_GAME), "left"), PLAY_METRICS)
     return with_team_form(team_games)
 
 

@@ -47,6 +47,11 @@ def named(definitions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in definitions.items()]
 
 
+def row_hash(names: Iterable[str]) -> str:
+    """SQL for a 64-bit hash of these columns. A hash passes over nulls, so it is also told where they are."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quoted, names))})"
+
+
 def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by their literal names."""
     return rows.selectExpr(*map(quoted, names))

@@ -24,6 +24,8 @@ TEAM_FEATURES = "team_features"
 PLAYER_FEATURES = "player_features"
 MATCHUPS = "matchups"
 
+PLAYER_ORDER = ("player_id", "gameday")
+
 
 def build_team_features(
     spark: SparkSession, input_root: str, output_root: str, schedule_root: str | None = None
@@ -46,8 +48,13 @@ def build_matchups(
 
 
 def write_team_features(inputs: Inputs, output: Store) -> DataFrame:
-    """Write ``TEAM_FEATURES``, each file ordered by team and date."""
-    return _publish(output, TEAM_FEATURES, _team_features_of(inputs), ["team", "gameday"], inputs.has(SCHEDULES))
+    """Compute ``TEAM_FEATURES`` from all games and plays, and write them."""
+    return publish_team_features(inputs, output, _team_features_of(inputs))
+
+
+def publish_team_features(inputs: Inputs, output: Store, team_games: DataFrame) -> DataFrame:
+    """Write the team features of these inputs as ``TEAM_FEATURES``, each file ordered by team and date."""
+    return _publish(output, TEAM_FEATURES, team_games, ["team", "gameday"], inputs.has(SCHEDULES))
 
 
 def write_player_features(inputs: Inputs, output: Store) -> DataFrame:
@@ -58,7 +65,7 @@ def write_player_features(inputs: Inputs, output: Store) -> DataFrame:
         plays=inputs.optional(PLAYS, PLAYER_PLAY_INPUTS),
         team_games=written_team_features(output),
     )
-    return _publish(output, PLAYER_FEATURES, features, ["player_id", "gameday"], inputs.has(WEEKLY_STATS))
+    return _publish(output, PLAYER_FEATURES, features, PLAYER_ORDER, inputs.has(WEEKLY_STATS))
 
 
 def write_matchups(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.features.cleaning import clean_plays, clean_schedules, clean_weekly_stats
 from formbook.operators.columns import ensure_columns, present, select_named
 from formbook.sources.schemas import PLAYS, SCHEDULE_DATA, SCHEDULES, WEEKLY_STATS, Table, ddl
+from formbook.sources.snapshots import Snapshot
 from formbook.sources.store import Store, no_rows
 
 CLEANERS = {SCHEDULES.name: clean_schedules, WEEKLY_STATS.name: clean_weekly_stats, PLAYS.name: clean_plays}
@@ -127,6 +128,10 @@ class PublishedInputs(Inputs):
     def has(self, table: Table) -> bool:
         return self.store.exists(cleaned_name(table))
 
+    def season_homes(self, table: Table) -> dict[int, str]:
+        """For each season of a cleaned table, a name that changes whenever the season is written again."""
+        return Snapshot.of(self.store.versions(cleaned_name(table)), self.version).homes if self.has(table) else {}
+
     def cleaned(self, table: Table, columns: Iterable[str] | None = None) -> DataFrame:
         if not self.has(table):
             rows = CLEANERS[table.name](self._empty(table))

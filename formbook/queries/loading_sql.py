@@ -18,10 +18,10 @@ from formbook.queries.plays_sql import TEAM_GAME_EFFICIENCY
 from formbook.queries.teams_sql import MATCHUP_TABLE
 
 
-def _merged(stored: str, feed: str, key: str) -> str:
+def _merged(stored: str, feed: str, key: str, winner_first: str = "feed_id NULLS FIRST") -> str:
     return f"""
     SELECT * EXCLUDE (feed_id, fetched_at) FROM (SELECT * FROM {stored} UNION ALL BY NAME SELECT * FROM {feed})
-    QUALIFY row_number() OVER (PARTITION BY season, {key} ORDER BY feed_id NULLS FIRST) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY season, {key} ORDER BY {winner_first}) = 1"""
 
 
 def _merge_report(table: str, feed: str, key: str) -> str:
@@ -80,14 +80,26 @@ CLEAN_ALL_SEASONS = " UNION ALL ".join(
     ]
 )
 
-FULL_REFRESH = f"""
-    WITH merged_schedules AS MATERIALIZED ({INGEST_SCHEDULES}),
-        merged_weekly_stats AS MATERIALIZED ({INGEST_WEEKLY_STATS}),
-        merged_pbp AS MATERIALIZED ({INGEST_PLAYS})
+
+def _matchups_of(schedules: str, weekly_stats: str, plays: str) -> str:
+    return f"""
+    WITH merged_schedules AS MATERIALIZED ({schedules}),
+        merged_weekly_stats AS MATERIALIZED ({weekly_stats}),
+        merged_pbp AS MATERIALIZED ({plays})
     SELECT * FROM (
         WITH {each("@ AS (SELECT * FROM merged_@ WHERE season BETWEEN 2007 AND 2024)", "schedules weekly_stats pbp")}
         SELECT * FROM ({MATCHUP_TABLE}))"""
 
+
+FULL_REFRESH = _matchups_of(INGEST_SCHEDULES, INGEST_WEEKLY_STATS, INGEST_PLAYS)
+
+_NEWEST_FIRST = "fetched_at DESC NULLS LAST, feed_id DESC"
+CORRECTED_REFRESH = _matchups_of(
+    _merged(GAMES, GAME_FEED, "game_id", _NEWEST_FIRST),
+    _merged(PLAYER_WEEKS, WEEKLY_FEED, "player_id, week", _NEWEST_FIRST),
+    _merged(PLAYS, PLAY_FEED, "game_id, play_id", _NEWEST_FIRST),
+)
+
 BUCKETED_GAME_EFFICIENCY = f"""
     WITH merged AS MATERIALIZED ({INGEST_PLAYS})
     SELECT * FROM (WITH pbp AS (FROM merged WHERE season BETWEEN 2007 AND 2024) FROM ({TEAM_GAME_EFFICIENCY}))"""

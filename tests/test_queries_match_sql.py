@@ -59,6 +59,7 @@ def empty_dir(small_dir, tmp_path_factory):
         "clean_plays",
         "clean_all_seasons",
         "full_refresh",
+        "corrected_refresh",
         "player_week_features",
         "incremental_team_form",
         "fold_standardized_features",

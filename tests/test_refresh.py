@@ -6,7 +6,7 @@ import pytest
 
 from formbook import cli
 from formbook.operators.columns import MissingColumnsError
-from formbook.plans import features
+from formbook.plans import features, incremental
 from formbook.plans.live_model import SPREAD_PREDICTIONS
 from formbook.plans.refresh import refresh
 from formbook.queries.coverage import coverage_history_wide, coverage_shares_wide
@@ -35,7 +35,7 @@ def restarted(spark, small_dir, tmp_path_factory):
         raise OSError("stopped")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(features, "write_player_features", fail)
+        patch.setattr(incremental, "update_player_features", fail)
         cli.main(["refresh", small_dir, root])
     first_attempt = data_files(root)
     cli.main(["refresh", small_dir, root])
