@@ -15,16 +15,15 @@ CHANGES = "team_form_changes"
 
 def write_team_form(store: Store, games: DataFrame) -> DataFrame:
     """Build ``TEAM_FORM`` from all cleaned games."""
-    store.finish_rewrite(TEAM_FORM)
     return store.overwrite(TEAM_FORM, form_table(games))
 
 
 def update_team_form(store: Store, schedule_feed: DataFrame) -> DataFrame:
     """Apply the newest version of each fed game to ``TEAM_FORM``, rewriting only the seasons in which a row changes.
 
-    The changed rows are returned and kept as ``CHANGES``. Applying the same feed again finds none.
+    The changed rows are returned and kept as ``CHANGES``. Applying the same feed again finds none. Readers see
+    the table as it was until all seasons are in place, and also after a stop.
     """
-    store.finish_rewrite(TEAM_FORM)
     stored = store.load(TEAM_FORM, ddl(FORM_TABLE_SCHEMA))
     newest = latest_version(schedule_feed.select(*REQUIRED_GAME_COLUMNS, *VERSION_ORDER), SCHEDULES.key, VERSION_ORDER)
     changes = store.overwrite(CHANGES, form_changes(stored, clean_schedules(newest)), partition=None)
@@ -32,5 +31,5 @@ def update_team_form(store: Store, schedule_feed: DataFrame) -> DataFrame:
     if seasons:
         merged = replace_by_key(in_partitions(stored, seasons), changes, TEAM_GAME)
         kept = merged.where("change_type IS DISTINCT FROM 'removed'").drop("change_type")
-        store.rewrite_seasons(TEAM_FORM, kept, seasons)
+        store.replace_seasons(TEAM_FORM, kept, seasons)
     return changes

@@ -266,16 +266,42 @@ class Store:
             valid, rows = set(), build(sorted(origins))
         outdated = sorted(origins.keys() - valid)
         shared = {season: current.homes[season] for season in sorted(valid) if season in current.homes}
+        log.info("%s: writing the seasons %s and keeping %d", name, outdated, len(shared))
+        if outdated or not current or shared != current.homes:
+            self._publish_sharing(name, in_partitions(rows, outdated), shared, origins, order, gather)
+        return outdated
 
+    def replace_seasons(self, name: str, rows: DataFrame, seasons: Sequence[int], order: Sequence[str] = ()) -> None:
+        """Publish a version in which ``rows`` are the content of these seasons, and which shares all others.
+
+        This is ``rewrite_seasons`` for a table with versions. It writes the rows once, and leaves no gap for readers.
+        """
+        current = self.snapshot(name)
+        if not current and self.exists(name):
+            raise ValueError(f"{self.path(name)} has no versions")
+        if current and not current.homes and self.exists(name):
+            raise ValueError(f"{self.path(name)} is not kept by season")
+        shared = {season: home for season, home in current.homes.items() if season not in seasons} if current else {}
+        if shared and _types_of(rows.schema) != _types_of(current.schema):
+            raise ValueError(f"the new seasons of {name} must have the columns of those that stay")
+        origins = {season: current.origins[season] for season in shared if season in current.origins}
+        self._publish_sharing(name, in_partitions(rows, seasons), shared, origins, order)
+
+    def _publish_sharing(
+        self,
+        name: str,
+        rows: DataFrame,
+        shared: Mapping[int, str],
+        origins: Mapping[int, str],
+        order: Sequence[str],
+        gather: bool = True,
+    ) -> None:
         def write(path: str) -> dict:
-            parquet_writer(in_partitions(rows, outdated), SEASON, order, gather).save(path)
+            parquet_writer(rows, SEASON, order, gather).save(path)
             described = {"seasons": sorted([*shared, *self._seasons_under(path)]), "schema": rows.schema.jsonValue()}
-            return {**described, "origin": None, "origins": dict(origins), "shared": shared}
+            return {**described, "origin": None, "origins": dict(origins), "shared": dict(shared)}
 
-        log.info("%s: writing the seasons %s and keeping %d", name, outdated, len(shared))
-        if outdated or not current or shared != current.homes:
-            self.versions(name).publish(write)
-        return outdated
+        self.versions(name).publish(write)
 
     def append(
         self,

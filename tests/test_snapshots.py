@@ -83,6 +83,18 @@ def test_a_folder_is_superseded_only_once_no_kept_version_shares_a_season_of_it(
     assert (store.superseded("t"), store.superseded("t", keep=2)) == ([first, second], [second])
 
 
+def test_seasons_are_replaced_from_the_table_itself_but_not_by_other_columns(store):
+    opened = store.load("t")
+    store.replace_seasons("t", opened.where("season < 2021").selectExpr("season", "value + 1 AS value"), [2020, 2021])
+    assert values(store.load("t")) == {2019: 1, 2020: 2} and values(opened) == dict.fromkeys(FIRST, 1)
+    assert store.snapshot("t").origins == {2019: "a"}
+    with pytest.raises(ValueError, match="must have the columns"):
+        store.replace_seasons("t", opened.withColumnRenamed("value", "other"), [2020])
+    store.overwrite("t", opened, partition=None)
+    with pytest.raises(ValueError, match="not kept by season"):
+        store.replace_seasons("t", opened, [2020])
+
+
 def test_shared_seasons_are_not_written_to_in_place(spark, store):
     store.update_seasons("t", FIRST | {2021: "b"}, filled_with(spark, 2))
     with pytest.raises(ValueError, match="several versions"):

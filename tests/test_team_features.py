@@ -111,15 +111,19 @@ def test_an_update_reports_each_kind_of_change_and_finds_none_the_second_time(sp
     corrected = {**games[0], "away_team": "C", "home_score": 40}
     feed = feed_of(spark, [corrected])
     store = Store(spark, str(tmp_path))
-    write_team_form(store, cleaned(spark, games))
+    opened = write_team_form(store, cleaned(spark, games))
     other_season = data_files(f"{store.path(TEAM_FORM)}/season=2019")
 
+    def current_files():
+        return set().union(*map(data_files, store.paths(TEAM_FORM)))
+
     changes = {(row.game_id, row.team): row.change_type for row in update_team_form(store, feed).collect()}
     later_games = {(game_id, team): "updated" for game_id in ("g2", "g3") for team in "AB"}
     assert changes == {("g1", "A"): "restated", ("g1", "B"): "removed", ("g1", "C"): "inserted", **later_games}
     afresh = form_table(cleaned(spark, [corrected, *games[1:]]))
     assert_same_rows(store.load(TEAM_FORM).select(*afresh.columns), afresh)
+    assert_same_rows(opened, form_table(cleaned(spark, games)))
 
-    files = data_files(store.path(TEAM_FORM))
+    files = current_files()
     assert update_team_form(store, feed).isEmpty()
-    assert other_season <= files == data_files(store.path(TEAM_FORM))
+    assert other_season <= files == current_files()
