@@ -14,6 +14,7 @@ from formbook.models.folds import WalkForward
 from formbook.models.settings import PROFILES, Ensemble
 from formbook.plans import align, backtest, clean, features, ingest, live_model, refresh, republish, tuning
 from formbook.plans.inputs import PublishedInputs
+from formbook.plans.model_update import compare_models, comparison_summary, update_model
 from formbook.queries import betting, coverage, loading, models, players, plays, quality, streams, teams
 from formbook.session import build_session
 from formbook.settings import SEASONS, TEST_SEASONS
@@ -133,6 +134,14 @@ def _export_model(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.createDataFrame(model.feature_importance())
 
 
+def _update_model(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Append trees to the store's saved model for the results that are new or corrected since it was saved."""
+    matrix = feature_matrix(backtest.load_matchups(spark, arguments.store)).checkpointed()
+    store = Store(spark, arguments.store)
+    versions = update_model(matrix, store, arguments.rounds)
+    return comparison_summary(compare_models(matrix, store, *versions)).orderBy("is_new")
+
+
 def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Apply a refreshed store's saved model to its unplayed games."""
     matrix = feature_matrix(backtest.load_matchups(spark, arguments.store))
@@ -208,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     for fitting in (backtesting, command(_export_model, "store"), command(_tune_rounds, "store")):
         fitting.add_argument("--profile", choices=[*PROFILES, "tuned"], default="full", help="the size of the ensemble")
         fitting.add_argument("--rounds", type=int, help="this many trees in both boosted members")
+    command(_update_model, "store").add_argument("--rounds", type=int, help="append this many trees to both members")
     for picking in (backtesting, command(_score, "store", "output")):
         picking.add_argument("--min-edge", type=float, default=BettingRules.min_edge)
 

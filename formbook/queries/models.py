@@ -32,9 +32,12 @@ from formbook.plans.live_model import (
     score_unplayed,
     spread_examples,
 )
+from formbook.plans.model_update import COMPARISON_SCHEMA, compare_models, update_model
+from formbook.plans.republish import CorrectedInputs
 from formbook.plans.tuning import tune_rounds
 from formbook.quality.drift import feature_drift
 from formbook.queries.packing import in_packed_order, packed_features
+from formbook.session import in_parallel
 from formbook.sources.schemas import SCHEDULES, WEEKLY_STATS, ddl
 from formbook.sources.scratch import new_folder
 from formbook.sources.store import Store, no_rows
@@ -167,6 +170,21 @@ def export_spread_model(spark: SparkSession, data_dir: str, settings: Ensemble =
     return load_model(store).score(examples)
 
 
+def updated_spread_model(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
+    """Export the model of the stored games, append trees for the feeds' results, and score all games with both."""
+
+    def matrix_of(inputs: RawInputs) -> FeatureMatrix:
+        return feature_matrix(matchups_of(inputs)).checkpointed()
+
+    stored, corrected = in_parallel(spark, matrix_of, [RawInputs(spark, data_dir), CorrectedInputs(spark, data_dir)])
+    store = Store.scratch(spark, "model")
+    try:
+        export_model(stored, store, settings)
+    except NoLabelledGamesError:
+        return no_rows(spark, COMPARISON_SCHEMA)
+    return compare_models(corrected, store, *update_model(corrected, store))
+
+
 def score_unplayed_games(spark: SparkSession, data_dir: str, settings: Ensemble = SHORT) -> DataFrame:
     """The exported model's picks for games without a result, value bets flagged; none if no game has a label."""
     matrix, store = _matrix(spark, data_dir).checkpointed(), Store.scratch(spark, "model")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries that prepare the models' input. Fitted models have none."""
 
 from formbook.queries.betting_sql import MARKETS, implied
-from formbook.queries.inputs_sql import each
+from formbook.queries.inputs_sql import GAME_FEED, GAMES, each, newest
 from formbook.queries.teams_sql import GAME_OUTCOMES, MATCHUP_TABLE
 
 _FORMS = each("home_rolling_@_games away_rolling_@_games", "3 5 8", " ")
@@ -77,3 +77,11 @@ FEATURE_DRIFT_BY_INDEX = f"""
         FROM cells JOIN (SELECT DISTINCT season FROM cells) later ON cells.season < later.season GROUP BY ALL)
     SELECT *, if(prior_deviation < 1e-6, NULL, (mean - prior_mean) / prior_deviation) AS shift
     FROM own JOIN earlier USING (season, feature_index)"""
+
+_COVERED = "(nullif(home_score - away_score + spread_line, 0) > 0)::INT"
+CORRECTED_SPREAD_RESULTS = f"""
+    WITH stored AS (SELECT game_id, season, week, {_COVERED} AS label FROM {GAMES}),
+        fed AS (SELECT game_id, season, week, {_COVERED} AS label FROM {newest(GAME_FEED, "game_id")}),
+        corrected AS (FROM fed UNION ALL FROM stored ANTI JOIN fed USING (game_id))
+    SELECT corrected.*, corrected.label IS DISTINCT FROM stored.label AS is_new
+    FROM corrected LEFT JOIN stored USING (game_id) WHERE corrected.label IS NOT NULL"""
