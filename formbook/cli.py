@@ -87,7 +87,21 @@ def _clean(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _republish(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Replace the cleaned tables by ones with the feeds' corrections, without a gap for their readers."""
-    return republish.republish(spark, arguments.input, arguments.store).orderBy("dataset", "season")
+    return republish.republish(spark, arguments.input, arguments.store, arguments.max_loss).orderBy("dataset", "season")
+
+
+def _changes(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Count the cells that differ between two versions of a cleaned table, per season and column."""
+    store, dataset = Store(spark, arguments.store), DATASETS[arguments.dataset]
+    return republish.changed_cells(store, dataset, arguments.before, arguments.after).orderBy("season", "column_name")
+
+
+def _restore(spark: SparkSession, arguments: Arguments) -> None:
+    """Make an earlier version of a table, or of spread_model, the current one again."""
+    store = Store(spark, arguments.store)
+    is_model = arguments.name == live_model.SPREAD_MODEL
+    versions = live_model.model_versions(store) if is_model else store.versions(arguments.name)
+    print(f"{arguments.name} is at version {versions.restore(arguments.version).number}")
 
 
 def _locate(spark: SparkSession, arguments: Arguments) -> None:
@@ -196,7 +210,14 @@ def build_parser() -> argparse.ArgumentParser:
         by_season.add_argument("--seasons", type=season_range, default=SEASONS, metavar="FIRST-LAST")
     for storing in (ingesting, refreshing):
         storing.add_argument("--play-buckets", type=int, help="keep a new store's plays in so many buckets of games")
-    command(_republish, "input", "store")
+    republishing = command(_republish, "input", "store")
+    republishing.add_argument("--max-loss", type=float, help="the share of a season's column that may be lost")
+    comparing = command(_changes, "store", dataset=list(DATASETS))
+    for option, default in (("--before", "the one before the other"), ("--after", "the current one")):
+        comparing.add_argument(option, type=int, metavar="VERSION", help=f"by default {default}")
+    restoring = command(_restore, "store")
+    restoring.add_argument("name")
+    restoring.add_argument("version", type=int)
     locating = command(_locate, "store")
     locating.add_argument("table")
     locating.add_argument("--superseded", type=int, metavar="N", help="instead, those the last N versions don't need")

@@ -113,14 +113,18 @@ INGESTED_PLAY_COLUMNS = f"""
     GROUP BY season, column_name"""
 
 
-def _changes(table: str, feed: str, key: str, cleaned: str, only_fed: str = "") -> str:
-    return f"""(
+def _both_versions(table: str, key: str, feed: str, cleaned: str, only_fed: str) -> str:
+    return f"""
     WITH corrected AS MATERIALIZED (
             SELECT * EXCLUDE ({each("@", f"feed_id fetched_at {only_fed}")})
             FROM (FROM {table} UNION ALL BY NAME FROM {feed})
             QUALIFY row_number() OVER (PARTITION BY season, {key} ORDER BY fetched_at DESC, feed_id DESC) = 1),
         earlier AS MATERIALIZED ({cleaned}),
-        later AS MATERIALIZED (WITH {table} AS (FROM corrected) {cleaned})
+        later AS MATERIALIZED (WITH {table} AS (FROM corrected) {cleaned})"""
+
+
+def _row_changes(table: str, key: str, *corrections: str) -> str:
+    return f"""({_both_versions(table, key, *corrections)}
     SELECT '{table}' AS dataset, season, count(*) FILTER (part = 1) AS rows_before,
         count(*) FILTER (part = 2) AS rows_after, rows_after - rows_before AS inserted,
         rows_before - count(*) FILTER (part = 3) AS updated, count(*) FILTER (part = 3) AS unchanged
@@ -130,7 +134,21 @@ def _changes(table: str, feed: str, key: str, cleaned: str, only_fed: str = "")
     GROUP BY season)"""
 
 
-REPUBLISH_TABLES = f"""
-    {_changes("schedules", "schedules_feed", "game_id", CLEAN_SCHEDULES, "game_type")}
-    UNION ALL {_changes("weekly_stats", "weekly_feed", "player_id, week", CLEAN_WEEKLY_STATS)}
-    UNION ALL {_changes("pbp", "pbp_feed", "game_id, play_id", CLEAN_PLAYS, "xpass")}"""
+def _cell_changes(table: str, key: str, *corrections: str) -> str:
+    values = f"COLUMNS(* EXCLUDE (season, {key}))"
+    cells = f"""(FROM (SELECT season, {key}, {values}::VARCHAR FROM @)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({values}))) @_cells"""
+    return f"""({_both_versions(table, key, *corrections)}
+    SELECT '{table}' AS dataset, season, column_name, count(*) - count(earlier_cells.cell) AS filled,
+        count(*) - count(later_cells.cell) AS emptied, count(*) - filled - emptied AS altered
+    FROM {each(cells, "earlier later", " JOIN ")} USING (season, {key}, column_name)
+    WHERE earlier_cells.cell IS DISTINCT FROM later_cells.cell GROUP BY season, column_name)"""
+
+
+_REPUBLISHED = (
+    ("schedules", "game_id", "schedules_feed", CLEAN_SCHEDULES, "game_type"),
+    ("weekly_stats", "player_id, week", "weekly_feed", CLEAN_WEEKLY_STATS, ""),
+    ("pbp", "game_id, play_id", "pbp_feed", CLEAN_PLAYS, "xpass"),
+)
+REPUBLISH_TABLES = " UNION ALL ".join(_row_changes(*dataset) for dataset in _REPUBLISHED)
+REPUBLISHED_CELLS = " UNION ALL ".join(_cell_changes(*dataset) for dataset in _REPUBLISHED)

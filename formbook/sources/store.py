@@ -26,6 +26,8 @@ from formbook.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+Audit = Callable[[DataFrame], None]
+
 
 def in_partitions(rows: DataFrame, values: Iterable[int], column: str = SEASON) -> DataFrame:
     """Keep the given partitions; on a partitioned table the others are never opened."""
@@ -109,13 +111,13 @@ class Store:
         return self.snapshot(name).paths() if self._shares_seasons(name) else [self.path(name)]
 
     def superseded(self, name: str, keep: int = 1) -> list[str]:
-        """The folders of a table that none of its last ``keep`` versions needs, and no later one will."""
+        """The folders of a table that none of its last ``keep`` versions needs, and only a restore could."""
         if keep < 1:
             raise ValueError("the current version must be kept")
         versions = self.versions(name)
         history = [versions.get(number) for number in range(1, versions.count() + 1)]
-        needed = {home for version in history[-keep:] for home in version.facts.get("shared", {}).values()}
-        return [versions.path(version) for version in history[:-keep] if version.folder not in needed]
+        needed = {folder for version in history[-keep:] for folder in version.folders}
+        return sorted({versions.path(version) for version in history if version.folder not in needed})
 
     def path(self, name: str) -> str:
         """Where one table is at present. It is an error if no single folder holds all of it."""
@@ -227,15 +229,19 @@ class Store:
         partition: str | None = SEASON,
         gather: bool = True,
         origin: str | None = None,
+        audit: Audit | None = None,
     ) -> DataFrame:
         """Publish the next version of a table, laid out as ``parquet_writer`` describes, and return it as read back.
 
         Readers find the earlier version until this one is whole, and also if the write fails. So ``rows`` may be
-        derived from the table itself. ``origin`` is recorded with the version.
+        derived from the table itself. ``origin`` is recorded with the version. An ``audit`` sees the written rows
+        before any reader can, and refuses them by raising an error.
         """
 
         def write(path: str) -> dict:
             parquet_writer(rows, partition, order, gather).save(path)
+            if audit:
+                audit(self.spark.read.schema(rows.schema).parquet(path))
             seasons = self._seasons_under(path) if partition == SEASON else []
             return {"origin": origin, "seasons": seasons, "schema": rows.schema.jsonValue()}
 

@@ -3,11 +3,12 @@
 Every version is written into a folder of its own. Only when that has succeeded does a small record with the next
 number appear, and the record with the highest number says what is current. Nothing is overwritten, and no folder is
 renamed, so this also holds on object stores. A reader that has opened a version keeps it while later ones arrive.
+Going back is one more record, which points to an earlier version's folder.
 """
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,11 @@ class Version:
     folder: str
     facts: Mapping
 
+    @property
+    def folders(self) -> set[str]:
+        """Its own folder, and those of earlier versions that it shares files with."""
+        return {self.folder, *self.facts.get("shared", {}).values()}
+
 
 class Versions:
     """The versions of one thing, under ``root``."""
@@ -73,8 +79,23 @@ class Versions:
         except Exception:
             self._folder.discard(folder)
             raise
-        version = Version(number, folder, facts or {})
-        self._folder.publish_text(self._record(number), json.dumps(asdict(version), indent=1))
+        return self._make_current(Version(number, folder, facts or {}))
+
+    def restore(self, number: int) -> Version:
+        """Make the content of an earlier version current again, under the next number. No file is copied.
+
+        The versions in between stay readable and can be restored in turn. If that content is current already nothing
+        happens, and it is an error if any of its folders has been removed.
+        """
+        earlier, current = self.get(number), self.get()
+        if removed := sorted(folder for folder in earlier.folders if not self._folder.exists(folder)):
+            raise FileNotFoundError(f"version {number} needs {', '.join(removed)}, no longer under {self.root}")
+        if earlier.folder == current.folder:
+            return current
+        return self._make_current(replace(earlier, number=current.number + 1))
+
+    def _make_current(self, version: Version) -> Version:
+        self._folder.publish_text(self._record(version.number), json.dumps(asdict(version), indent=1))
         return version
 
     def retire(self, version: Version) -> None:

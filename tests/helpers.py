@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -80,6 +81,20 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil these files for the length of the block."""
+    contents = {path: path.read_bytes() for path in files}
+    # Made up for the test: files of the right size that fail if anything opens them.
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def assert_files_sorted(folder: Path | str, *names: str) -> None:
     """There are Parquet files under the folder, each sorted by these columns with nulls last."""
     assert data_files(folder)
