@@ -1,13 +1,19 @@
 """Intermediate results in the cluster's shared folder, where losing an executor cannot lose them."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WORKING_FOLDER: ContextVar[str] = ContextVar("working_folder", default="formbook")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which checkpoints are made to go to as well.
@@ -27,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/formbook/{label}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{_WORKING_FOLDER.get()}/{label}-{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -38,6 +44,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder: smaller than a checkpoint, and readers can prune it."""
-    path = new_folder(rows.sparkSession, label)
+    return _written(rows, new_folder(rows.sparkSession, label), partition_by)
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _short_lived_tables(shared: Folder) -> Iterator[None]:
+    """Gather what this thread stages within the block in one new folder, which is removed if the block succeeds."""
+    with shared.working_folder(_WORKING_FOLDER.get()) as folder:
+        before = _WORKING_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _WORKING_FOLDER.reset(before)
+
+
+def through_stages(rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply the named stages in turn, each to the written result of the one before, and return the last result.
+
+    Once a result is whole, the result before it and the tables that its stage has staged are removed. So the shared
+    folder holds two results at most, and a stage must not keep its input for later. A failure removes nothing more.
+    """
+    shared, earlier = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), None
+    for name, stage in stages:
+        result = shared.new_path(f"{_WORKING_FOLDER.get()}/{name}-")
+        with _short_lived_tables(shared):
+            rows = _written(stage(rows), f"{shared.root}/{result}")
+        if earlier:
+            shared.discard(earlier)
+        earlier = result
+    return rows
