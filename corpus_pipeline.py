@@ -3,6 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,11 @@ from formbook.llm.packing import decompose
 from formbook.llm.pseudonyms import pseudonymize
 from formbook.llm.queries import END_ID, LANGUAGE_VOCABULARY, PACKING_TOKENIZER, pseudonym_secret
 from formbook.llm.vocabularies import tokenizer_file
-from formbook.sources.scratch import staged
+from formbook.sources.scratch import through_stages
 from formbook.sources.store import Store
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and keep the texts that are more likely than not in one of them.
@@ -67,8 +72,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder. No rows give no rows."""
-    docs = Store(spark, sf_dir).load("documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to ``documents``, writing each result to the shared folder. No rows give no rows.
+
+    A stage's copy of the texts and its working tables are removed as soon as they have been used.
+    """
+
+    def apply(stage: Stage, docs: DataFrame) -> DataFrame:
+        return stage(spark, docs, sf_dir)
+
+    documents = Store(spark, sf_dir).load("documents")
+    return through_stages(documents, [(name, partial(apply, stage)) for name, stage in STAGES])

@@ -9,6 +9,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from formbook.llm.queries import END_ID, PACKING_TOKENIZER
 from formbook.llm.vocabularies import tokenizer_file
+from formbook.sources.scratch import shared_folder
+from tests.helpers import data_files
 from tests.llm.helpers import prose
 
 ITEM, CARD = prose(30, 100), "4111111111111111"
@@ -88,5 +90,7 @@ def test_each_later_stage_alone_keeps_null_and_empty_texts(spark, tmp_path, name
         assert result.columns == SCHEMA.names and [row.text for row in result.collect()] == [None, None, ""]
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def test_no_documents_give_no_sequences_and_only_the_last_table_is_left(spark, tmp_path):
+    before = data_files(shared_folder(spark))
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
+    assert {path.parent.name.partition("-")[0] for path in data_files(shared_folder(spark)) - before} == {"packing"}
