@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -156,3 +157,19 @@ def exact_logistic(train: np.ndarray, labels: np.ndarray, test: np.ndarray) -> n
         curvature = (train.T * weights * fitted * (1 - fitted)) @ train + penalty
         coefficients -= 0.8 * np.linalg.solve(curvature, gradient)
     raise AssertionError("the exact fit has not converged")
+
+
+@contextmanager
+def leaving_no_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Fail unless the shuffle files that a local session writes within the block are gone soon after it."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = files()
+    yield
+    deadline = time.monotonic() + 10
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not files() - before
