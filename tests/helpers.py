@@ -173,3 +173,8 @@ def leaving_no_shuffle_files(spark: SparkSession) -> Iterator[None]:
     while files() - before and time.monotonic() < deadline:
         time.sleep(0.05)
     assert not files() - before
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan of a table."""
+    return rows._jdf.queryExecution().executedPlan().toString()
