@@ -39,7 +39,8 @@ def strength_ratings(games: DataFrame, shrinkage: float = 8.0, tolerance: float
         key,
         max_residual=tolerance * shrinkage,
     )
-    return teams.join(ratings, key).selectExpr(*key, "games", "margin / games AS mean_margin", "solution AS rating")
+    rated = teams.join(ratings.hint("merge"), key)
+    return rated.selectExpr(*key, "games", "margin / games AS mean_margin", "solution AS rating")
 
 
 def adjusted_epa(plays: DataFrame, shrinkage: float = 100.0, tolerance: float = 5e-6) -> DataFrame:

@@ -48,7 +48,8 @@ def solve(
 def _with_product(state: DataFrame, couplings: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``product``: the system's matrix times the residual over the diagonal."""
     scaled = state.selectExpr(*(f"{name} AS other_{name}" for name in key), "residual / diagonal AS scaled")
-    coupled = couplings.join(scaled, [f"other_{name}" for name in key])
+    # Either side grows with the system, and a broadcast would take it through the driver in every iteration.
+    coupled = couplings.join(scaled.hint("merge"), [f"other_{name}" for name in key])
     off_diagonal = coupled.selectExpr(*key, "weight * scaled AS product")
     terms = state.selectExpr(*key, *_STATE, "residual AS product").unionByName(off_diagonal, allowMissingColumns=True)
     return terms.groupBy(*key).agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "product")))
