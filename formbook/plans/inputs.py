@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.features.cleaning import clean_plays, clean_schedules, clean_weekly_stats
 from formbook.operators.columns import ensure_columns, present, select_named
-from formbook.operators.dealing import SeasonTasks
+from formbook.operators.dealing import SeasonTasks, distinct_within
 from formbook.sources.schemas import PLAYS, SCHEDULE_DATA, SCHEDULES, WEEKLY_STATS, Table, ddl
 from formbook.sources.snapshots import Snapshot
 from formbook.sources.store import Store, no_rows
@@ -77,8 +77,13 @@ class RawInputs(Inputs):
         return self._opened[table.name]
 
     def distinct(self, table: Table, columns: Iterable[str] | None = None) -> DataFrame:
-        """Each row once. Repeats are equal in all columns, so only the needed ones have to be shuffled."""
-        return _narrowed(self.raw(table), table, columns).distinct()
+        """Each row once. Repeats are equal in all columns, so only the needed ones have to be shuffled.
+
+        The plays of a game end up in one task, if buckets don't hold them together already.
+        """
+        rows = _narrowed(self.raw(table), table, columns)
+        is_dealt_by_game = table.name == PLAYS.name and not self.store_of(table).buckets(table.name)
+        return distinct_within(rows, "game_id") if is_dealt_by_game else rows.distinct()
 
     def findings(self, table: Table) -> set[str] | None:
         """The conditions that ingestion has seen some row meet, if it has watched all rows."""
