@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formbook.features.cleaning import numbers_held_as_text
 from formbook.functions.numbers import parse_number
 from formbook.operators.columns import named, quoted
+from formbook.operators.dealing import distinct_within
 from formbook.sources.schemas import NUMERIC_TYPES, PLAYS
 
 
@@ -20,17 +21,13 @@ def play_profile(raw_plays: DataFrame) -> DataFrame:
     as_text = numbers_held_as_text(raw_plays)
     names = list(dict.fromkeys([*plain, *as_text, *kinds]))
     numbers = F.array(*map(quoted, plain), *(parse_number(F.col(name)) for name in as_text))
-    patterns = (
-        raw_plays.select(
-            "season",
-            *PLAYS.key,
-            F.expr(f"array({', '.join(f'{quoted(name)} IS NOT NULL' for name in names)}) AS has_value"),
-            F.transform(numbers, lambda number: number == F.rint(number)).alias("is_whole"),
-        )
-        .distinct()
-        .groupBy("season", "has_value", "is_whole")
-        .count()
+    flags = raw_plays.select(
+        "season",
+        *PLAYS.key,
+        F.expr(f"array({', '.join(f'{quoted(name)} IS NOT NULL' for name in names)}) AS has_value"),
+        F.transform(numbers, lambda number: number == F.rint(number)).alias("is_whole"),
     )
+    patterns = distinct_within(flags, "game_id").groupBy("season", "has_value", "is_whole").count()
     is_numeric = f"position < {len(plain) + len(as_text)}"
     totals = {
         "plays": "sum(count)",
