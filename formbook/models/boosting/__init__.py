@@ -1,7 +1,8 @@
 """Regularized gradient boosting on Spark, for all folds and members of a walk at once.
 
 ``bins`` turns the games into blocks of one byte per feature, ``passes`` sums their gradients by fit and node,
-``splits`` and ``trees`` make trees of these sums, and ``training`` runs the rounds, which ``progress`` saves.
+``sketches`` tells which of these sums matter, ``splits`` and ``trees`` make trees of them, and ``training`` runs the
+rounds, which ``progress`` saves.
 """
 
 import sys

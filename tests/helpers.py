@@ -159,20 +159,21 @@ def exact_logistic(train: np.ndarray, labels: np.ndarray, test: np.ndarray) -> n
     raise AssertionError("the exact fit has not converged")
 
 
-@contextmanager
-def leaving_no_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Fail unless the shuffle files that a local session writes within the block are gone soon after it."""
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The files of shuffled data that a local session has on disk."""
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
-    def files() -> set[Path]:
-        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
-    before = files()
+@contextmanager
+def leaving_no_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Fail unless the shuffle files that a local session writes within the block are gone soon after it."""
+    before = shuffle_files(spark)
     yield
     deadline = time.monotonic() + 10
-    while files() - before and time.monotonic() < deadline:
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
         time.sleep(0.05)
-    assert not files() - before
+    assert not shuffle_files(spark) - before
 
 
 def plan_text(rows: DataFrame) -> str:
